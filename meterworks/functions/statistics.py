@@ -54,3 +54,8 @@ def rounded_deviation() -> Column:
 def usage_limit(deviations: Column | float) -> Column:
     """Mean plus some deviations, from the moment columns, rounded only at the end; null without amounts."""
     return _per_amount((F.col("total") * 100).cast("double") + _spread_in_hundredths() * deviations)
+
+
+def clipped(value: Column, bound: float) -> Column:
+    """A value held between ``-bound`` and ``bound``, so that one outlier cannot carry a mean. Null stays null."""
+    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)

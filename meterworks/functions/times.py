@@ -10,6 +10,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS = 1_000_000
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -45,6 +46,11 @@ def epoch_seconds(moment: str) -> Column:
     )
 
 
+def epoch_microseconds(moment: str) -> Column:
+    """Microseconds since 1970."""
+    return F.expr(f"bigint(CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(20, 6)) * {MICROSECONDS})")
+
+
 def period_number(moment: str, seconds: int) -> Column:
     """Which minute, hour or day since 1970 a time falls in, for a period of that many seconds."""
     return F.floor(epoch_seconds(moment) / seconds)

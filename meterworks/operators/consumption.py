@@ -11,7 +11,6 @@ from meterworks.functions.identifiers import stored_number
 from meterworks.functions.times import DAY, HOUR, MINUTE, epoch_seconds, period_number
 from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, PREVIOUS
-from meterworks.operators.relations import lookup_side
 from meterworks.operators.series import with_previous, with_previous_sliced
 from meterworks.operators.skew import split_crowded
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
@@ -77,7 +76,7 @@ def _as_facts(rows: DataFrame) -> DataFrame:
 
 def _attributed(deltas: DataFrame, links: DataFrame) -> DataFrame:
     """Pair distinct deltas with distinct links, which leaves no repeated rows to drop."""
-    return _as_facts(deltas.join(_with_numeric_keys(lookup_side(links)), list(PLACE)))
+    return _as_facts(deltas.join(_with_numeric_keys(links), list(PLACE)))
 
 
 def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def closing_readings(readings: DataFrame) -> DataFrame:
 
 def closing_facts(readings: DataFrame, links: DataFrame, whole_days_only: bool = False) -> DataFrame:
     """A fact for every closing reading and link of its place, or only those that span exactly one day."""
-    pairs = closing_readings(readings).join(lookup_side(links), list(PLACE))
+    pairs = closing_readings(readings).join(links, list(PLACE))
     transmission = F.struct(*_TRANSMISSION)
     repeated = F.max("link_repeated") | (F.min(transmission) != F.max(transmission))
     distinct = pairs.groupBy(*METER, *_CLOSING_ORDER).agg(repeated.alias("repeated"))

@@ -90,27 +90,14 @@ def valid_readings(readings: DataFrame, run_time: datetime) -> DataFrame:
     return readings
 
 
-def as_unsettled(readings: DataFrame) -> DataFrame:
-    """Each reading as a settled reading with a single copy, ready for :func:`merge_settled`."""
-    return readings.selectExpr(
-        *METER,
-        "reading_datetime",
-        "reading_value",
-        "place_id",
-        "ingest_watermark",
-        "1L AS copies",
-        "false AS conflicting",
-    )
-
-
-def merge_settled(parts: DataFrame) -> DataFrame:
-    """Merge settled readings of the same meter and time. The order of merging does not matter."""
+def settle(valid: DataFrame) -> DataFrame:
+    """One reading per feed, meter and time: the last to arrive, then the greatest value and place."""
     return (
-        parts.groupBy(*METER, "reading_datetime")
+        valid.groupBy(*METER, "reading_datetime")
         .agg(
             F.max(F.struct("ingest_watermark", "reading_value", "place_id")).alias("latest"),
-            F.sum("copies").alias("copies"),
-            (F.max("conflicting") | (F.min("reading_value") < F.max("reading_value"))).alias("conflicting"),
+            F.count("*").alias("copies"),
+            (F.min("reading_value") < F.max("reading_value")).alias("conflicting"),
         )
         .select(
             *METER,
@@ -124,11 +111,6 @@ def merge_settled(parts: DataFrame) -> DataFrame:
     )
 
 
-def settle(valid: DataFrame) -> DataFrame:
-    """One reading per feed, meter and time: the last to arrive, then the greatest value and place."""
-    return merge_settled(as_unsettled(valid))
-
-
 def settled_steps(valid: DataFrame) -> DataFrame:
     """Each settled reading with ``previous_time`` and ``previous_value``, null on a meter's first.
 

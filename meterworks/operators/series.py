@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import period_number
+from meterworks.functions.times import MICROSECONDS, epoch_microseconds, period_number
+
+# The longest blocks of a threshold search last 2**35 microseconds, about nine and a half hours.
+_TOP_LEVEL = 35
 
 
 def with_previous(
@@ -56,3 +59,37 @@ def with_running_sums(
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = [(F.sum(name).over(so_far) + F.zeroifnull(f"_{name}")).alias(f"{name}_so_far") for name in columns]
     return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, *sums)
+
+
+def with_first_reaching(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], horizon_seconds: int
+) -> DataFrame:
+    """Add ``reached_at``: when a series first reaches a probe's value, after it and within the horizon.
+
+    Both sides have the keys, ``moment`` and ``value``, and probes are distinct. Pairing each probe with each
+    point in its horizon would be quadratic in a dense series. Instead the time after a probe is tiled with
+    blocks that double in length. A block's points and probes are sorted by falling value, and a running
+    minimum of the points' times then answers all of its probes at once.
+    """
+
+    def in_halves(rows: DataFrame, half: int) -> DataFrame:
+        return (
+            rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
+            .withColumn("_tick", epoch_microseconds("moment"))
+            .withColumn("_block", F.expr("shiftright(_tick, _level)"))
+            .where(f"_level = {_TOP_LEVEL} OR _block & 1 = {half}")
+        )
+
+    top_blocks = (horizon_seconds * MICROSECONDS >> _TOP_LEVEL) + 1
+    following = F.expr(f"sequence(_block + 1, _block + IF(_level = {_TOP_LEVEL}, {top_blocks}, 1))")
+    questions = in_halves(probes, 0).withColumn("_block", F.explode(following))
+    answers = in_halves(points.select(*keys, "moment", "value"), 1).withColumnRenamed("moment", "_point")
+    at_least = Window.partitionBy(*keys, "_level", "_block").orderBy(F.desc("value"))
+    in_time = F.expr(f"IF(_reached <= moment + INTERVAL {horizon_seconds:d} SECONDS, _reached, NULL)")
+    return (
+        questions.unionByName(answers, allowMissingColumns=True)
+        .withColumn("_reached", F.min("_point").over(at_least))
+        .where("_point IS NULL")
+        .groupBy(probes.columns)
+        .agg(F.min(in_time).alias("reached_at"))
+    )
