@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import DAY
 from meterworks.operators.relations import join_nulls_equal
-from meterworks.operators.usage import FACT_METER, with_calendar
+from meterworks.operators.usage import FACT_METER, FACT_SERIES, with_calendar
 from meterworks.session import checkpointed
 
 # The standard deviation of a normal distribution per median absolute deviation.
@@ -31,7 +31,7 @@ def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
     """
     consumption, departure = F.col("consumption"), F.col("departure")
     size = F.signum(consumption) * F.log1p(F.abs(consumption))
-    like_days = Window.partitionBy(*FACT_METER, "weekend")
+    like_days = Window.partitionBy(*FACT_SERIES, "weekend")
     own_spread = _steadied(F.median(F.abs(departure)).over(like_days), F.count("*").over(like_days))
     days = checkpointed(
         with_calendar(daily.where(F.col("read_interval") == DAY))

@@ -4,15 +4,17 @@ Hourly facts are differences between a meter's readings, attributed afterwards.
 between closing readings taken after attribution, so of two registers only the first gets the day's usage.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import stored_number
 from meterworks.functions.times import DAY, HOUR, MINUTE, epoch_seconds, period_number
 from meterworks.operators.attribution import PLACE
-from meterworks.operators.readings import METER, PREVIOUS
+from meterworks.operators.readings import METER, PREVIOUS, SERIES
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import split_crowded
+from meterworks.operators.skew import split_crowded, unchanged
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -88,8 +90,8 @@ def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     steps = split_crowded(
         readings,
         METER,
-        ordinary=lambda rows: with_previous(distinct(rows.repartition(*METER)), METER, READING_ORDER, PREVIOUS),
-        crowded=lambda rows: with_previous_sliced(distinct(rows), METER, READING_ORDER, PREVIOUS, MINUTE),
+        ordinary=lambda rows: with_previous(distinct(rows.repartition("meter_id")), SERIES, READING_ORDER, PREVIOUS),
+        crowded=lambda rows: with_previous_sliced(distinct(rows), SERIES, READING_ORDER, PREVIOUS, MINUTE),
     )
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
@@ -98,7 +100,7 @@ def _hour_ends(readings: DataFrame) -> DataFrame:
     """The first and last reading of each meter and clock hour."""
     reading = F.struct(*READING_ORDER)
     return (
-        readings.groupBy(*METER, period_number("reading_datetime", HOUR))
+        readings.groupBy(*SERIES, period_number("reading_datetime", HOUR))
         .agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
         .select(*METER, F.inline("ends"))
     )
@@ -111,15 +113,15 @@ def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     therefore thinned out to two readings an hour before anything is shuffled.
     """
     thinned = split_crowded(
-        readings.select(*METER, *READING_ORDER), METER, ordinary=lambda rows: rows, crowded=_hour_ends
+        readings.select(*METER, *READING_ORDER), METER, ordinary=unchanged, crowded=_hour_ends
     )
-    deltas = _with_deltas(with_previous(thinned, METER, READING_ORDER, PREVIOUS))
+    deltas = _with_deltas(with_previous(thinned, SERIES, READING_ORDER, PREVIOUS))
     return _attributed(deltas.where(F.col("read_interval") == HOUR), links)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each meter's last reading, which is all that its later deltas need of the past."""
-    latest = readings.groupBy(*METER).agg(F.max(F.struct(*READING_ORDER)).alias("latest"))
+    latest = readings.groupBy(*SERIES).agg(F.max(F.struct(*READING_ORDER)).alias("latest"))
     return latest.select(*METER, "latest.*")
 
 
@@ -138,12 +140,19 @@ def closing_readings(readings: DataFrame) -> DataFrame:
     return readings.join(times, [*METER, "reading_datetime"], "left_semi")
 
 
-def closing_facts(readings: DataFrame, links: DataFrame, whole_days_only: bool = False) -> DataFrame:
-    """A fact for every closing reading and link of its place, or only those that span exactly one day."""
-    pairs = closing_readings(readings).join(links, list(PLACE))
-    transmission = F.struct(*_TRANSMISSION)
-    repeated = F.max("link_repeated") | (F.min(transmission) != F.max(transmission))
-    distinct = pairs.groupBy(*METER, *_CLOSING_ORDER).agg(repeated.alias("repeated"))
-    deltas = _with_deltas(with_previous_sliced(distinct, METER, _CLOSING_ORDER, PREVIOUS, DAY))
-    deltas = deltas.where(F.col("read_interval") == DAY) if whole_days_only else _with_echoes(deltas)
-    return _as_facts(_with_numeric_keys(deltas))
+def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collection[str] = ()) -> DataFrame:
+    """A fact for every closing reading and link of its place.
+
+    Of ``whole_day_feeds`` only the facts that span exactly one day are given. A resent reading never makes
+    such a fact, so the columns that reveal one are not even read for those feeds.
+    """
+    whole_days_only = F.col("feed").isin(*whole_day_feeds)
+    marked = readings.withColumn("transmission", F.when(~whole_days_only, F.struct(*_TRANSMISSION)))
+    distinct = (
+        closing_readings(marked)
+        .join(links, list(PLACE))
+        .groupBy(*SERIES, *_CLOSING_ORDER)
+        .agg(F.expr("max(link_repeated) OR min(transmission) != max(transmission)").alias("repeated"))
+    )
+    deltas = _with_echoes(_with_deltas(with_previous_sliced(distinct, SERIES, _CLOSING_ORDER, PREVIOUS, DAY)))
+    return _as_facts(_with_numeric_keys(deltas.where(~whole_days_only | (F.col("read_interval") == DAY))))

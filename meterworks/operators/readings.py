@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import MINUTE, midnight, timestamp
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import split_crowded
+from meterworks.operators.skew import Plan, split_crowded, unchanged
 
 METER = ("feed", "meter_id")
+# The same key for anything that sorts. Spark sorts fastest when the first column tells most rows apart.
+SERIES = ("meter_id", "feed")
 PREVIOUS = {"previous_time": "reading_datetime", "previous_value": "reading_value"}
 
 # Nothing was metered up to this time, and counters report this value when they fail.
@@ -93,7 +95,7 @@ def valid_readings(readings: DataFrame, run_time: datetime) -> DataFrame:
 def settle(valid: DataFrame) -> DataFrame:
     """One reading per feed, meter and time: the last to arrive, then the greatest value and place."""
     return (
-        valid.groupBy(*METER, "reading_datetime")
+        valid.groupBy(*SERIES, "reading_datetime")
         .agg(
             F.max(F.struct("ingest_watermark", "reading_value", "place_id")).alias("latest"),
             F.count("*").alias("copies"),
@@ -111,16 +113,32 @@ def settle(valid: DataFrame) -> DataFrame:
     )
 
 
-def settled_steps(valid: DataFrame) -> DataFrame:
-    """Each settled reading with ``previous_time`` and ``previous_value``, null on a meter's first.
+def _settled_then(readings: DataFrame, run_time: datetime, ordinary: Plan, crowded: Plan) -> DataFrame:
+    """Settle the valid readings and go on with one of two plans.
 
-    Ordinary meters are shuffled once, by meter, which also serves any later grouping within a meter.
+    Ordinary meters have few copies to merge, so they are shuffled as they are, by meter, which also serves
+    any later grouping within a meter. Crowded ids are merged before the shuffle and spread by time.
     """
-    order = ["reading_datetime"]
-    steps = split_crowded(
-        valid,
+    return split_crowded(
+        readings.where(_requirements(run_time)["bad_meter"]),
         METER,
-        ordinary=lambda rows: with_previous(settle(rows.repartition(*METER)), METER, order, PREVIOUS),
-        crowded=lambda rows: with_previous_sliced(settle(rows), METER, order, PREVIOUS, MINUTE),
+        ordinary=lambda rows: ordinary(settle(valid_readings(rows, run_time).repartition(*METER))),
+        crowded=lambda rows: crowded(settle(valid_readings(rows, run_time))),
+    )
+
+
+def settled_readings(readings: DataFrame, run_time: datetime) -> DataFrame:
+    """The valid readings, settled."""
+    return _settled_then(readings, run_time, ordinary=unchanged, crowded=unchanged)
+
+
+def settled_steps(readings: DataFrame, run_time: datetime) -> DataFrame:
+    """Each settled reading with ``previous_time`` and ``previous_value``, null on a meter's first."""
+    order = ["reading_datetime"]
+    steps = _settled_then(
+        readings,
+        run_time,
+        ordinary=lambda rows: with_previous(rows, SERIES, order, PREVIOUS),
+        crowded=lambda rows: with_previous_sliced(rows, SERIES, order, PREVIOUS, MINUTE),
     )
     return steps.select(*METER, "reading_datetime", "reading_value", *PREVIOUS)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import DAY, epoch_seconds, hours, period_number
 from meterworks.operators.attribution import ACCOUNT
 from meterworks.operators.billing import MAIN_REGISTER
-from meterworks.operators.readings import METER, settle
+from meterworks.operators.readings import METER, SERIES, settle
 from meterworks.operators.series import with_previous_sliced
-from meterworks.operators.usage import FACT_METER, metered_intervals
+from meterworks.operators.usage import FACT_METER, FACT_SERIES, metered_intervals
 from meterworks.schemas import COUNTER, FACTS, TOTAL
 
 # Rounding 24 hourly figures and one daily figure to two places can explain no more than this.
@@ -60,7 +60,7 @@ def double_counted_usage(hourly: DataFrame) -> DataFrame:
 
     A clock hour holds one reading of a meter, so a window here is never larger than the links of one place.
     """
-    reading = Window.partitionBy(*FACT_METER, "reading_datetime", "consumption")
+    reading = Window.partitionBy(*FACT_SERIES, "reading_datetime", "consumption")
     first = F.col("position") == 1
     return (
         hourly.withColumn("position", F.row_number().over(reading.orderBy("consumption")))
@@ -120,7 +120,7 @@ def _with_counter(moments: DataFrame, valid: DataFrame) -> DataFrame:
     )
     probes = probes.join(nearby.select(*METER, "day").distinct(), ["meter_id", "day"])
     so_far = (
-        Window.partitionBy(*METER, "day")
+        Window.partitionBy(*SERIES, "day")
         .orderBy("moment", F.isnull("reading"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )

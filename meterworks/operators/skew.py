@@ -17,6 +17,11 @@ _MOST_CROWDED_KEYS = 10_000
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The plan that does nothing."""
+    return rows
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
     """Apply ``crowded`` to the rows of the largest keys and ``ordinary`` to the rest, and unite the results.
 

@@ -13,6 +13,7 @@ from meterworks.schemas import TOTAL
 from meterworks.session import checkpointed
 
 FACT_METER = ("feed", "headend_meter_id")
+FACT_SERIES = ("headend_meter_id", "feed")
 NIGHT_HOURS = (2, 3, 4)
 
 # Conversions for the units and zones that meters report.

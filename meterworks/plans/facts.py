@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, midnight
 from meterworks.operators import consumption
@@ -140,16 +141,18 @@ class FactSource:
         """
         end_date = end_date or self.run_time.date()
         first_day = first_load_day(end_date, look_back)
-        parts = []
-        for feed in feeds:
-            purged = feed.purges if purge is None else purge
-            scan_from = first_day
-            if continued:
-                scan_from = first_day - timedelta(days=1) if purged else None
-            readings = feed_readings(self.inputs, [feed]).where(read_in_days(scan_from, end_date))
-            facts = consumption.closing_facts(readings, self.links(feeds), whole_days_only=purged)
-            parts.append(facts.where(~is_expired(self.first_retained_day)) if purged else facts)
-        return union_all(parts).where(read_in_days(first_day, end_date))
+        purged = [feed for feed in feeds if (feed.purges if purge is None else purge)]
+        scan_from = first_day
+        if continued:
+            scan_from = first_day - timedelta(days=1) if len(purged) == len(feeds) else None
+        readings = feed_readings(self.inputs, feeds).where(read_in_days(scan_from, end_date))
+        return self.daily_from(readings, feeds, purged).where(read_in_days(first_day, end_date))
+
+    def daily_from(self, readings: DataFrame, feeds: Sequence[Feed], purged: Sequence[Feed]) -> DataFrame:
+        """The daily facts of given readings, without what a purge would delete from the ``purged`` feeds."""
+        names = [feed.name for feed in purged]
+        facts = consumption.closing_facts(readings, self.links(feeds), whole_day_feeds=names)
+        return facts.where(~(F.col("feed").isin(names) & is_expired(self.first_retained_day)))
 
     def _hourly_readings(self, feeds: Sequence[Feed]) -> DataFrame:
         return union_all(feed_readings(self.inputs, [feed]).where(read_after(feed.hourly_since)) for feed in feeds)

@@ -17,45 +17,56 @@ from meterworks.operators.relations import union_all
 from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day, purge_outcomes
 from meterworks.plans.facts import BACKFILL_LOOK_BACK, FEEDS, FactSource, Feed, first_load_day
 from meterworks.sinks.fact_table import FactTable
+from meterworks.sinks.tables import Written
 from meterworks.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _purge(warehouse: Warehouse, first_day: date) -> None:
-    warehouse.reads_hourly.purge(first_day)
-    warehouse.reads_daily.purge(first_day)
+def _just_before(day: date | None) -> datetime | None:
+    return None if day is None else midnight(day) - timedelta(microseconds=1)
 
 
-def _finish(source: FactSource, warehouse: Warehouse, table: FactTable, written: int, purge: bool) -> int:
-    logger.info("wrote %d rows to %s", written, table.name)
-    if written and purge:
-        _purge(warehouse, source.first_retained_day)
-    return written
+def _hourly(source: FactSource, feeds: Sequence[Feed], purged: bool, after: datetime | None) -> DataFrame:
+    return source.hourly(feeds, after) if purged else source.unpurged_hourly(feeds, after)
+
+
+def _finish(source: FactSource, warehouse: Warehouse, table: FactTable, written: Written, purge: bool) -> int:
+    """Report a load and, unless it was empty, purge both tables apart from the days that it wrote whole."""
+    logger.info("wrote %d rows to %s", written.rows, table.name)
+    if written.rows and purge:
+        for stored in (warehouse.reads_hourly, warehouse.reads_daily):
+            stored.purge(source.first_retained_day, known_regular=written.partitions if stored is table else ())
+    return written.rows
 
 
 def load_hourly(
-    source: FactSource, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, purge: bool | None = None
+    source: FactSource,
+    warehouse: Warehouse,
+    feeds: Sequence[Feed] = FEEDS,
+    purge: bool | None = None,
+    first_day: date | None = None,
 ) -> int:
-    """Load the whole history of some feeds into the hourly table.
+    """Load some feeds into the hourly table, from a day on or over their whole history.
 
     By default both fact tables are purged afterwards if one of the feeds asks for it. Rows that this purge
     would delete are then never written.
     """
     purge = any(feed.purges for feed in feeds) if purge is None else purge
-    facts = source.hourly(feeds) if purge else source.unpurged_hourly(feeds)
+    facts = _hourly(source, feeds, purge, _just_before(first_day))
     table = warehouse.reads_hourly
     return _finish(source, warehouse, table, table.load([feed.name for feed in feeds], facts), purge)
 
 
-def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed) -> int:
+def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed, purge: bool | None = None) -> int:
     """Replace a feed's hourly rows after its high-water mark; without a mark, load everything."""
+    purge = feed.purges if purge is None else purge
     table = warehouse.reads_hourly
     mark = table.high_water_mark(feed.name)
     if mark is None:
-        return load_hourly(source, warehouse, [feed])
-    facts = source.hourly([feed], mark) if feed.purges else source.unpurged_hourly([feed], mark)
-    return _finish(source, warehouse, table, table.replace_after(feed.name, mark, facts), feed.purges)
+        return load_hourly(source, warehouse, [feed], purge)
+    rows, days = table.replace_after(feed.name, mark, _hourly(source, [feed], purge, mark))
+    return _finish(source, warehouse, table, Written(rows, days - {(feed.name, mark.date())}), purge)
 
 
 def load_daily(
@@ -98,15 +109,14 @@ def backfill_daily(
 
 
 def repair_hourly(
-    source: FactSource, warehouse: Warehouse, feed: Feed, first_day: date | None = None
+    source: FactSource, warehouse: Warehouse, feed: Feed, purge: bool | None = None, first_day: date | None = None
 ) -> DataFrame:
     """Take in readings that arrived behind the high-water mark, from a day on or over all history.
 
-    Only days with a difference are rewritten. Returns the changes per meter and day, which are also kept in
-    the table ``hourly_repairs``.
+    ``purge`` says whether the feed's stored rows are kept purged. Only days with a difference are rewritten.
+    Returns the changes per meter and day, which are also kept in the table ``hourly_repairs``.
     """
-    after = first_day and midnight(first_day) - timedelta(microseconds=1)
-    wanted = source.hourly([feed], after) if feed.purges else source.unpurged_hourly([feed], after)
+    wanted = _hourly(source, [feed], feed.purges if purge is None else purge, _just_before(first_day))
     table = warehouse.reads_hourly
     changes = warehouse.store("hourly_repairs", fact_changes(table.read(feed.name, first_day), wanted))
     days = {(feed.name, day) for (day,) in changes.select("reading_date").distinct().collect()}
@@ -117,10 +127,12 @@ def repair_hourly(
 def purge_tables(warehouse: Warehouse, run_time: datetime, retention_months: int = RETENTION_MONTHS) -> DataFrame:
     """Purge both fact tables. Returns what was kept and removed, also kept in the table ``purge_report``."""
     first_day = first_retained_day(run_time, retention_months)
+    tables = {"hourly": warehouse.reads_hourly, "daily": warehouse.reads_daily}
     outcomes = union_all(
         purge_outcomes(table.read(), table.interval_seconds, first_day).select(F.lit(grain).alias("grain"), "*")
-        for grain, table in (("hourly", warehouse.reads_hourly), ("daily", warehouse.reads_daily))
+        for grain, table in tables.items()
     )
     report = warehouse.store("purge_report", outcomes)
-    _purge(warehouse, first_day)
+    for table in tables.values():
+        table.purge(first_day)
     return report

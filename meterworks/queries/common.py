@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators.billing import next_read_dates
-from meterworks.operators.readings import valid_readings
+from meterworks.operators.readings import settled_steps, valid_readings
 from meterworks.plans.facts import FEED_A, FactSource, Feed, feed_readings
 from meterworks.sources.inputs import Inputs
 
@@ -33,6 +33,11 @@ def usable_readings(spark: SparkSession, data_dir: str, run_time: datetime) -> D
     return valid_readings(all_readings(spark, data_dir), run_time)
 
 
+def counter_steps(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+    """The settled readings of both feeds, each with the one before it."""
+    return settled_steps(all_readings(spark, data_dir), run_time)
+
+
 def upcoming_reads(inputs: Inputs, run_time: datetime) -> DataFrame:
     """Each route's next read date."""
     return next_read_dates(inputs["read_schedule"], run_time.date())

@@ -20,7 +20,7 @@ def leak_alerts(
 ) -> DataFrame:
     """The accounts whose consumption did not rest in any hour of the window."""
     warehouse = Warehouse.scratch(spark)
-    load_hourly(fact_source(spark, data_dir, run_time), warehouse)
+    load_hourly(fact_source(spark, data_dir, run_time), warehouse, first_day=rule.window_start(run_time).date())
     return raise_leak_alerts(warehouse, run_time, rule)
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.functions.times import months_before
 from meterworks.operators import master_data, occupancy, reconciliation
-from meterworks.operators.readings import settled_steps
 from meterworks.plans.facts import feed_links, feed_readings
-from meterworks.queries.common import RUN_TIME, fact_source, read_input, usable_readings
+from meterworks.queries.common import RUN_TIME, counter_steps, fact_source, read_input
 from meterworks.sources.inputs import Inputs
 
 
@@ -50,13 +49,13 @@ def account_key_mismatches(spark: SparkSession, data_dir: str, run_time: datetim
 
 def occupant_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Consumption per account that occupied the place when it was read, rather than today's occupant."""
-    steps = settled_steps(usable_readings(spark, data_dir, run_time))
+    steps = counter_steps(spark, data_dir, run_time)
     return occupancy.occupant_usage(steps, read_input(spark, data_dir, "meter_contracts"))
 
 
 def vacant_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Water used between a move-out and the next move-in, which nobody is billed for."""
-    steps = settled_steps(usable_readings(spark, data_dir, run_time))
+    steps = counter_steps(spark, data_dir, run_time)
     return occupancy.vacant_usage(steps, read_input(spark, data_dir, "meter_contracts"))
 
 

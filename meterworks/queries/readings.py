@@ -4,12 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.operators import counters, feed_health, reconciliation
+from meterworks.operators import counters, feed_health, readings, reconciliation
 from meterworks.operators.billing import smart_meters
-from meterworks.operators.readings import settle, settled_steps
 from meterworks.plans.facts import feed_readings
 from meterworks.plans.validation import validate_feeds
-from meterworks.queries.common import RUN_TIME, all_readings, usable_readings
+from meterworks.queries.common import RUN_TIME, all_readings, counter_steps, usable_readings
 from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.inputs import Inputs
 
@@ -21,27 +20,28 @@ def reading_validation(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def settled_readings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """One trusted reading per feed, meter and time; the latest correction wins."""
-    return settle(usable_readings(spark, data_dir, run_time))
+    return readings.settled_readings(all_readings(spark, data_dir), run_time)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stretches in which a meter missed readings, judged by its own usual interval."""
-    return counters.reading_gaps(settled_steps(usable_readings(spark, data_dir, run_time)))
+    return counters.reading_gaps(counter_steps(spark, data_dir, run_time))
 
 
 def counter_resets(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The points where a counter ran backwards, with resets told from glitches."""
-    return counters.counter_resets(usable_readings(spark, data_dir, run_time))
+    raw = all_readings(spark, data_dir)
+    return counters.counter_resets(readings.settled_steps(raw, run_time), readings.valid_readings(raw, run_time))
 
 
 def stalled_meters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The meters that reported an unchanged counter for a week or more."""
-    return counters.stalls(settled_steps(usable_readings(spark, data_dir, run_time)))
+    return counters.stalls(counter_steps(spark, data_dir, run_time))
 
 
 def hourly_interpolation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Consumption per clock hour, including that across the gaps and jitter which the purge discards."""
-    return counters.interpolate_hours(settled_steps(usable_readings(spark, data_dir, run_time)))
+    return counters.interpolate_hours(counter_steps(spark, data_dir, run_time))
 
 
 def feed_disagreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -19,7 +19,7 @@ from meterworks.functions.times import midnight
 from meterworks.operators.readings import read_after
 from meterworks.operators.retention import is_irregular
 from meterworks.schemas import DATE, FACTS
-from meterworks.sinks.tables import PartitionedTable, Table, insert
+from meterworks.sinks.tables import PartitionedTable, Table, Written, insert
 
 FeedDay = tuple[str, date]
 
@@ -67,7 +67,7 @@ class FactTable:
         days = [day for stored_feed, day in self.feed_days() if stored_feed == feed]
         return midnight(max(days)) if days and not self._is_flagged(_LOADING.format(feed=feed)) else None
 
-    def load(self, feeds: Sequence[str], facts: DataFrame) -> int:
+    def load(self, feeds: Sequence[str], facts: DataFrame) -> Written:
         """Replace each feed's rows from the first to the last day that ``facts`` hold for it."""
         self._finish_stopped_swap()
         with self._flagged(*(_LOADING.format(feed=feed) for feed in feeds)):
@@ -77,24 +77,24 @@ class FactTable:
                 days = [day for written_feed, day in written.partitions if written_feed == feed]
                 if days:
                     self._drop_between(stored - written.partitions, feed, min(days), max(days))
-        return written.rows
+        return written
 
-    def replace_between(self, feed: str, first_day: date, last_day: date, facts: DataFrame) -> int:
+    def replace_between(self, feed: str, first_day: date, last_day: date, facts: DataFrame) -> Written:
         """Replace a feed's rows of a range of days, both ends included. Without facts nothing is deleted."""
         self._finish_stopped_swap()
         written = self._table.replace_partitions(_dated(facts))
         if written.rows:
             self._drop_between(self.feed_days() - written.partitions, feed, first_day, last_day)
-        return written.rows
+        return written
 
-    def replace_days(self, feed_days: Collection[FeedDay], facts: DataFrame) -> int:
+    def replace_days(self, feed_days: Collection[FeedDay], facts: DataFrame) -> Written:
         """Make the given days hold exactly their rows among ``facts``; a day without any disappears."""
         self._finish_stopped_swap()
         if not feed_days:
-            return 0
-        return self._table.replace_partitions(_dated(facts).where(_in_days(feed_days)), feed_days).rows
+            return Written(0, set())
+        return self._table.replace_partitions(_dated(facts).where(_in_days(feed_days)), feed_days)
 
-    def replace_after(self, feed: str, mark: datetime, facts: DataFrame) -> int:
+    def replace_after(self, feed: str, mark: datetime, facts: DataFrame) -> Written:
         """Replace a feed's rows strictly after a time. Without facts nothing is deleted."""
         self._finish_stopped_swap()
         new = insert(_dated(facts), self._staging.name, True, _FEED_DAY)
@@ -104,21 +104,22 @@ class FactTable:
             emptied = self.feed_days() - new.partitions - carried.partitions
             self._drop_between(emptied, feed, mark.date(), date.max)
             self._swap_in_staged()
-        return new.rows
+        return new
 
-    def purge(self, first_day: date) -> None:
+    def purge(self, first_day: date, known_regular: Collection[FeedDay] = ()) -> None:
         """Delete the rows before a day, and those that do not span exactly the table's interval.
 
-        Expired days are dropped unread. The search for irregular rows is answered from Parquet statistics
-        wherever a file is clean, and only days that have such rows are rewritten.
+        Expired days are dropped unread. The search for irregular rows skips the ``known_regular`` days and is
+        answered from Parquet statistics wherever a file is clean. Only days with such rows are rewritten.
         """
         self._finish_stopped_swap()
         stored = self.feed_days()
         expired = {(feed, day) for feed, day in stored if day < first_day}
         self._table.drop_partitions(expired)
-        if stored == expired:
+        suspect = stored - expired - set(known_regular)
+        if not suspect:
             return
-        facts = self._table.read()
+        facts = self._table.read().where(_in_days(suspect))
         irregular = is_irregular(self.interval_seconds)
         affected = {tuple(row) for row in facts.where(irregular).select(*_FEED_DAY).distinct().collect()}
         if affected:

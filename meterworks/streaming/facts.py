@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import consumption
 from meterworks.operators.readings import METER, read_after, read_in_days
-from meterworks.operators.retention import is_expired
 from meterworks.plans.facts import FactSource, Feed, first_load_day
 from meterworks.streaming.runtime import BatchLog, RunningStream, StreamTarget, shifted
 
@@ -44,14 +43,11 @@ def maintain_daily_facts(
     readings = feed.normalize(raw).where(read_in_days(first_day, end_date or source.run_time.date()))
     log = BatchLog(target.warehouse, f"daily_log_{feed.name}", readings.schema, F.to_date("reading_datetime"))
     table = target.warehouse.reads_daily
-    links = source.links([feed])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if touched := log.record(consumption.closing_readings(batch), batch_id):
             logged = log.days()
-            facts = consumption.closing_facts(log.read(logged), links, whole_days_only=feed.purges)
-            if feed.purges:
-                facts = facts.where(~is_expired(source.first_retained_day))
+            facts = source.daily_from(log.read(logged), [feed], purged=[feed] if feed.purges else [])
             table.replace_days({(feed.name, day) for day in logged if day >= min(touched)}, facts)
 
     return target.start(readings, update, lambda: table.read(feed.name))
