@@ -9,6 +9,11 @@ def unpadded(name: str) -> Column:
     return F.ltrim(F.col(name), F.lit("0"))
 
 
+def names_a_meter(name: str) -> Column:
+    """Whether an id has anything but the zeros and spaces that unconfigured radios send."""
+    return F.ltrim(F.col(name), F.lit("0 ")) != ""
+
+
 def stored_number(name: str) -> Column:
     """The integer that the fact tables hold for a text key: 0 unless the text is all digits."""
     text = F.col(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterworks.functions.identifiers import names_a_meter
 from meterworks.functions.times import DAY
 from meterworks.operators.relations import join_nulls_equal
 from meterworks.operators.usage import FACT_METER, FACT_SERIES, with_calendar
@@ -22,7 +23,7 @@ def _steadied(median_deviation: Column, days: Column) -> Column:
 
 
 def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score each whole meter-day in robust standard deviations of logarithmic consumption.
+    """Score each whole day of a real meter in robust standard deviations of logarithmic consumption.
 
     ``history_score`` compares the day with the meter's other weekdays or weekend days. ``peer_score``
     compares that departure with those of the district's meters on the same date. ``anomaly_score`` is the
@@ -34,7 +35,7 @@ def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
     like_days = Window.partitionBy(*FACT_SERIES, "weekend")
     own_spread = _steadied(F.median(F.abs(departure)).over(like_days), F.count("*").over(like_days))
     days = checkpointed(
-        with_calendar(daily.where(F.col("read_interval") == DAY))
+        with_calendar(daily.where((F.col("read_interval") == DAY) & names_a_meter("headend_meter_id")))
         .groupBy(*FACT_METER, "reading_date")
         .agg(F.min("district").alias("district"), F.max("consumption").alias("consumption"))
         .withColumn("weekend", F.weekday("reading_date") >= 5)

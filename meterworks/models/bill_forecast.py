@@ -1,11 +1,10 @@
 """A register's next bill, from its own earlier bills and the seasons of all registers.
 
-The model works on logarithms. It starts from the register's median bill, with the common season taken out
-and put back. A regression then learns how far to trust the register's mean, its last bill and its own
+The model works on logarithms. It starts from the register's usual bill, with the common season taken out
+and put back. A regression then learns how far to trust the register's outliers, its last bill and its own
 sensitivity to the season.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +17,7 @@ from meterworks.operators.billing import REGISTER
 from meterworks.operators.series import with_running_sums
 from meterworks.session import checkpointed
 
-_FEATURES = ("mean_excess", "last_excess", "own_season")
-_HISTORY_MONTHS = 36
+_FEATURES = ("outlier_excess", "last_excess", "own_season")
 # A bill counts as at most about twice, and at least half, the usual one.
 _LARGEST_EXCESS = 0.7
 # Shrinks the seasonal slope of a register with few bills toward the common one.
@@ -36,53 +34,52 @@ def _by_month(bills: DataFrame) -> DataFrame:
 
 
 def _common_season(training: DataFrame) -> Column:
-    """How far bills of a row's ``month`` lie above their register's median, on average."""
-    excess = clipped(F.col("size") - F.median("size").over(Window.partitionBy(*REGISTER)), _LARGEST_EXCESS)
+    """How far bills of a row's ``month`` lie above their register's mean, on average."""
+    excess = clipped(F.col("size") - F.avg("size").over(Window.partitionBy(*REGISTER)), _LARGEST_EXCESS)
     effects = dict(
         _by_month(training)
-        .withColumn("excess", excess.cast("decimal(8,6)"))
+        .withColumn("millionths", (excess * 1e6).cast("bigint"))
         .groupBy(F.month("month"))
-        .avg("excess")
+        .agg(F.sum("millionths") / F.count("*") / 1e6)
         .collect()
     )
-    return F.element_at(F.lit([float(effects.get(month, 0)) for month in range(1, 13)]), F.month("month"))
+    return F.element_at(F.lit([effects.get(month, 0.0) for month in range(1, 13)]), F.month("month"))
 
 
 def _month_features(bills: DataFrame, season: Column) -> DataFrame:
-    """For each month in which a register is billed, what its strictly earlier months say about it."""
-    earlier = Window.partitionBy(*REGISTER).orderBy("month").rowsBetween(-_HISTORY_MONTHS, -1)
+    """For each month in which a register is billed, what its strictly earlier months say about it.
+
+    A month is ``steadied`` by holding it near the mean of the months before it, so that a leak or a typing
+    error does not distort the months after it.
+    """
+    history = Window.partitionBy(*REGISTER).orderBy("month")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     adjusted = F.col("size") - F.col("season")
-    months = (
+    anchor = F.coalesce("raw_level", adjusted)
+    return (
         _by_month(bills)
         .withColumn("season", season)
+        .withColumn("raw_level", F.avg(adjusted).over(earlier))
+        .withColumn("steadied", anchor + clipped(adjusted - anchor, _LARGEST_EXCESS))
         .withColumns(
             {
-                "past": F.collect_list(F.struct(adjusted.alias("adjusted"), "season")).over(earlier),
+                "level": F.avg("steadied").over(earlier),
+                "latest": F.lag("steadied").over(history),
+                "months": F.count("*").over(earlier),
                 "mean_season": F.avg("season").over(earlier),
+                "variance": F.var_pop("season").over(earlier),
+                "covariance": F.covar_pop("season", "steadied").over(earlier),
             }
         )
-        .where("size(past) > 0")
-        .withColumn("ordered", F.sort_array("past.adjusted"))
-        .withColumn("level", F.expr("(ordered[int((size(past) - 1) / 2)] + ordered[int(size(past) / 2)]) / 2"))
-    )
-
-    def excess(month: Column) -> Column:
-        return clipped(month["adjusted"] - F.col("level"), _LARGEST_EXCESS)
-
-    def swing(month: Column) -> Column:
-        return month["season"] - F.col("mean_season")
-
-    def total(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("past", F.lit(0.0), lambda so_far, month: so_far + term(month))
-
-    slope = total(lambda month: excess(month) * swing(month)) / (total(lambda month: swing(month) ** 2) + _SLOPE_PRIOR)
-    return months.select(
-        *REGISTER,
-        "month",
-        (F.col("level") + F.col("season")).alias("usual"),
-        (total(excess) / F.size("past")).alias("mean_excess"),
-        excess(F.element_at("past", -1)).alias("last_excess"),
-        (slope * (F.col("season") - F.col("mean_season"))).alias("own_season"),
+        .where("months > 0")
+        .selectExpr(
+            *REGISTER,
+            "month",
+            "level + season AS usual",
+            "raw_level - level AS outlier_excess",
+            "latest - level AS last_excess",
+            f"covariance / (variance + {_SLOPE_PRIOR} / months) * (season - mean_season) AS own_season",
+        )
     )
 
 

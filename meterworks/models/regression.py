@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _SMALLEST_ERROR = 0.05
 _RIDGE = 1.0
+_FIXED_POINT = 1000
 
 
 def _linear(terms: Sequence[str], coefficients: np.ndarray) -> Column:
@@ -19,18 +20,18 @@ def fit_median_regression(rows: DataFrame, features: Sequence[str], label: str,
     """Fit the label's median as a linear function of the features, and return that function.
 
     Each pass is one aggregation: least squares with rows weighted by the inverse of their last error. The
-    sums are decimal, so the fit does not depend on partitioning, and a small ridge makes it zero without data.
+    sums are integers, so the fit does not depend on partitioning, and a small ridge makes it zero without data.
     """
     terms = ["1", *features]
     factors = [*terms, label]
     cells = list(combinations_with_replacement(range(len(factors)), 2))[:-1]
-    sums = [F.expr(f"sum(CAST(_weight * {factors[i]} * {factors[j]} AS DECIMAL(18, 6)))") for i, j in cells]
+    sums = [F.expr(f"sum(bigint(rint(_weight * {factors[i]} * {factors[j]})))") for i, j in cells]
     coefficients = np.zeros(len(terms))
     for _ in range(passes):
         error = F.greatest(F.abs(F.col(label) - _linear(terms, coefficients)), F.lit(_SMALLEST_ERROR))
-        (totals,) = rows.withColumn("_weight", 1 / error).agg(*sums).collect()
+        (totals,) = rows.withColumn("_weight", _FIXED_POINT / error).agg(*sums).collect()
         products = np.zeros((len(factors), len(factors)))
         for (i, j), total in zip(cells, totals):
-            products[i, j] = products[j, i] = total or 0
+            products[i, j] = products[j, i] = (total or 0) / _FIXED_POINT
         coefficients = np.linalg.solve(products[:-1, :-1] + _RIDGE * np.eye(len(terms)), products[:-1, -1])
     return _linear(terms, coefficients)

@@ -19,9 +19,8 @@ from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
 READING_ORDER = ("reading_datetime", "reading_value", "place_id", "timezone", "unit_of_measure")
-_CLOSING_ORDER = (
-    "reading_datetime",
-    "reading_value",
+_CLOSING_ORDER = ("reading_datetime", "reading_value", "ties")
+_CLOSING_TIES = (
     "equipmentnumber",
     "register",
     "contractaccount",
@@ -137,7 +136,7 @@ def closing_times(readings: DataFrame) -> DataFrame:
 def closing_readings(readings: DataFrame) -> DataFrame:
     """All readings at their meter's closing time. Readings without a meter close no day."""
     times = closing_times(readings).hint("shuffle_hash")
-    return readings.join(times, [*METER, "reading_datetime"], "left_semi")
+    return readings.join(times, [*METER, "reading_datetime"])
 
 
 def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collection[str] = ()) -> DataFrame:
@@ -147,12 +146,15 @@ def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collec
     such a fact, so the columns that reveal one are not even read for those feeds.
     """
     whole_days_only = F.col("feed").isin(*whole_day_feeds)
-    marked = readings.withColumn("transmission", F.when(~whole_days_only, F.struct(*_TRANSMISSION)))
+    fingerprint = F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION))
+    marked = readings.withColumn("transmission", F.when(~whole_days_only, fingerprint))
     distinct = (
         closing_readings(marked)
         .join(links, list(PLACE))
+        .withColumn("ties", F.struct(*_CLOSING_TIES))
         .groupBy(*SERIES, *_CLOSING_ORDER)
         .agg(F.expr("max(link_repeated) OR min(transmission) != max(transmission)").alias("repeated"))
     )
     deltas = _with_echoes(_with_deltas(with_previous_sliced(distinct, SERIES, _CLOSING_ORDER, PREVIOUS, DAY)))
-    return _as_facts(_with_numeric_keys(deltas.where(~whole_days_only | (F.col("read_interval") == DAY))))
+    wanted = deltas.where(~whole_days_only | (F.col("read_interval") == DAY))
+    return _as_facts(_with_numeric_keys(wanted.select("*", "ties.*")))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.functions.identifiers import names_a_meter
 from meterworks.functions.times import MINUTE, midnight, timestamp
 from meterworks.operators.series import with_previous, with_previous_sliced
 from meterworks.operators.skew import Plan, split_crowded, unchanged
@@ -70,7 +71,7 @@ def _requirements(run_time: datetime) -> dict[str, Column]:
     """What a usable reading must satisfy, by the status it gets otherwise, in order of precedence."""
     value = F.col("reading_value")
     return {
-        "bad_meter": F.ltrim(F.col("meter_id"), F.lit("0 ")) != "",
+        "bad_meter": names_a_meter("meter_id"),
         "bad_time": read_after(METERING_START) & (F.col("reading_datetime") <= timestamp(run_time)),
         "bad_value": (value >= 0) & (value < COUNTER_FAULT),
         "bad_place": F.col("place_id") != 0,

@@ -74,8 +74,8 @@ def with_first_reaching(
 
     def in_halves(rows: DataFrame, half: int) -> DataFrame:
         return (
-            rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
-            .withColumn("_tick", epoch_microseconds("moment"))
+            rows.withColumn("_tick", epoch_microseconds("moment"))
+            .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL))))
             .withColumn("_block", F.expr("shiftright(_tick, _level)"))
             .where(f"_level = {_TOP_LEVEL} OR _block & 1 = {half}")
         )
