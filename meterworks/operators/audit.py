@@ -7,7 +7,7 @@ from meterworks.functions import payloads
 from meterworks.functions.times import DAY
 from meterworks.operators.attribution import ACCOUNT
 from meterworks.operators.delivery import LEAK
-from meterworks.operators.relations import counted, join_nulls_equal
+from meterworks.operators.relations import counted, join_nulls_equal, summarized
 from meterworks.schemas import TOTAL
 
 # Reason phrases with which the notification service confirms a delivery.
@@ -55,17 +55,15 @@ def delivery_report(audit: DataFrame) -> DataFrame:
 
 def undelivered_alerts(audit: DataFrame) -> DataFrame:
     """The alerts that have failed since their last success, with the latest payload to send again."""
-    successes = audit.where(was_delivered()).groupBy(*_SUBJECT).agg(F.max("created_at").alias("delivered_at"))
-    return (
-        join_nulls_equal(audit.where(~was_delivered()), successes, _SUBJECT, "left")
-        .where("delivered_at IS NULL OR created_at > delivered_at")
-        .groupBy(*_SUBJECT)
-        .agg(
-            F.count("*").alias("failed_attempts"),
-            F.min("created_at").alias("first_failed_at"),
-            F.max("created_at").alias("last_failed_at"),
-            F.max(F.struct("created_at", "event_extra_info2"))["event_extra_info2"].alias("payload"),
-        )
+    successes = summarized(audit.where(was_delivered()), _SUBJECT, delivered_at=F.max("created_at"))
+    failures = join_nulls_equal(audit.where(~was_delivered()), successes, _SUBJECT, "left")
+    return summarized(
+        failures.where("delivered_at IS NULL OR created_at > delivered_at"),
+        _SUBJECT,
+        failed_attempts=F.count("*"),
+        first_failed_at=F.min("created_at"),
+        last_failed_at=F.max("created_at"),
+        payload=F.max(F.struct("created_at", "event_extra_info2"))["event_extra_info2"],
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import statistics
 from meterworks.functions.identifiers import unpadded
 from meterworks.functions.times import months_before, timestamp, whole_days
-from meterworks.operators.relations import counted
+from meterworks.operators.relations import counted, summarized
 from meterworks.schemas import AMOUNT
 
 # Codes of the billing system.
@@ -81,16 +81,9 @@ def next_read_dates(read_schedule: DataFrame, run_date: date) -> DataFrame:
 
 def last_bills(billing_reads: DataFrame, meters: DataFrame, match: Sequence[str]) -> DataFrame:
     """Per meter and account, the time of the latest periodic read and the number of pairings."""
-    latest = (
-        periodic_reads(billing_reads)
-        .groupBy(*match)
-        .agg(F.max("meter_reading_time").alias("last_read_time"), F.count("*").alias("bills"))
-    )
-    return (
-        latest.join(counted(meters, *match, *BILLING_ACCOUNT), list(match))
-        .groupBy(*BILLED_METER)
-        .agg(F.max("last_read_time").alias("last_read_time"), F.expr("sum(bills * copies)").alias("bills"))
-    )
+    latest = summarized(periodic_reads(billing_reads), match, read_at=F.max("meter_reading_time"), reads=F.count("*"))
+    pairs = latest.join(counted(meters, *match, *BILLING_ACCOUNT), list(match))
+    return summarized(pairs, BILLED_METER, last_read_time=F.max("read_at"), bills=F.expr("sum(reads * copies)"))
 
 
 def bill_statistics(
@@ -125,15 +118,13 @@ def bill_statistics(
             F.max(billed_at).alias("end_date"),
         )
     )
-    return (
-        recent.join(counted(meters, *match, "register", *BILLING_ACCOUNT), list(match))
-        .groupBy(*REGISTER, *BILLING_ACCOUNT, "next_read_date", "history_months")
-        .agg(
-            *(F.sum(F.col(moment) * F.col("copies")).alias(moment) for moment in statistics.MOMENTS),
-            F.min("start_date").alias("start_date"),
-            F.max("end_date").alias("end_date"),
-        )
-        .withColumn("total_days", whole_days(F.col("start_date"), F.col("end_date")))
+    return summarized(
+        recent.join(counted(meters, *match, "register", *BILLING_ACCOUNT), list(match)),
+        [*REGISTER, *BILLING_ACCOUNT, "next_read_date", "history_months"],
+        start_date=F.min("start_date"),
+        end_date=F.max("end_date"),
+        total_days=whole_days(F.min("start_date"), F.max("end_date")),
+        **{moment: F.expr(f"sum({moment} * copies)") for moment in statistics.MOMENTS},
     )
 
 
@@ -164,11 +155,11 @@ def usage_since_last_bill(daily: DataFrame, last_bill: DataFrame) -> DataFrame:
         "reading_datetime",
         "consumption",
     )
-    return (
-        facts.join(last_bill, list(BILLED_METER))
-        .where("reading_datetime > last_read_time")
-        .groupBy(*BILLED_METER, "equipmentnumber", "last_read_time")
-        .agg(F.sum("consumption").alias("usage"), F.max("reading_datetime").alias("latest_fact_time"))
+    return summarized(
+        facts.join(last_bill, list(BILLED_METER)).where("reading_datetime > last_read_time"),
+        [*BILLED_METER, "equipmentnumber", "last_read_time"],
+        usage=F.sum("consumption"),
+        latest_fact_time=F.max("reading_datetime"),
     )
 
 

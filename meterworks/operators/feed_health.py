@@ -14,7 +14,6 @@ from meterworks.functions.times import (
     timestamp,
 )
 from meterworks.operators.readings import METER
-from meterworks.operators.relations import counted
 
 _ALL_HOURS = (1 << 24) - 1
 # Sketches of 2**14 registers have a standard error below 1%.
@@ -40,8 +39,8 @@ def arrival_health(readings: DataFrame, late_after_hours: int = 48) -> DataFrame
 
 def status_counts(validated: DataFrame) -> DataFrame:
     """Rows per feed, day of arrival and validation status."""
-    dated = validated.withColumn("arrival_date", F.to_date("ingest_watermark"))
-    return counted(dated, "feed", "arrival_date", "status", name="row_count")
+    arrival_date = F.to_date("ingest_watermark").alias("arrival_date")
+    return validated.groupBy("feed", arrival_date, "status").agg(F.count("*").alias("row_count"))
 
 
 def silent_meters(readings: DataFrame, expected: DataFrame, run_time: datetime, hours: int = 48) -> DataFrame:
@@ -122,9 +121,10 @@ def reporting_meter_counts(readings: DataFrame, spans: tuple[int, ...] = (1, 7,
 
 def dominant_meter_ids(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """The meter ids that hold more than a share of their feed's rows, counted exactly."""
-    sizes = counted(readings, "feed", name="feed_rows")
+    sizes = readings.groupBy("feed").agg(F.count("*").alias("feed_rows"))
     return (
-        counted(readings, *METER, name="estimated_rows")
+        readings.groupBy(*METER)
+        .agg(F.count("*").alias("estimated_rows"))
         .join(F.broadcast(sizes), "feed")
         .where(F.col("estimated_rows") > F.col("feed_rows") * share)
     )

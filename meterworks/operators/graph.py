@@ -7,11 +7,12 @@ factor in each pass, and a hub's neighbours are only ever aggregated to a minimu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.operators.relations import summarized
 from meterworks.session import checkpointed
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    return summarized(edges, ["node"], smallest=F.min("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

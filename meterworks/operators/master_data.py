@@ -18,7 +18,7 @@ from meterworks.operators.attribution import (
 )
 from meterworks.operators.billing import BILLED_METER, active_meters
 from meterworks.operators.graph import smallest_connected
-from meterworks.operators.relations import union_all
+from meterworks.operators.relations import counted, summarized, union_all
 from meterworks.session import checkpointed
 
 # Why a place is lost, by the number of master-data steps that it passes.
@@ -40,8 +40,9 @@ def unattributed_places(
         return rows.select(feed.alias("feed"), exact_number(place).alias("place_id"), F.lit(step).alias("steps"))
 
     devices = valid_on(installed_meters, day, DEVICE_RANGE)
-    at_location = devices.selectExpr("devicelocation AS functionallocation").distinct()
-    installed = valid_on(devices, day, REGISTER_RANGE).selectExpr("installation AS utilitiesinstallation").distinct()
+    at_location = counted(devices.selectExpr("devicelocation AS functionallocation"), "functionallocation")
+    registers = valid_on(devices, day, REGISTER_RANGE).selectExpr("installation AS utilitiesinstallation")
+    installed = counted(registers, "utilitiesinstallation")
     metered = installations.where(is_metered_division())
     location, premise = (F.lit("a"), "functionallocation"), (F.lit("b"), "utilitiespremise")
     progress = union_all(
@@ -94,7 +95,7 @@ def account_key_mismatches(meter_contracts: DataFrame, meters: DataFrame, day: d
         stored_number("contractaccount").cast("string").alias("account"),
     )
     triples = _sides(contracted, active_meters(meters).select(*BILLED_METER))
-    on_both = triples.groupBy("meter_id").agg(F.expr("max(in_first) AND max(in_second) AS meter_on_other_side"))
+    on_both = summarized(triples, ["meter_id"], meter_on_other_side=F.max("in_first") & F.max("in_second"))
     return (
         triples.where("in_first != in_second")
         .selectExpr("meter_id", "partner", "account", "IF(in_first, 'contracts', 'billing') AS found_in")
@@ -109,14 +110,11 @@ def premise_groups(connection_contracts: DataFrame) -> DataFrame:
     which makes the graph far smaller than the table.
     """
     ties = connection_contracts.selectExpr("business_partner_number AS partner", "premise_id").dropna()
-    premises = ties.groupBy("premise_id").agg(F.min("partner").alias("node"))
+    premises = summarized(ties, ["premise_id"], node=F.min("partner"))
     groups = smallest_connected(ties.join(premises, "premise_id").select("partner", "node"))
     members = checkpointed(
         premises.join(groups, "node", "left").selectExpr("premise_id", "coalesce(root, node) AS group_id")
     )
-    sizes = (
-        members.unionByName(groups.withColumnRenamed("root", "group_id"), allowMissingColumns=True)
-        .groupBy("group_id")
-        .agg((F.count("node") + 1).alias("partners"), F.count("premise_id").alias("premises"))
-    )
+    everyone = members.unionByName(groups.withColumnRenamed("root", "group_id"), allowMissingColumns=True)
+    sizes = summarized(everyone, ["group_id"], partners=F.count("node") + 1, premises=F.count("premise_id"))
     return members.join(sizes, "group_id").select("premise_id", "group_id", "partners", "premises")

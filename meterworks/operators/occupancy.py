@@ -9,6 +9,7 @@ from meterworks.functions.identifiers import unpadded
 from meterworks.operators.attribution import ACCOUNT, DEVICE_RANGE, DEVICE_REGISTER, OCCUPANCY
 from meterworks.operators.counters import advance
 from meterworks.operators.readings import METER
+from meterworks.operators.relations import summarized
 from meterworks.schemas import COUNTER
 from meterworks.session import checkpointed
 
@@ -42,12 +43,12 @@ def _meter_days(steps: DataFrame) -> DataFrame:
     )
 
 
-def _with_contract_summary(meter_days: DataFrame, contracts: DataFrame, *summary: Column) -> DataFrame:
+def _with_contract_summary(meter_days: DataFrame, contracts: DataFrame, **summary: Column) -> DataFrame:
     """Add aggregates over each day's contracts.
 
     They come from an inner join, which Spark can split on either side when one meter has very many contracts.
     """
-    summaries = meter_days.join(contracts.distinct(), "meter_id").groupBy(*METER, "day").agg(*summary)
+    summaries = summarized(meter_days.join(contracts.distinct(), "meter_id"), [*METER, "day"], **summary)
     return meter_days.join(summaries, [*METER, "day"], "left")
 
 
@@ -56,9 +57,9 @@ def occupant_usage(steps: DataFrame, meter_contracts: DataFrame) -> DataFrame:
     contracts = _by_meter(_with_covered_days(meter_contracts)).select(
         "meter_id", "first_day", "last_day", F.struct("utilitiesmoveindate", *reversed(ACCOUNT)).alias("claim")
     )
-    occupant = F.max(F.when(F.expr("day BETWEEN first_day AND last_day"), F.col("claim"))).alias("occupant")
+    occupant = F.max(F.when(F.expr("day BETWEEN first_day AND last_day"), F.col("claim")))
     return (
-        _with_contract_summary(_meter_days(steps), contracts, occupant)
+        _with_contract_summary(_meter_days(steps), contracts, occupant=occupant)
         .groupBy(*METER, *(F.col("occupant")[name].alias(name) for name in ACCOUNT))
         .agg(
             F.sum("consumption").cast(COUNTER).alias("consumption"),
@@ -77,8 +78,8 @@ def vacant_usage(steps: DataFrame, meter_contracts: DataFrame) -> DataFrame:
         _with_contract_summary(
             _meter_days(steps.where(advance() > 0)),
             _by_meter(meter_contracts).select("meter_id", move_in, move_out).dropna(),
-            F.max(day.between(move_in, move_out)).alias("occupied"),
-            F.max(F.when(move_out < day, move_out)).alias("vacant_since"),
+            occupied=F.max(day.between(move_in, move_out)),
+            vacant_since=F.max(F.when(move_out < day, move_out)),
         )
         .where("NOT occupied AND vacant_since IS NOT NULL")
         .groupBy(*METER, "vacant_since")

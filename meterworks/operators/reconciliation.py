@@ -7,6 +7,7 @@ from meterworks.functions.times import DAY, epoch_seconds, hours, period_number
 from meterworks.operators.attribution import ACCOUNT
 from meterworks.operators.billing import MAIN_REGISTER
 from meterworks.operators.readings import METER, SERIES, settle
+from meterworks.operators.relations import lookup_side
 from meterworks.operators.series import with_previous_sliced
 from meterworks.operators.usage import FACT_METER, FACT_SERIES, metered_intervals
 from meterworks.schemas import COUNTER, FACTS, TOTAL
@@ -34,24 +35,21 @@ def fact_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def feed_disagreement(valid: DataFrame) -> DataFrame:
     """Per meter and day that both feeds report: which times they share, and how far their values differ."""
-    in_both = F.min("feed") != F.max("feed")
-    shared_meters = valid.groupBy("meter_id").agg(in_both.alias("in_both")).where("in_both")
+    dated = valid.withColumn("reading_date", F.to_date("reading_datetime"))
+    meter_day = ["meter_id", "reading_date"]
+    shared = dated.groupBy(meter_day).agg(F.expr("any(feed = 'a') AND any(feed = 'b') AS shared")).where("shared")
     by_time = (
-        settle(valid.join(shared_meters, "meter_id", "left_semi"))
+        settle(dated.join(lookup_side(shared), meter_day))
         .groupBy("meter_id", "reading_datetime")
         .agg(*(F.max(F.when(F.col("feed") == feed, F.col("reading_value"))).alias(feed) for feed in "ab"))
     )
     difference = F.abs(F.col("a") - F.col("b"))
-    return (
-        by_time.groupBy("meter_id", F.to_date("reading_datetime").alias("reading_date"))
-        .agg(
-            F.count(difference).alias("shared_times"),
-            F.count_if(F.isnull("b")).alias("only_a"),
-            F.count_if(F.isnull("a")).alias("only_b"),
-            F.count_if(difference != 0).alias("differing_values"),
-            F.max(difference).cast(COUNTER).alias("max_difference"),
-        )
-        .where("shared_times + only_a > 0 AND shared_times + only_b > 0")
+    return by_time.groupBy("meter_id", F.to_date("reading_datetime").alias("reading_date")).agg(
+        F.count(difference).alias("shared_times"),
+        F.count_if(F.isnull("b")).alias("only_a"),
+        F.count_if(F.isnull("a")).alias("only_b"),
+        F.count_if(difference != 0).alias("differing_values"),
+        F.max(difference).cast(COUNTER).alias("max_difference"),
     )
 
 

@@ -5,7 +5,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.session import checkpointed
@@ -19,12 +19,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def summarized(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per key, for use right before or after a join in which one key may be very frequent.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle and nothing relies on its
+    partitioning. A plain aggregation by the join key would share the join's shuffle and so prevent the split;
+    one by a struct of the key does not.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS _key")).agg(*named).select("_key.*", *aggregates)
+
+
 def counted(rows: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
     """The distinct combinations of some columns, with the number of rows behind each.
 
     Joining counted sides and multiplying the counts keeps repeats on both sides from being paired up.
     """
-    return rows.groupBy(*dict.fromkeys(columns)).agg(F.count("*").alias(name))
+    return summarized(rows, list(dict.fromkeys(columns)), **{name: F.count("*")})
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
