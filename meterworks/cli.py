@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.operators.delivery import HIGH_USAGE, LEAK
 from meterworks.operators.retention import RETENTION_MONTHS
 from meterworks.plans import loads
+from meterworks.plans.alerts import resend_undelivered
 from meterworks.plans.facts import FEEDS, FactSource
 from meterworks.plans.nightly import Job, NightlySettings, run_nightly
 from meterworks.queries import alerts, billing, facts, leaks, master_data, models, readings, usage
@@ -51,13 +52,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.warehouse_location)
 
 
-def _service(args: argparse.Namespace) -> NotificationService | None:
-    if not (args.high_usage or args.leaks):
-        return None
-    if args.authorization_file is None:
-        raise ValueError("sending alerts needs --authorization-file")
+def _service(args: argparse.Namespace) -> NotificationService:
+    addresses = {kind: url for kind, url in ((HIGH_USAGE, args.high_usage_address), (LEAK, args.leak_address)) if url}
+    if not (addresses and args.authorization_file):
+        raise ValueError("sending alerts needs an address and --authorization-file")
     authorization = args.authorization_file.read_text(encoding="utf-8").strip()
-    addresses = {HIGH_USAGE: args.high_usage_address, LEAK: args.leak_address}
     return NotificationService(addresses, lambda: authorization, connections=args.connections)
 
 
@@ -73,11 +72,16 @@ def _nightly(args: argparse.Namespace) -> object:
             args.high_usage_months, args.high_usage_deviations, args.high_usage_floor, args.high_usage_region
         ),
         leak=LeakRule(args.leak_window_hours, args.leak_minimum),
-        service=_service(args),
+        service=_service(args) if args.high_usage or args.leaks else None,
     )
     return run_nightly(_inputs(args), _warehouse(args), settings)
 
 
+def _resend(args: argparse.Namespace) -> object:
+    service = _service(args)
+    return {"resent": resend_undelivered(_warehouse(args), service, args.run_time).count()}
+
+
 def _repair(args: argparse.Namespace) -> object:
     source = FactSource(_inputs(args), args.run_time, args.retention_months)
     changes = loads.repair_hourly(source, _warehouse(args), _FEEDS[args.feed], args.purged, args.first_day)
@@ -143,6 +147,9 @@ def _add_nightly_settings(command: argparse.ArgumentParser) -> None:
         "--leak-minimum": LeakRule.minimum,
     }.items():
         thresholds.add_argument(option, type=type(default), default=default, metavar="VALUE", help="%(default)s")
+
+
+def _add_service(command: argparse.ArgumentParser) -> None:
     service = command.add_argument_group("notification service")
     service.add_argument("--high-usage-address", metavar="URL")
     service.add_argument("--leak-address", metavar="URL")
@@ -163,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(nightly)
     _add_warehouse(nightly)
     _add_nightly_settings(nightly)
+    _add_service(nightly)
+
+    resend = command("resend", _resend, "send undelivered alerts again")
+    _add_warehouse(resend)
+    _add_service(resend)
 
     repair = command("repair", _repair, "take late readings into the hourly table")
     _add_inputs(repair)

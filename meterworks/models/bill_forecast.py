@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.statistics import clipped
-from meterworks.functions.times import DAY, timestamp
+from meterworks.functions.times import timestamp
 from meterworks.models.regression import fit_median_regression
 from meterworks.operators.billing import REGISTER
 from meterworks.operators.series import with_running_sums
@@ -100,7 +100,7 @@ def forecast_bills(bills: DataFrame, trained_until: datetime) -> DataFrame:
     one_each = bills.withColumn("bills", F.lit(1))
     estimate = F.coalesce(F.expm1(F.col("usual") + correction), "baseline")
     return (
-        with_running_sums(one_each, REGISTER, ["meter_reading_time"], ["amount", "bills"], 30 * DAY)
+        with_running_sums(one_each, REGISTER, ["meter_reading_time"], ["amount", "bills"], F.col("month"))
         .where(~in_training & (F.col("bills_so_far") > 1))
         .withColumn("baseline", F.expr("double(amount_so_far - amount) / (bills_so_far - 1)"))
         .join(features, [*REGISTER, "month"], "left")

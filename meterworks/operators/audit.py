@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import payloads
 from meterworks.functions.times import DAY
 from meterworks.operators.attribution import ACCOUNT
-from meterworks.operators.delivery import LEAK
+from meterworks.operators.delivery import FIGURES, LEAK, as_resent_messages
 from meterworks.operators.relations import counted, join_nulls_equal, summarized
 from meterworks.schemas import TOTAL
 
@@ -53,13 +53,17 @@ def delivery_report(audit: DataFrame) -> DataFrame:
     )
 
 
-def undelivered_alerts(audit: DataFrame) -> DataFrame:
-    """The alerts that have failed since their last success, with the latest payload to send again."""
+def _open_failures(audit: DataFrame, **summary: Column) -> DataFrame:
+    """Aggregates over each alert's failed attempts since its last success."""
     successes = summarized(audit.where(was_delivered()), _SUBJECT, delivered_at=F.max("created_at"))
     failures = join_nulls_equal(audit.where(~was_delivered()), successes, _SUBJECT, "left")
-    return summarized(
-        failures.where("delivered_at IS NULL OR created_at > delivered_at"),
-        _SUBJECT,
+    return summarized(failures.where("delivered_at IS NULL OR created_at > delivered_at"), _SUBJECT, **summary)
+
+
+def undelivered_alerts(audit: DataFrame) -> DataFrame:
+    """The alerts that have failed since their last success, with the latest payload to send again."""
+    return _open_failures(
+        audit,
         failed_attempts=F.count("*"),
         first_failed_at=F.min("created_at"),
         last_failed_at=F.max("created_at"),
@@ -67,6 +71,13 @@ def undelivered_alerts(audit: DataFrame) -> DataFrame:
     )
 
 
+def messages_to_resend(audit: DataFrame) -> DataFrame:
+    """The latest message of each undelivered alert, unless its payload was logged broken."""
+    latest = F.max(F.struct("created_at", "event_extra_info2", *(name for name in FIGURES if name not in _SUBJECT)))
+    attempts = _open_failures(audit, latest=latest).select("*", "latest.*")
+    return as_resent_messages(attempts.where(payloads.parsed_payload("event_extra_info2").isNotNull()))
+
+
 def alert_streaks(audit: DataFrame, shortest_days: int = 2) -> DataFrame:
     """Runs of consecutive days on which an account was sent the same kind of alert."""
     recipient = ("event_type", *ACCOUNT)

@@ -6,7 +6,7 @@ between closing readings taken after attribution, so of two registers only the f
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import stored_number
@@ -80,18 +80,29 @@ def _attributed(deltas: DataFrame, links: DataFrame) -> DataFrame:
     return _as_facts(deltas.join(_with_numeric_keys(links), list(PLACE)))
 
 
-def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
-    """A fact for every reading and link of its place, whatever the time since the reading before."""
+def _distinct_steps(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with its predecessor and whether it is ``repeated``, from one sort per meter."""
+    series = Window.partitionBy(*SERIES).orderBy(*READING_ORDER)
+    reading = F.struct(*READING_ORDER)
+    previous = (f"before.{source} AS {name}" for name, source in PREVIOUS.items())
+    return (
+        readings.withColumns(
+            {"before": F.lag(reading).over(series), "repeated": F.lead(reading).over(series).eqNullSafe(reading)}
+        )
+        .where(~F.col("before").eqNullSafe(reading))
+        .selectExpr(*METER, *READING_ORDER, "repeated", *previous)
+    )
 
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*METER, *READING_ORDER).agg((F.count("*") > 1).alias("repeated"))
 
-    steps = split_crowded(
-        readings,
-        METER,
-        ordinary=lambda rows: with_previous(distinct(rows.repartition("meter_id")), SERIES, READING_ORDER, PREVIOUS),
-        crowded=lambda rows: with_previous_sliced(distinct(rows), SERIES, READING_ORDER, PREVIOUS, MINUTE),
-    )
+def _distinct_steps_sliced(readings: DataFrame) -> DataFrame:
+    """The same for crowded ids: copies are merged before the shuffle, and each minute is sorted apart."""
+    distinct = readings.groupBy(*METER, *READING_ORDER).agg((F.count("*") > 1).alias("repeated"))
+    return with_previous_sliced(distinct, SERIES, READING_ORDER, PREVIOUS, period_number("reading_datetime", MINUTE))
+
+
+def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
+    """A fact for every reading and link of its place, whatever the time since the reading before."""
+    steps = split_crowded(readings, METER, ordinary=_distinct_steps, crowded=_distinct_steps_sliced)
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
 
@@ -124,19 +135,28 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest.select(*METER, "latest.*")
 
 
-def closing_times(readings: DataFrame) -> DataFrame:
-    """The latest reading time of each meter and calendar day."""
+def closing_readings(readings: DataFrame) -> DataFrame:
+    """All readings at their meter's latest time of each ``reading_date``. Those without a meter close no day.
+
+    Spark applies the rank limit before the shuffle too, so only about one row per meter and day moves.
+    """
+    latest_first = Window.partitionBy(*SERIES, "reading_date").orderBy(F.desc("reading_datetime"))
     return (
-        readings.groupBy(*METER, period_number("reading_datetime", DAY))
-        .agg(F.max("reading_datetime").alias("reading_datetime"))
-        .select(*METER, "reading_datetime")
+        readings.where("meter_id IS NOT NULL AND reading_datetime IS NOT NULL")
+        .withColumn("reading_date", F.to_date("reading_datetime"))
+        .withColumn("lateness", F.rank().over(latest_first))
+        .where("lateness = 1")
+        .drop("lateness")
     )
 
 
-def closing_readings(readings: DataFrame) -> DataFrame:
-    """All readings at their meter's closing time. Readings without a meter close no day."""
-    times = closing_times(readings).hint("shuffle_hash")
-    return readings.join(times, [*METER, "reading_datetime"])
+def _at_most_two_copies(readings: DataFrame) -> DataFrame:
+    """Two transmissions of a reading give the same facts as any greater number."""
+    return (
+        readings.groupBy(*METER, *READING_ORDER)
+        .agg(F.array(F.min("transmission"), F.max("transmission")).alias("transmission"))
+        .withColumn("transmission", F.explode(F.array_distinct("transmission")))
+    )
 
 
 def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collection[str] = ()) -> DataFrame:
@@ -146,15 +166,23 @@ def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collec
     such a fact, so the columns that reveal one are not even read for those feeds.
     """
     whole_days_only = F.col("feed").isin(*whole_day_feeds)
-    fingerprint = F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION))
-    marked = readings.withColumn("transmission", F.when(~whole_days_only, fingerprint))
+    fingerprint = F.when(~whole_days_only, F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION)))
+    needed = readings.select(*METER, *READING_ORDER, fingerprint.alias("transmission"))
+    thinned = split_crowded(needed, [*METER, "reading_datetime"], ordinary=unchanged, crowded=_at_most_two_copies)
     distinct = (
-        closing_readings(marked)
-        .join(links, list(PLACE))
-        .withColumn("ties", F.struct(*_CLOSING_TIES))
-        .groupBy(*SERIES, *_CLOSING_ORDER)
-        .agg(F.expr("max(link_repeated) OR min(transmission) != max(transmission)").alias("repeated"))
+        closing_readings(thinned)
+        .groupBy(*SERIES, "reading_date", *READING_ORDER)
+        .agg(F.expr("min(transmission) != max(transmission) AS resent"))
+    )
+    pairs = distinct.join(links, list(PLACE)).selectExpr(
+        *METER,
+        "reading_date",
+        "reading_datetime",
+        "reading_value",
+        f"struct({', '.join(_CLOSING_TIES)}) AS ties",
+        "resent OR link_repeated AS repeated",
     )
-    deltas = _with_echoes(_with_deltas(with_previous_sliced(distinct, SERIES, _CLOSING_ORDER, PREVIOUS, DAY)))
+    steps = with_previous_sliced(pairs, SERIES, _CLOSING_ORDER, PREVIOUS, slices=F.col("reading_date"))
+    deltas = _with_echoes(_with_deltas(steps))
     wanted = deltas.where(~whole_days_only | (F.col("read_interval") == DAY))
     return _as_facts(_with_numeric_keys(wanted.select("*", "ties.*")))

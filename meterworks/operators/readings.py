@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import names_a_meter
-from meterworks.functions.times import MINUTE, midnight, timestamp
+from meterworks.functions.times import MINUTE, midnight, period_number, timestamp
 from meterworks.operators.series import with_previous, with_previous_sliced
 from meterworks.operators.skew import Plan, split_crowded, unchanged
 
+FEED_NAMES = ("a", "b")
 METER = ("feed", "meter_id")
 # The same key for anything that sorts. Spark sorts fastest when the first column tells most rows apart.
 SERIES = ("meter_id", "feed")
@@ -135,11 +136,11 @@ def settled_readings(readings: DataFrame, run_time: datetime) -> DataFrame:
 
 def settled_steps(readings: DataFrame, run_time: datetime) -> DataFrame:
     """Each settled reading with ``previous_time`` and ``previous_value``, null on a meter's first."""
-    order = ["reading_datetime"]
+    order, minute = ["reading_datetime"], period_number("reading_datetime", MINUTE)
     steps = _settled_then(
         readings,
         run_time,
         ordinary=lambda rows: with_previous(rows, SERIES, order, PREVIOUS),
-        crowded=lambda rows: with_previous_sliced(rows, SERIES, order, PREVIOUS, MINUTE),
+        crowded=lambda rows: with_previous_sliced(rows, SERIES, order, PREVIOUS, minute),
     )
     return steps.select(*METER, "reading_datetime", "reading_value", *PREVIOUS)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import DAY, epoch_seconds, hours, period_number
 from meterworks.operators.attribution import ACCOUNT
 from meterworks.operators.billing import MAIN_REGISTER
-from meterworks.operators.readings import METER, SERIES, settle
-from meterworks.operators.relations import lookup_side
+from meterworks.operators.readings import FEED_NAMES, METER, SERIES, settle
+from meterworks.operators.relations import lookup_side, summarized
 from meterworks.operators.series import with_previous_sliced
 from meterworks.operators.usage import FACT_METER, FACT_SERIES, metered_intervals
 from meterworks.schemas import COUNTER, FACTS, TOTAL
+from meterworks.session import checkpointed
 
 # Rounding 24 hourly figures and one daily figure to two places can explain no more than this.
 ROUNDING_TOLERANCE = 0.125
@@ -41,7 +42,7 @@ def feed_disagreement(valid: DataFrame) -> DataFrame:
     by_time = (
         settle(dated.join(lookup_side(shared), meter_day))
         .groupBy("meter_id", "reading_datetime")
-        .agg(*(F.max(F.when(F.col("feed") == feed, F.col("reading_value"))).alias(feed) for feed in "ab"))
+        .agg(*(F.max(F.when(F.col("feed") == feed, F.col("reading_value"))).alias(feed) for feed in FEED_NAMES))
     )
     difference = F.abs(F.col("a") - F.col("b"))
     return by_time.groupBy("meter_id", F.to_date("reading_datetime").alias("reading_date")).agg(
@@ -102,29 +103,24 @@ def hourly_daily_differences(hourly: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def _with_counter(moments: DataFrame, valid: DataFrame) -> DataFrame:
-    """Pair each ``meter_id`` and ``moment``, per feed, with the latest reading of the 24 hours up to it.
+    """Add to each meter's ``moment`` the ``counter``: time and value of its latest reading of the past 24 hours.
 
     Moments are sorted in among the readings of their own date and the date before, instead of being joined
-    to each of them. A moment can come back once for either date; ``counter`` is the time and the value.
+    to each of them. A moment comes back once for each of the two dates that has such a reading.
     """
-    own_day = period_number("moment", DAY)
-    probes = moments.withColumn("day", F.explode(F.array(own_day - 1, own_day)))
-    day = period_number("reading_datetime", DAY)
-    nearby = settle(valid.withColumn("day", day).join(probes, ["meter_id", "day"], "left_semi")).select(
+    own_day, read_on = F.to_date("moment"), F.to_date("reading_datetime")
+    probes = moments.withColumn("day", F.explode(F.array(F.date_sub(own_day, 1), own_day)))
+    probed_days = lookup_side(probes.select(*METER, "day").distinct())
+    nearby = settle(valid.withColumn("day", read_on).join(probed_days, [*METER, "day"])).select(
         *METER,
-        day.alias("day"),
+        read_on.alias("day"),
         F.col("reading_datetime").alias("moment"),
         F.struct("reading_datetime", "reading_value").alias("reading"),
     )
-    probes = probes.join(nearby.select(*METER, "day").distinct(), ["meter_id", "day"])
-    so_far = (
-        Window.partitionBy(*SERIES, "day")
-        .orderBy("moment", F.isnull("reading"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    so_far = Window.partitionBy(*SERIES, "day").orderBy("moment")
     return (
         probes.unionByName(nearby, allowMissingColumns=True)
-        .withColumn("counter", F.last("reading", ignorenulls=True).over(so_far))
+        .withColumn("counter", F.max("reading").over(so_far))
         .where(F.isnull("reading") & (F.col("counter.reading_datetime") > F.col("moment") - hours(24)))
     )
 
@@ -136,9 +132,11 @@ def billed_versus_metered(bills: DataFrame, valid: DataFrame) -> DataFrame:
         keys=["meter_id"],
         order=["period_end"],
         carry={"period_start": "period_end"},
-        slice_seconds=DAY,
-    ).where("period_start IS NOT NULL")
-    ends = periods.withColumn("moment", F.explode(F.array("period_start", "period_end")))
+        slices=F.to_date("period_end"),
+    )
+    heard = summarized(valid, METER, heard_since=F.min("reading_datetime"))
+    metered_periods = checkpointed(periods.join(heard, "meter_id").where("period_start >= heard_since"))
+    ends = metered_periods.withColumn("moment", F.explode(F.array("period_start", "period_end")))
     opening, closing = (
         F.max(F.when(F.col("moment") == F.col(end), F.col("counter")))["reading_value"]
         for end in ("period_start", "period_end")

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import MICROSECONDS, epoch_microseconds, period_number
+from meterworks.functions.times import MICROSECONDS, epoch_microseconds
 
 # The longest blocks of a threshold search last 2**35 microseconds, about nine and a half hours.
 _TOP_LEVEL = 35
@@ -20,9 +20,9 @@ def with_previous(
 
 
 def with_previous_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Mapping[str, str], slice_seconds: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Mapping[str, str], slices: Column
 ) -> DataFrame:
-    """:func:`with_previous` for series of any length. ``order`` must start with a non-null time.
+    """:func:`with_previous` for series of any length. ``slices`` is a non-null value that rises with the order.
 
     Each series is cut into slices of time that are sorted independently. Only the first row of a slice
     lacks its predecessor then. Those rows, one per slice, meet in a second window, where each hands its
@@ -34,7 +34,7 @@ def with_previous_sliced(
     unless_first = F.when(F.col("_before").isNotNull(), F.col("_slice"))
     across_slices = Window.partitionBy(*keys, unless_first).orderBy("_slice")
     return (
-        rows.withColumn("_slice", period_number(order[0], slice_seconds))
+        rows.withColumn("_slice", slices)
         .withColumns({"_before": F.lag(carried).over(in_slice), "_last": F.last(carried).over(whole_slice)})
         .withColumn("_previous", F.coalesce("_before", F.lag("_last").over(across_slices)))
         .select(*rows.columns, "_previous.*")
@@ -42,14 +42,14 @@ def with_previous_sliced(
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], slice_seconds: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], slices: Column
 ) -> DataFrame:
     """Add ``<column>_so_far``, the sum of each non-null column over the series up to and including the row.
 
     Sums run within slices of time and start from the pre-aggregated totals of the earlier slices.
-    Keys must not be null, and ``order`` must start with a non-null time.
+    Keys must not be null, and ``slices`` is a non-null value that rises with the order.
     """
-    sliced = rows.withColumn("_slice", period_number(order[0], slice_seconds))
+    sliced = rows.withColumn("_slice", slices)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*keys, "_slice")

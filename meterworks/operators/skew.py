@@ -32,8 +32,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded:
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     key_hash = F.xxhash64(*keys)
     largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
         .groupBy(key_hash.alias("key_hash"))
         .count()
         .where(F.col("count") >= threshold * fraction)

@@ -17,26 +17,24 @@ ALERT_PAYLOADS = f"""
     SELECT 'leak', businesspartnernumber, contractaccount, {_PAYLOAD} FROM ({LEAK_ALERTS})"""
 
 
-def _rehearsed(alert_type: str, alerts: str) -> str:
+def _rehearsed(alerts: str, alert_type: str, payload: str = _PAYLOAD) -> str:
     """The audit rows of a rehearsal, without the host name and the response summary."""
     return f"""
-        SELECT '{alert_type}' AS event_type,
-            CASE right(contractaccount, 1) WHEN '7' THEN NULL WHEN '3' THEN 'error' ELSE 'queued'
-                END AS event_result,
-            CASE right(contractaccount, 1) WHEN '7' THEN NULL WHEN '3' THEN 'Bad Gateway' ELSE 'OK'
-                END AS event_extra_info1,
-            {_PAYLOAD} AS event_extra_info2, 'https://alerts.example.invalid/v1/{alert_type}' AS event_extra_info3,
+        SELECT {alert_type} AS event_type,
+            CASE digit WHEN '7' THEN NULL WHEN '3' THEN 'error' ELSE 'queued' END AS event_result,
+            CASE digit WHEN '7' THEN NULL WHEN '3' THEN 'Bad Gateway' ELSE 'OK' END AS event_extra_info1,
+            message AS event_extra_info2, 'https://alerts.example.invalid/v1/' || {alert_type} AS event_extra_info3,
             businesspartnernumber, contractaccount, equipmentnumber, last_read_time,
             current_usage AS sum_consumption, current_usage, high_usage_limit, TIMESTAMP '2024-01-31' AS created_at
-        FROM ({alerts})"""
+        FROM (SELECT *, {payload} AS message, right(message ->> 'contractAccountNumber', 1) AS digit FROM ({alerts}))"""
 
 
-REHEARSED_HIGH_USAGE_DELIVERIES = _rehearsed("highusage", HIGH_USAGE_ALERTS)
+REHEARSED_HIGH_USAGE_DELIVERIES = _rehearsed(HIGH_USAGE_ALERTS, "'highusage'")
 
 REHEARSED_LEAK_DELIVERIES = _rehearsed(
-    "leak",
     f"""SELECT *, NULL::VARCHAR AS equipmentnumber, NULL::TIMESTAMP AS last_read_time,
         'NaN'::DOUBLE AS current_usage, 'NaN'::DOUBLE AS high_usage_limit FROM ({LEAK_ALERTS})""",
+    "'leak'",
 )
 
 AUDIT_PAYLOADS_PARSED = r"""
@@ -66,17 +64,26 @@ DELIVERY_REPORT = f"""
             AS mean_excess
     FROM alerts_audit GROUP BY 1, 2"""
 
+_SUBJECT = "event_type, businesspartnernumber, contractaccount, equipmentnumber"
+_OPEN_ATTEMPTS = f"""
+    SELECT *, max(created_at) FILTER ({_DELIVERED}) OVER (PARTITION BY {_SUBJECT}) AS delivered_at
+    FROM alerts_audit QUALIFY delivered_at IS NULL OR created_at > delivered_at"""
+
 UNDELIVERED_ALERTS = f"""
-    WITH attempts AS (
-        SELECT *, max(created_at) FILTER ({_DELIVERED}) OVER (
-            PARTITION BY event_type, businesspartnernumber, contractaccount, equipmentnumber
-        ) AS delivered_at
-        FROM alerts_audit
-    )
-    SELECT event_type, businesspartnernumber, contractaccount, equipmentnumber, count(*) AS failed_attempts,
+    SELECT {_SUBJECT}, count(*) AS failed_attempts,
         min(created_at) AS first_failed_at, max(created_at) AS last_failed_at,
         last(event_extra_info2 ORDER BY created_at, event_extra_info2) AS payload
-    FROM attempts WHERE delivered_at IS NULL OR created_at > delivered_at GROUP BY ALL"""
+    FROM ({_OPEN_ATTEMPTS}) GROUP BY ALL"""
+
+REHEARSED_RESENDS = _rehearsed(
+    f"""SELECT * FROM ({_OPEN_ATTEMPTS}) WHERE event_type IN ('highusage', 'leak')
+        QUALIFY json_valid(event_extra_info2) AND event_extra_info2 LIKE '{{%' AND row_number() OVER (
+            PARTITION BY {_SUBJECT} ORDER BY created_at DESC, event_extra_info2 DESC, last_read_time DESC NULLS LAST,
+                current_usage DESC NULLS LAST, high_usage_limit DESC NULLS LAST
+        ) = 1""",
+    alert_type="event_type",
+    payload="event_extra_info2",
+)
 
 REPEATED_ALERT_STREAKS = """
     WITH numbered AS (

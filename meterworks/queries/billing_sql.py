@@ -112,6 +112,16 @@ HIGH_USAGE_THRESHOLD_SWEEP = f"""
     LEFT JOIN ({_high_usage(_SWEEP_SETTINGS)}) USING (history_months, z_score, minimum_usage)
     GROUP BY ALL"""
 
+LAST_BILLS = f"""
+    SELECT {_KEY}, max(meter_reading_time) AS last_read_time, count(*) AS bills
+    FROM billing_reads JOIN meters USING (meter_id, installation, register)
+    WHERE meter_reading_reason = '01' AND isactive = 'Yes' GROUP BY ALL"""
+
+UNBILLED_USAGE = f"""
+    SELECT {_KEY}, device AS equipmentnumber, last_read_time,
+        sum(consumption)::DECIMAL(28, 2) AS unbilled_consumption, max(reading_datetime) AS latest_fact_time
+    FROM ({_KEYED_FACTS}) JOIN ({LAST_BILLS}) USING ({_KEY}) WHERE reading_datetime > last_read_time GROUP BY ALL"""
+
 BILLING_BASELINES = f"""
     SELECT meter_id, register, business_partner_number, connection_contract_number, next_read_date,
         sum(consumption_gl)::DECIMAL(18, 2) AS total_consumption,

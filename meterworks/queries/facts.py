@@ -1,12 +1,13 @@
-"""Loads of the hourly and daily tables. Each query returns the rows as they were stored."""
+"""Loads of the hourly and daily tables, returning the rows as stored, and the readings behind the daily one."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterworks.operators import consumption
 from meterworks.plans import loads
 from meterworks.plans.facts import FEED_A, FEED_B, Feed
-from meterworks.queries.common import RUN_TIME, fact_source, own_columns
+from meterworks.queries.common import RUN_TIME, all_readings, fact_source, own_columns
 from meterworks.sinks.warehouse import Warehouse
 
 
@@ -54,3 +55,8 @@ def daily_facts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
     warehouse = Warehouse.scratch(spark)
     loads.backfill_daily(fact_source(spark, data_dir, run_time), warehouse)
     return warehouse.reads_daily.read()
+
+
+def closing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct raw readings that close each meter's day, to trace a daily fact back to what was sent."""
+    return consumption.closing_readings(all_readings(spark, data_dir)).distinct()

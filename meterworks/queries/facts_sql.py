@@ -48,6 +48,7 @@ FEED_READINGS = {
             ingest_watermark
         FROM readings_b""",
 }
+ALL_READINGS = " UNION ALL ".join(FEED_READINGS.values())
 
 _DELTAS = f"""
     round(reading_value - lag(reading_value) OVER meter, 2) AS consumption,
@@ -121,3 +122,7 @@ DAILY_CONSUMPTION_A = own_columns(purged(unpurged_daily("a", "2024-01-29"), 8640
 DAILY_CONSUMPTION_B = own_columns(unpurged_daily("b"), "b")
 HOURLY_FACTS = purged(f"{unpurged_hourly('a')} UNION ALL {unpurged_hourly('b')}", 3600)
 DAILY_FACTS = f"{purged(unpurged_daily('a'), 86400)} UNION ALL {unpurged_daily('b')}"
+
+CLOSING_READINGS = f"""
+    SELECT DISTINCT *, reading_datetime::DATE AS reading_date FROM ({ALL_READINGS}) WHERE meter_id IS NOT NULL
+    QUALIFY reading_datetime = max(reading_datetime) OVER (PARTITION BY feed, meter_id, reading_date)"""

@@ -11,6 +11,12 @@ from meterworks.queries.common import RUN_TIME, counter_steps, fact_source, read
 from meterworks.sources.inputs import Inputs
 
 
+def service_links(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The devices, registers and accounts under which each place's readings are stored on the day of the run."""
+    links = feed_links(Inputs.from_folder(spark, data_dir), run_time.date())
+    return links.where("place_id IS NOT NULL").drop("place")
+
+
 def unattributed_readings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The places whose readings the loads drop, and the master-data step at which they are lost."""
     inputs, day = Inputs.from_folder(spark, data_dir), run_time.date()

@@ -1,7 +1,7 @@
 """Master-data checks and consumption by occupancy in DuckDB SQL."""
 
-from meterworks.queries.facts_sql import HOURLY_FACTS, RUN_DATE, links, stored_number
-from meterworks.queries.readings_sql import ALL_READINGS, SETTLED_STEPS
+from meterworks.queries.facts_sql import ALL_READINGS, HOURLY_FACTS, RUN_DATE, links, stored_number
+from meterworks.queries.readings_sql import SETTLED_STEPS
 
 _IN_SERVICE = f"{RUN_DATE} BETWEEN devicevaliditystartdate AND devicevalidityenddate"
 
@@ -13,6 +13,13 @@ def _distinct_links(day: str) -> str:
     )
 
 
+SERVICE_LINKS = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, TRY_CAST(place AS BIGINT) AS place_id, * EXCLUDE (place), count(*) > 1 AS link_repeated
+    FROM ({links(feed)}) WHERE place_id::VARCHAR = place GROUP BY ALL"""
+    for feed in "ab"
+)
+
 UNATTRIBUTED_READINGS = f"""
     WITH places AS (
         SELECT feed, place_id, feed || place_id AS tag, count(*) AS readings, min(reading_datetime) AS first_time,

@@ -1,8 +1,6 @@
 """Quality and health of the raw feeds in DuckDB SQL."""
 
-from meterworks.queries.facts_sql import FEED_READINGS, seconds
-
-ALL_READINGS = f"{FEED_READINGS['a']} UNION ALL {FEED_READINGS['b']}"
+from meterworks.queries.facts_sql import ALL_READINGS, seconds
 
 _WITH_STATUS = f"""
     SELECT *, CASE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, hours, period_number
 from meterworks.operators.feed_health import arrival_health
-from meterworks.operators.readings import settle, valid_readings
+from meterworks.operators.readings import settle, settled_readings, valid_readings
 from meterworks.sinks.tables import PartitionedTable, Table
 from meterworks.streaming.runtime import BatchLog, RunningStream, StreamTarget
 
@@ -25,7 +25,7 @@ def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if days := log.record(batch, batch_id):
-            table.replace_partitions(settle(log.read(days)).withColumn("reading_date", day))
+            table.replace_partitions(settled_readings(log.read(days), latest_time).withColumn("reading_date", day))
 
     return target.start(valid, upsert, lambda: table.read().drop("reading_date"))
 

@@ -34,7 +34,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_peer_percentiles_are_within_a_point(spark, data_dir):
     keys = ("district", "businesspartnernumber", "contractaccount", "consumption")
-    for estimate, exact in paired(usage.peer_usage_ranks(spark, data_dir), usage_sql.EXACT_PEER_USAGE_RANKS, data_dir, *keys):
+    result = usage.peer_usage_ranks(spark, data_dir)
+    for estimate, exact in paired(result, usage_sql.EXACT_PEER_USAGE_RANKS, data_dir, *keys):
         assert estimate["peer_percentile"] == pytest.approx(exact["peer_percentile"], abs=1)
 
 

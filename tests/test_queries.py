@@ -46,6 +46,7 @@ _CASES = [
 ] + [
     (alerts.deliver_high_usage_alerts, alerts_sql.REHEARSED_HIGH_USAGE_DELIVERIES, _FREE_TEXT),
     (alerts.deliver_leak_alerts, alerts_sql.REHEARSED_LEAK_DELIVERIES, _FREE_TEXT),
+    (alerts.resend_undelivered_alerts, alerts_sql.REHEARSED_RESENDS, _FREE_TEXT),
     (operations.publish_facts_to_database, facts_sql.DAILY_FACTS, ()),
     (operations.export_query_csv, operations_sql.EXPORTED_AUDIT_RECORDS, ()),
     (models.next_bill_forecast, models_sql.FLAT_BILL_FORECAST, ("predicted",)),

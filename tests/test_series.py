@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import DAY, HOUR, MINUTE
+from meterworks.functions.times import DAY, HOUR, MINUTE, period_number
 from meterworks.operators import series
 from meterworks.operators.graph import smallest_connected
 from meterworks.operators.skew import split_crowded
@@ -37,7 +37,7 @@ def test_sliced_predecessors_equal_those_of_the_whole_series(spark, slice_second
     points = [(None if key == "c" else key, moment, value or None) for key, moment, value in random_points(1)]
     rows = as_frame(spark, points + points[::7])
     arguments = (["key"], ["moment", "value"], {"before": "moment", "was": "value"})
-    sliced = series.with_previous_sliced(rows, *arguments, slice_seconds)
+    sliced = series.with_previous_sliced(rows, *arguments, period_number("moment", slice_seconds))
     assert rows_of(sliced) == rows_of(series.with_previous(rows, *arguments))
 
 
@@ -46,7 +46,7 @@ def test_running_sums_carry_across_slices(spark):
     expected = [
         total for _, group in groupby(points, lambda point: point[0]) for total in accumulate(p[2] for p in group)
     ]
-    sums = series.with_running_sums(as_frame(spark, points), ["key"], ["moment"], ["value"], DAY)
+    sums = series.with_running_sums(as_frame(spark, points), ["key"], ["moment"], ["value"], F.to_date("moment"))
     assert [row[-1] for row in rows_of(sums)] == expected
 
 
