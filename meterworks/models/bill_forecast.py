@@ -97,10 +97,10 @@ def forecast_bills(bills: DataFrame, trained_until: datetime) -> DataFrame:
         .select(*_FEATURES, (_log(F.col("amount")) - F.col("usual")).alias("excess"))
     )
     correction = fit_median_regression(checkpointed(examples), _FEATURES, "excess")
-    one_each = bills.withColumn("bills", F.lit(1))
+    one_each, billed_on = bills.withColumn("bills", F.lit(1)), F.to_date("meter_reading_time")
     estimate = F.coalesce(F.expm1(F.col("usual") + correction), "baseline")
     return (
-        with_running_sums(one_each, REGISTER, ["meter_reading_time"], ["amount", "bills"], F.col("month"))
+        with_running_sums(one_each, REGISTER, ["meter_reading_time"], ["amount", "bills"], billed_on)
         .where(~in_training & (F.col("bills_so_far") > 1))
         .withColumn("baseline", F.expr("double(amount_so_far - amount) / (bills_so_far - 1)"))
         .join(features, [*REGISTER, "month"], "left")

@@ -15,6 +15,7 @@ METER = ("feed", "meter_id")
 # The same key for anything that sorts. Spark sorts fastest when the first column tells most rows apart.
 SERIES = ("meter_id", "feed")
 PREVIOUS = {"previous_time": "reading_datetime", "previous_value": "reading_value"}
+_SETTLED = (*METER, "reading_datetime", "reading_value", "place_id", "ingest_watermark")
 
 # Nothing was metered up to this time, and counters report this value when they fail.
 METERING_START = datetime(2018, 7, 19)
@@ -94,27 +95,31 @@ def valid_readings(readings: DataFrame, run_time: datetime) -> DataFrame:
     return readings
 
 
-def settle(valid: DataFrame) -> DataFrame:
-    """One reading per feed, meter and time: the last to arrive, then the greatest value and place."""
+def as_single_copies(valid: DataFrame) -> DataFrame:
+    """Each reading as a settled reading of its own."""
+    return valid.selectExpr(*_SETTLED, "1L AS copies", "false AS conflicting")
+
+
+def merge_settled(parts: DataFrame) -> DataFrame:
+    """Merge settled readings of the same meter and time. How they were grouped before does not matter."""
+    winner = ("ingest_watermark", "reading_value", "place_id")
     return (
-        valid.groupBy(*SERIES, "reading_datetime")
+        parts.groupBy(*SERIES, "reading_datetime")
         .agg(
-            F.max(F.struct("ingest_watermark", "reading_value", "place_id")).alias("latest"),
-            F.count("*").alias("copies"),
-            (F.min("reading_value") < F.max("reading_value")).alias("conflicting"),
-        )
-        .select(
-            *METER,
-            "reading_datetime",
-            "latest.reading_value",
-            "latest.place_id",
-            "latest.ingest_watermark",
-            "copies",
-            "conflicting",
+            F.max(F.struct(*winner)).alias("latest"),
+            F.sum("copies").alias("copies"),
+            F.expr("max(conflicting) OR min(reading_value) < max(reading_value)").alias("conflicting"),
         )
+        .select("*", "latest.*")
+        .select(*_SETTLED, "copies", "conflicting")
     )
 
 
+def settle(valid: DataFrame) -> DataFrame:
+    """One reading per feed, meter and time: the last to arrive, then the greatest value and place."""
+    return merge_settled(as_single_copies(valid))
+
+
 def _settled_then(readings: DataFrame, run_time: datetime, ordinary: Plan, crowded: Plan) -> DataFrame:
     """Settle the valid readings and go on with one of two plans.
 

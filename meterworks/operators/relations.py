@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meterworks.session import checkpointed
 
-BROADCAST_ROWS_CONF = "spark.meterworks.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 250_000
+BROADCAST_BYTES_CONF = "spark.meterworks.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_FIELD = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,7 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarized(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def summarized(rows: DataFrame, keys: Sequence[str], *aliased: Column, **aggregates: Column) -> DataFrame:
     """One row per key, for use right before or after a join in which one key may be very frequent.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing relies on its
@@ -27,7 +28,8 @@ def summarized(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> Da
     one by a struct of the key does not.
     """
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS _key")).agg(*named).select("_key.*", *aggregates)
+    summary = rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS _key")).agg(*aliased, *named)
+    return summary.selectExpr("_key.*", "* EXCEPT (_key)")
 
 
 def counted(rows: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
@@ -35,7 +37,7 @@ def counted(rows: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
 
     Joining counted sides and multiplying the counts keeps repeats on both sides from being paired up.
     """
-    return summarized(rows, list(dict.fromkeys(columns)), **{name: F.count("*")})
+    return summarized(rows, list(dict.fromkeys(columns)), F.count("*").alias(name))
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,14 +48,16 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join: broadcast if it is counted and found small, otherwise shuffled.
+    """Compute and measure the smaller side of a join; broadcast it if it is small, otherwise shuffle it.
 
-    This is for sides that are joins themselves, whose size Spark overestimates so far that it would rather
-    broadcast the readings. ``spark.meterworks.broadcastRows`` sets the bound.
+    This is for sides that are joins or aggregates themselves, whose size Spark overestimates so far that it
+    would rather broadcast or shuffle the readings. ``spark.meterworks.broadcastBytes`` sets the bound.
     """
-    bound = int(rows.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(_DEFAULT_BROADCAST_ROWS)))
+    bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= bound else rows.hint("shuffle_hash")
+    texts = "".join(f" + zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
+    ((size,),) = rows.selectExpr(f"zeroifnull(sum({_BYTES_PER_FIELD * len(rows.columns)}{texts}))").collect()
+    return F.broadcast(rows) if size <= bound else rows.hint("shuffle_hash")
 
 
 def parameter_grid(spark: SparkSession, **choices: Sequence[float]) -> DataFrame:

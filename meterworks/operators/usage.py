@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import hours
 from meterworks.operators.attribution import ACCOUNT
 from meterworks.operators.readings import read_after
-from meterworks.operators.relations import join_nulls_equal
+from meterworks.operators.relations import join_nulls_equal, summarized
 from meterworks.schemas import TOTAL
 from meterworks.session import checkpointed
 
@@ -123,9 +123,8 @@ def peer_ranks(daily: DataFrame, after: datetime) -> DataFrame:
     """
     accounts = checkpointed(with_calendar(daily).where(read_after(after)).groupBy("district", *ACCOUNT).agg(_total()))
     steps = ", ".join(f"{step / _PERCENTILE_STEPS}D" for step in range(1, _PERCENTILE_STEPS + 1))
-    quantiles = accounts.groupBy("district").agg(
-        F.expr(f"percentile_approx(double(consumption), array({steps}), {_QUANTILE_ACCURACY}) AS quantiles")
-    )
+    sketch = F.expr(f"percentile_approx(double(consumption), array({steps}), {_QUANTILE_ACCURACY})")
+    quantiles = summarized(accounts, ["district"], quantiles=sketch)
     reached = F.size(F.filter("quantiles", lambda quantile: quantile <= F.col("consumption").cast("double")))
     return (
         join_nulls_equal(accounts, quantiles, ["district"])

@@ -65,6 +65,8 @@ def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed, purge: b
     mark = table.high_water_mark(feed.name)
     if mark is None:
         return load_hourly(source, warehouse, [feed], purge)
+    if mark > source.run_time:
+        logger.warning("feed %s has rows of %s, after the run; nothing before that day is loaded", feed.name, mark)
     rows, days = table.replace_after(feed.name, mark, _hourly(source, [feed], purge, mark))
     return _finish(source, warehouse, table, Written(rows, days - {(feed.name, mark.date())}), purge)
 

@@ -1,7 +1,7 @@
 """Streaming jobs that keep alerts up to date as facts arrive, withdrawing those that late facts refute."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from meterworks.rules import HighUsageRule, LeakRule
 from meterworks.session import checkpointed
 from meterworks.sinks.tables import PartitionedTable, Table
 from meterworks.sources.inputs import Inputs
-from meterworks.streaming.runtime import BatchLog, RunningStream, StreamTarget, shifted
+from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted
 
 
 def maintain_leak_alerts(
@@ -27,10 +27,10 @@ def maintain_leak_alerts(
     warehouse = target.warehouse
     facts = hourly.select(*ACCOUNT, "reading_datetime", "consumption")
     day = F.to_date(period_start(F.col("hour"), HOUR))
-    log = BatchLog(warehouse, "account_hours_log", account_hours(facts).schema, day)
+    log = DayStore(warehouse, "account_hours_log", account_hours(facts).schema, day)
     reach = math.ceil(rule.window_hours / 24)
 
-    def alerts_ending_on(days: set) -> DataFrame:
+    def alerts_ending_on(days: set[date]) -> DataFrame:
         return (
             sliding_leak_alerts(log.read(shifted(days, range(-reach, 1))), rule)
             .withColumn("window_date", F.to_date("window_end"))
@@ -41,7 +41,7 @@ def maintain_leak_alerts(
     table = PartitionedTable(warehouse.spark, warehouse.qualified("sliding_leak_alerts"), layout, ["window_date"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if days := shifted(log.record(account_hours(batch), batch_id), range(reach + 1)):
+        if days := shifted(log.append(account_hours(batch), batch_id), range(reach + 1)):
             table.replace_partitions(alerts_ending_on(days), outdated=[(day,) for day in days])
 
     return target.start(facts, update, lambda: table.read().drop("window_date"))

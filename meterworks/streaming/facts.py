@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.operators import consumption
 from meterworks.operators.readings import METER, read_after, read_in_days
 from meterworks.plans.facts import FactSource, Feed, first_load_day
-from meterworks.streaming.runtime import BatchLog, RunningStream, StreamTarget, shifted
+from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted
 
 
 def maintain_hourly_facts(raw: DataFrame, feed: Feed, source: FactSource, target: StreamTarget) -> RunningStream:
@@ -18,12 +18,12 @@ def maintain_hourly_facts(raw: DataFrame, feed: Feed, source: FactSource, target
     following ones, and recomputing those takes the day before each as well.
     """
     readings = feed.normalize(raw).where(read_after(feed.hourly_since)).select(*METER, *consumption.READING_ORDER)
-    log = BatchLog(target.warehouse, f"hourly_log_{feed.name}", readings.schema, F.to_date("reading_datetime"))
+    log = DayStore(target.warehouse, f"hourly_log_{feed.name}", readings.schema, F.to_date("reading_datetime"))
     table = target.warehouse.reads_hourly
     links = source.links([feed])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = {day for day in shifted(log.record(batch, batch_id), (0, 1)) if day >= source.first_retained_day}
+        days = {day for day in shifted(log.append(batch, batch_id), (0, 1)) if day >= source.first_retained_day}
         if days:
             facts = consumption.whole_hour_facts(log.read(shifted(days, (-1, 0))), links)
             table.replace_days({(feed.name, day) for day in days}, facts)
@@ -36,18 +36,17 @@ def maintain_daily_facts(
 ) -> RunningStream:
     """Keep a feed's daily facts up to date, from its look-back before the run to the start of ``end_date``.
 
-    Only each batch's own closing readings are logged, since no others can close a day. A new closing reading
-    changes the meter's next delta however much later that is, so the days from the batch's first are redone.
+    The state is each day's closing readings so far, since no others can ever close it. A new one changes the
+    meter's next delta however much later that is, so the days from the batch's first on are replaced.
     """
     first_day = first_load_day(source.run_time.date(), feed.daily_look_back)
     readings = feed.normalize(raw).where(read_in_days(first_day, end_date or source.run_time.date()))
-    log = BatchLog(target.warehouse, f"daily_log_{feed.name}", readings.schema, F.to_date("reading_datetime"))
+    closings = DayStore(target.warehouse, f"closings_{feed.name}", readings.schema, F.to_date("reading_datetime"))
     table = target.warehouse.reads_daily
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if touched := log.record(consumption.closing_readings(batch), batch_id):
-            logged = log.days()
-            facts = source.daily_from(log.read(logged), [feed], purged=[feed] if feed.purges else [])
-            table.replace_days({(feed.name, day) for day in logged if day >= min(touched)}, facts)
+        if touched := closings.merge(batch, batch_id, lambda rows: consumption.closing_readings(rows.distinct())):
+            facts = source.daily_from(closings.read(), [feed], purged=[feed] if feed.purges else [])
+            table.replace_days({(feed.name, day) for day in closings.days() if day >= min(touched)}, facts)
 
     return target.start(readings, update, lambda: table.read(feed.name))

@@ -7,27 +7,16 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, hours, period_number
 from meterworks.operators.feed_health import arrival_health
-from meterworks.operators.readings import settle, settled_readings, valid_readings
-from meterworks.sinks.tables import PartitionedTable, Table
-from meterworks.streaming.runtime import BatchLog, RunningStream, StreamTarget
-
-_SETTLED_FROM = ("feed", "meter_id", "reading_datetime", "reading_value", "place_id", "ingest_watermark")
+from meterworks.operators.readings import as_single_copies, merge_settled, valid_readings
+from meterworks.sinks.tables import Table
+from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget
 
 
 def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_time: datetime) -> RunningStream:
     """Keep one trusted reading per meter and time in ``settled_readings``; later times count as invalid."""
-    warehouse = target.warehouse
-    valid = valid_readings(readings, latest_time).select(*_SETTLED_FROM)
-    day = F.to_date("reading_datetime")
-    log = BatchLog(warehouse, "settled_readings_log", valid.schema, day)
-    layout = settle(valid).withColumn("reading_date", day).schema
-    table = PartitionedTable(warehouse.spark, warehouse.qualified("settled_readings"), layout, ["reading_date"])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if days := log.record(batch, batch_id):
-            table.replace_partitions(settled_readings(log.read(days), latest_time).withColumn("reading_date", day))
-
-    return target.start(valid, upsert, lambda: table.read().drop("reading_date"))
+    copies = as_single_copies(valid_readings(readings, latest_time))
+    settled = DayStore(target.warehouse, "settled_readings", copies.schema, F.to_date("reading_datetime"))
+    return target.start(copies, lambda batch, batch_id: settled.merge(batch, batch_id, merge_settled), settled.read)
 
 
 def maintain_feed_health(readings: DataFrame, target: StreamTarget) -> RunningStream:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the file source, the query's settings and the log of past micro-batches."""
+"""What all streaming jobs share: the file source, the query's settings and state that is kept by day."""
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
@@ -59,27 +59,49 @@ class StreamTarget:
         return RunningStream(writer.option("checkpointLocation", self.checkpoint).start(), read)
 
 
-class BatchLog:
-    """What each micro-batch contributed to each day. Recording a batch again overwrites its own entries."""
+class DayStore:
+    """A stream's rows by day, in partitions that are also marked with the micro-batch that wrote them.
+
+    A job uses either :meth:`append` or :meth:`merge`. Both can be repeated for the same batch, and both
+    return the days that its rows fall on.
+    """
 
     def __init__(self, warehouse: Warehouse, table: str, schema: StructType, day: Column) -> None:
         self._day = day
         self._columns = schema.names
-        layout = StructType([*schema, StructField("log_day", DATE), StructField("batch_id", BIGINT)])
-        self._table = PartitionedTable(warehouse.spark, warehouse.qualified(table), layout, ["log_day", "batch_id"])
+        layout = StructType([*schema, StructField("day", DATE), StructField("batch_id", BIGINT)])
+        self._table = PartitionedTable(warehouse.spark, warehouse.qualified(table), layout, ["day", "batch_id"])
 
-    def record(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Store a batch's rows and return the days that they fall on."""
-        entries = rows.withColumns({"log_day": self._day, "batch_id": F.lit(batch_id).cast(BIGINT)})
+    def append(self, rows: DataFrame, batch_id: int) -> set[date]:
+        """Store a batch's rows beside those of the other batches."""
+        entries = rows.withColumns({"day": self._day, "batch_id": F.lit(batch_id).cast(BIGINT)})
         return {day for day, _ in self._table.replace_partitions(entries).partitions}
 
+    def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> set[date]:
+        """Replace each of a batch's days by its stored and new rows, combined.
+
+        A day's old partition is dropped only once the new one is in place, and a day that already bears the
+        batch's number is not combined with it again.
+        """
+        days = {day for (day,) in rows.select(self._day).distinct().collect()}
+        stored = self._partitions()
+        if pending := {day for day in days if (day, batch_id) not in stored}:
+            new = rows.where(self._day.isin(list(pending)))
+            self.append(combine(self.read(pending).unionByName(new)), batch_id)
+        self._table.drop_partitions([(day, batch) for day, batch in stored if day in days and batch < batch_id])
+        return days
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows of some days, or of all."""
+        rows = self._table.read()
+        return (rows if days is None else rows.where(F.col("day").isin(list(days)))).select(self._columns)
+
     def days(self) -> set[date]:
-        """The days that have entries."""
-        return {date.fromisoformat(day) for day, _ in self._table.partitions()}
+        """The days that have rows."""
+        return {day for day, _ in self._partitions()}
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """The rows of all batches on some days."""
-        return self._table.read().where(F.col("log_day").isin(list(days))).select(self._columns)
+    def _partitions(self) -> set[tuple[date, int]]:
+        return {(date.fromisoformat(day), int(batch)) for day, batch in self._table.partitions()}
 
 
 def shifted(days: Collection[date], offsets: Iterable[int]) -> set[date]:

@@ -1,7 +1,9 @@
 """Comparison of results as multisets of rows, among themselves and with DuckDB."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +36,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(result.select(*columns or "*").toArrow()), key=_order)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names

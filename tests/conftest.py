@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from meterworks.operators.relations import BROADCAST_ROWS_CONF
+from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF
 from meterworks.session import session_builder
 from meterworks.sinks.warehouse import Warehouse
@@ -23,7 +23,7 @@ _QUICK = {
 # Settings under which small tables take the plans of large ones, in a zone with daylight saving.
 _AS_IF_LARGE = {
     CROWDED_ROWS_CONF: "150",
-    BROADCAST_ROWS_CONF: "0",
+    BROADCAST_BYTES_CONF: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,7 @@
 """Every ready-made query with an exact result, against its SQL twin."""
 
+import re
+
 import pytest
 
 from meterworks.queries import (
@@ -22,7 +24,7 @@ from meterworks.queries import (
     usage,
     usage_sql,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 _TWINS = {
     alerts: alerts_sql,
@@ -36,6 +38,8 @@ _TWINS = {
     usage: usage_sql,
 }
 _FREE_TEXT = ("source_hostname", "event_result_info1")
+# Joins without a key, row-wise Python, and windows without a partition.
+_DOES_NOT_SCALE = r"Cartesian|NestedLoop|BatchEvalPython|windowspecdefinition\((specified|\S+ (ASC|DESC))"
 
 # A query, its SQL, and the columns that the SQL leaves open.
 _CASES = [
@@ -64,4 +68,6 @@ def test_on_sample_tables(spark, sample_dir, query, sql, left_open):
 @every_query
 @pytest.mark.usefixtures("as_if_large")
 def test_on_messy_tables_with_the_plans_for_large_data(spark, messy_dir, query, sql, left_open):
-    assert_matches_sql(query(spark, messy_dir).drop(*left_open), sql, messy_dir)
+    result = query(spark, messy_dir)
+    assert not re.search(_DOES_NOT_SCALE, plan_of(result))
+    assert_matches_sql(result.drop(*left_open), sql, messy_dir)

@@ -5,15 +5,18 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterworks.operators.feed_health import arrival_health
+from meterworks.operators.skew import unchanged
 from meterworks.plans.facts import FEED_A, FEED_B, FactSource, feed_readings
 from meterworks.queries import billing_sql, facts_sql, leaks_sql, readings_sql
 from meterworks.queries.common import own_columns
 from meterworks.rules import HighUsageRule, LeakRule
+from meterworks.sinks.tables import PartitionedTable
 from meterworks.sources.inputs import Inputs
 from meterworks.streaming import alerts, facts, readings
-from meterworks.streaming.runtime import StreamTarget, read_landing_folder
+from meterworks.streaming.runtime import DayStore, StreamTarget, read_landing_folder
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import RUN_TIME, fact, facts_of, inputs_of, january, reading_a
 
@@ -109,3 +112,14 @@ def test_high_usage_alerts(replay, source, messy_dir):
         return alerts.maintain_high_usage_alerts(stream, source.inputs, target, RUN_TIME, HighUsageRule())
 
     assert_matches_sql(replay(source.daily(), job), billing_sql.HIGH_USAGE_ALERTS_WITH_LATEST_FACT, messy_dir)
+
+
+def test_a_merge_that_is_stopped_before_dropping_old_days_counts_nothing_twice(spark, warehouse, monkeypatch):
+    rows = facts_of(spark, [fact(1, january(1), 1)])
+    store = DayStore(warehouse, "state", rows.schema, F.to_date("reading_datetime"))
+    store.merge(rows, 0, unchanged)
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "drop_partitions", lambda *_: None)
+        store.merge(rows, 1, unchanged)
+    store.merge(rows, 1, unchanged)
+    assert store.read().count() == 2
