@@ -5,14 +5,16 @@ between closing readings taken after attribution, so of two registers only the f
 """
 
 from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import stored_number
-from meterworks.functions.times import DAY, HOUR, MINUTE, epoch_seconds, period_number
+from meterworks.functions.times import DAY, HOUR, MINUTE, epoch_seconds, midnight, period_number, timestamp
 from meterworks.operators.attribution import PLACE
-from meterworks.operators.readings import METER, PREVIOUS, SERIES
+from meterworks.operators.readings import METER, PREVIOUS, SERIES, read_after
+from meterworks.operators.relations import join_nulls_equal, lookup_side
 from meterworks.operators.series import with_previous, with_previous_sliced
 from meterworks.operators.skew import split_crowded, unchanged
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
@@ -129,10 +131,38 @@ def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     return _attributed(deltas.where(F.col("read_interval") == HOUR), links)
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each meter's last reading, which is all that its later deltas need of the past."""
-    latest = readings.groupBy(*SERIES).agg(F.max(F.struct(*READING_ORDER)).alias("latest"))
-    return latest.select(*METER, "latest.*")
+def _history_of_unseeded(older: DataFrame, recent: DataFrame, seeded: DataFrame) -> DataFrame:
+    """The ``older`` readings of the few meters that are among the ``recent`` ones but not the ``seeded``."""
+    unseeded = recent.select(*METER).distinct().subtract(seeded.select(*METER).distinct())
+    return join_nulls_equal(older, lookup_side(unseeded), METER)
+
+
+def continuing_after(readings: DataFrame, mark: datetime) -> DataFrame:
+    """The readings after a time, and each meter's last one up to it, which gives its first new delta.
+
+    Nearly every meter has reported in the two days before. Only the others are sought in all of history.
+    """
+    new, lately = readings.where(read_after(mark)), read_after(mark - timedelta(days=2))
+    candidates = readings.where(lately & ~read_after(mark))
+    seeds = (
+        candidates.unionByName(_history_of_unseeded(readings.where(~lately), new, candidates))
+        .groupBy(*SERIES)
+        .agg(F.max(F.struct("reading_datetime", "reading_value")).alias("seed"))
+        .select(*METER, "seed.*")
+    )
+    return new.unionByName(seeds, allowMissingColumns=True)
+
+
+def continuing_from(readings: DataFrame, links: DataFrame, first_day: date) -> DataFrame:
+    """The readings from a day on, and enough earlier ones to hold each meter's last linked closing reading.
+
+    Nearly every meter has one on the day before. Only the others are sought in all of history.
+    """
+    read_at, start = F.col("reading_datetime"), midnight(first_day)
+    lately = read_at >= timestamp(start - timedelta(days=1))
+    recent = readings.where(lately)
+    seeded = closing_readings(recent.where(read_at < timestamp(start))).join(links, list(PLACE))
+    return recent.unionByName(_history_of_unseeded(readings.where(~lately), recent, seeded))
 
 
 def closing_readings(readings: DataFrame) -> DataFrame:

@@ -116,14 +116,10 @@ class FactSource:
         return facts.where(read_after(after) & ~is_expired(self.first_retained_day))
 
     def unpurged_hourly(self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None) -> DataFrame:
-        """A fact for every reading, optionally only those strictly after a time.
-
-        Of the readings up to that time only each meter's last is shuffled, to give its first new delta.
-        """
+        """A fact for every reading, optionally only those strictly after a time."""
         readings = self._hourly_readings(feeds)
         if after is not None:
-            seeds = consumption.latest_readings(readings.where(~read_after(after)))
-            readings = readings.where(read_after(after)).select(seeds.columns).unionByName(seeds)
+            readings = consumption.continuing_after(readings, after)
         return consumption.interval_facts(readings, self.links(feeds)).where(read_after(after))
 
     def daily(
@@ -142,10 +138,15 @@ class FactSource:
         end_date = end_date or self.run_time.date()
         first_day = first_load_day(end_date, look_back)
         purged = [feed for feed in feeds if (feed.purges if purge is None else purge)]
-        scan_from = first_day
-        if continued:
-            scan_from = first_day - timedelta(days=1) if len(purged) == len(feeds) else None
-        readings = feed_readings(self.inputs, feeds).where(read_in_days(scan_from, end_date))
+        readings = feed_readings(self.inputs, feeds)
+        if not continued:
+            readings = readings.where(read_in_days(first_day, end_date))
+        elif len(purged) == len(feeds):
+            # A delta from any earlier closing reading would be longer than a day, and so be purged.
+            readings = readings.where(read_in_days(first_day - timedelta(days=1), end_date))
+        else:
+            known = readings.where(read_in_days(None, end_date))
+            readings = consumption.continuing_from(known, self.links(feeds), first_day)
         return self.daily_from(readings, feeds, purged).where(read_in_days(first_day, end_date))
 
     def daily_from(self, readings: DataFrame, feeds: Sequence[Feed], purged: Sequence[Feed]) -> DataFrame:

@@ -15,7 +15,7 @@ from meterworks.operators.relations import lookup_side
 from meterworks.plans.billing import BilledMeters
 from meterworks.rules import HighUsageRule, LeakRule
 from meterworks.session import checkpointed
-from meterworks.sinks.tables import PartitionedTable, Table
+from meterworks.sinks.tables import PartitionedTable
 from meterworks.sources.inputs import Inputs
 from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted
 
@@ -62,6 +62,5 @@ def maintain_high_usage_alerts(
     def alerts(totals: DataFrame) -> DataFrame:
         return high_usage_alerts(totals, bill_stats, rule.deviations, rule.floor)
 
-    warehouse = target.warehouse
-    table = Table(warehouse.spark, warehouse.qualified("running_high_usage_alerts"), alerts(usage).schema)
-    return target.start(usage, lambda totals, _: table.replace(alerts(totals)), table.read, "complete")
+    cores = daily.sparkSession.sparkContext.defaultParallelism
+    return target.start_snapshots(usage, "running_high_usage_alerts", alerts, state_partitions=cores)

@@ -45,7 +45,7 @@ def maintain_daily_facts(
     table = target.warehouse.reads_daily
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if touched := closings.merge(batch, batch_id, lambda rows: consumption.closing_readings(rows.distinct())):
+        if touched := closings.merge(batch, batch_id, lambda rows: consumption.closing_readings(rows).distinct()):
             facts = source.daily_from(closings.read(), [feed], purged=[feed] if feed.purges else [])
             table.replace_days({(feed.name, day) for day in closings.days() if day >= min(touched)}, facts)
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from meterworks.functions.times import HOUR, hours, period_number
 from meterworks.operators.feed_health import arrival_health
 from meterworks.operators.readings import as_single_copies, merge_settled, valid_readings
+from meterworks.operators.skew import unchanged
 from meterworks.sinks.tables import Table
 from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget
 
+# That state is one row per feed and hour, however many meters there are.
+_HEALTH_STATE_PARTITIONS = 4
+
 
 def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_time: datetime) -> RunningStream:
     """Keep one trusted reading per meter and time in ``settled_readings``; later times count as invalid."""
@@ -21,9 +25,7 @@ def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_
 
 def maintain_feed_health(readings: DataFrame, target: StreamTarget) -> RunningStream:
     """Keep volume, gaps and delays per feed and arrival hour in ``feed_health``."""
-    health = arrival_health(readings)
-    table = Table(target.warehouse.spark, target.warehouse.qualified("feed_health"), health.schema)
-    return target.start(health, lambda figures, _: table.replace(figures), table.read, "complete")
+    return target.start_snapshots(arrival_health(readings), "feed_health", unchanged, _HEALTH_STATE_PARTITIONS)
 
 
 def _spells(readings: DataFrame, gap_hours: int) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from meterworks.schemas import BIGINT, DATE
-from meterworks.sinks.tables import PartitionedTable
+from meterworks.sinks.tables import PartitionedTable, Table
 from meterworks.sinks.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -58,6 +60,23 @@ class StreamTarget:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
         return RunningStream(writer.option("checkpointLocation", self.checkpoint).start(), read)
 
+    def start_snapshots(
+        self, totals: DataFrame, table: str, finish: Callable[[DataFrame], DataFrame], state_partitions: int
+    ) -> RunningStream:
+        """Start a streaming aggregation whose finished result replaces a table after each micro-batch.
+
+        Spark would keep one state store per shuffle partition, a number that is sized for the readings. A query
+        copies the setting when it starts, so it is lowered for just that moment.
+        """
+        snapshot = Table(self.warehouse.spark, self.warehouse.qualified(table), finish(totals).schema)
+        conf = totals.sparkSession.conf
+        shuffle_partitions = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+        try:
+            return self.start(totals, lambda batch, _: snapshot.replace(finish(batch)), snapshot.read, "complete")
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions)
+
 
 class DayStore:
     """A stream's rows by day, in partitions that are also marked with the micro-batch that wrote them.
