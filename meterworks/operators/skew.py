@@ -6,13 +6,12 @@ unconfigured radios share can hold a third of a feed and needs a plan that sprea
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CROWDED_ROWS_CONF = "spark.meterworks.crowdedKeyRows"
-_DEFAULT_CROWDED_ROWS = 20_000
-_SAMPLED_ROWS_AT_THRESHOLD = 100
-_MOST_CROWDED_KEYS = 10_000
+_DEFAULT_CROWDED_ROWS = 5_000
+_SAMPLED_ROWS_AT_THRESHOLD = 25
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -22,24 +21,33 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _crowded_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The keys that, judging by a sample, are large and would fill over a tenth of an average shuffle partition."""
+    conf = rows.sparkSession.conf
+    fewest_rows = int(conf.get(CROWDED_ROWS_CONF, str(_DEFAULT_CROWDED_ROWS)))
+    tenths = 10 * int(conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / fewest_rows)
+    sizes = dict(
+        rows.sample(fraction, seed=0)
+        .select(key_hash.alias("key"))
+        .rollup("key")
+        .count()
+        .where(F.col("count") >= fewest_rows * fraction)
+        .orderBy(F.desc("count"))
+        .take(tenths + 1)
+    )
+    total = sizes.pop(None, 0)
+    return [key for key, size in sizes.items() if size * tenths > total]
+
+
 def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
     """Apply ``crowded`` to the rows of the largest keys and ``ordinary`` to the rest, and unite the results.
 
-    A sample of the key columns, taken when this is called, finds the keys with more rows than
-    ``spark.meterworks.crowdedKeyRows``. Both plans must be exact, so the sample only affects speed.
+    The key columns are sampled when this is called. Both plans must be exact, so the sample only affects speed.
     """
-    threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_CONF, str(_DEFAULT_CROWDED_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     key_hash = F.xxhash64(*keys)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MOST_CROWDED_KEYS)
-    )
-    if not largest:
+    hashes = _crowded_hashes(rows, key_hash)
+    if not hashes:
         return ordinary(rows)
-    is_crowded = key_hash.isin([key.key_hash for key in largest])
+    is_crowded = key_hash.isin(hashes)
     return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))

@@ -12,6 +12,7 @@ from meterworks.operators import billing
 from meterworks.operators.high_usage import high_usage_alerts
 from meterworks.operators.projection import project_usage
 from meterworks.rules import HighUsageRule, ProjectionRule
+from meterworks.session import checkpointed
 from meterworks.sinks.database import replace_snapshot
 from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.database import Database, read_table
@@ -82,9 +83,12 @@ def refresh_next_read(inputs: Inputs, warehouse: Warehouse, run_time: datetime)
 
 
 def refresh_projection(inputs: Inputs, warehouse: Warehouse, run_time: datetime, rule: ProjectionRule) -> int:
-    """Replace the stored projections, from the stored daily facts and read dates; return their number."""
+    """Replace the stored projections, from the stored daily facts and read dates; return their number.
+
+    They are computed before the table is touched, so a failing computation leaves the old ones in place.
+    """
     rows = projection(inputs, warehouse.reads_daily.read(), warehouse.next_read.read(), run_time, rule)
-    written = warehouse.projected_consumption.replace(rows)
+    written = warehouse.projected_consumption.replace(checkpointed(rows))
     logger.info("wrote %d rows to %s", written, warehouse.projected_consumption.name)
     return written
 

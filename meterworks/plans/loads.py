@@ -71,13 +71,19 @@ def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed, purge: b
     return _finish(source, warehouse, table, Written(rows, days - {(feed.name, mark.date())}), purge)
 
 
+def _start_daily(table: FactTable, feeds: Sequence[Feed], first_day: date, facts: DataFrame) -> Written:
+    for feed in feeds:
+        table.note_history_start(feed.name, first_day)
+    return table.load([feed.name for feed in feeds], facts)
+
+
 def load_daily(
     source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int, end_date: date | None = None
 ) -> int:
     """Start a feed's daily history: load the look-back without regard to any earlier reading."""
-    table = warehouse.reads_daily
-    written = table.load([feed.name], source.daily([feed], look_back, end_date))
-    return _finish(source, warehouse, table, written, feed.purges)
+    first_day = first_load_day(end_date or source.run_time.date(), look_back)
+    written = _start_daily(warehouse.reads_daily, [feed], first_day, source.daily([feed], look_back, end_date))
+    return _finish(source, warehouse, warehouse.reads_daily, written, feed.purges)
 
 
 def reload_daily(
@@ -92,22 +98,20 @@ def reload_daily(
 
 
 def update_daily(source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int) -> int:
-    """Continue a feed's daily history if an earlier night began it, and otherwise start it.
-
-    Days that this very load could have stored do not count as history, so a restart repeats its choice.
-    """
-    first_own_day = first_load_day(source.run_time.date(), look_back) + timedelta(days=1 if feed.purges else 0)
-    begun = any(name == feed.name and day < first_own_day for name, day in warehouse.reads_daily.feed_days())
-    return (reload_daily if begun else load_daily)(source, warehouse, feed, look_back)
+    """Continue a feed's daily history if it began before the look-back, and otherwise start it."""
+    start = warehouse.reads_daily.history_start(feed.name)
+    if start is not None and start < first_load_day(source.run_time.date(), look_back):
+        return reload_daily(source, warehouse, feed, look_back)
+    return load_daily(source, warehouse, feed, look_back)
 
 
 def backfill_daily(
     source: FactSource, warehouse: Warehouse, look_back: int = BACKFILL_LOOK_BACK, purge: bool | None = None
 ) -> int:
     """Start the daily history of both feeds in one write, with the rows that loading each would leave."""
-    table = warehouse.reads_daily
-    written = table.load([feed.name for feed in FEEDS], source.daily(FEEDS, look_back, purge=purge))
-    return _finish(source, warehouse, table, written, purge=False)
+    first_day = first_load_day(source.run_time.date(), look_back)
+    written = _start_daily(warehouse.reads_daily, FEEDS, first_day, source.daily(FEEDS, look_back, purge=purge))
+    return _finish(source, warehouse, warehouse.reads_daily, written, purge=False)
 
 
 def repair_hourly(
@@ -120,6 +124,7 @@ def repair_hourly(
     """
     wanted = _hourly(source, [feed], feed.purges if purge is None else purge, _just_before(first_day))
     table = warehouse.reads_hourly
+    table.recover()
     changes = warehouse.store("hourly_repairs", fact_changes(table.read(feed.name, first_day), wanted))
     days = {(feed.name, day) for (day,) in changes.select("reading_date").distinct().collect()}
     _finish(source, warehouse, table, table.replace_days(days, wanted), purge=False)
@@ -130,6 +135,7 @@ def purge_tables(warehouse: Warehouse, run_time: datetime, retention_months: int
     """Purge both fact tables. Returns what was kept and removed, also kept in the table ``purge_report``."""
     first_day = first_retained_day(run_time, retention_months)
     tables = {"hourly": warehouse.reads_hourly, "daily": warehouse.reads_daily}
+    warehouse.recover()
     outcomes = union_all(
         purge_outcomes(table.read(), table.interval_seconds, first_day).select(F.lit(grain).alias("grain"), "*")
         for grain, table in tables.items()

@@ -11,7 +11,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # One night's jobs generate several hundred classes and share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -3,7 +3,7 @@
 Spark swaps overwritten partitions in one after another, so a stop can leave some days old, some new and
 one missing. Days that come entirely from the feeds are simply written again by the next run. Days that
 carry stored rows over go through a staging table first, and a table property marks the swap as under way
-until it is complete; whoever opens the table next finishes it.
+until it is complete; whoever changes the table next finishes it first.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -28,6 +28,7 @@ _FILE_ORDER = ("headend_meter_id", "reading_datetime", "register")
 _STORED_FACTS = StructType([*FACTS, StructField("reading_date", DATE)])
 _SWAPPING = "meterworks.swapping"
 _LOADING = "meterworks.loading.{feed}"
+_STARTED = "meterworks.started.{feed}"
 
 
 def _dated(facts: DataFrame) -> DataFrame:
@@ -46,7 +47,6 @@ class FactTable:
         self.interval_seconds = interval_seconds
         self._spark = spark
         self._table = PartitionedTable(spark, name, _STORED_FACTS, _FEED_DAY, _FILE_ORDER)
-        self._finish_stopped_swap()
 
     def read(self, feed: str | None = None, first_day: date | None = None) -> DataFrame:
         """The stored facts. Only the partitions of the given feed and days are read."""
@@ -61,15 +61,31 @@ class FactTable:
         """The feeds and days that have rows."""
         return {(feed, date.fromisoformat(day)) for feed, day in self._table.partitions()}
 
+    def recover(self) -> None:
+        """Finish a swap that a stopped writer left half done."""
+        if _SWAPPING in self._properties():
+            self._swap_in_staged()
+
+    def history_start(self, feed: str) -> date | None:
+        """The first day that was ever loaded for a feed, even if a purge has since left it without rows."""
+        days = [day for stored_feed, day in self.feed_days() if stored_feed == feed]
+        if noted := self._properties().get(_STARTED.format(feed=feed)):
+            days.append(date.fromisoformat(noted))
+        return min(days, default=None)
+
+    def note_history_start(self, feed: str, day: date) -> None:
+        """Remember that a feed has been loaded from a day on."""
+        self._set_properties({_STARTED.format(feed=feed): min(day, self.history_start(feed) or day)})
+
     def high_water_mark(self, feed: str) -> datetime | None:
         """The midnight before the feed's latest stored reading; none until a full load has completed."""
-        self._finish_stopped_swap()
+        self.recover()
         days = [day for stored_feed, day in self.feed_days() if stored_feed == feed]
-        return midnight(max(days)) if days and not self._is_flagged(_LOADING.format(feed=feed)) else None
+        return midnight(max(days)) if days and _LOADING.format(feed=feed) not in self._properties() else None
 
     def load(self, feeds: Sequence[str], facts: DataFrame) -> Written:
         """Replace each feed's rows from the first to the last day that ``facts`` hold for it."""
-        self._finish_stopped_swap()
+        self.recover()
         with self._flagged(*(_LOADING.format(feed=feed) for feed in feeds)):
             stored = self.feed_days()
             written = self._table.replace_partitions(_dated(facts))
@@ -81,7 +97,7 @@ class FactTable:
 
     def replace_between(self, feed: str, first_day: date, last_day: date, facts: DataFrame) -> Written:
         """Replace a feed's rows of a range of days, both ends included. Without facts nothing is deleted."""
-        self._finish_stopped_swap()
+        self.recover()
         written = self._table.replace_partitions(_dated(facts))
         if written.rows:
             self._drop_between(self.feed_days() - written.partitions, feed, first_day, last_day)
@@ -89,14 +105,14 @@ class FactTable:
 
     def replace_days(self, feed_days: Collection[FeedDay], facts: DataFrame) -> Written:
         """Make the given days hold exactly their rows among ``facts``; a day without any disappears."""
-        self._finish_stopped_swap()
+        self.recover()
         if not feed_days:
             return Written(0, set())
         return self._table.replace_partitions(_dated(facts).where(_in_days(feed_days)), feed_days)
 
     def replace_after(self, feed: str, mark: datetime, facts: DataFrame) -> Written:
         """Replace a feed's rows strictly after a time. Without facts nothing is deleted."""
-        self._finish_stopped_swap()
+        self.recover()
         new = insert(_dated(facts), self._staging.name, True, _FEED_DAY)
         if new.rows:
             up_to_mark = self._table.read().where(_in_days({(feed, mark.date())}) & ~read_after(mark))
@@ -112,7 +128,7 @@ class FactTable:
         Expired days are dropped unread. The search for irregular rows skips the ``known_regular`` days and is
         answered from Parquet statistics wherever a file is clean. Only days with such rows are rewritten.
         """
-        self._finish_stopped_swap()
+        self.recover()
         stored = self.feed_days()
         expired = {(feed, day) for feed, day in stored if day < first_day}
         self._table.drop_partitions(expired)
@@ -139,18 +155,16 @@ class FactTable:
             self._table.replace_partitions(self._staging.read())
         self._spark.sql(f"TRUNCATE TABLE {self._staging.name}")
 
-    def _finish_stopped_swap(self) -> None:
-        if self._is_flagged(_SWAPPING):
-            self._swap_in_staged()
+    def _properties(self) -> dict[str, str]:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _is_flagged(self, flag: str) -> bool:
-        return any(row.key == flag for row in self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+    def _set_properties(self, values: dict[str, object]) -> None:
+        settings = ", ".join(f"'{key}' = '{value}'" for key, value in values.items())
+        self._spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({settings})")
 
     @contextmanager
     def _flagged(self, *flags: str) -> Iterator[None]:
         """Set table properties for the length of a block. They stay set if the block fails."""
-        keys = [f"'{flag}'" for flag in flags]
-        settings = [f"{key} = 'true'" for key in keys]
-        self._spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({', '.join(settings)})")
+        self._set_properties(dict.fromkeys(flags, "true"))
         yield
-        self._spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({', '.join(keys)})")
+        self._spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({', '.join(map(repr, flags))})")

@@ -69,6 +69,11 @@ class Warehouse:
             "alerts_audit": self.alerts_audit,
         }
 
+    def recover(self) -> None:
+        """Finish what a stopped run left half done in the fact tables. Only their writer may call this."""
+        self.reads_hourly.recover()
+        self.reads_daily.recover()
+
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a working table, such as the alerts awaiting delivery, and return its rows as stored."""
         stored = Table(self.spark, self.qualified(table), rows.schema)

@@ -15,9 +15,7 @@ from tests.tables import write_tables
 # Settings that cut the fixed cost of the many tiny jobs.
 _QUICK = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 # Settings under which small tables take the plans of large ones, in a zone with daylight saving.

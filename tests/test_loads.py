@@ -148,7 +148,9 @@ def test_purge_accounts_for_rows_and_removes_emptied_days(unpurged):
 
 def test_a_stopped_purge_loses_no_kept_row(spark, unpurged, monkeypatch):
     stop_while_swapping(monkeypatch, lambda: loads.purge_tables(unpurged, RUN_TIME))
-    assert rows_of(Warehouse(spark, unpurged.database).reads_hourly.read(), "consumption") == [(2,), (3,)]
+    reopened = Warehouse(spark, unpurged.database)
+    loads.purge_tables(reopened, RUN_TIME)
+    assert rows_of(reopened.reads_hourly.read(), "consumption") == [(2,), (3,)]
 
 
 @pytest.mark.parametrize("loaded_before", [0, 30], ids=["first load", "reload"])
@@ -159,3 +161,11 @@ def test_a_stopped_hourly_load_can_be_repeated(spark, warehouse, monkeypatch, lo
     reopened = Warehouse(spark, warehouse.database)
     loads.reload_hourly(everything, reopened, FEED_B)
     assert rows_of(reopened.reads_hourly.read()) == rows_of(everything.unpurged_hourly([FEED_B]))
+
+
+def test_daily_history_goes_on_after_a_purge_has_removed_its_first_day(spark, warehouse):
+    for night in (28, 29):
+        source = source_with(spark, range((night - 25) * 24), run_time=january(night))
+        loads.update_daily(source, warehouse, FEED_B, look_back=-2)
+        loads.purge_tables(warehouse, january(night))
+    assert rows_of(warehouse.reads_daily.read(), "reading_datetime") == [(january(27, 23),), (january(28, 23),)]
