@@ -109,6 +109,6 @@ def forecast_bills(bills: DataFrame, trained_until: datetime) -> DataFrame:
             "meter_reading_time",
             F.col("amount").alias("actual"),
             "baseline",
-            F.greatest(estimate, F.lit(0.0)).alias("predicted"),
+            F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("predicted"),
         )
     )

@@ -98,5 +98,5 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
     replays = weeks.where(F.col("origin") < first_day).withColumn("miss", F.log1p("actual") - F.col("usual"))
     estimate = F.expm1(F.col("usual") + fit_median_regression(replays, _FEATURES, "miss"))
     return weeks.where(F.col("origin") == first_day).select(
-        *ACCOUNT, "reading_date", "actual", "baseline", F.greatest(estimate, F.lit(0.0)).alias("predicted")
+        *ACCOUNT, "reading_date", "actual", "baseline", F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("predicted")
     )

@@ -49,11 +49,6 @@ def metered_intervals(facts: DataFrame) -> DataFrame:
     return known.select(*FACT_METER, "reading_datetime", "consumption").distinct()
 
 
-def _earliest_peak(position: str) -> Column:
-    """Aggregate: the first ``position`` among those with the greatest consumption."""
-    return F.min_by(position, F.struct(-F.col("consumption"), position))
-
-
 def monthly_usage(daily: DataFrame) -> DataFrame:
     """Each account's consumption per calendar month, its peak day and the change from the month before."""
     months = Window.partitionBy(*ACCOUNT).orderBy("month_start")
@@ -67,7 +62,7 @@ def monthly_usage(daily: DataFrame) -> DataFrame:
         .agg(
             _total(),
             F.count("*").cast("int").alias("days_with_data"),
-            _earliest_peak("reading_date").alias("peak_date"),
+            F.min_by("reading_date", F.struct(-F.col("consumption"), "reading_date")).alias("peak_date"),
             F.max("consumption").alias("peak_consumption"),
         )
         .withColumn("change_from_previous", F.when(follows, change).cast(TOTAL))
@@ -139,8 +134,9 @@ def hourly_percentiles(hourly: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("consumption", list(levels.values()), _QUANTILE_ACCURACY)
     return (
         _forward_flow(hourly)
-        .groupBy("district", "hour_of_day")
+        .groupBy("hour_of_day", "district")
         .agg(F.count("*").alias("fact_rows"), *(quantiles[i].alias(name) for i, name in enumerate(levels)))
+        .select("district", "hour_of_day", "fact_rows", *levels)
     )
 
 

@@ -15,6 +15,7 @@ from tests.tables import write_tables
 # Settings that cut the fixed cost of the many tiny jobs.
 _QUICK = {
     "spark.sql.shuffle.partitions": "4",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.ui.showConsoleProgress": "false",
 }
