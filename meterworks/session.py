@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -38,6 +38,7 @@ def maintain_daily_facts(
 
     The state is each day's closing readings so far, since no others can ever close it. A new one changes the
     meter's next delta however much later that is, so the days from the batch's first on are replaced.
+    ``end_date`` defaults to the day of the run; a job that is to keep running takes ``date.max``.
     """
     first_day = first_load_day(source.run_time.date(), feed.daily_look_back)
     readings = feed.normalize(raw).where(read_in_days(first_day, end_date or source.run_time.date()))

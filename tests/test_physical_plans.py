@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterworks.operators.relations import summarized
 from meterworks.plans.facts import FEED_A, FactSource
 from meterworks.sources.inputs import Inputs
 from tests.compare import plan_of
@@ -40,3 +42,17 @@ def test_links_beyond_the_bound_are_not_broadcast(source):
 def test_a_stored_table_is_pruned_by_feed_and_day(warehouse):
     plan = plan_of(warehouse.reads_hourly.read("a", first_day=RUN_TIME.date()))
     assert re.search(r"PartitionFilters: .*feed#\d+ = a.*reading_date#\d+ >= 2024-01-31", plan)
+
+
+def test_a_join_between_two_summaries_is_split_on_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = session.range(60_000, numPartitions=4).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    joined = rows.join(summarized(rows, ["key"], first=F.min("id")), "key")
+    result = summarized(joined, ["key"], span=F.expr("max(id - first)"))
+    assert dict(result.collect())[0] == 59_998
+    assert "skew=true" in plan_of(result)
