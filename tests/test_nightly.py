@@ -78,3 +78,16 @@ def test_report_command_passes_the_run_time_on(command, messy_dir, tmp_path):
 def test_alerts_need_an_authorization_file(command):
     with pytest.raises(ValueError, match="authorization-file"):
         command("nightly", "--input-folder", "unused", "--warehouse", "unused", "--leaks")
+
+
+def test_resend_command_has_nothing_to_send_from_an_empty_log(command, warehouse, tmp_path):
+    token = tmp_path / "token.txt"
+    # The token is made up for the test.
+    token.write_text("Bearer test\n")
+    service = ("--leak-address", REHEARSAL.addresses["leak"], "--authorization-file", token)
+    assert command("resend", "--warehouse", warehouse.database, *service) == {"resent": 0}
+
+
+def test_a_negative_look_back_is_read_as_a_value(command, warehouse):
+    arguments = ("--input-folder", "unused", "--warehouse", warehouse.database, "--daily-look-back-a", -62)
+    assert command("nightly", *arguments) == {}
