@@ -55,7 +55,8 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """
     bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
     rows = checkpointed(rows)
-    texts = "".join(f" + zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
+    unsized = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
+    texts = "".join(f" + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in unsized)
     ((size,),) = rows.selectExpr(f"zeroifnull(sum({_BYTES_PER_FIELD * len(rows.columns)}{texts}))").collect()
     return F.broadcast(rows) if size <= bound else rows.hint("shuffle_hash")
 
