@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import unpadded
@@ -94,8 +94,8 @@ def vacant_usage(steps: DataFrame, meter_contracts: DataFrame) -> DataFrame:
 def overlapping_occupancies(meter_contracts: DataFrame, run_date: date) -> DataFrame:
     """The periods in which two accounts occupy the same register.
 
-    Two stays overlap exactly if one covers the day on which the other starts. Joining on that day meets
-    overlapping stays only, however long a register's history is.
+    Two stays overlap exactly if one covers the day on which the other starts. A register's start days are
+    numbered, and a stay is joined on the numbers that it covers, so only overlapping stays ever meet.
     """
     register = list(DEVICE_REGISTER)
     stays = (
@@ -104,11 +104,24 @@ def overlapping_occupancies(meter_contracts: DataFrame, run_date: date) -> DataF
         .dropna()
         .distinct()
     )
-    arrivals = stays.toDF(*register, "newcomer", "overlap_start", "newcomer_last_day")
+    numbers = (
+        stays.selectExpr(*register, "stack(2, first_day, 1, last_day, 0) AS (day, starts)")
+        .groupBy(*register, "day")
+        .agg(F.max("starts").alias("starts"))
+        .select(*register, "day", F.sum("starts").over(Window.partitionBy(*register).orderBy("day")))
+    )
+    numbered = stays.join(numbers.toDF(*register, "first_day", "first_number"), [*register, "first_day"])
+    arrivals = numbered.selectExpr(
+        *register,
+        "contractaccount AS newcomer",
+        "first_day AS overlap_start",
+        "last_day AS newcomer_last_day",
+        "first_number AS number",
+    )
     return (
-        stays.join(arrivals.select(*register, "overlap_start").distinct(), register)
-        .where("overlap_start BETWEEN first_day AND last_day")
-        .join(arrivals, [*register, "overlap_start"])
+        numbered.join(numbers.toDF(*register, "last_day", "last_number"), [*register, "last_day"])
+        .withColumn("number", F.explode(F.sequence("first_number", "last_number")))
+        .join(arrivals, [*register, "number"])
         .where("contractaccount != newcomer")
         .select(
             *register,
