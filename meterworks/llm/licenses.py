@@ -141,9 +141,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, le
     files = texts_of(docs).select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     vocabulary = sorted({word for template in templates for word in _words_of(template.text)})
     postings, descriptions = _index(templates, _idf(files, vocabulary))
+    # Behind a generator, a caller's filter cannot be pushed down, which would split the text anew for every vote.
+    matches = F.explode(F.array(_matches(_constant(descriptions, _DESCRIPTIONS), least_score)))
     return (
         files.withColumn("votes", _votes(postings))
-        .withColumn("matches", _matches(_constant(descriptions, _DESCRIPTIONS), least_score))
+        .withColumn("matches", matches)
         .selectExpr(
             "doc_id",
             "CAST(size(words) AS LONG) AS n_words",
