@@ -32,7 +32,7 @@ class ToxicitySettings:
     max_lexicon_words: int = 500_000
     prior_strength: float = 5.0
     """Pseudo-documents per word, shared between the classes as all words are."""
-    least_log_odds: float = 1.0
+    least_log_odds: float = 1.6
     """Weaker words count as neutral, so that topic and language cannot add up to a passage."""
     word_cost: float = 0.1
     significance: float = 0.05
@@ -150,7 +150,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
     chosen = binary_labels(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    rows = stored(labelled.withColumns({"text_key": text_key(), "family": over_texts(family, "long")}), "labelled_texts")
+    described = labelled.withColumns({"text_key": text_key(), "family": over_texts(family, "long")})
+    rows = stored(described, "labelled_texts")
     rows = rows.withColumn("place", F.expr("xxhash64(_metadata.file_name, _metadata.row_index)"))
     firsts = rows.groupBy("family", "label").agg(F.expr("min_by(place, struct(doc_id, text_key, place)) AS place"))
     firsts = stored(firsts.orderBy("family", "label").limit(most).select("place"), "training_places")
