@@ -47,7 +47,8 @@ def _parent(children: Sequence[Node]) -> Node:
 
 
 def _paragraph(text: str) -> Node:
-    return _parent([(blake2b(part.encode(), digest_size=16).digest(), len(part), ()) for part in _SENTENCE.findall(text)])
+    sentences = _SENTENCE.findall(text)
+    return _parent([(blake2b(part.encode(), digest_size=16).digest(), len(part), ()) for part in sentences])
 
 
 def _tree(text: str | None, paragraph_of: Callable[[str], Node] = _paragraph) -> Node:

@@ -136,7 +136,8 @@ def _bootstrapped(mentions: DataFrame, seeds: DataFrame | None, settings: Bootst
         patterns = (
             graph.join(known, "value")
             .groupBy("pattern", "reach", "kind")
-            .agg(F.count("*").alias("support"), (F.sum("confidence") / (F.col("reach") + settings.doubt)).alias("rating"))
+            .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
+            .withColumn("rating", F.col("evidence") / (F.col("reach") + settings.doubt))
             .where((F.col("support") >= settings.least_support) & (F.col("rating") >= settings.least_confidence))
             .selectExpr("pattern", "kind", "rating AS confidence")
         )

@@ -49,7 +49,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._special = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
         self._by_word = vocabulary.by_word
         self._forget()
 
