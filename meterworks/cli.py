@@ -17,11 +17,13 @@ from meterworks.plans.alerts import resend_undelivered
 from meterworks.plans.facts import FEEDS, FactSource
 from meterworks.plans.nightly import Job, NightlySettings, run_nightly
 from meterworks.queries import alerts, billing, facts, leaks, master_data, models, readings, usage
+from meterworks.queries.common import Site
 from meterworks.rules import HighUsageRule, LeakRule, ProjectionRule
 from meterworks.session import session_builder
 from meterworks.sinks.csv_export import export_sql_file
 from meterworks.sinks.senders import NotificationService
 from meterworks.sinks.warehouse import Warehouse
+from meterworks.sources.database import Database, with_billing_tables
 from meterworks.sources.inputs import Inputs
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -48,6 +50,11 @@ def _inputs(args: argparse.Namespace) -> Inputs:
     return inputs.replacing(**{table: spark.table(name) for table, name in elsewhere.items()})
 
 
+def _database(args: argparse.Namespace) -> Database | None:
+    options = json.loads(args.jdbc_options_file.read_text(encoding="utf-8")) if args.jdbc_options_file else {}
+    return Database(args.jdbc_url, options, args.jdbc_connections) if args.jdbc_url else None
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.warehouse_location)
 
@@ -73,13 +80,14 @@ def _nightly(args: argparse.Namespace) -> object:
         ),
         leak=LeakRule(args.leak_window_hours, args.leak_minimum),
         service=_service(args) if args.high_usage or args.leaks else None,
+        database=_database(args),
     )
     return run_nightly(_inputs(args), _warehouse(args), settings)
 
 
 def _resend(args: argparse.Namespace) -> object:
     service = _service(args)
-    return {"resent": resend_undelivered(_warehouse(args), service, args.run_time).count()}
+    return dict(resend_undelivered(_warehouse(args), service, args.run_time).groupBy("outcome").count().collect())
 
 
 def _repair(args: argparse.Namespace) -> object:
@@ -100,7 +108,12 @@ def _export(args: argparse.Namespace) -> object:
 def _report(args: argparse.Namespace) -> object:
     spark, report = _session(), REPORTS[args.name]
     timed = {"run_time": args.run_time} if "run_time" in inspect.signature(report).parameters else {}
-    report(spark, args.input_folder, **timed).write.parquet(args.folder, mode="errorifexists")
+    inputs, database = _inputs(args), _database(args)
+    site = Site(
+        with_billing_tables(inputs, spark, database) if database else inputs,
+        Warehouse(spark, args.warehouse) if args.warehouse else None,
+    )
+    report(spark, site, **timed).write.parquet(args.folder, mode="errorifexists")
     return {"rows": spark.read.parquet(args.folder).count()}
 
 
@@ -122,6 +135,13 @@ def _add_inputs(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_database(command: argparse.ArgumentParser, purpose: str) -> None:
+    database = command.add_argument_group("relational database", purpose)
+    database.add_argument("--jdbc-url", metavar="URL")
+    database.add_argument("--jdbc-options-file", type=Path, help="JSON object with user, password and other options")
+    database.add_argument("--jdbc-connections", type=int, default=Database.connections)
+
+
 def _add_warehouse(command: argparse.ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="catalog database of the output tables")
     command.add_argument("--warehouse-location", help="where to create that database")
@@ -171,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse(nightly)
     _add_nightly_settings(nightly)
     _add_service(nightly)
+    _add_database(nightly, "holds the billing tables and receives all five output tables")
 
     resend = command("resend", _resend, "send undelivered alerts again")
     _add_warehouse(resend)
@@ -192,7 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "write a ready-made query's result to a new folder of Parquet files")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="%(choices)s")
     report.add_argument("folder")
-    report.add_argument("--input-folder", required=True)
+    report.add_argument("--warehouse", help="read the facts stored in this catalog database, not the raw feeds")
+    _add_inputs(report)
+    _add_database(report, "holds the billing tables")
     _add_run_time(report)
     return parser
 

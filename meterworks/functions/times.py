@@ -5,7 +5,7 @@ session's time zone nor on daylight saving.
 """
 
 import calendar
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 
 
+def just_before(day: date) -> datetime:
+    """The last microsecond of the day before."""
+    return midnight(day) - timedelta(microseconds=1)
+
+
 def months_before(moment: datetime, months: int) -> datetime:
     """The same day and time some months earlier; a day that month lacks becomes its last."""
     year, month = divmod(moment.year * 12 + moment.month - 1 - months, 12)

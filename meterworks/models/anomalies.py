@@ -15,6 +15,8 @@ _SIGMA_PER_MAD = 1.4826
 # and the number of days that this assumption is worth.
 _USUAL_SPREAD = 0.3
 _PRIOR_DAYS = 5
+# The number of meters that the departure of the wider group is worth.
+_PRIOR_PEERS = 2
 
 
 def _steadied(median_deviation: Column, days: Column) -> Column:
@@ -22,31 +24,51 @@ def _steadied(median_deviation: Column, days: Column) -> Column:
     return (median_deviation * _SIGMA_PER_MAD * days + _USUAL_SPREAD * _PRIOR_DAYS) / (days + _PRIOR_DAYS)
 
 
+def _peer_days(days: DataFrame) -> DataFrame:
+    """Per district and date, the departure that its meters share and their spread around it.
+
+    The fewer meters a district has, the closer its departure is drawn to that of the whole fleet on that date, and
+    the fleet's likewise to none.
+    """
+    quartiles, peers = F.percentile_approx("departure", [0.25, 0.5, 0.75]), F.count("*")
+    # A meter is no evidence about itself, so one fewer counts.
+    weight = (peers - 1) / (peers - 1 + _PRIOR_PEERS)
+    fleet = days.groupBy("reading_date").agg((weight * quartiles[1]).alias("fleet_departure"))
+    districts = days.groupBy("district", "reading_date").agg(
+        weight.alias("weight"),
+        quartiles[1].alias("district_departure"),
+        _steadied((quartiles[2] - quartiles[0]) / 2, peers).alias("peer_spread"),
+    )
+    shared = F.expr("weight * district_departure + (1 - weight) * fleet_departure")
+    return districts.join(fleet, "reading_date").withColumn("shared_departure", shared)
+
+
 def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score each whole day of a real meter in robust standard deviations of logarithmic consumption.
+    """Score each day of a real meter in robust standard deviations of its logarithmic daily rate.
 
     ``history_score`` compares the day with the meter's other weekdays or weekend days. ``peer_score``
     compares that departure with those of the district's meters on the same date. ``anomaly_score`` is the
     smaller of the two in size, so a heat wave or holiday that moves everyone is no anomaly. From the
     threshold on, ``finding`` names the likely kind of event; a counter running backwards always gets one.
+
+    Consumption over any interval is scaled to a ``daily_rate``. An interval shorter than a day counts in
+    proportion, so a meter's first closing reading, which spans no time, scores 0.
     """
-    consumption, departure = F.col("consumption"), F.col("departure")
+    consumption, departure = F.col("daily_rate"), F.col("departure")
     size = F.signum(consumption) * F.log1p(F.abs(consumption))
+    coverage = F.least(F.col("read_interval") / DAY, F.lit(1))
     like_days = Window.partitionBy(*FACT_SERIES, "weekend")
-    own_spread = _steadied(F.median(F.abs(departure)).over(like_days), F.count("*").over(like_days))
+    own_spread = _steadied(F.zeroifnull(F.median(F.abs(departure)).over(like_days)), F.count(size).over(like_days))
     days = checkpointed(
-        with_calendar(daily.where((F.col("read_interval") == DAY) & names_a_meter("headend_meter_id")))
+        with_calendar(daily.where(names_a_meter("headend_meter_id")))
         .groupBy(*FACT_METER, "reading_date")
-        .agg(F.min("district").alias("district"), F.max("consumption").alias("consumption"))
+        .agg(F.min("district").alias("district"), F.max(F.struct("read_interval", "consumption")).alias("delta"))
+        .select("*", "delta.*")
+        .withColumn("daily_rate", F.try_divide(F.col("consumption").cast("double") * DAY, F.col("read_interval")))
         .withColumn("weekend", F.weekday("reading_date") >= 5)
         .withColumn("typical", F.median(size).over(like_days))
-        .withColumn("departure", size - F.col("typical"))
-        .withColumn("history_score", departure / own_spread)
-    )
-    quartiles, peers = F.percentile_approx(departure, [0.25, 0.5, 0.75]), F.count("*")
-    peer_days = days.groupBy("district", "reading_date").agg(
-        F.when(peers >= _PRIOR_DAYS, quartiles[1]).otherwise(0.0).alias("shared_departure"),
-        _steadied((quartiles[2] - quartiles[0]) / 2, peers).alias("peer_spread"),
+        .withColumn("departure", (size - F.col("typical")) * coverage)
+        .withColumns({"history_score": F.zeroifnull(departure) / own_spread, "departure": F.zeroifnull(departure)})
     )
     finding = (
         F.when(consumption < 0, "reverse_flow")
@@ -56,7 +78,7 @@ def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
         .otherwise("drop")
     )
     return (
-        join_nulls_equal(days, peer_days, ["district", "reading_date"])
+        join_nulls_equal(days, _peer_days(days), ["district", "reading_date"])
         .withColumn("peer_score", (departure - F.col("shared_departure")) / F.col("peer_spread"))
         .withColumn("anomaly_score", F.least(F.abs("history_score"), F.abs("peer_score")))
         .select(
@@ -64,7 +86,9 @@ def anomaly_scores(daily: DataFrame, threshold: float = 3.5) -> DataFrame:
             "reading_date",
             "district",
             "consumption",
-            F.expr("signum(typical) * expm1(abs(typical))").alias("typical_consumption"),
+            "read_interval",
+            "daily_rate",
+            F.expr("signum(typical) * expm1(abs(typical))").alias("typical_rate"),
             "history_score",
             "peer_score",
             "anomaly_score",

@@ -1,11 +1,11 @@
 """Each account's risk of a leak alert in the coming week.
 
-Every account is described as it stood at the run and at the same weekday of some earlier weeks. For those
+Every account is described as it stood at the run and at the same weekday of the earlier weeks. For those
 weeks the outcome is known, and a logistic regression learns from them. Week 0 ends at the run, week 1 seven
 days before it, and so on; the outcome of a week is whether the one after it had a night of continuous flow.
 """
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import stored_number
-from meterworks.functions.times import DAY, next_boundary
+from meterworks.functions.times import DAY, midnight, next_boundary
 from meterworks.operators.attribution import ACCOUNT, current_contracts
 from meterworks.operators.delivery import LEAK
 from meterworks.operators.relations import counted, join_nulls_equal
@@ -26,13 +26,18 @@ _ALERT_MEMORY_WEEKS = 12
 _RANKING_BANDS = 100
 
 
-def _account_weeks(hourly: DataFrame, run_date: date, weeks: int, minimum: int) -> DataFrame:
+def history_start(run_date: date, training_weeks: int | None) -> datetime | None:
+    """The time after which facts are needed: those weeks, the one before for its trend, and the current one."""
+    return None if training_weeks is None else midnight(run_date) - timedelta(weeks=training_weeks + 2)
+
+
+def _account_weeks(hourly: DataFrame, run_date: date, minimum: int) -> DataFrame:
     """Flow figures per account and week, and in ``leaks_next`` the outcome where it is known."""
     nights_ago = F.unix_date(F.lit(run_date)) - next_boundary("reading_datetime", DAY)
     flow = F.greatest(F.col("consumption").cast("double"), F.lit(0.0))
     nights = (
         hourly.withColumn("nights_ago", nights_ago)
-        .where(F.col("nights_ago").between(0, (weeks + 2) * _WEEK - 1))
+        .where("nights_ago >= 0")
         .groupBy(*ACCOUNT, "nights_ago")
         .agg(
             F.min(flow).alias("base_flow"),
@@ -56,7 +61,6 @@ def _account_weeks(hourly: DataFrame, run_date: date, weeks: int, minimum: int)
                 "leaks_next": (F.max("leak_nights").over(in_order.rangeBetween(-1, -1)) > 0).cast("double"),
             }
         )
-        .where(F.col("week") <= weeks)
     )
 
 
@@ -102,9 +106,17 @@ def _with_rank(scored: DataFrame) -> DataFrame:
 
 
 def rank_leak_risk(
-    hourly: DataFrame, meter_contracts: DataFrame, audit: DataFrame, run_date: date, minimum: int, weeks: int = 8
+    hourly: DataFrame,
+    meter_contracts: DataFrame,
+    audit: DataFrame,
+    run_date: date,
+    minimum: int,
+    training_weeks: int | None = None,
 ) -> DataFrame:
-    """The accounts metered in the week before the run, with their risk, its rank and the figures behind it."""
+    """The accounts metered in the week before the run, with their risk, its rank and the figures behind it.
+
+    The model learns from all earlier weeks, or from the last ``training_weeks``.
+    """
     installed = (
         current_contracts(meter_contracts, run_date)
         .withColumn("contractaccount", stored_number("contractaccount"))
@@ -112,7 +124,9 @@ def rank_leak_risk(
         .agg(F.min("devicevaliditystartdate").alias("installed_on"))
     )
     age_in_days = F.datediff(F.lit(run_date), "installed_on") - F.col("week") * _WEEK
-    flows = _account_weeks(hourly, run_date, weeks, minimum)
+    flows = _account_weeks(hourly, run_date, minimum)
+    if training_weeks is not None:
+        flows = flows.where(F.col("week") <= training_weeks)
     alerted = join_nulls_equal(flows, _earlier_alerts(audit, run_date), [*ACCOUNT, "week"], "left")
     described = checkpointed(
         join_nulls_equal(alerted, installed, ACCOUNT, "left").withColumns(

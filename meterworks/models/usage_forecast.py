@@ -2,10 +2,10 @@
 
 The model works on logarithms. It starts from the account's median weekday or weekend day, adds its recent
 drift, and follows a sudden shift of the last days, such as a leak that began or was mended. Replaying that
-forecast for the preceding weeks of all accounts gives the examples from which a regression learns to correct it.
+forecast for every earlier week of all accounts gives the examples from which a regression learns to correct it.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from meterworks.session import checkpointed
 
 _FEATURES = ("weekend", "contrast", "drift", "recent_drift", "weekday_habit", "shift")
 _WEEK = 7
-_REPLAYED_WEEKS = 2
 _SHIFT_DAYS = 3
 # On the logarithmic scale: the most that one day may add to a drift, and the change that is still only noise.
 _LARGEST_EXCESS = 0.6
@@ -27,49 +26,54 @@ _DAILY_NOISE = 0.4
 
 
 def _fading_mean(value: Column, half_life_days: int, over: WindowSpec, prior_weight: float) -> Column:
-    """A mean in which older days count less, shrunk toward zero where there are few."""
-    weight = F.when(value.isNotNull(), F.pow(0.5, F.col("age") / half_life_days))
-    return F.zeroifnull(F.sum(value * weight).over(over) / (F.sum(weight).over(over) + prior_weight))
+    """A mean in which days count less the longer they precede the row's week, shrunk toward zero if they are few."""
+    weight = F.when(value.isNotNull(), F.pow(2.0, F.col("day") / half_life_days))
+    prior = prior_weight * F.pow(2.0, F.col("week") * _WEEK / half_life_days)
+    return F.zeroifnull(F.try_divide(F.sum(value * weight).over(over), F.sum(weight).over(over) + prior))
 
 
-def _week_features(account_days: DataFrame, origins: list[date]) -> DataFrame:
-    """The days of the week from each origin, described only by their account's days before that origin."""
-    account, same_kind, same_weekday = (
-        Window.partitionBy(*ACCOUNT, "origin", *shared) for shared in ([], ["weekend"], ["weekday"])
-    )
-    known = F.when(F.col("age") > 0, F.col("actual"))
-    size = F.log1p(known)
-    excess = size - F.col("typical")
-    bounded = clipped(excess, _LARGEST_EXCESS)
-    latest = F.median(F.when(F.col("recency") <= _SHIFT_DAYS, excess)).over(account)
+def _weeks_until(last_week: int, *shared: str) -> WindowSpec:
+    """An account's days from its first up to the end of a week, counted from the row's own."""
+    return Window.partitionBy(*ACCOUNT, *shared).orderBy("week").rangeBetween(Window.unboundedPreceding, last_week)
+
+
+def _week_features(account_days: DataFrame, first_day: date) -> DataFrame:
+    """Each day described by running aggregates of its account's earlier weeks. Week 0 starts on ``first_day``."""
+    earlier, same_kind, same_weekday = _weeks_until(-1), _weeks_until(-1, "weekend"), _weeks_until(-1, "weekday")
+    last_days = Window.partitionBy(*ACCOUNT).orderBy("day").rowsBetween(1 - _SHIFT_DAYS, 0)
+    size, bounded = F.log1p("actual"), clipped(F.col("excess"), _LARGEST_EXCESS)
     return (
-        account_days.withColumn("origin", F.explode(F.lit(origins)))
+        account_days.withColumn("day", F.datediff("reading_date", F.lit(first_day)))
+        .where(F.col("day") < _WEEK)
         .selectExpr(
             "*",
-            "datediff(origin, reading_date) AS age",
+            f"floor(day / {_WEEK}) AS week",
             "weekday(reading_date) AS weekday",
             "int(weekday(reading_date) >= 5) AS weekend",
         )
-        .where(F.col("age") > -_WEEK)
         .withColumns(
             {
-                "known_days": F.count(known).over(account),
-                "known_total": F.sum(known).over(account),
-                "level": F.median(size).over(account),
-                "recency": F.count(known).over(account.orderBy("age")),
+                "known_days": F.count("*").over(earlier),
+                "known_total": F.sum("actual").over(earlier),
+                "level": F.percentile(size, 0.5).over(earlier),
             }
         )
-        .where(F.col("known_days") >= _WEEK)
-        .withColumn("typical", F.coalesce(F.median(size).over(same_kind), "level"))
+        .withColumns(
+            {
+                "typical": F.coalesce(F.percentile(size, 0.5).over(same_kind), "level"),
+                "excess": size - F.percentile(size, 0.5).over(_weeks_until(0, "weekend")),
+            }
+        )
+        .withColumn("lately", F.percentile("excess", 0.5).over(last_days))
         .withColumns(
             {
                 "drift": _fading_mean(bounded, 14, same_kind, prior_weight=0.1),
                 "weekday_habit": _fading_mean(bounded, 28, same_weekday, prior_weight=2),
-                "recent_drift": _fading_mean(bounded, 3, account, prior_weight=0.1),
-                "latest": latest,
+                "recent_drift": _fading_mean(bounded, 3, earlier, prior_weight=0.1),
+                "latest": F.max_by("lately", "day").over(earlier),
             }
         )
-        .where("age <= 0")
+        .where(F.col("known_days") >= _WEEK)
         .withColumns(
             {
                 "baseline": F.expr("double(known_total) / known_days"),
@@ -77,9 +81,8 @@ def _week_features(account_days: DataFrame, origins: list[date]) -> DataFrame:
                 "shift": F.col("latest") - clipped(F.col("latest"), _DAILY_NOISE),
             }
         )
-        .selectExpr(
-            *ACCOUNT, "origin", "reading_date", "actual", "baseline", *_FEATURES, "typical + drift + shift AS usual"
-        )
+        .withColumn("usual", F.expr("typical + drift + shift"))
+        .select(*ACCOUNT, "week", "reading_date", "actual", "baseline", *_FEATURES, "usual")
     )
 
 
@@ -93,10 +96,9 @@ def forecast_week(daily: DataFrame, first_day: date) -> DataFrame:
         .groupBy(*ACCOUNT, F.to_date("reading_datetime").alias("reading_date"))
         .agg(F.sum("consumption").cast(TOTAL).alias("actual"))
     )
-    origins = [first_day - timedelta(weeks=weeks) for weeks in range(_REPLAYED_WEEKS + 1)]
-    weeks = checkpointed(_week_features(account_days, origins))
-    replays = weeks.where(F.col("origin") < first_day).withColumn("miss", F.log1p("actual") - F.col("usual"))
+    weeks = checkpointed(_week_features(account_days, first_day))
+    replays = weeks.where("week < 0").withColumn("miss", F.log1p("actual") - F.col("usual"))
     estimate = F.expm1(F.col("usual") + fit_median_regression(replays, _FEATURES, "miss"))
-    return weeks.where(F.col("origin") == first_day).select(
+    return weeks.where("week = 0").select(
         *ACCOUNT, "reading_date", "actual", "baseline", F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("predicted")
     )

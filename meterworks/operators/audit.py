@@ -1,12 +1,14 @@
 """Reports on the log of alert deliveries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions import payloads
 from meterworks.functions.times import DAY
 from meterworks.operators.attribution import ACCOUNT
-from meterworks.operators.delivery import FIGURES, LEAK, as_resent_messages
+from meterworks.operators.delivery import FIGURES, LEAK
 from meterworks.operators.relations import counted, join_nulls_equal, summarized
 from meterworks.schemas import TOTAL
 
@@ -14,6 +16,7 @@ from meterworks.schemas import TOTAL
 DELIVERED_REASONS = ("OK", "Accepted")
 
 _SUBJECT = ("event_type", *ACCOUNT, "equipmentnumber")
+_RECIPIENT = ("alert_type", *_SUBJECT[1:])
 
 
 def was_delivered() -> Column:
@@ -71,11 +74,47 @@ def undelivered_alerts(audit: DataFrame) -> DataFrame:
     )
 
 
-def messages_to_resend(audit: DataFrame) -> DataFrame:
-    """The latest message of each undelivered alert, unless its payload was logged broken."""
-    latest = F.max(F.struct("created_at", "event_extra_info2", *(name for name in FIGURES if name not in _SUBJECT)))
-    attempts = _open_failures(audit, latest=latest).select("*", "latest.*")
-    return as_resent_messages(attempts.where(payloads.parsed_payload("event_extra_info2").isNotNull()))
+def _with_alert_type(audit: DataFrame) -> DataFrame:
+    """Add ``alert_type``: the ``event_type``, or what it would have been had the address not ended in a slash."""
+    from_address = payloads.last_path_segment(F.rtrim(F.col("event_extra_info3"), F.lit("/")))
+    return audit.withColumn("alert_type", F.coalesce(F.nullif("event_type", F.lit("")), from_address))
+
+
+def resend_plan(audit: DataFrame, alert_types: Sequence[str]) -> DataFrame:
+    """Each of the :func:`undelivered_alerts` with its latest readable ``message``, or the ``obstacle`` to sending it.
+
+    That is ``already_delivered`` if the alert has since arrived under the other spelling of its type, else
+    ``unreadable_payload`` if every open attempt was logged broken, else ``no_address`` for a type not listed.
+    """
+    typed = _with_alert_type(audit)
+    readable = payloads.parsed_payload("event_extra_info2").isNotNull().alias("readable")
+    figures = (name for name in FIGURES if name not in _SUBJECT)
+    attempt = F.struct(readable, "created_at", F.col("event_extra_info2").alias("payload"), "alert_type", *figures)
+    alerts = _open_failures(typed, message=F.max(attempt), failed_at=F.max("created_at"))
+    successes = summarized(typed.where(was_delivered()), _RECIPIENT, delivered_at=F.max("created_at"))
+    obstacle = (
+        F.when(F.col("delivered_at") >= F.col("failed_at"), "already_delivered")
+        .when(~F.col("message.readable"), "unreadable_payload")
+        .when(~F.col("alert_type").isin(*alert_types).eqNullSafe(True), "no_address")
+    )
+    judged = join_nulls_equal(alerts.select("*", "message.alert_type"), successes, _RECIPIENT, "left")
+    return judged.select(*_SUBJECT, "alert_type", "message", obstacle.alias("obstacle"))
+
+
+def messages_to_resend(plan: DataFrame) -> DataFrame:
+    """The messages of a :func:`resend_plan`. An alert that is open under both spellings of its type goes once."""
+    latest = summarized(plan.where("obstacle IS NULL"), _RECIPIENT, message=F.max("message"))
+    figures = (name if name in _SUBJECT else f"message.{name}" for name in FIGURES)
+    return latest.select("alert_type", *ACCOUNT, "message.payload", *figures)
+
+
+def resend_outcomes(plan: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each planned alert with the ``payload`` sent and its ``outcome``: an obstacle, or how the attempt ended."""
+    answer = F.when(was_delivered(), "delivered").when(F.isnull("event_extra_info1"), "unanswered").otherwise("refused")
+    answers = attempts.select(*_RECIPIENT, F.col("event_extra_info2").alias("payload"), answer.alias("answer"))
+    return join_nulls_equal(plan, answers, _RECIPIENT, "left").selectExpr(
+        *_SUBJECT, "alert_type", "IF(obstacle IS NULL, payload, NULL) AS payload", "nvl(obstacle, answer) AS outcome"
+    )
 
 
 def alert_streaks(audit: DataFrame, shortest_days: int = 2) -> DataFrame:

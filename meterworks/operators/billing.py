@@ -163,6 +163,22 @@ def usage_since_last_bill(daily: DataFrame, last_bill: DataFrame) -> DataFrame:
     )
 
 
+def meter_routes(billing_reads: DataFrame, meters: DataFrame) -> DataFrame:
+    """Each active meter's route, that of its latest periodic read with one, and the day of its first such read."""
+    routed = F.when(F.isnotnull("meter_reading_unit"), F.struct("meter_reading_time", "meter_reading_unit"))
+    return (
+        periodic_reads(billing_reads)
+        .dropna(subset=["meter_id", "meter_reading_time"])
+        .groupBy("meter_id")
+        .agg(
+            F.max(routed)["meter_reading_unit"].alias("meter_reading_unit"),
+            F.to_date(F.min("meter_reading_time")).alias("first_day"),
+        )
+        .where("meter_reading_unit IS NOT NULL")
+        .join(active_meters(meters).select("meter_id").distinct(), "meter_id", "left_semi")
+    )
+
+
 def missed_reads(
     billing_reads: DataFrame, meters: DataFrame, read_schedule: DataFrame, run_date: date, grace_days: int = 3
 ) -> DataFrame:
@@ -171,21 +187,12 @@ def missed_reads(
     Due dates and read dates are merged into one row per meter and day, so the calendar bounds each window.
     """
     reads = periodic_reads(billing_reads).dropna(subset=["meter_id", "meter_reading_time"])
-    routed = F.when(F.isnotnull("meter_reading_unit"), F.struct("meter_reading_time", "meter_reading_unit"))
-    routes = (
-        reads.groupBy("meter_id")
-        .agg(
-            F.max(routed)["meter_reading_unit"].alias("meter_reading_unit"),
-            F.to_date(F.min("meter_reading_time")).alias("first_day"),
-        )
-        .join(active_meters(meters).select("meter_id").distinct(), "meter_id", "left_semi")
-    )
     schedule = (
         read_schedule.selectExpr("meterreadingunit AS meter_reading_unit", "scheduledmeterreadingdate AS day")
         .where(F.col("day") < run_date - timedelta(days=grace_days))
         .distinct()
     )
-    due = routes.join(schedule, "meter_reading_unit").where("day > first_day")
+    due = meter_routes(billing_reads, meters).join(schedule, "meter_reading_unit").where("day > first_day")
     taken = reads.select("meter_id", F.to_date("meter_reading_time").alias("day"), "meter_reading_time")
     calendar = Window.partitionBy("meter_id").orderBy(F.unix_date("day"))
     return (

@@ -4,19 +4,16 @@ Hourly facts are differences between a meter's readings, attributed afterwards.
 between closing readings taken after attribution, so of two registers only the first gets the day's usage.
 """
 
-from collections.abc import Collection
-from datetime import date, datetime, timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.identifiers import stored_number
-from meterworks.functions.times import DAY, HOUR, MINUTE, epoch_seconds, midnight, period_number, timestamp
+from meterworks.functions.times import DAY, HOUR, epoch_seconds, period_number
 from meterworks.operators.attribution import PLACE
-from meterworks.operators.readings import METER, PREVIOUS, SERIES, read_after
-from meterworks.operators.relations import join_nulls_equal, lookup_side
+from meterworks.operators.readings import METER, PREVIOUS, SERIES
+from meterworks.operators.relations import summarized
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import split_crowded, unchanged
+from meterworks.operators.skew import split_crowded
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -39,6 +36,12 @@ _CLOSING_TIES = (
 # What tells a resent reading from an identical copy.
 _TRANSMISSION = ("transponder_id", "transponder_port", "battery_voltage", "ingest_watermark")
 _NUMERIC_KEYS = ("installation", "contractaccount", "utilitiescontract")
+_METER_DAY = (*SERIES, "reading_date")
+
+
+def _value_band() -> Column:
+    """A number that rises with the counter, by one for each hundredth that it grows. Null comes first."""
+    return F.expr("floor(signum(reading_value) * log1p(abs(reading_value)) * 100)")
 
 
 def _with_deltas(steps: DataFrame) -> DataFrame:
@@ -97,9 +100,10 @@ def _distinct_steps(readings: DataFrame) -> DataFrame:
 
 
 def _distinct_steps_sliced(readings: DataFrame) -> DataFrame:
-    """The same for crowded ids: copies are merged before the shuffle, and each minute is sorted apart."""
+    """The same for crowded ids: copies are merged before the shuffle, and each time is sorted in bands of value."""
     distinct = readings.groupBy(*METER, *READING_ORDER).agg((F.count("*") > 1).alias("repeated"))
-    return with_previous_sliced(distinct, SERIES, READING_ORDER, PREVIOUS, period_number("reading_datetime", MINUTE))
+    slices = (period_number("reading_datetime", HOUR), F.struct("reading_datetime", _value_band()))
+    return with_previous_sliced(distinct, SERIES, READING_ORDER, PREVIOUS, *slices)
 
 
 def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
@@ -108,111 +112,107 @@ def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
 
-def _hour_ends(readings: DataFrame) -> DataFrame:
-    """The first and last reading of each meter and clock hour."""
-    reading = F.struct(*READING_ORDER)
-    return (
-        readings.groupBy(*SERIES, period_number("reading_datetime", HOUR))
-        .agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
-        .select(*METER, F.inline("ends"))
-    )
-
-
 def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of :func:`interval_facts` that span exactly one hour.
+    """The rows of :func:`interval_facts` that span exactly one hour, from one scan and one shuffle.
 
-    Such a row is the first of its clock hour and follows the last of the hour before. A crowded id is
-    therefore thinned out to two readings an hour before anything is shuffled.
+    Such a row is the first of its clock hour and follows the last of the hour before. Each reading stands for
+    both roles, and since those are a minimum and a maximum, a crowded id is thinned out before the shuffle.
     """
-    thinned = split_crowded(
-        readings.select(*METER, *READING_ORDER), METER, ordinary=unchanged, crowded=_hour_ends
+    reading, counter = f"struct({', '.join(READING_ORDER)})", "struct(reading_datetime, reading_value)"
+    steps = (
+        readings.withColumn("hour", period_number("reading_datetime", HOUR))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*SERIES, F.expr("hour + ahead"))
+        .agg(
+            F.expr(f"min(IF(ahead = 0, {reading}, NULL)) AS first"),
+            F.expr(f"max(IF(ahead = 1, {counter}, NULL)) AS before"),
+        )
+        .selectExpr(*METER, "first.*", *(f"before.{source} AS {name}" for name, source in PREVIOUS.items()))
     )
-    deltas = _with_deltas(with_previous(thinned, SERIES, READING_ORDER, PREVIOUS))
-    return _attributed(deltas.where(F.col("read_interval") == HOUR), links)
+    return _attributed(_with_deltas(steps).where(F.col("read_interval") == HOUR), links)
 
 
-def _history_of_unseeded(older: DataFrame, recent: DataFrame, seeded: DataFrame) -> DataFrame:
-    """The ``older`` readings of the few meters that are among the ``recent`` ones but not the ``seeded``."""
-    unseeded = recent.select(*METER).distinct().subtract(seeded.select(*METER).distinct())
-    return join_nulls_equal(older, lookup_side(unseeded), METER)
+def _dated(readings: DataFrame) -> DataFrame:
+    """The readings that can close a day, which takes a meter and a time, with their ``reading_date``."""
+    known = readings.where("meter_id IS NOT NULL AND reading_datetime IS NOT NULL")
+    return known.withColumn("reading_date", F.to_date("reading_datetime"))
 
 
-def continuing_after(readings: DataFrame, mark: datetime) -> DataFrame:
-    """The readings after a time, and each meter's last one up to it, which gives its first new delta.
-
-    Nearly every meter has reported in the two days before. Only the others are sought in all of history.
-    """
-    new, lately = readings.where(read_after(mark)), read_after(mark - timedelta(days=2))
-    candidates = readings.where(lately & ~read_after(mark))
-    seeds = (
-        candidates.unionByName(_history_of_unseeded(readings.where(~lately), new, candidates))
-        .groupBy(*SERIES)
-        .agg(F.max(F.struct("reading_datetime", "reading_value")).alias("seed"))
-        .select(*METER, "seed.*")
-    )
-    return new.unionByName(seeds, allowMissingColumns=True)
+def _closing_by_rank(readings: DataFrame) -> DataFrame:
+    """Spark applies the rank limit before the shuffle too, so only about one row per meter and day moves."""
+    latest_first = Window.partitionBy(*_METER_DAY).orderBy(F.desc("reading_datetime"))
+    return _dated(readings).withColumn("lateness", F.rank().over(latest_first)).where("lateness = 1").drop("lateness")
 
 
-def continuing_from(readings: DataFrame, links: DataFrame, first_day: date) -> DataFrame:
-    """The readings from a day on, and enough earlier ones to hold each meter's last linked closing reading.
-
-    Nearly every meter has one on the day before. Only the others are sought in all of history.
-    """
-    read_at, start = F.col("reading_datetime"), midnight(first_day)
-    lately = read_at >= timestamp(start - timedelta(days=1))
-    recent = readings.where(lately)
-    seeded = closing_readings(recent.where(read_at < timestamp(start))).join(links, list(PLACE))
-    return recent.unionByName(_history_of_unseeded(readings.where(~lately), recent, seeded))
+def _closing_by_join(readings: DataFrame) -> DataFrame:
+    """For ids with very many rows at one time: a partial maximum, and a join that Spark can split."""
+    dated = _dated(readings)
+    closing_times = summarized(dated, _METER_DAY, reading_datetime=F.max("reading_datetime"))
+    return dated.join(closing_times, closing_times.columns).select(dated.columns)
 
 
 def closing_readings(readings: DataFrame) -> DataFrame:
-    """All readings at their meter's latest time of each ``reading_date``. Those without a meter close no day.
+    """All readings at their meter's latest time of each ``reading_date``. Those without a meter close no day."""
+    return split_crowded(readings, METER, ordinary=_closing_by_rank, crowded=_closing_by_join)
 
-    Spark applies the rank limit before the shuffle too, so only about one row per meter and day moves.
-    """
-    latest_first = Window.partitionBy(*SERIES, "reading_date").orderBy(F.desc("reading_datetime"))
-    return (
-        readings.where("meter_id IS NOT NULL AND reading_datetime IS NOT NULL")
-        .withColumn("reading_date", F.to_date("reading_datetime"))
-        .withColumn("lateness", F.rank().over(latest_first))
-        .where("lateness = 1")
-        .drop("lateness")
+
+def _closing_pairs(closings: DataFrame, links: DataFrame) -> DataFrame:
+    """Each distinct closing reading with each link of its place, and whether that pair is ``repeated``."""
+    resent = F.expr("min(transmission) != max(transmission) AS resent")
+    distinct = closings.groupBy(*_METER_DAY, *READING_ORDER).agg(resent)
+    return distinct.join(links, list(PLACE)).selectExpr(
+        *_METER_DAY,
+        "reading_datetime",
+        "reading_value",
+        f"struct({', '.join(_CLOSING_TIES)}) AS ties",
+        "resent OR link_repeated AS repeated",
     )
 
 
-def _at_most_two_copies(readings: DataFrame) -> DataFrame:
-    """Two transmissions of a reading give the same facts as any greater number."""
-    return (
-        readings.groupBy(*METER, *READING_ORDER)
-        .agg(F.array(F.min("transmission"), F.max("transmission")).alias("transmission"))
-        .withColumn("transmission", F.explode(F.array_distinct("transmission")))
-    )
+def closing_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
+    """A fact for every closing reading and link of its place."""
 
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return with_previous(_closing_pairs(_closing_by_rank(rows), links), SERIES, _CLOSING_ORDER, PREVIOUS)
 
-def closing_facts(readings: DataFrame, links: DataFrame, whole_day_feeds: Collection[str] = ()) -> DataFrame:
-    """A fact for every closing reading and link of its place.
+    def crowded(rows: DataFrame) -> DataFrame:
+        pairs = _closing_pairs(_closing_by_join(rows), links)
+        return with_previous_sliced(pairs, SERIES, _CLOSING_ORDER, PREVIOUS, F.struct("reading_date", _value_band()))
 
-    Of ``whole_day_feeds`` only the facts that span exactly one day are given. A resent reading never makes
-    such a fact, so the columns that reveal one are not even read for those feeds.
+    fingerprint = F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION)).alias("transmission")
+    steps = split_crowded(readings.select(*METER, *READING_ORDER, fingerprint), METER, ordinary, crowded)
+    return _as_facts(_with_numeric_keys(_with_echoes(_with_deltas(steps)).select("*", "ties.*")))
+
+
+def linked_days(readings: DataFrame, links: DataFrame) -> DataFrame:
+    """The days that a meter closes at a linked place, each with its ``first`` pair and its ``last`` counter.
+
+    Both are extremes, so nothing is sorted and the rows of a crowded id are reduced before each shuffle.
     """
-    whole_days_only = F.col("feed").isin(*whole_day_feeds)
-    fingerprint = F.when(~whole_days_only, F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION)))
-    needed = readings.select(*METER, *READING_ORDER, fingerprint.alias("transmission"))
-    thinned = split_crowded(needed, [*METER, "reading_datetime"], ordinary=unchanged, crowded=_at_most_two_copies)
-    distinct = (
-        closing_readings(thinned)
-        .groupBy(*SERIES, "reading_date", *READING_ORDER)
-        .agg(F.expr("min(transmission) != max(transmission) AS resent"))
+    by_place = (
+        _dated(readings)
+        .groupBy(*_METER_DAY, "place_id")
+        .agg(
+            F.expr("min(struct(reading_date - reading_datetime, reading_value, timezone, unit_of_measure)) AS lowest"),
+            F.expr("max(struct(reading_datetime, reading_value)) AS highest"),
+        )
+        .select("*", "lowest.*", "highest.reading_datetime")
     )
-    pairs = distinct.join(links, list(PLACE)).selectExpr(
-        *METER,
-        "reading_date",
-        "reading_datetime",
-        "reading_value",
-        f"struct({', '.join(_CLOSING_TIES)}) AS ties",
-        "resent OR link_repeated AS repeated",
+    pair = f"struct(reading_date - reading_datetime, reading_value, {', '.join(_CLOSING_TIES)})"
+    return (
+        by_place.join(links.withColumn("linked", F.lit(True)), list(PLACE), "left")
+        .groupBy(*_METER_DAY)
+        .agg(
+            F.expr("max(reading_datetime) AS reading_datetime"),
+            F.expr(f"min(IF(linked, {pair}, NULL)) AS first"),
+            F.expr("max(IF(linked, highest, NULL)) AS last"),
+        )
+        .where("last.reading_datetime = reading_datetime")
     )
-    steps = with_previous_sliced(pairs, SERIES, _CLOSING_ORDER, PREVIOUS, slices=F.col("reading_date"))
-    deltas = _with_echoes(_with_deltas(steps))
-    wanted = deltas.where(~whole_days_only | (F.col("read_interval") == DAY))
-    return _as_facts(_with_numeric_keys(wanted.select("*", "ties.*")))
+
+
+def whole_day_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of :func:`closing_facts` that span exactly one day: a day's first pair after the last before it."""
+    carried = {name: f"last.{source}" for name, source in PREVIOUS.items()}
+    steps = with_previous(linked_days(readings, links), SERIES, ["reading_date"], carried).select("*", "first.*")
+    return _as_facts(_with_numeric_keys(_with_deltas(steps).where(F.col("read_interval") == DAY)))

@@ -129,10 +129,10 @@ def billed_versus_metered(bills: DataFrame, valid: DataFrame) -> DataFrame:
     """Each main-register bill beside the advance of the smart meter's counter over the same period."""
     periods = with_previous_sliced(
         bills.where(F.col("register") == MAIN_REGISTER).withColumnRenamed("meter_reading_time", "period_end"),
-        keys=["meter_id"],
-        order=["period_end"],
-        carry={"period_start": "period_end"},
-        slices=F.to_date("period_end"),
+        ["meter_id"],
+        ["period_end"],
+        {"period_start": "period_end"},
+        F.to_date("period_end"),
     )
     heard = summarized(valid, METER, heard_since=F.min("reading_datetime"))
     metered_periods = checkpointed(periods.join(heard, "meter_id").where("period_start >= heard_since"))

@@ -41,7 +41,7 @@ def counted(rows: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same name in which null matches null."""
+    """An inner, left, semi or anti join on columns of the same name in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

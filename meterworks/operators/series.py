@@ -20,25 +20,26 @@ def with_previous(
 
 
 def with_previous_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Mapping[str, str], slices: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Mapping[str, str], *slices: Column
 ) -> DataFrame:
-    """:func:`with_previous` for series of any length. ``slices`` is a non-null value that rises with the order.
+    """:func:`with_previous` for series of any length.
 
-    Each series is cut into slices of time that are sorted independently. Only the first row of a slice
-    lacks its predecessor then. Those rows, one per slice, meet in a second window, where each hands its
-    slice's last values on to the next; all other rows stay spread by slice.
+    ``slices`` are non-null values that rise with the order, each cutting the one before it finer. The finest
+    slices are sorted independently, which leaves only their first rows without a predecessor. Those rows meet in
+    the next coarser slice, where each hands its slice's last values on to the next; all others stay spread out.
     """
+    names = [f"_slice_{level}" for level in range(len(slices))]
     carried = F.struct(*(F.col(source).alias(name) for name, source in carry.items()))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unless_first = F.when(F.col("_before").isNotNull(), F.col("_slice"))
-    across_slices = Window.partitionBy(*keys, unless_first).orderBy("_slice")
-    return (
-        rows.withColumn("_slice", slices)
-        .withColumns({"_before": F.lag(carried).over(in_slice), "_last": F.last(carried).over(whole_slice)})
-        .withColumn("_previous", F.coalesce("_before", F.lag("_last").over(across_slices)))
-        .select(*rows.columns, "_previous.*")
-    )
+    linked = rows.withColumns({**dict(zip(names, slices)), "_last": carried, "_previous": F.lit(None)})
+    settled: list[Column] = []
+    for depth in reversed(range(len(slices) + 1)):
+        part = Window.partitionBy(*keys, *names[:depth], *settled).orderBy(*names[depth : depth + 1] or order)
+        whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        linked = linked.withColumns(
+            {"_previous": F.coalesce("_previous", F.lag("_last").over(part)), "_last": F.last("_last").over(whole_part)}
+        )
+        settled = [F.when(F.isnotnull("_previous"), F.col(names[-1]))]
+    return linked.select(*rows.columns, "_previous.*")
 
 
 def with_running_sums(

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.operators import billing
 from meterworks.operators.high_usage import high_usage_alerts
 from meterworks.operators.projection import project_usage
+from meterworks.operators.readings import settled_readings, valid_readings
+from meterworks.operators.smart_billing import main_feeds, scheduled_reads
+from meterworks.plans.facts import feed_readings
 from meterworks.rules import HighUsageRule, ProjectionRule
 from meterworks.session import checkpointed
 from meterworks.sinks.database import replace_snapshot
@@ -72,7 +75,7 @@ def high_usage(
     meters = BilledMeters.for_high_usage(inputs, rule)
     bill_stats = meters.statistics(next_read, run_time, rule.months)
     alerts = high_usage_alerts(meters.usage(daily), bill_stats, rule.deviations, rule.floor)
-    return alerts.drop("latest_fact_time")
+    return alerts.drop("latest_fact_time", "device")
 
 
 def refresh_next_read(inputs: Inputs, warehouse: Warehouse, run_time: datetime) -> int:
@@ -93,12 +96,24 @@ def refresh_projection(inputs: Inputs, warehouse: Warehouse, run_time: datetime,
     return written
 
 
+def supply_billing_reads(inputs: Inputs, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    """Store the scheduled reads that billing can use as ``smart_billing_reads`` and the others as ``meter_visits``.
+
+    Returns the rows of both tables.
+    """
+    readings = feed_readings(inputs)
+    routes = billing.meter_routes(inputs["billing_reads"], inputs["meters"])
+    feeds, settled = main_feeds(valid_readings(readings, run_time)), settled_readings(readings, run_time)
+    reads = checkpointed(scheduled_reads(settled, feeds, routes, inputs["read_schedule"], run_time.date()))
+    usable = warehouse.store("smart_billing_reads", reads.where("quality != 'manual'"))
+    return usable.unionByName(warehouse.store("meter_visits", reads.where("quality = 'manual'")))
+
+
 def refresh_last_bills(spark: SparkSession, database: Database, table: str = "last_bills") -> int:
     """Replace a database's snapshot of each active meter's last bill, from its own billing tables."""
     inputs = Inputs(lambda name: read_table(spark, database, name, split_by="meter_id"))
     meters = billing.active_meters(inputs["meters"])
-    written = replace_snapshot(
-        billing.last_bills(inputs["billing_reads"], meters, billing.BY_REGISTER), database, table
-    )
+    last_bills = billing.last_bills(inputs["billing_reads"], meters, billing.BY_REGISTER)
+    written = replace_snapshot(last_bills, database, table, keys=["meter_id"])
     logger.info("wrote %d rows to %s", written, table)
     return written

@@ -4,15 +4,16 @@ import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterworks.functions.times import HOUR, midnight
+from meterworks.functions.times import DAY, HOUR, just_before, midnight
 from meterworks.operators import consumption
-from meterworks.operators.attribution import links_by_location, links_by_premise
+from meterworks.operators.attribution import PLACE, links_by_location, links_by_premise
 from meterworks.operators.readings import (
+    METER,
     METERING_START,
     normalize_feed_a,
     normalize_feed_b,
@@ -20,7 +21,9 @@ from meterworks.operators.readings import (
     read_in_days,
 )
 from meterworks.operators.relations import lookup_side, union_all
-from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day, is_expired
+from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day, is_expired, is_irregular
+from meterworks.operators.seeds import last_readings, outdated_meters
+from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.inputs import Inputs
 
 BACKFILL_LOOK_BACK = -62
@@ -111,49 +114,114 @@ class FactSource:
         None of them depends on a reading much more than an hour older, so the scan starts there.
         """
         start = max(after or datetime.min, midnight(self.first_retained_day))
-        readings = self._hourly_readings(feeds).where(read_after(start - timedelta(seconds=HOUR + 1)))
+        readings = self.hourly_readings(feeds).where(read_after(start - timedelta(seconds=HOUR + 1)))
         facts = consumption.whole_hour_facts(readings, self.links(feeds))
         return facts.where(read_after(after) & ~is_expired(self.first_retained_day))
 
-    def unpurged_hourly(self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None) -> DataFrame:
-        """A fact for every reading, optionally only those strictly after a time."""
-        readings = self._hourly_readings(feeds)
+    def unpurged_hourly(
+        self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None, seeds: DataFrame | None = None
+    ) -> DataFrame:
+        """A fact for every reading, optionally only those strictly after a time.
+
+        ``seeds`` are each meter's last reading up to that time. Without them, those are sought in all of history.
+        """
+        readings = self.hourly_readings(feeds)
         if after is not None:
-            readings = consumption.continuing_after(readings, after)
+            seeds = last_readings(readings.where(~read_after(after))) if seeds is None else seeds
+            readings = readings.where(read_after(after)).unionByName(seeds, allowMissingColumns=True)
         return consumption.interval_facts(readings, self.links(feeds)).where(read_after(after))
 
+    def has_hourly(self, feeds: Sequence[Feed], after: datetime | None) -> bool:
+        """Whether :meth:`unpurged_hourly` has a row."""
+        readings = self.hourly_readings(feeds).where(read_after(after))
+        return not readings.join(self.links(feeds), list(PLACE), "left_semi").isEmpty()
+
     def daily(
         self,
         feeds: Sequence[Feed] = FEEDS,
         look_back: int = BACKFILL_LOOK_BACK,
         end_date: date | None = None,
-        continued: bool = False,
         purge: bool | None = None,
     ) -> DataFrame:
         """The daily facts from the look-back to the start of the end date, by default the day of the run.
 
-        With ``continued``, a meter's first delta uses its last closing reading before those days.
         ``purge`` says whether to leave out what a purge would delete; by default each feed decides.
         """
+        in_days, links = read_in_days(*self.load_days(look_back, end_date)), self.links(feeds)
+        by_purge = groupby(feeds, lambda feed: feed.purges if purge is None else purge)
+        return union_all(
+            self.daily_from(feed_readings(self.inputs, list(alike)).where(in_days), links, purged)
+            for purged, alike in by_purge
+        )
+
+    def continued_daily(self, feed: Feed, first_day: date, end_date: date, seeds: DataFrame | None) -> DataFrame:
+        """A feed's daily facts of some days, each meter's first delta using its last closing reading before them.
+
+        ``seeds`` are the last closing readings before those days. A feed that purges needs none, since it keeps
+        no delta that reaches back further than a day.
+        """
+        readings, links = feed_readings(self.inputs, [feed]), self.links([feed])
+        known = readings.where(read_in_days(first_day - timedelta(days=seeds is None), end_date))
+        if seeds is not None:
+            known = known.unionByName(seeds, allowMissingColumns=True)
+            if not (outdated := outdated_meters(seeds, links)).isEmpty():
+                history = readings.where(~read_after(just_before(first_day)))
+                known = known.unionByName(history.join(lookup_side(outdated), list(METER), "left_semi"))
+        return self.daily_from(known, links, feed.purges).where(read_in_days(first_day, end_date))
+
+    def has_daily(self, feed: Feed, first_day: date, end_date: date) -> bool:
+        """Whether a feed has any daily fact in some days before a purge."""
+        readings = feed_readings(self.inputs, [feed]).where(read_in_days(first_day, end_date))
+        return not consumption.linked_days(readings, self.links([feed])).isEmpty()
+
+    def daily_from(self, readings: DataFrame, links: DataFrame, purged: bool) -> DataFrame:
+        """The daily facts of given readings, if ``purged`` without what a purge would delete."""
+        if purged:
+            return consumption.whole_day_facts(readings, links).where(~is_expired(self.first_retained_day))
+        return consumption.closing_facts(readings, links)
+
+    def load_days(self, look_back: int, end_date: date | None = None) -> tuple[date, date]:
+        """The first day and the end date of a daily load."""
         end_date = end_date or self.run_time.date()
-        first_day = first_load_day(end_date, look_back)
-        purged = [feed for feed in feeds if (feed.purges if purge is None else purge)]
-        readings = feed_readings(self.inputs, feeds)
-        if not continued:
-            readings = readings.where(read_in_days(first_day, end_date))
-        elif len(purged) == len(feeds):
-            # A delta from any earlier closing reading would be longer than a day, and so be purged.
-            readings = readings.where(read_in_days(first_day - timedelta(days=1), end_date))
-        else:
-            known = readings.where(read_in_days(None, end_date))
-            readings = consumption.continuing_from(known, self.links(feeds), first_day)
-        return self.daily_from(readings, feeds, purged).where(read_in_days(first_day, end_date))
-
-    def daily_from(self, readings: DataFrame, feeds: Sequence[Feed], purged: Sequence[Feed]) -> DataFrame:
-        """The daily facts of given readings, without what a purge would delete from the ``purged`` feeds."""
-        names = [feed.name for feed in purged]
-        facts = consumption.closing_facts(readings, self.links(feeds), whole_day_feeds=names)
-        return facts.where(~(F.col("feed").isin(names) & is_expired(self.first_retained_day)))
-
-    def _hourly_readings(self, feeds: Sequence[Feed]) -> DataFrame:
+        return first_load_day(end_date, look_back), end_date
+
+    def hourly_readings(self, feeds: Sequence[Feed]) -> DataFrame:
+        """The raw readings that hourly facts are made from."""
         return union_all(feed_readings(self.inputs, [feed]).where(read_after(feed.hourly_since)) for feed in feeds)
+
+
+class StoredFacts(FactSource):
+    """Reads the facts that the loads have stored, only the partitions asked for, instead of computing them.
+
+    What a purge has deleted cannot be read, and a meter's first day keeps the delta that it was stored with.
+    """
+
+    def __init__(self, inputs: Inputs, run_time: datetime, warehouse: Warehouse) -> None:
+        super().__init__(inputs, run_time)
+        self._warehouse = warehouse
+
+    def hourly(self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None) -> DataFrame:
+        start = max(after or datetime.min, just_before(self.first_retained_day))
+        return self.unpurged_hourly(feeds, start).where(~is_irregular(HOUR))
+
+    def unpurged_hourly(
+        self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None, seeds: DataFrame | None = None
+    ) -> DataFrame:
+        stored = (self._warehouse.reads_hourly.read(feed.name, after and after.date()) for feed in feeds)
+        return union_all(stored).where(read_after(after))
+
+    def daily(
+        self,
+        feeds: Sequence[Feed] = FEEDS,
+        look_back: int = BACKFILL_LOOK_BACK,
+        end_date: date | None = None,
+        purge: bool | None = None,
+    ) -> DataFrame:
+        first_day, end_date = self.load_days(look_back, end_date)
+        kept = ~is_irregular(DAY) & ~is_expired(self.first_retained_day)
+
+        def stored(feed: Feed) -> DataFrame:
+            facts = self._warehouse.reads_daily.read(feed.name, first_day).where(read_in_days(first_day, end_date))
+            return facts.where(kept) if (feed.purges if purge is None else purge) else facts
+
+        return union_all(map(stored, feeds))

@@ -1,21 +1,22 @@
 """Jobs that fill and maintain the stored fact tables.
 
 Every load returns the number of rows it wrote. One that finds no rows deletes nothing, and any of them can
-be repeated, also after a stop, without losing or duplicating rows.
+be repeated, also after a stop, without losing or duplicating rows. A load that purges never writes the rows that
+its purge would delete, but those do count as found.
 """
 
 import logging
-from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import midnight
+from meterworks.functions.times import just_before
 from meterworks.operators.reconciliation import fact_changes
 from meterworks.operators.relations import union_all
 from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day, purge_outcomes
-from meterworks.plans.facts import BACKFILL_LOOK_BACK, FEEDS, FactSource, Feed, first_load_day
+from meterworks.plans.facts import BACKFILL_LOOK_BACK, FEEDS, FactSource, Feed, feed_readings
 from meterworks.sinks.fact_table import FactTable
 from meterworks.sinks.tables import Written
 from meterworks.sinks.warehouse import Warehouse
@@ -23,23 +24,23 @@ from meterworks.sinks.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _just_before(day: date | None) -> datetime | None:
-    return None if day is None else midnight(day) - timedelta(microseconds=1)
-
-
 def _hourly(source: FactSource, feeds: Sequence[Feed], purged: bool, after: datetime | None) -> DataFrame:
     return source.hourly(feeds, after) if purged else source.unpurged_hourly(feeds, after)
 
 
-def _finish(source: FactSource, warehouse: Warehouse, table: FactTable, written: Written, purge: bool) -> int:
-    """Report a load and, unless it was empty, purge both tables apart from the days that it wrote whole."""
+def _reported(table: FactTable, written: Written) -> int:
     logger.info("wrote %d rows to %s", written.rows, table.name)
-    if written.rows and purge:
-        for stored in (warehouse.reads_hourly, warehouse.reads_daily):
-            stored.purge(source.first_retained_day, known_regular=written.partitions if stored is table else ())
     return written.rows
 
 
+def _purge_after(
+    source: FactSource, warehouse: Warehouse, table: FactTable, written: Written, found_rows: Callable[[], bool]
+) -> None:
+    """Unless a load found nothing, purge both tables apart from the days that it wrote whole."""
+    if written.rows or found_rows():
+        warehouse.purge_facts(source.first_retained_day, {table: written.partitions})
+
+
 def load_hourly(
     source: FactSource,
     warehouse: Warehouse,
@@ -49,69 +50,89 @@ def load_hourly(
 ) -> int:
     """Load some feeds into the hourly table, from a day on or over their whole history.
 
-    By default both fact tables are purged afterwards if one of the feeds asks for it. Rows that this purge
-    would delete are then never written.
+    By default both fact tables are purged afterwards if one of the feeds asks for it.
     """
     purge = any(feed.purges for feed in feeds) if purge is None else purge
-    facts = _hourly(source, feeds, purge, _just_before(first_day))
-    table = warehouse.reads_hourly
-    return _finish(source, warehouse, table, table.load([feed.name for feed in feeds], facts), purge)
+    table, after = warehouse.reads_hourly, first_day and just_before(first_day)
+    written = table.load([feed.name for feed in feeds], _hourly(source, feeds, purge, after))
+    if purge:
+        _purge_after(source, warehouse, table, written, lambda: source.has_hourly(feeds, after))
+    return _reported(table, written)
 
 
-def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed, purge: bool | None = None) -> int:
+def reload_hourly(source: FactSource, warehouse: Warehouse, feed: Feed) -> int:
     """Replace a feed's hourly rows after its high-water mark; without a mark, load everything."""
-    purge = feed.purges if purge is None else purge
     table = warehouse.reads_hourly
+
+    def seeds_at(moment: datetime) -> DataFrame:
+        return warehouse.hourly_seeds(feed.name).advance(source.hourly_readings([feed]), moment, source.run_time)
+
     mark = table.high_water_mark(feed.name)
     if mark is None:
-        return load_hourly(source, warehouse, [feed], purge)
+        rows = load_hourly(source, warehouse, [feed])
+        if rows and not feed.purges:
+            seeds_at(table.high_water_mark(feed.name))
+        return rows
     if mark > source.run_time:
         logger.warning("feed %s has rows of %s, after the run; nothing before that day is loaded", feed.name, mark)
-    rows, days = table.replace_after(feed.name, mark, _hourly(source, [feed], purge, mark))
-    return _finish(source, warehouse, table, Written(rows, days - {(feed.name, mark.date())}), purge)
+    facts = source.hourly([feed], mark) if feed.purges else source.unpurged_hourly([feed], mark, seeds_at(mark))
+    rows, days = table.replace_after(feed.name, mark, facts)
+    written = Written(rows, days - {(feed.name, mark.date())})
+    if feed.purges:
+        _purge_after(source, warehouse, table, written, lambda: source.has_hourly([feed], mark))
+    return _reported(table, written)
 
 
-def _start_daily(table: FactTable, feeds: Sequence[Feed], first_day: date, facts: DataFrame) -> Written:
-    for feed in feeds:
-        table.note_history_start(feed.name, first_day)
-    return table.load([feed.name for feed in feeds], facts)
+def _store_days(source: FactSource, warehouse: Warehouse, feed: Feed, days: tuple[date, date], facts: DataFrame) -> int:
+    table = warehouse.reads_daily
+    written = table.replace_between([feed.name], *days, facts)
+    if feed.purges:
+        _purge_after(source, warehouse, table, written, lambda: source.has_daily(feed, *days))
+    return _reported(table, written)
+
+
+def _daily_seeds(source: FactSource, warehouse: Warehouse, feed: Feed, first_day: date) -> DataFrame | None:
+    if feed.purges:
+        return None
+    readings = feed_readings(source.inputs, [feed])
+    return warehouse.daily_seeds(feed.name).advance(readings, just_before(first_day), source.run_time)
 
 
 def load_daily(
     source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int, end_date: date | None = None
 ) -> int:
-    """Start a feed's daily history: load the look-back without regard to any earlier reading."""
-    first_day = first_load_day(end_date or source.run_time.date(), look_back)
-    written = _start_daily(warehouse.reads_daily, [feed], first_day, source.daily([feed], look_back, end_date))
-    return _finish(source, warehouse, warehouse.reads_daily, written, feed.purges)
+    """Replace the look-back's days of a feed without regard to any earlier reading."""
+    days = source.load_days(look_back, end_date)
+    return _store_days(source, warehouse, feed, days, source.daily([feed], look_back, end_date))
 
 
 def reload_daily(
     source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int, end_date: date | None = None
 ) -> int:
     """Replace the look-back's days of a feed, continuing from each meter's closing reading before them."""
-    end_date = end_date or source.run_time.date()
-    facts = source.daily([feed], look_back, end_date, continued=True)
-    table = warehouse.reads_daily
-    written = table.replace_between(feed.name, first_load_day(end_date, look_back), end_date, facts)
-    return _finish(source, warehouse, table, written, feed.purges)
+    days = source.load_days(look_back, end_date)
+    facts = source.continued_daily(feed, *days, _daily_seeds(source, warehouse, feed, days[0]))
+    return _store_days(source, warehouse, feed, days, facts)
 
 
-def update_daily(source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int) -> int:
-    """Continue a feed's daily history if it began before the look-back, and otherwise start it."""
-    start = warehouse.reads_daily.history_start(feed.name)
-    if start is not None and start < first_load_day(source.run_time.date(), look_back):
-        return reload_daily(source, warehouse, feed, look_back)
-    return load_daily(source, warehouse, feed, look_back)
+def update_daily(
+    source: FactSource, warehouse: Warehouse, feed: Feed, look_back: int, end_date: date | None = None
+) -> int:
+    """Continue a feed's daily history if it began before the look-back, and otherwise start it and its seeds."""
+    start, (first_day, _) = warehouse.reads_daily.history_start(feed.name), source.load_days(look_back, end_date)
+    if start is not None and start < first_day:
+        return reload_daily(source, warehouse, feed, look_back, end_date)
+    if rows := load_daily(source, warehouse, feed, look_back, end_date):
+        _daily_seeds(source, warehouse, feed, first_day)
+    return rows
 
 
 def backfill_daily(
     source: FactSource, warehouse: Warehouse, look_back: int = BACKFILL_LOOK_BACK, purge: bool | None = None
 ) -> int:
     """Start the daily history of both feeds in one write, with the rows that loading each would leave."""
-    first_day = first_load_day(source.run_time.date(), look_back)
-    written = _start_daily(warehouse.reads_daily, FEEDS, first_day, source.daily(FEEDS, look_back, purge=purge))
-    return _finish(source, warehouse, warehouse.reads_daily, written, purge=False)
+    table, facts = warehouse.reads_daily, source.daily(FEEDS, look_back, purge=purge)
+    return _reported(table, table.replace_between([feed.name for feed in FEEDS], *source.load_days(look_back), facts))
 
 
 def repair_hourly(
@@ -122,12 +143,12 @@ def repair_hourly(
     ``purge`` says whether the feed's stored rows are kept purged. Only days with a difference are rewritten.
     Returns the changes per meter and day, which are also kept in the table ``hourly_repairs``.
     """
-    wanted = _hourly(source, [feed], feed.purges if purge is None else purge, _just_before(first_day))
+    wanted = _hourly(source, [feed], feed.purges if purge is None else purge, first_day and just_before(first_day))
     table = warehouse.reads_hourly
     table.recover()
     changes = warehouse.store("hourly_repairs", fact_changes(table.read(feed.name, first_day), wanted))
     days = {(feed.name, day) for (day,) in changes.select("reading_date").distinct().collect()}
-    _finish(source, warehouse, table, table.replace_days(days, wanted), purge=False)
+    _reported(table, table.replace_days(days, wanted))
     return changes
 
 
@@ -141,6 +162,5 @@ def purge_tables(warehouse: Warehouse, run_time: datetime, retention_months: int
         for grain, table in tables.items()
     )
     report = warehouse.store("purge_report", outcomes)
-    for table in tables.values():
-        table.purge(first_day)
+    warehouse.purge_facts(first_day, known_regular={})
     return report

@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes a session and a folder of input tables and returns a DataFrame.
+"""Ready-made queries: each takes a session and a folder of input tables, or a site, and returns a DataFrame.
 
 A query that needs stored tables builds them in a scratch warehouse of its own. Beside each module, its
 ``_sql`` twin states the same results in plain DuckDB SQL, which the tests compare them with.

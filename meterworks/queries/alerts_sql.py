@@ -17,7 +17,7 @@ ALERT_PAYLOADS = f"""
     SELECT 'leak', businesspartnernumber, contractaccount, {_PAYLOAD} FROM ({LEAK_ALERTS})"""
 
 
-def _rehearsed(alerts: str, alert_type: str, payload: str = _PAYLOAD) -> str:
+def _rehearsed(alerts: str, alert_type: str) -> str:
     """The audit rows of a rehearsal, without the host name and the response summary."""
     return f"""
         SELECT {alert_type} AS event_type,
@@ -26,7 +26,7 @@ def _rehearsed(alerts: str, alert_type: str, payload: str = _PAYLOAD) -> str:
             message AS event_extra_info2, 'https://alerts.example.invalid/v1/' || {alert_type} AS event_extra_info3,
             businesspartnernumber, contractaccount, equipmentnumber, last_read_time,
             current_usage AS sum_consumption, current_usage, high_usage_limit, TIMESTAMP '2024-01-31' AS created_at
-        FROM (SELECT *, {payload} AS message, right(message ->> 'contractAccountNumber', 1) AS digit FROM ({alerts}))"""
+        FROM (SELECT *, {_PAYLOAD} AS message, right(contractaccount, 1) AS digit FROM ({alerts}))"""
 
 
 REHEARSED_HIGH_USAGE_DELIVERIES = _rehearsed(HIGH_USAGE_ALERTS, "'highusage'")
@@ -75,15 +75,35 @@ UNDELIVERED_ALERTS = f"""
         last(event_extra_info2 ORDER BY created_at, event_extra_info2) AS payload
     FROM ({_OPEN_ATTEMPTS}) GROUP BY ALL"""
 
-REHEARSED_RESENDS = _rehearsed(
-    f"""SELECT * FROM ({_OPEN_ATTEMPTS}) WHERE event_type IN ('highusage', 'leak')
-        QUALIFY json_valid(event_extra_info2) AND event_extra_info2 LIKE '{{%' AND row_number() OVER (
-            PARTITION BY {_SUBJECT} ORDER BY created_at DESC, event_extra_info2 DESC, last_read_time DESC NULLS LAST,
-                current_usage DESC NULLS LAST, high_usage_limit DESC NULLS LAST
-        ) = 1""",
-    alert_type="event_type",
-    payload="event_extra_info2",
-)
+_ALERT_TYPE = "coalesce(nullif(event_type, ''), regexp_extract(event_extra_info3, '/([^/]+)/*$', 1))"
+_RECIPIENT = "[alert_type, businesspartnernumber, contractaccount, equipmentnumber]"
+
+REHEARSED_RESENDS = f"""
+    WITH chosen AS (
+        SELECT *, {_ALERT_TYPE} AS alert_type, {_RECIPIENT} AS recipient,
+            json_valid(event_extra_info2) AND event_extra_info2 LIKE '{{%' AS readable,
+            max(created_at) OVER (PARTITION BY {_SUBJECT}) AS failed_at
+        FROM ({_OPEN_ATTEMPTS})
+        QUALIFY row_number() OVER (
+            PARTITION BY {_SUBJECT} ORDER BY readable DESC, created_at DESC, event_extra_info2 DESC, alert_type DESC
+        ) = 1
+    ), successes AS (
+        SELECT {_ALERT_TYPE} AS alert_type, {_RECIPIENT} AS recipient, created_at FROM alerts_audit WHERE {_DELIVERED}
+    ), planned AS (
+        SELECT *, CASE
+            WHEN EXISTS (FROM successes s WHERE s.recipient = c.recipient AND s.created_at >= failed_at)
+                THEN 'already_delivered'
+            WHEN NOT readable THEN 'unreadable_payload'
+            WHEN alert_type NOT IN ('highusage', 'leak') THEN 'no_address' END AS obstacle
+        FROM chosen c
+    ), sent AS (
+        SELECT *, if(obstacle IS NULL, arg_max(event_extra_info2, (created_at, event_extra_info2)) OVER (
+            PARTITION BY recipient, obstacle
+        ), NULL) AS payload FROM planned
+    )
+    SELECT {_SUBJECT}, alert_type, payload, coalesce(obstacle, CASE right(payload ->> 'contractAccountNumber', 1)
+        WHEN '7' THEN 'unanswered' WHEN '3' THEN 'refused' ELSE 'delivered' END) AS outcome
+    FROM sent"""
 
 REPEATED_ALERT_STREAKS = """
     WITH numbered AS (

@@ -1,7 +1,7 @@
 """Projections, high-usage alerts and billing statistics in DuckDB SQL."""
 
 from meterworks.queries.facts_sql import DAILY_FACTS
-from meterworks.queries.readings_sql import SETTLED_READINGS
+from meterworks.queries.readings_sql import COUNTER_RESETS, METER_ROUTES, SETTLED_READINGS, SETTLED_STEPS, WITH_STATUS
 
 
 def _rounded(value: str) -> str:
@@ -117,10 +117,85 @@ LAST_BILLS = f"""
     FROM billing_reads JOIN meters USING (meter_id, installation, register)
     WHERE meter_reading_reason = '01' AND isactive = 'Yes' GROUP BY ALL"""
 
+_MAIN_FEEDS = f"""
+    SELECT feed, meter_id, if(bool_or(upper(trim(unit_of_measure)) = 'CF'), 7.48052, 1)::DOUBLE AS gallons_per_unit
+    FROM ({WITH_STATUS}) WHERE status = 'valid' GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY count(DISTINCT reading_datetime) DESC, feed) = 1"""
+
 UNBILLED_USAGE = f"""
-    SELECT {_KEY}, device AS equipmentnumber, last_read_time,
-        sum(consumption)::DECIMAL(28, 2) AS unbilled_consumption, max(reading_datetime) AS latest_fact_time
-    FROM ({_KEYED_FACTS}) JOIN ({LAST_BILLS}) USING ({_KEY}) WHERE reading_datetime > last_read_time GROUP BY ALL"""
+    WITH fleet AS (
+        SELECT meter_id, max(meter_reading_time) FILTER (
+            meter_reading_reason = '01' AND meter_reading_time <= TIMESTAMP '2024-01-31'
+        ) AS last_read_time
+        FROM meters LEFT JOIN billing_reads USING (meter_id) WHERE isactive = 'Yes' AND meter_id IS NOT NULL GROUP BY 1
+    ), steps AS (
+        SELECT *, lead(reading_value) OVER (PARTITION BY feed, meter_id ORDER BY reading_datetime) AS next_value,
+            lag(previous_value) OVER (PARTITION BY feed, meter_id ORDER BY reading_datetime) AS earlier_value
+        FROM ({SETTLED_STEPS})
+    ), dips AS (
+        SELECT d.* FROM ({COUNTER_RESETS}) d JOIN steps USING (feed, meter_id, reading_datetime)
+        WHERE NOT coalesce(d.reading_value >= earlier_value, false)
+    ), advances AS (
+        SELECT *, if(next_value >= previous_value, least(next_value, reading_value), reading_value) - greatest(
+            previous_value,
+            (SELECT max(d.previous_value) FROM dips d WHERE d.feed = s.feed AND d.meter_id = s.meter_id
+                AND s.reading_datetime > d.reading_datetime AND s.reading_datetime <= recovered_at)
+        ) AS rise
+        FROM steps s
+    ), usage AS (
+        SELECT meter_id, min(greatest(coalesce(previous_time, reading_datetime), last_read_time)) AS metered_from,
+            max(reading_datetime) AS metered_until,
+            sum(greatest(rise, 0) * gallons_per_unit * least(1, (epoch_us(reading_datetime) - epoch_us(last_read_time))
+                / (epoch_us(reading_datetime) - epoch_us(previous_time)))) AS unbilled_gallons
+        FROM advances JOIN ({_MAIN_FEEDS}) USING (feed, meter_id) JOIN fleet USING (meter_id)
+        WHERE last_read_time IS NULL OR reading_datetime > last_read_time GROUP BY 1
+    )
+    SELECT meter_id, last_read_time, feed, metered_from, metered_until, unbilled_gallons,
+        CASE WHEN unbilled_gallons IS NULL THEN 'no_readings' WHEN last_read_time IS NULL THEN 'never_billed'
+            WHEN metered_from > last_read_time THEN 'partial' ELSE 'metered' END AS status
+    FROM fleet LEFT JOIN ({_MAIN_FEEDS}) USING (meter_id) LEFT JOIN usage USING (meter_id)"""
+
+SMART_BILLING_READS = f"""
+    WITH spans AS (
+        SELECT *, lead(reading_datetime) OVER meter AS next_time, lead(reading_value) OVER meter AS next_value
+        FROM ({SETTLED_READINGS}) JOIN ({_MAIN_FEEDS}) USING (feed, meter_id)
+        WINDOW meter AS (PARTITION BY meter_id ORDER BY reading_datetime)
+    ), reads AS (
+        SELECT DISTINCT meter_id, scheduledmeterreadingdate AS scheduled_date, meter_reading_unit, feed,
+            CASE WHEN reading_datetime > scheduled_date - INTERVAL 24 HOURS THEN 'actual'
+                WHEN next_time <= reading_datetime + INTERVAL 168 HOURS AND next_value >= reading_value THEN 'estimated'
+                ELSE 'manual' END AS quality,
+            reading_value::DOUBLE + CASE quality WHEN 'actual' THEN 0 WHEN 'estimated' THEN
+                (next_value - reading_value)::DOUBLE * date_diff('microsecond', reading_datetime, scheduled_date)
+                / (epoch_us(next_time) - epoch_us(reading_datetime)) END AS counter, gallons_per_unit
+        FROM spans JOIN ({METER_ROUTES}) USING (meter_id) JOIN read_schedule ON meterreadingunit = meter_reading_unit
+        WHERE scheduled_date BETWEEN reading_datetime AND DATE '2024-01-31'
+            AND (next_time IS NULL OR next_time > scheduled_date)
+    )
+    SELECT * EXCLUDE (gallons_per_unit, used), if(used >= 0, used * gallons_per_unit, NULL) AS gallons
+    FROM (SELECT *, counter - lag(counter) OVER (PARTITION BY meter_id ORDER BY scheduled_date) AS used FROM reads)"""
+
+
+def _billed_rate(meter: str, comparison: str, side: str) -> str:
+    return f"""LATERAL (
+        SELECT count(*) AS bills_{side}, (sum(amount) - arg_min(amount, meter_reading_time))::DOUBLE * 86400e6
+            / nullif(epoch_us(max(meter_reading_time)) - epoch_us(min(meter_reading_time)), 0) AS rate_{side}
+        FROM bills WHERE meter_id = {meter} AND meter_reading_time::DATE {comparison} exchange_date)"""
+
+
+METER_EXCHANGES = f"""
+    WITH bills AS (FROM ({NET_BILLS}) WHERE register = '001'), fitted AS (
+        SELECT installation, ltrim(equipmentnumber, '0') AS meter, min(devicevaliditystartdate) AS fitted_on
+        FROM installed_meters WHERE regexp_full_match(installation, '[0-9]+') AND equipmentnumber IS NOT NULL
+            AND devicevaliditystartdate IS NOT NULL GROUP BY ALL
+    ), exchanges AS (
+        SELECT DISTINCT lag(meter) OVER place AS old_meter_id, meter AS new_meter_id, fitted_on AS exchange_date
+        FROM fitted WINDOW place AS (PARTITION BY installation ORDER BY fitted_on, meter)
+        QUALIFY lag(fitted_on) OVER place < fitted_on
+    )
+    SELECT exchanges.*, bills_before, bills_after, rate_before, rate_after,
+        if(rate_before > 0, rate_after / rate_before, NULL) AS rate_ratio
+    FROM exchanges, {_billed_rate("old_meter_id", "<=", "before")}, {_billed_rate("new_meter_id", ">=", "after")}"""
 
 BILLING_BASELINES = f"""
     SELECT meter_id, register, business_partner_number, connection_contract_number, next_read_date,

@@ -1,41 +1,61 @@
 """What the ready-made queries share."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators.billing import next_read_dates
 from meterworks.operators.readings import settled_steps, valid_readings
-from meterworks.plans.facts import FEED_A, FactSource, Feed, feed_readings
+from meterworks.plans.facts import FEED_A, FactSource, Feed, StoredFacts, feed_readings
+from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.inputs import Inputs
 
 # The run time of a query whose caller names none.
 RUN_TIME = datetime(2024, 1, 31)
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+class Site(NamedTuple):
+    """Inputs wherever they lie, and the warehouse, if any, whose stored facts are read instead of recomputed."""
+
+    inputs: Inputs
+    warehouse: Warehouse | None = None
+
+
+# What a query reads: a folder of input tables, or a site.
+Data = str | Site
+
+
+def open_inputs(spark: SparkSession, data: Data) -> Inputs:
+    """All input tables."""
+    return data.inputs if isinstance(data, Site) else Inputs.from_folder(spark, data)
+
+
+def read_input(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """One input table."""
-    return Inputs.from_folder(spark, data_dir)[table]
+    return open_inputs(spark, data)[table]
 
 
-def fact_source(spark: SparkSession, data_dir: str, run_time: datetime) -> FactSource:
-    """The facts that a folder's tables give at a run time."""
-    return FactSource(Inputs.from_folder(spark, data_dir), run_time)
+def fact_source(spark: SparkSession, data: Data, run_time: datetime) -> FactSource:
+    """The facts at a run time: as stored if there is a warehouse, and otherwise from the raw feeds."""
+    if isinstance(data, Site) and data.warehouse:
+        return StoredFacts(data.inputs, run_time, data.warehouse)
+    return FactSource(open_inputs(spark, data), run_time)
 
 
-def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_readings(spark: SparkSession, data: Data) -> DataFrame:
     """Every raw reading of both feeds."""
-    return feed_readings(Inputs.from_folder(spark, data_dir))
+    return feed_readings(open_inputs(spark, data))
 
 
-def usable_readings(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+def usable_readings(spark: SparkSession, data: Data, run_time: datetime) -> DataFrame:
     """The valid readings of both feeds."""
-    return valid_readings(all_readings(spark, data_dir), run_time)
+    return valid_readings(all_readings(spark, data), run_time)
 
 
-def counter_steps(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+def counter_steps(spark: SparkSession, data: Data, run_time: datetime) -> DataFrame:
     """The settled readings of both feeds, each with the one before it."""
-    return settled_steps(all_readings(spark, data_dir), run_time)
+    return settled_steps(all_readings(spark, data), run_time)
 
 
 def upcoming_reads(inputs: Inputs, run_time: datetime) -> DataFrame:

@@ -7,56 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.operators import consumption
 from meterworks.plans import loads
 from meterworks.plans.facts import FEED_A, FEED_B, Feed
-from meterworks.queries.common import RUN_TIME, all_readings, fact_source, own_columns
+from meterworks.queries.common import RUN_TIME, Data, all_readings, fact_source, own_columns
 from meterworks.sinks.warehouse import Warehouse
 
 
-def _hourly_load(spark: SparkSession, data_dir: str, run_time: datetime, feed: Feed) -> DataFrame:
+def _hourly_load(spark: SparkSession, data: Data, run_time: datetime, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    loads.load_hourly(fact_source(spark, data_dir, run_time), warehouse, [feed])
+    loads.load_hourly(fact_source(spark, data, run_time), warehouse, [feed])
     return own_columns(warehouse.reads_hourly.read(feed.name), feed)
 
 
-def _daily_load(spark: SparkSession, data_dir: str, run_time: datetime, feed: Feed) -> DataFrame:
+def _daily_load(spark: SparkSession, data: Data, run_time: datetime, feed: Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    loads.load_daily(fact_source(spark, data_dir, run_time), warehouse, feed, feed.daily_look_back)
+    loads.load_daily(fact_source(spark, data, run_time), warehouse, feed, feed.daily_look_back)
     return own_columns(warehouse.reads_daily.read(feed.name), feed)
 
 
-def hourly_consumption_a(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_consumption_a(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Feed A's consumption per whole hour and account, attributed by location."""
-    return _hourly_load(spark, data_dir, run_time, FEED_A)
+    return _hourly_load(spark, data, run_time, FEED_A)
 
 
-def hourly_consumption_b(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_consumption_b(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Feed B's consumption per reading and account, attributed by premise and not purged."""
-    return _hourly_load(spark, data_dir, run_time, FEED_B)
+    return _hourly_load(spark, data, run_time, FEED_B)
 
 
-def daily_consumption_a(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_consumption_a(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Feed A's consumption per whole day over the last two days."""
-    return _daily_load(spark, data_dir, run_time, FEED_A)
+    return _daily_load(spark, data, run_time, FEED_A)
 
 
-def daily_consumption_b(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_consumption_b(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Feed B's consumption between closing readings over the last 62 days, not purged."""
-    return _daily_load(spark, data_dir, run_time, FEED_B)
+    return _daily_load(spark, data, run_time, FEED_B)
 
 
-def hourly_facts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_facts(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The purged hourly table of both feeds, on which leaks are detected."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_hourly(fact_source(spark, data_dir, run_time), warehouse)
+    loads.load_hourly(fact_source(spark, data, run_time), warehouse)
     return warehouse.reads_hourly.read()
 
 
-def daily_facts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_facts(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The daily table of both feeds over 62 days, on which projections and high-usage alerts rest."""
     warehouse = Warehouse.scratch(spark)
-    loads.backfill_daily(fact_source(spark, data_dir, run_time), warehouse)
+    loads.backfill_daily(fact_source(spark, data, run_time), warehouse)
     return warehouse.reads_daily.read()
 
 
-def closing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct raw readings that close each meter's day, to trace a daily fact back to what was sent."""
-    return consumption.closing_readings(all_readings(spark, data_dir)).distinct()
+    return consumption.closing_readings(all_readings(spark, data)).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.operators import leaks
 from meterworks.plans.alerts import raise_leak_alerts
 from meterworks.plans.loads import load_hourly
-from meterworks.queries.common import RUN_TIME, fact_source
+from meterworks.queries.common import RUN_TIME, Data, fact_source
 from meterworks.rules import LeakRule
 from meterworks.sinks.warehouse import Warehouse
 
@@ -16,37 +16,37 @@ SWEEP_MINIMUMS = (0, 1, 2, 5, 10)
 
 
 def leak_alerts(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
+    spark: SparkSession, data: Data, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The accounts whose consumption did not rest in any hour of the window."""
     warehouse = Warehouse.scratch(spark)
-    load_hourly(fact_source(spark, data_dir, run_time), warehouse, first_day=rule.window_start(run_time).date())
+    load_hourly(fact_source(spark, data, run_time), warehouse, first_day=rule.window_start(run_time).date())
     return raise_leak_alerts(warehouse, run_time, rule)
 
 
 def masked_leaks(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
+    spark: SparkSession, data: Data, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The leaking meters that raise no alert because another meter of their account was idle."""
-    recent = fact_source(spark, data_dir, run_time).hourly(after=rule.window_start(run_time))
+    recent = fact_source(spark, data, run_time).hourly(after=rule.window_start(run_time))
     return leaks.masked_leaks(recent, run_time, rule)
 
 
-def leak_threshold_sweep(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def leak_threshold_sweep(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """How many leak alerts other windows and minimums would raise, and how many on thin evidence."""
-    recent = fact_source(spark, data_dir, run_time).hourly(after=run_time - timedelta(hours=max(SWEEP_WINDOW_HOURS)))
+    recent = fact_source(spark, data, run_time).hourly(after=run_time - timedelta(hours=max(SWEEP_WINDOW_HOURS)))
     return leaks.threshold_sweep(recent, run_time, SWEEP_WINDOW_HOURS, SWEEP_MINIMUMS)
 
 
 def leak_alert_backfill(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, minimum: int = LeakRule.minimum
+    spark: SparkSession, data: Data, run_time: datetime = RUN_TIME, minimum: int = LeakRule.minimum
 ) -> DataFrame:
     """The alerts that every past midnight would have raised, with the new ones marked."""
-    return leaks.nightly_leak_history(fact_source(spark, data_dir, run_time).hourly(), run_time, minimum)
+    return leaks.nightly_leak_history(fact_source(spark, data, run_time).hourly(), run_time, minimum)
 
 
 def leak_episodes(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
+    spark: SparkSession, data: Data, run_time: datetime = RUN_TIME, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """Each meter's unbroken spells of continuous flow, with their length and the water lost."""
-    return leaks.leak_episodes(fact_source(spark, data_dir, run_time).hourly(), rule)
+    return leaks.leak_episodes(fact_source(spark, data, run_time).hourly(), rule)

@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from meterworks.functions.times import months_before
 from meterworks.operators import master_data, occupancy, reconciliation
 from meterworks.plans.facts import feed_links, feed_readings
-from meterworks.queries.common import RUN_TIME, counter_steps, fact_source, read_input
-from meterworks.sources.inputs import Inputs
+from meterworks.queries.common import RUN_TIME, Data, counter_steps, fact_source, open_inputs, read_input
 
 
-def service_links(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def service_links(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The devices, registers and accounts under which each place's readings are stored on the day of the run."""
-    links = feed_links(Inputs.from_folder(spark, data_dir), run_time.date())
+    links = feed_links(open_inputs(spark, data), run_time.date())
     return links.where("place_id IS NOT NULL").drop("place")
 
 
-def unattributed_readings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def unattributed_readings(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The places whose readings the loads drop, and the master-data step at which they are lost."""
-    inputs, day = Inputs.from_folder(spark, data_dir), run_time.date()
+    inputs, day = open_inputs(spark, data), run_time.date()
     return master_data.unattributed_places(
         feed_readings(inputs),
         feed_links(inputs, day),
@@ -30,41 +29,41 @@ def unattributed_readings(spark: SparkSession, data_dir: str, run_time: datetime
     )
 
 
-def double_counted_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def double_counted_usage(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The consumption that the hourly table repeats because a place has several registers or occupants."""
-    return reconciliation.double_counted_usage(fact_source(spark, data_dir, run_time).hourly())
+    return reconciliation.double_counted_usage(fact_source(spark, data, run_time).hourly())
 
 
-def attribution_changes(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def attribution_changes(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The links that changed within the last month, for which a reload would reassign history."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = open_inputs(spark, data)
     month_ago = months_before(run_time, 1)
     return master_data.link_changes(feed_links(inputs, month_ago.date()), feed_links(inputs, run_time.date()))
 
 
-def occupancy_overlaps(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def occupancy_overlaps(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The periods in which two accounts are recorded as occupants of one register."""
-    return occupancy.overlapping_occupancies(read_input(spark, data_dir, "meter_contracts"), run_time.date())
+    return occupancy.overlapping_occupancies(read_input(spark, data, "meter_contracts"), run_time.date())
 
 
-def account_key_mismatches(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def account_key_mismatches(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Keys on which contracts and billing disagree, which hides a meter from projections and alerts."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = open_inputs(spark, data)
     return master_data.account_key_mismatches(inputs["meter_contracts"], inputs["meters"], run_time.date())
 
 
-def occupant_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def occupant_usage(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Consumption per account that occupied the place when it was read, rather than today's occupant."""
-    steps = counter_steps(spark, data_dir, run_time)
-    return occupancy.occupant_usage(steps, read_input(spark, data_dir, "meter_contracts"))
+    steps = counter_steps(spark, data, run_time)
+    return occupancy.occupant_usage(steps, read_input(spark, data, "meter_contracts"))
 
 
-def vacant_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def vacant_usage(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Water used between a move-out and the next move-in, which nobody is billed for."""
-    steps = counter_steps(spark, data_dir, run_time)
-    return occupancy.vacant_usage(steps, read_input(spark, data_dir, "meter_contracts"))
+    steps = counter_steps(spark, data, run_time)
+    return occupancy.vacant_usage(steps, read_input(spark, data, "meter_contracts"))
 
 
-def customer_premise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_premise_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Partners and premises connected through accounts: everyone whom a corrected attribution can touch."""
-    return master_data.premise_groups(read_input(spark, data_dir, "connection_contracts"))
+    return master_data.premise_groups(read_input(spark, data, "connection_contracts"))

@@ -6,46 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.models import anomalies, bill_forecast, leak_risk, load_shapes, seasonality, usage_forecast
 from meterworks.operators.billing import net_bills
-from meterworks.queries.common import RUN_TIME, fact_source, read_input
+from meterworks.queries.common import RUN_TIME, Data, fact_source, read_input
 from meterworks.rules import HighUsageRule, LeakRule
 
 
 def seasonal_baselines(
-    spark: SparkSession, data_dir: str, month: int = 2, deviations: float = HighUsageRule.deviations
+    spark: SparkSession, data: Data, month: int = 2, deviations: float = HighUsageRule.deviations
 ) -> DataFrame:
     """Each register's yearly cycle, and from it the expected bill and high-usage limit of one month."""
-    return seasonality.seasonal_baselines(net_bills(read_input(spark, data_dir, "billing_reads")), month, deviations)
+    return seasonality.seasonal_baselines(net_bills(read_input(spark, data, "billing_reads")), month, deviations)
 
 
 def next_bill_forecast(
-    spark: SparkSession, data_dir: str, trained_until: datetime = datetime(2023, 10, 1)
+    spark: SparkSession, data: Data, trained_until: datetime = datetime(2023, 10, 1)
 ) -> DataFrame:
     """Each bill after the training period beside its forecast and the register's flat average."""
-    return bill_forecast.forecast_bills(net_bills(read_input(spark, data_dir, "billing_reads")), trained_until)
+    return bill_forecast.forecast_bills(net_bills(read_input(spark, data, "billing_reads")), trained_until)
 
 
-def daily_usage_forecast(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def daily_usage_forecast(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each account's days of the last week beside what would have been forecast at that week's start."""
-    daily = fact_source(spark, data_dir, run_time).daily(purge=True)
+    daily = fact_source(spark, data, run_time).daily(purge=True)
     return usage_forecast.forecast_week(daily, run_time.date() - timedelta(weeks=1))
 
 
-def load_shape_clusters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_shape_clusters(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The meters in four segments by the shape of their day."""
-    return load_shapes.cluster_shapes(fact_source(spark, data_dir, run_time).hourly())
+    return load_shapes.cluster_shapes(fact_source(spark, data, run_time).hourly())
 
 
-def usage_anomaly_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each meter-day, scored by how unlike the meter's own history and its district's meters it is."""
-    return anomalies.anomaly_scores(fact_source(spark, data_dir, run_time).daily(purge=True))
+def usage_anomaly_scores(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Each retained meter-day, scored by how unlike the meter's own history and its district's meters it is."""
+    source = fact_source(spark, data, run_time)
+    look_back = (source.first_retained_day - run_time.date()).days
+    return anomalies.anomaly_scores(source.daily(look_back=look_back, purge=False))
 
 
 def leak_risk_model(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, minimum: int = LeakRule.minimum
+    spark: SparkSession,
+    data: Data,
+    run_time: datetime = RUN_TIME,
+    minimum: int = LeakRule.minimum,
+    training_weeks: int | None = None,
 ) -> DataFrame:
-    """The accounts ranked by their risk of a leak alert in the coming week."""
-    source = fact_source(spark, data_dir, run_time)
-    inputs = source.inputs
-    return leak_risk.rank_leak_risk(
-        source.hourly(), inputs["meter_contracts"], inputs["alerts_audit"], run_time.date(), minimum
-    )
+    """The accounts ranked by their risk of a leak alert in the coming week.
+
+    The model learns from all retained weeks. ``training_weeks`` bounds them, and with them the readings scanned.
+    """
+    source, run_date = fact_source(spark, data, run_time), run_time.date()
+    hourly = source.hourly(after=leak_risk.history_start(run_date, training_weeks))
+    contracts, audit = source.inputs["meter_contracts"], source.inputs["alerts_audit"]
+    return leak_risk.rank_leak_risk(hourly, contracts, audit, run_date, minimum, training_weeks)

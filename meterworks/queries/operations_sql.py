@@ -15,6 +15,20 @@ NIGHTLY_RUN = " UNION ALL ".join(
     )
 )
 
+OUTPUTS_OF_TWO_NIGHTLY_RUNS = " UNION ALL ".join(
+    f"""SELECT {run} AS run_number, '{table}' AS output_table, {feed}::VARCHAR AS feed, {day}::DATE AS row_date,
+        {run if table == "alerts_audit" else 1} * count(*) AS row_count, {total}::DECIMAL(28, 2) AS total
+    FROM ({rows}) GROUP BY 3, 4"""
+    for run in (1, 2)
+    for table, feed, day, total, rows in (
+        ("reads_hourly", "feed", "reading_datetime", "sum(consumption)", HOURLY_FACTS),
+        ("reads_daily", "feed", "reading_datetime", "sum(consumption)", DAILY_FACTS),
+        ("next_read", "NULL", "next_read_date", "NULL", NEXT_READ_DATES),
+        ("projected_consumption", "NULL", "service_period_end", "sum(projected_consumption)", USAGE_PROJECTION),
+        ("alerts_audit", "NULL", "'2024-01-31'", "NULL", ALERT_PAYLOADS),
+    )
+)
+
 EXPORTED_AUDIT_RECORDS = """
     SELECT coalesce(COLUMNS(*), 'null')
     FROM (

@@ -4,68 +4,74 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterworks.operators import counters, feed_health, readings, reconciliation
-from meterworks.operators.billing import smart_meters
+from meterworks.operators import counters, feed_health, outages, readings, reconciliation
+from meterworks.operators.billing import meter_routes, smart_meters
 from meterworks.plans.facts import feed_readings
 from meterworks.plans.validation import validate_feeds
-from meterworks.queries.common import RUN_TIME, all_readings, counter_steps, usable_readings
+from meterworks.queries.common import RUN_TIME, Data, all_readings, counter_steps, open_inputs, usable_readings
 from meterworks.sinks.warehouse import Warehouse
-from meterworks.sources.inputs import Inputs
 
 
-def reading_validation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def reading_validation(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Quarantine the unusable readings, and count the rows per feed, day of arrival and status."""
-    return validate_feeds(Inputs.from_folder(spark, data_dir), Warehouse.scratch(spark), run_time)
+    return validate_feeds(open_inputs(spark, data), Warehouse.scratch(spark), run_time)
 
 
-def settled_readings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def settled_readings(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """One trusted reading per feed, meter and time; the latest correction wins."""
-    return readings.settled_readings(all_readings(spark, data_dir), run_time)
+    return readings.settled_readings(all_readings(spark, data), run_time)
 
 
-def reading_gaps(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def reading_gaps(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The stretches in which a meter missed readings, judged by its own usual interval."""
-    return counters.reading_gaps(counter_steps(spark, data_dir, run_time))
+    return counters.reading_gaps(counter_steps(spark, data, run_time))
 
 
-def counter_resets(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def route_outages(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The spells in which most hourly meters of a route fell silent together."""
+    inputs = open_inputs(spark, data)
+    routes = meter_routes(inputs["billing_reads"], inputs["meters"])
+    return outages.route_outages(counter_steps(spark, data, run_time), routes)
+
+
+def counter_resets(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The points where a counter ran backwards, with resets told from glitches."""
-    raw = all_readings(spark, data_dir)
+    raw = all_readings(spark, data)
     return counters.counter_resets(readings.settled_steps(raw, run_time), readings.valid_readings(raw, run_time))
 
 
-def stalled_meters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def stalled_meters(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The meters that reported an unchanged counter for a week or more."""
-    return counters.stalls(counter_steps(spark, data_dir, run_time))
+    return counters.stalls(counter_steps(spark, data, run_time))
 
 
-def hourly_interpolation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_interpolation(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Consumption per clock hour, including that across the gaps and jitter which the purge discards."""
-    return counters.interpolate_hours(counter_steps(spark, data_dir, run_time))
+    return counters.interpolate_hours(counter_steps(spark, data, run_time))
 
 
-def feed_disagreement(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def feed_disagreement(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The two feeds compared on the meters and days that both report."""
-    return reconciliation.feed_disagreement(usable_readings(spark, data_dir, run_time))
+    return reconciliation.feed_disagreement(usable_readings(spark, data, run_time))
 
 
-def silent_meters(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silent_meters(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The active smart meters that neither feed has heard from for two days, or ever."""
-    inputs = Inputs.from_folder(spark, data_dir)
+    inputs = open_inputs(spark, data)
     expected = smart_meters(inputs["meters"], inputs["endpoint_types"])
     return feed_health.silent_meters(feed_readings(inputs), expected, run_time)
 
 
-def read_completeness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def read_completeness(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per feed and day, how many of the meters in service reported at all and how many every hour."""
-    return feed_health.read_completeness(usable_readings(spark, data_dir, run_time), run_time.date())
+    return feed_health.read_completeness(usable_readings(spark, data, run_time), run_time.date())
 
 
-def reporting_meter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_meter_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct meters that each feed heard from per day, trailing week and trailing month."""
-    return feed_health.reporting_meter_counts(all_readings(spark, data_dir))
+    return feed_health.reporting_meter_counts(all_readings(spark, data))
 
 
-def dominant_meter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_meter_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The placeholder or chattering ids that hold more than a hundredth of a feed."""
-    return feed_health.dominant_meter_ids(all_readings(spark, data_dir))
+    return feed_health.dominant_meter_ids(all_readings(spark, data))

@@ -2,7 +2,7 @@
 
 from meterworks.queries.facts_sql import ALL_READINGS, seconds
 
-_WITH_STATUS = f"""
+WITH_STATUS = f"""
     SELECT *, CASE
         WHEN meter_id IS NULL OR regexp_full_match(meter_id, '[ 0]*') THEN 'bad_meter'
         WHEN reading_datetime IS NULL OR reading_datetime <= TIMESTAMP '2018-07-19'
@@ -14,12 +14,12 @@ _WITH_STATUS = f"""
 
 READING_VALIDATION = f"""
     SELECT feed, ingest_watermark::DATE AS arrival_date, status, count(*) AS row_count
-    FROM ({_WITH_STATUS}) GROUP BY ALL"""
+    FROM ({WITH_STATUS}) GROUP BY ALL"""
 
 SETTLED_READINGS = f"""
     SELECT feed, meter_id, reading_datetime, reading_value, place_id, ingest_watermark,
         count(*) OVER same AS copies, count(DISTINCT reading_value) OVER same > 1 AS conflicting
-    FROM ({_WITH_STATUS}) WHERE status = 'valid'
+    FROM ({WITH_STATUS}) WHERE status = 'valid'
     WINDOW same AS (PARTITION BY feed, meter_id, reading_datetime)
     QUALIFY row_number() OVER (
         same ORDER BY ingest_watermark DESC NULLS LAST, reading_value DESC, place_id DESC
@@ -31,14 +31,43 @@ SETTLED_STEPS = f"""
         {seconds("reading_datetime")} - {seconds("previous_time")} AS elapsed
     FROM ({SETTLED_READINGS}) WINDOW meter AS (PARTITION BY feed, meter_id ORDER BY reading_datetime)"""
 
+_USUAL_INTERVALS = """
+    SELECT feed, meter_id, elapsed AS usual_seconds FROM steps WHERE elapsed > 0 GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY feed, meter_id ORDER BY count(*) DESC, elapsed) = 1"""
+
 READING_GAPS = f"""
-    WITH steps AS ({SETTLED_STEPS}), usual AS (
-        SELECT feed, meter_id, elapsed AS usual_seconds FROM steps WHERE elapsed > 0 GROUP BY 1, 2, 3
-        QUALIFY row_number() OVER (PARTITION BY feed, meter_id ORDER BY count(*) DESC, elapsed) = 1
-    )
+    WITH steps AS ({SETTLED_STEPS})
     SELECT feed, meter_id, previous_time AS gap_start, reading_datetime AS gap_end, elapsed AS gap_seconds,
         usual_seconds, advance AS consumption
-    FROM steps JOIN usual USING (feed, meter_id) WHERE elapsed > 1.5 * usual_seconds"""
+    FROM steps JOIN ({_USUAL_INTERVALS}) USING (feed, meter_id) WHERE elapsed > 1.5 * usual_seconds"""
+
+METER_ROUTES = """
+    SELECT meter_id, arg_max(meter_reading_unit, (meter_reading_time, meter_reading_unit)) AS meter_reading_unit
+    FROM billing_reads WHERE meter_reading_reason = '01' AND meter_reading_time IS NOT NULL
+        AND meter_reading_unit IS NOT NULL AND meter_id IN (SELECT meter_id FROM meters WHERE isactive = 'Yes')
+    GROUP BY 1"""
+
+ROUTE_OUTAGES = f"""
+    WITH steps AS ({SETTLED_STEPS}), heard AS (
+        SELECT DISTINCT feed, meter_reading_unit, meter_id, date_trunc('hour', reading_datetime) AS clock_hour
+        FROM steps JOIN ({_USUAL_INTERVALS}) USING (feed, meter_id) JOIN ({METER_ROUTES}) USING (meter_id)
+        WHERE usual_seconds = 3600
+    ), silent AS (
+        SELECT feed, meter_reading_unit, meter_id,
+            unnest(range(clock_hour + INTERVAL 1 HOUR, next_hour, INTERVAL 1 HOUR)) AS clock_hour
+        FROM (SELECT *, lead(clock_hour) OVER (PARTITION BY feed, meter_id ORDER BY clock_hour) AS next_hour FROM heard)
+        WHERE next_hour <= clock_hour + INTERVAL 168 HOURS
+    ), down AS (
+        SELECT *,
+            clock_hour - to_hours(dense_rank() OVER (PARTITION BY feed, meter_reading_unit ORDER BY clock_hour)) AS run
+        FROM (SELECT *, count(*) OVER (PARTITION BY feed, meter_reading_unit, clock_hour) AS absent FROM silent)
+        LEFT JOIN (SELECT feed, meter_reading_unit, clock_hour, count(*) AS present FROM heard GROUP BY ALL)
+            USING (feed, meter_reading_unit, clock_hour)
+        WHERE absent >= 2 AND absent > coalesce(present, 0)
+    )
+    SELECT feed, meter_reading_unit, min(clock_hour) AS first_hour, max(clock_hour) AS last_hour,
+        count(DISTINCT meter_id) AS meters_affected, count(*) AS missed_readings, max(absent) AS peak_missing
+    FROM down GROUP BY 1, 2, run HAVING count(DISTINCT clock_hour) >= 3"""
 
 COUNTER_RESETS = f"""
     WITH steps AS ({SETTLED_STEPS}), drops AS (

@@ -6,47 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.operators import usage
 from meterworks.operators.reconciliation import hourly_daily_differences
-from meterworks.queries.common import RUN_TIME, fact_source
+from meterworks.queries.common import RUN_TIME, Data, fact_source
 
 RANKING_PERIOD = timedelta(days=30)
 
 
-def account_monthly_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def account_monthly_usage(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each account's monthly consumption, peak day and change from the month before."""
-    return usage.monthly_usage(fact_source(spark, data_dir, run_time).daily())
+    return usage.monthly_usage(fact_source(spark, data, run_time).daily())
 
 
-def district_daily_demand(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def district_daily_demand(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each district's daily demand, peak hour and minimum night flow, the usual sign of network leakage."""
-    return usage.district_demand(fact_source(spark, data_dir, run_time).hourly())
+    return usage.district_demand(fact_source(spark, data, run_time).hourly())
 
 
-def top_consumers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def top_consumers(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The ten partners who used the most water in each district over the last 30 days."""
-    return usage.top_consumers(fact_source(spark, data_dir, run_time).daily(), run_time - RANKING_PERIOD)
+    return usage.top_consumers(fact_source(spark, data, run_time).daily(), run_time - RANKING_PERIOD)
 
 
-def peer_usage_ranks(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def peer_usage_ranks(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Roughly where each account's last 30 days stand among the accounts of its district."""
-    return usage.peer_ranks(fact_source(spark, data_dir, run_time).daily(), run_time - RANKING_PERIOD)
+    return usage.peer_ranks(fact_source(spark, data, run_time).daily(), run_time - RANKING_PERIOD)
 
 
-def load_profiles(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def load_profiles(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each account's typical consumption by hour of day, for weekdays and weekends."""
-    return usage.load_profiles(fact_source(spark, data_dir, run_time).hourly())
+    return usage.load_profiles(fact_source(spark, data, run_time).hourly())
 
 
-def usage_percentiles(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def usage_percentiles(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Percentiles of hourly consumption per district and hour of day, a guide for the leak minimum."""
-    return usage.hourly_percentiles(fact_source(spark, data_dir, run_time).hourly())
+    return usage.hourly_percentiles(fact_source(spark, data, run_time).hourly())
 
 
-def standardized_usage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def standardized_usage(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """Consumption in gallons per UTC day, so that meters with other units and zones can be added up."""
-    return usage.standardized_usage(fact_source(spark, data_dir, run_time).hourly())
+    return usage.standardized_usage(fact_source(spark, data, run_time).hourly())
 
 
-def hourly_daily_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def hourly_daily_reconciliation(spark: SparkSession, data: Data, run_time: datetime = RUN_TIME) -> DataFrame:
     """The meter-days on which the hourly table does not add up to the daily table."""
-    source = fact_source(spark, data_dir, run_time)
+    source = fact_source(spark, data, run_time)
     return hourly_daily_differences(source.hourly(), source.daily(purge=True))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meterworks.functions.times import midnight
 from meterworks.operators.readings import read_after
+from meterworks.operators.relations import join_nulls_equal
 from meterworks.operators.retention import is_irregular
 from meterworks.schemas import DATE, FACTS
 from meterworks.sinks.tables import PartitionedTable, Table, Written, insert
@@ -63,25 +64,21 @@ class FactTable:
 
     def recover(self) -> None:
         """Finish a swap that a stopped writer left half done."""
-        if _SWAPPING in self._properties():
+        if _SWAPPING in self._table.properties():
             self._swap_in_staged()
 
     def history_start(self, feed: str) -> date | None:
         """The first day that was ever loaded for a feed, even if a purge has since left it without rows."""
         days = [day for stored_feed, day in self.feed_days() if stored_feed == feed]
-        if noted := self._properties().get(_STARTED.format(feed=feed)):
+        if noted := self._table.properties().get(_STARTED.format(feed=feed)):
             days.append(date.fromisoformat(noted))
         return min(days, default=None)
 
-    def note_history_start(self, feed: str, day: date) -> None:
-        """Remember that a feed has been loaded from a day on."""
-        self._set_properties({_STARTED.format(feed=feed): min(day, self.history_start(feed) or day)})
-
     def high_water_mark(self, feed: str) -> datetime | None:
         """The midnight before the feed's latest stored reading; none until a full load has completed."""
         self.recover()
         days = [day for stored_feed, day in self.feed_days() if stored_feed == feed]
-        return midnight(max(days)) if days and _LOADING.format(feed=feed) not in self._properties() else None
+        return midnight(max(days)) if days and _LOADING.format(feed=feed) not in self._table.properties() else None
 
     def load(self, feeds: Sequence[str], facts: DataFrame) -> Written:
         """Replace each feed's rows from the first to the last day that ``facts`` hold for it."""
@@ -95,12 +92,23 @@ class FactTable:
                     self._drop_between(stored - written.partitions, feed, min(days), max(days))
         return written
 
-    def replace_between(self, feed: str, first_day: date, last_day: date, facts: DataFrame) -> Written:
-        """Replace a feed's rows of a range of days, both ends included. Without facts nothing is deleted."""
+    def replace_between(self, feeds: Sequence[str], first_day: date, last_day: date, facts: DataFrame) -> Written:
+        """Replace each feed's rows of a range of days, both ends included. A feed without facts stays untouched.
+
+        The start of a feed's history is noted beforehand, so that a stop cannot leave rows without it.
+        """
         self.recover()
+        noted, stored = self._table.properties(), self.feed_days()
+        starts = {feed: _STARTED.format(feed=feed) for feed in feeds}
+        self._table.set_properties({key: min(str(first_day), noted.get(key, str(date.max))) for key in starts.values()})
         written = self._table.replace_partitions(_dated(facts))
-        if written.rows:
-            self._drop_between(self.feed_days() - written.partitions, feed, first_day, last_day)
+        for feed, key in starts.items():
+            if any(written_feed == feed for written_feed, _ in written.partitions):
+                self._drop_between(stored - written.partitions, feed, first_day, last_day)
+            elif key in noted:
+                self._table.set_properties({key: noted[key]})
+            else:
+                self._table.unset_properties(key)
         return written
 
     def replace_days(self, feed_days: Collection[FeedDay], facts: DataFrame) -> Written:
@@ -110,6 +118,19 @@ class FactTable:
             return Written(0, set())
         return self._table.replace_partitions(_dated(facts).where(_in_days(feed_days)), feed_days)
 
+    def upsert(self, feed_days: Collection[FeedDay], meter_days: DataFrame, facts: DataFrame) -> None:
+        """Make some meter-days hold exactly their rows among ``facts``. The other rows of their days are copied.
+
+        ``meter_days`` has ``feed``, ``headend_meter_id`` and ``reading_date``, all within ``feed_days``.
+        """
+        self.recover()
+        key = ("headend_meter_id", *_FEED_DAY)
+        kept = join_nulls_equal(self._table.read().where(_in_days(feed_days)), meter_days, key, "left_anti")
+        changed = join_nulls_equal(_dated(facts), meter_days, key, "left_semi")
+        staged = insert(kept.unionByName(changed), self._staging.name, True, _FEED_DAY)
+        self._table.drop_partitions(set(feed_days) - staged.partitions)
+        self._swap_in_staged()
+
     def replace_after(self, feed: str, mark: datetime, facts: DataFrame) -> Written:
         """Replace a feed's rows strictly after a time. Without facts nothing is deleted."""
         self.recover()
@@ -122,6 +143,13 @@ class FactTable:
             self._swap_in_staged()
         return new
 
+    def expire(self, first_day: date) -> set[FeedDay]:
+        """Drop the days before one without reading them, and return those that are left."""
+        stored = self.feed_days()
+        expired = {(feed, day) for feed, day in stored if day < first_day}
+        self._table.drop_partitions(expired)
+        return stored - expired
+
     def purge(self, first_day: date, known_regular: Collection[FeedDay] = ()) -> None:
         """Delete the rows before a day, and those that do not span exactly the table's interval.
 
@@ -129,10 +157,7 @@ class FactTable:
         answered from Parquet statistics wherever a file is clean. Only days with such rows are rewritten.
         """
         self.recover()
-        stored = self.feed_days()
-        expired = {(feed, day) for feed, day in stored if day < first_day}
-        self._table.drop_partitions(expired)
-        suspect = stored - expired - set(known_regular)
+        suspect = self.expire(first_day) - set(known_regular)
         if not suspect:
             return
         facts = self._table.read().where(_in_days(suspect))
@@ -153,18 +178,11 @@ class FactTable:
     def _swap_in_staged(self) -> None:
         with self._flagged(_SWAPPING):
             self._table.replace_partitions(self._staging.read())
-        self._spark.sql(f"TRUNCATE TABLE {self._staging.name}")
-
-    def _properties(self) -> dict[str, str]:
-        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-
-    def _set_properties(self, values: dict[str, object]) -> None:
-        settings = ", ".join(f"'{key}' = '{value}'" for key, value in values.items())
-        self._spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({settings})")
+        self._staging.clear()
 
     @contextmanager
     def _flagged(self, *flags: str) -> Iterator[None]:
         """Set table properties for the length of a block. They stay set if the block fails."""
-        self._set_properties(dict.fromkeys(flags, "true"))
+        self._table.set_properties(dict.fromkeys(flags, "true"))
         yield
-        self._spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({', '.join(map(repr, flags))})")
+        self._table.unset_properties(*flags)

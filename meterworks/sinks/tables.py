@@ -1,6 +1,6 @@
 """Managed Parquet tables in the session's catalog. Rows are only ever changed through Spark SQL."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +53,17 @@ class _CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(self.columns)
 
+    def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog, where writers note how far they have come."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def set_properties(self, values: Mapping[str, object]) -> None:
+        settings = ", ".join(f"'{key}' = '{value}'" for key, value in values.items())
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({settings})")
+
+    def unset_properties(self, *keys: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ({', '.join(map(repr, keys))})")
+
 
 class Table(_CatalogTable):
     """An unpartitioned table: a snapshot that is replaced whole, or a log that only grows."""
@@ -65,6 +76,10 @@ class Table(_CatalogTable):
         """Add rows and return their number."""
         return insert(rows.select(self.columns), self.name, overwrite=False).rows
 
+    def clear(self) -> None:
+        """Delete all rows."""
+        self.spark.sql(f"TRUNCATE TABLE {self.name}")
+
 
 class PartitionedTable(_CatalogTable):
     """A table that is changed a partition at a time, with the rows of each file in a fixed order."""

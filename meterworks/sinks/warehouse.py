@@ -1,5 +1,7 @@
 """The catalog database that holds the output tables."""
 
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import cached_property
 from typing import Self
 
@@ -7,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterworks import schemas
 from meterworks.functions.times import DAY, HOUR
+from meterworks.operators.seeds import last_closings, last_readings
 from meterworks.session import shared_folder, unique_name
-from meterworks.sinks.fact_table import FactTable
+from meterworks.sinks.audit_log import AuditLog
+from meterworks.sinks.fact_table import FactTable, FeedDay
+from meterworks.sinks.seed_table import SeedTable
 from meterworks.sinks.tables import Table
 
 
@@ -55,9 +60,17 @@ class Warehouse:
         return Table(self.spark, self.qualified("projected_consumption"), schemas.PROJECTED_CONSUMPTION)
 
     @cached_property
-    def alerts_audit(self) -> Table:
+    def alerts_audit(self) -> AuditLog:
         """The log of all delivery attempts."""
-        return Table(self.spark, self.qualified("alerts_audit"), schemas.ALERTS_AUDIT)
+        return AuditLog(self.spark, self.qualified("alerts_audit"))
+
+    def hourly_seeds(self, feed: str) -> SeedTable:
+        """Each meter's last reading up to the hourly table's high-water mark."""
+        return SeedTable(self.spark, self.qualified(f"hourly_seeds_{feed}"), last_readings)
+
+    def daily_seeds(self, feed: str) -> SeedTable:
+        """Each meter's last closing readings before the daily look-back."""
+        return SeedTable(self.spark, self.qualified(f"daily_seeds_{feed}"), last_closings)
 
     def output_tables(self) -> dict[str, FactTable | Table]:
         """The five tables that other systems read, created where they are missing."""
@@ -70,9 +83,14 @@ class Warehouse:
         }
 
     def recover(self) -> None:
-        """Finish what a stopped run left half done in the fact tables. Only their writer may call this."""
-        self.reads_hourly.recover()
-        self.reads_daily.recover()
+        """Finish what a stopped run left half done. Only the tables' writer may call this."""
+        for table in (self.reads_hourly, self.reads_daily, self.alerts_audit):
+            table.recover()
+
+    def purge_facts(self, first_day: date, known_regular: Mapping[FactTable, Collection[FeedDay]]) -> None:
+        """Delete expired and irregular rows from both fact tables, without searching the days known to be regular."""
+        for table in (self.reads_hourly, self.reads_daily):
+            table.purge(first_day, known_regular.get(table, ()))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a working table, such as the alerts awaiting delivery, and return its rows as stored."""

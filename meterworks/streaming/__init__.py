@@ -2,6 +2,7 @@
 
 Readings arrive up to weeks late and none may be dropped, so no job uses a watermark. State that stays small,
 per hour or per meter, lives in Spark's state store. State that grows with the readings lives in tables
-partitioned by day, of which a micro-batch reads and rewrites only the days it touches. Handling a micro-batch
-twice changes nothing, so every job resumes from its checkpoint without losing or repeating rows.
+partitioned by day. A micro-batch recomputes only the meters or accounts that it touches; since Parquet files cannot
+be changed, the other rows of those days are copied. Handling a micro-batch twice changes nothing, so every job
+resumes from its checkpoint without losing or repeating rows.
 """

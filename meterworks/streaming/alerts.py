@@ -1,23 +1,22 @@
 """Streaming jobs that keep alerts up to date as facts arrive, withdrawing those that late facts refute."""
 
 import math
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, period_start, timestamp
 from meterworks.operators.attribution import ACCOUNT
-from meterworks.operators.billing import next_read_dates, usage_since_last_bill
+from meterworks.operators.billing import BILLING_ACCOUNT, next_read_dates, usage_since_last_bill
 from meterworks.operators.high_usage import high_usage_alerts
 from meterworks.operators.leaks import account_hours, sliding_leak_alerts
-from meterworks.operators.relations import lookup_side
+from meterworks.operators.relations import join_nulls_equal, lookup_side
 from meterworks.plans.billing import BilledMeters
 from meterworks.rules import HighUsageRule, LeakRule
 from meterworks.session import checkpointed
-from meterworks.sinks.tables import PartitionedTable
 from meterworks.sources.inputs import Inputs
-from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted
+from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted, with_state_partitions
 
 
 def maintain_leak_alerts(
@@ -28,39 +27,51 @@ def maintain_leak_alerts(
     facts = hourly.select(*ACCOUNT, "reading_datetime", "consumption")
     day = F.to_date(period_start(F.col("hour"), HOUR))
     log = DayStore(warehouse, "account_hours_log", account_hours(facts).schema, day)
+    layout = sliding_leak_alerts(log.read(), rule).schema
+    alerts = DayStore(warehouse, "sliding_leak_alerts", layout, F.to_date("window_end"))
     reach = math.ceil(rule.window_hours / 24)
 
-    def alerts_ending_on(days: set[date]) -> DataFrame:
-        return (
-            sliding_leak_alerts(log.read(shifted(days, range(-reach, 1))), rule)
-            .withColumn("window_date", F.to_date("window_end"))
-            .where(F.col("window_date").isin(list(days)) & (F.col("window_end") <= timestamp(last_window_end)))
-        )
-
-    layout = alerts_ending_on(set()).schema
-    table = PartitionedTable(warehouse.spark, warehouse.qualified("sliding_leak_alerts"), layout, ["window_date"])
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        if days := shifted(log.append(account_hours(batch), batch_id), range(reach + 1)):
-            table.replace_partitions(alerts_ending_on(days), outdated=[(day,) for day in days])
+        new_hours = checkpointed(account_hours(batch))
+        log.append(new_hours, batch_id)
+        days = shifted(log.days_of(new_hours), range(reach + 1))
+        accounts = lookup_side(new_hours.select(*ACCOUNT).distinct())
+        known = join_nulls_equal(log.read(shifted(days, range(-reach, 1))), accounts, ACCOUNT, "left_semi")
+        due = F.to_date("window_end").isin(list(days)) & (F.col("window_end") <= timestamp(last_window_end))
+        alerts.upsert(days, batch_id, accounts, lambda _: sliding_leak_alerts(known, rule).where(due))
+        log.expire(target.first_retained_day(), grace_days=reach)
+        alerts.expire(target.first_retained_day())
 
-    return target.start(facts, update, lambda: table.read().drop("window_date"))
+    return target.start(facts, update, alerts.read)
 
 
 def maintain_high_usage_alerts(
-    daily: DataFrame, inputs: Inputs, target: StreamTarget, run_time: datetime, rule: HighUsageRule
+    daily: DataFrame,
+    inputs: Inputs,
+    target: StreamTarget,
+    run_time: datetime,
+    rule: HighUsageRule,
+    state_partitions: int = 200,
 ) -> RunningStream:
     """Keep in ``running_high_usage_alerts`` the meters whose usage since the last bill is high.
 
-    The bills are those at the run time. The state is one running total per account and device.
+    The bills are those at the run time. The state is one running total per account and device, in a number of
+    partitions that is fixed for the checkpoint's life. A batch judges only the totals that it changes.
     """
     meters = BilledMeters.for_high_usage(inputs, rule)
     next_read = next_read_dates(inputs["read_schedule"], run_time.date())
-    bill_stats = checkpointed(meters.statistics(next_read, run_time, rule.months))
+    bill_stats = lookup_side(meters.statistics(next_read, run_time, rule.months))
     usage = usage_since_last_bill(daily, lookup_side(meters.last_bills()))
 
-    def alerts(totals: DataFrame) -> DataFrame:
+    def judged(totals: DataFrame) -> DataFrame:
         return high_usage_alerts(totals, bill_stats, rule.deviations, rule.floor)
 
-    cores = daily.sparkSession.sparkContext.defaultParallelism
-    return target.start_snapshots(usage, "running_high_usage_alerts", alerts, state_partitions=cores)
+    alerts = DayStore(target.warehouse, "running_high_usage_alerts", judged(usage).schema, F.to_date("last_read_time"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        totals = checkpointed(batch)
+        devices = lookup_side(totals.select(*BILLING_ACCOUNT, "equipmentnumber").toDF(*ACCOUNT, "device"))
+        alerts.upsert(alerts.days_of(totals), batch_id, devices, lambda _: judged(totals))
+
+    stream = with_state_partitions(usage, state_partitions)
+    return target.start(stream, update, lambda: alerts.read().drop("device"), "update")

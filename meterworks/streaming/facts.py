@@ -5,28 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterworks.functions.times import hours
 from meterworks.operators import consumption
+from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, read_after, read_in_days
+from meterworks.operators.relations import join_nulls_equal, lookup_side
 from meterworks.plans.facts import FactSource, Feed, first_load_day
 from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, shifted
 
 
+def _of_facts(meter_days: DataFrame) -> DataFrame:
+    return meter_days.withColumnRenamed("meter_id", "headend_meter_id")
+
+
 def maintain_hourly_facts(raw: DataFrame, feed: Feed, source: FactSource, target: StreamTarget) -> RunningStream:
     """Keep a feed's purged hourly facts up to date from its raw rows; ``source`` gives the master data.
 
-    A reading can only affect the facts of the hour after it. A batch thus changes its own days and the
-    following ones, and recomputing those takes the day before each as well.
+    A reading can only affect its meter's facts of its own hour and the next. A batch recomputes the meter-days
+    of those hours from a log of the readings, which takes the day before each as well.
     """
     readings = feed.normalize(raw).where(read_after(feed.hourly_since)).select(*METER, *consumption.READING_ORDER)
     log = DayStore(target.warehouse, f"hourly_log_{feed.name}", readings.schema, F.to_date("reading_datetime"))
-    table = target.warehouse.reads_hourly
-    links = source.links([feed])
+    table, links = target.warehouse.reads_hourly, source.links([feed])
+    affected_days = F.sequence(F.to_date("reading_datetime"), F.to_date(F.col("reading_datetime") + hours(1)))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = {day for day in shifted(log.append(batch, batch_id), (0, 1)) if day >= source.first_retained_day}
-        if days:
-            facts = consumption.whole_hour_facts(log.read(shifted(days, (-1, 0))), links)
-            table.replace_days({(feed.name, day) for day in days}, facts)
+        first_day = max(source.first_retained_day, target.first_retained_day())
+        log.append(batch, batch_id)
+        affected = batch.select(*METER, F.explode(affected_days).alias("reading_date"))
+        meter_days = lookup_side(affected.where(F.col("reading_date") >= first_day).distinct())
+        if days := {day for (day,) in meter_days.select("reading_date").distinct().collect()}:
+            known = join_nulls_equal(log.read(shifted(days, (-1, 0))), meter_days, METER, "left_semi")
+            facts = consumption.whole_hour_facts(known, links)
+            table.upsert({(feed.name, day) for day in days}, _of_facts(meter_days), facts)
+        table.expire(first_day)
+        log.expire(first_day, grace_days=1)
 
     return target.start(readings, update, lambda: table.read(feed.name))
 
@@ -37,17 +50,33 @@ def maintain_daily_facts(
     """Keep a feed's daily facts up to date, from its look-back before the run to the start of ``end_date``.
 
     The state is each day's closing readings so far, since no others can ever close it. A new one changes the
-    meter's next delta however much later that is, so the days from the batch's first on are replaced.
-    ``end_date`` defaults to the day of the run; a job that is to keep running takes ``date.max``.
+    meter's next delta however much later that is, so a touched meter is recomputed from its last linked closing
+    before the batch. ``end_date`` defaults to the day of the run; a job that is to keep running takes ``date.max``.
     """
-    first_day = first_load_day(source.run_time.date(), feed.daily_look_back)
+    first_day, day = first_load_day(source.run_time.date(), feed.daily_look_back), F.to_date("reading_datetime")
     readings = feed.normalize(raw).where(read_in_days(first_day, end_date or source.run_time.date()))
-    closings = DayStore(target.warehouse, f"closings_{feed.name}", readings.schema, F.to_date("reading_datetime"))
-    table = target.warehouse.reads_daily
+    closings = DayStore(target.warehouse, f"closings_{feed.name}", readings.schema, day)
+    table, links = target.warehouse.reads_daily, source.links([feed])
+
+    def closing(rows: DataFrame) -> DataFrame:
+        return consumption.closing_readings(rows).drop("reading_date").distinct()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if touched := closings.merge(batch, batch_id, lambda rows: consumption.closing_readings(rows).distinct()):
-            facts = source.daily_from(closings.read(), [feed], purged=[feed] if feed.purges else [])
-            table.replace_days({(feed.name, day) for day in closings.days() if day >= min(touched)}, facts)
+        closings.merge(batch, batch_id, METER, closing)
+        touched = lookup_side(batch.groupBy(*METER).agg(F.min(day).alias("since")))
+        ((since,),) = touched.agg(F.min("since")).collect()
+        if since:
+            own = closings.read().withColumn("reading_date", day).join(touched, list(METER))
+            earlier = own.where("reading_date < since").join(links, list(PLACE), "left_semi")
+            seed_days = lookup_side(earlier.groupBy(*METER).agg(F.max("reading_date").alias("reading_date")))
+            changed = own.where("reading_date >= since")
+            known = changed.unionByName(own.join(seed_days, seed_days.columns, "left_semi"))
+            table.upsert(
+                {(feed.name, stored) for stored in closings.days() if stored >= since},
+                lookup_side(_of_facts(changed.select(*METER, "reading_date").distinct())),
+                source.daily_from(known.select(readings.columns), links, feed.purges),
+            )
+        table.expire(target.first_retained_day())
+        closings.expire(target.first_retained_day(), grace_days=1)
 
     return target.start(readings, update, lambda: table.read(feed.name))

@@ -1,16 +1,17 @@
 """Streaming jobs on raw readings in the common layout: settled readings, feed health and radio sessions."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, hours, period_number
 from meterworks.operators.feed_health import arrival_health
-from meterworks.operators.readings import as_single_copies, merge_settled, valid_readings
-from meterworks.operators.skew import unchanged
+from meterworks.operators.readings import METER, as_single_copies, merge_settled, valid_readings
+from meterworks.operators.relations import lookup_side
+from meterworks.session import checkpointed
 from meterworks.sinks.tables import Table
-from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget
+from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, with_state_partitions
 
 # That state is one row per feed and hour, however many meters there are.
 _HEALTH_STATE_PARTITIONS = 4
@@ -20,12 +21,18 @@ def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_
     """Keep one trusted reading per meter and time in ``settled_readings``; later times count as invalid."""
     copies = as_single_copies(valid_readings(readings, latest_time))
     settled = DayStore(target.warehouse, "settled_readings", copies.schema, F.to_date("reading_datetime"))
-    return target.start(copies, lambda batch, batch_id: settled.merge(batch, batch_id, merge_settled), settled.read)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        settled.merge(batch, batch_id, METER, merge_settled)
+
+    return target.start(copies, merge, settled.read)
 
 
 def maintain_feed_health(readings: DataFrame, target: StreamTarget) -> RunningStream:
     """Keep volume, gaps and delays per feed and arrival hour in ``feed_health``."""
-    return target.start_snapshots(arrival_health(readings), "feed_health", unchanged, _HEALTH_STATE_PARTITIONS)
+    health = with_state_partitions(arrival_health(readings), _HEALTH_STATE_PARTITIONS)
+    table = Table(target.warehouse.spark, target.warehouse.qualified("feed_health"), health.schema)
+    return target.start(health, lambda figures, _: table.replace(figures), table.read, "complete")
 
 
 def _spells(readings: DataFrame, gap_hours: int) -> DataFrame:
@@ -59,23 +66,22 @@ def maintain_reporting_sessions(
 ) -> RunningStream:
     """Keep each radio's unbroken spells of timely reporting in ``reporting_sessions``.
 
-    A batch merges its readings into the sessions as the batch before left them. Even and odd batches keep
-    theirs in separate tables, so a batch that is handled again starts from the same sessions.
+    Sessions are stored by the day on which they end. A batch merges only those of its own radios that end no
+    more than the gap before its first reading, which the bound on the delay keeps to the last few days.
     """
-    warehouse = target.warehouse
     timely = readings.where(
         F.isnotnull("transponder_id")
         & (F.col("ingest_watermark") <= F.col("reading_datetime") + hours(max_delay_hours))
     )
     layout = _spells(timely, gap_hours).schema
-    published, *states = (
-        Table(warehouse.spark, warehouse.qualified(f"reporting_sessions{suffix}"), layout)
-        for suffix in ("", "_even", "_odd")
-    )
+    sessions = DayStore(target.warehouse, "reporting_sessions", layout, F.to_date("session_end"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before, after = states[(batch_id + 1) % 2], states[batch_id % 2]
-        after.replace(_merge_spells(before.read().unionByName(_spells(batch, gap_hours)), gap_hours))
-        published.replace(after.read())
-
-    return target.start(timely.select("transponder_id", "reading_datetime"), merge, published.read)
+        spells = checkpointed(_spells(batch, gap_hours))
+        ((start,),) = spells.agg(F.min("session_start")).collect()
+        if start:
+            days = [day for day in sessions.days() if day >= (start - timedelta(hours=gap_hours)).date()]
+            radios = lookup_side(spells.select("transponder_id").distinct())
+            sessions.upsert(days, batch_id, radios, lambda known: _merge_spells(known.unionByName(spells), gap_hours))
+
+    return target.start(timely.select("transponder_id", "reading_datetime"), merge, sessions.read)

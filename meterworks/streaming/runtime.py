@@ -1,19 +1,24 @@
 """What all streaming jobs share: the file source, the query's settings and state that is kept by day."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from meterworks.operators.relations import join_nulls_equal, lookup_side
+from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day
+from meterworks.operators.skew import Plan
 from meterworks.schemas import BIGINT, DATE
-from meterworks.sinks.tables import PartitionedTable, Table
+from meterworks.session import unique_name
+from meterworks.sinks.tables import PartitionedTable
 from meterworks.sinks.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_COMMIT = "meterworks.commit"
 
 
 def read_landing_folder(
@@ -41,12 +46,19 @@ class StreamTarget:
     """Where one job keeps its tables and its checkpoint, which belong together for the job's whole life.
 
     With an ``interval`` such as ``"1 hour"`` the job runs until it is stopped. Without one it works through
-    what has arrived and ends.
+    what has arrived and ends. A job that keeps running expires facts and logs as its ``clock`` advances.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
+    retention_months: int = RETENTION_MONTHS
+    clock: Callable[[], datetime] | None = None
+
+    def first_retained_day(self) -> date:
+        """By the clock, which is the system's for a job with an interval. Without either, nothing expires."""
+        now = self.clock() if self.clock else self.interval and datetime.now(UTC)
+        return first_retained_day(now, self.retention_months) if now else date.min
 
     def start(
         self,
@@ -60,55 +72,70 @@ class StreamTarget:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
         return RunningStream(writer.option("checkpointLocation", self.checkpoint).start(), read)
 
-    def start_snapshots(
-        self, totals: DataFrame, table: str, finish: Callable[[DataFrame], DataFrame], state_partitions: int
-    ) -> RunningStream:
-        """Start a streaming aggregation whose finished result replaces a table after each micro-batch.
 
-        Spark would keep one state store per shuffle partition, a number that is sized for the readings. A query
-        copies the setting when it starts, so it is lowered for just that moment.
-        """
-        snapshot = Table(self.warehouse.spark, self.warehouse.qualified(table), finish(totals).schema)
-        conf = totals.sparkSession.conf
-        shuffle_partitions = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, state_partitions)
-        try:
-            return self.start(totals, lambda batch, _: snapshot.replace(finish(batch)), snapshot.read, "complete")
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions)
+def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own, in which a new query keeps so many state stores.
+
+    Spark keeps one per shuffle partition, a number that other queries of the session need sized for the readings.
+    """
+    spark, own, view = stream.sparkSession, stream.sparkSession.newSession(), unique_name("stream")
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    stream.createGlobalTempView(view)
+    moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved
 
 
 class DayStore:
     """A stream's rows by day, in partitions that are also marked with the micro-batch that wrote them.
 
-    A job uses either :meth:`append` or :meth:`merge`. Both can be repeated for the same batch, and both
-    return the days that its rows fall on.
+    A batch writes its partitions beside the old ones and then commits, in a table property, its number and the
+    days that it replaces. Whatever a stop leaves on either side of that commit is cleared up by the next change,
+    and a batch that is already committed changes nothing when it comes again.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, schema: StructType, day: Column) -> None:
-        self._day = day
-        self._columns = schema.names
+    def __init__(self, warehouse: Warehouse, table: str, schema: StructType, day: Column, most_parts: int = 8) -> None:
+        self._day, self._columns, self._most_parts = day, schema.names, most_parts
         layout = StructType([*schema, StructField("day", DATE), StructField("batch_id", BIGINT)])
         self._table = PartitionedTable(warehouse.spark, warehouse.qualified(table), layout, ["day", "batch_id"])
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Store a batch's rows beside those of the other batches."""
-        entries = rows.withColumns({"day": self._day, "batch_id": F.lit(batch_id).cast(BIGINT)})
-        return {day for day, _ in self._table.replace_partitions(entries).partitions}
-
-    def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> set[date]:
-        """Replace each of a batch's days by its stored and new rows, combined.
-
-        A day's old partition is dropped only once the new one is in place, and a day that already bears the
-        batch's number is not combined with it again.
-        """
-        days = {day for (day,) in rows.select(self._day).distinct().collect()}
-        stored = self._partitions()
-        if pending := {day for day in days if (day, batch_id) not in stored}:
-            new = rows.where(self._day.isin(list(pending)))
-            self.append(combine(self.read(pending).unionByName(new)), batch_id)
-        self._table.drop_partitions([(day, batch) for day, batch in stored if day in days and batch < batch_id])
-        return days
+    def days_of(self, rows: DataFrame) -> set[date]:
+        """The days that some rows fall on."""
+        return {day for (day,) in rows.select(self._day).distinct().collect()}
+
+    def replace(self, days: Collection[date], batch_id: int, change: Plan) -> None:
+        """Replace some days by what ``change`` makes of their rows. Results on other days are added there."""
+        if self._settle() < batch_id:
+            rows = change(self.read(days)).withColumns({"day": self._day, "batch_id": F.lit(batch_id).cast(BIGINT)})
+            self._table.replace_partitions(rows)
+            self._table.set_properties({_COMMIT: " ".join(map(str, [batch_id, *days]))})
+            self._settle()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Days that have gathered ``most_parts`` partitions are compacted into one."""
+        self._settle()
+        parts = Counter(day for day, _ in self._partitions())
+        self.replace([day for day in parts if parts[day] >= self._most_parts], batch_id, rows.unionByName)
+
+    def upsert(self, days: Collection[date], batch_id: int, keys: DataFrame, change: Plan) -> None:
+        """As :meth:`replace`, but ``change`` gets only the rows of some ``keys``. All others are just copied."""
+
+        def changed(stored: DataFrame) -> DataFrame:
+            matching, others = (join_nulls_equal(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+            return others.unionByName(change(matching))
+
+        self.replace(days, batch_id, changed)
+
+    def merge(self, rows: DataFrame, batch_id: int, key: Sequence[str], combine: Plan) -> None:
+        """Combine a batch's rows with the stored ones of the same ``key`` and days."""
+        keys = lookup_side(rows.select(*key).distinct())
+        self.upsert(self.days_of(rows), batch_id, keys, lambda stored: combine(stored.unionByName(rows)))
+
+    def expire(self, first_day: date, grace_days: int = 0) -> None:
+        """Drop the days that lie more than the grace before one."""
+        self._table.drop_partitions([part for part in self._partitions() if (first_day - part[0]).days > grace_days])
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows of some days, or of all."""
@@ -122,6 +149,15 @@ class DayStore:
     def _partitions(self) -> set[tuple[date, int]]:
         return {(date.fromisoformat(day), int(batch)) for day, batch in self._table.partitions()}
 
+    def _settle(self) -> int:
+        """Drop what the last commit replaced and what was written after it, and return its batch."""
+        number, *replaced = self._table.properties().get(_COMMIT, "-1").split()
+        committed = int(number)
+        self._table.drop_partitions(
+            [(day, n) for day, n in self._partitions() if n > committed or n < committed and str(day) in replaced]
+        )
+        return committed
+
 
 def shifted(days: Collection[date], offsets: Iterable[int]) -> set[date]:
     """Every day moved by every offset."""

@@ -3,12 +3,13 @@
 import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterworks.schemas import INPUTS
 
@@ -42,6 +43,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all frames that are written or checkpointed within a block."""
+    kind, plans = type(spark.range(0)), []
+
+    def recorded(method):
+        def record_and_call(rows, *arguments):
+            plans.append(plan_of(rows))
+            return method(rows, *arguments)
+
+        return record_and_call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(recorded(kind.write.fget)))
+        patch.setattr(kind, "checkpoint", recorded(kind.checkpoint))
+        yield plans
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names

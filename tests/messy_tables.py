@@ -156,7 +156,11 @@ def _incidents() -> Tables:
     flows = {61: 6, 62: 6, 63: 7, 67: 8, 64: 9, 65: 0, 68: 1}
     readings = [reading_b(n, january(29, hour), hour * flow) for n, flow in flows.items() for hour in range(20, 50)]
     households = [household(number) for number in (61, 63, 64, 67)] + [household(65, account=64)]
-    return merged(*households, nameless, vacated, {"readings_b": readings})
+    successors = [
+        {"equipmentnumber": f"{number:018}", "installation": "77", "devicevaliditystartdate": january(day).date()}
+        for number, day in ((1, -900), (2, -150), (3, -150), (4, -20))
+    ]
+    return merged(*households, nameless, vacated, {"readings_b": readings, "installed_meters": successors})
 
 
 def messy_tables(seed: int) -> Tables:

@@ -21,7 +21,7 @@ OPEN = date(9999, 12, 31)
 Tables = dict[str, list[dict]]
 
 
-def january(day: int, hour: float = 0) -> datetime:
+def january(day: float, hour: float = 0) -> datetime:
     """A time counted from the start of January 2024."""
     return datetime(2024, 1, 1) + timedelta(days=day - 1, hours=hour)
 
@@ -143,6 +143,20 @@ def scheduled(route: str | None, *days: date | None) -> list[dict]:
     return [{"meterreadingunit": route, "scheduledmeterreadingdate": day} for day in days]
 
 
+def attempt(number: int, day: float, reason: str | None, **others: object) -> dict:
+    """A logged attempt to deliver a leak alert on a day of January."""
+    return {
+        "source_hostname": "sender",
+        "event_type": "leak",
+        "event_extra_info1": reason,
+        "event_extra_info2": f'{{"contractAccountNumber":"{number}","alertDateTime":"{january(day):%FT%T}Z"}}',
+        "event_extra_info3": "https://alerts.example.invalid/v1/leak",
+        "businesspartnernumber": f"P{number}",
+        "contractaccount": str(number),
+        "created_at": january(day),
+    } | others
+
+
 def fact(number: int, time: datetime, consumption: float, seconds: int = 3600, **others: object) -> dict:
     return {
         "feed": "a",

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from meterworks.plans.billing import refresh_last_bills
@@ -57,19 +58,23 @@ def test_a_repeated_task_does_not_duplicate_published_rows(spark, database, monk
 
 @pytest.mark.parametrize("connections", [1, 3, 16])
 def test_a_split_read_returns_each_row_once(spark, database, connections):
-    rows = texts_of(spark, [*TEXTS, None, *map(str, range(20))])
-    replace_snapshot(rows, database, "texts")
-    assert rows_of(read_table(spark, replace(database, connections=connections), "texts", "text")) == rows_of(rows)
+    rows = texts_of(spark, [*TEXTS, None, "it's > 7", "7 ", *map(str, range(80)), *["5"] * 9])
+    replace_snapshot(rows, database, "texts", keys=["text"])
+    read = read_table(spark, replace(database, connections=connections), "texts", "text")
+    assert rows_of(read) == rows_of(rows)
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == connections + 1
+    assert max(sizes) <= 105 / connections + 10
 
 
 def test_last_bills_match_text_exactly_and_an_empty_result_empties_the_snapshot(spark, database):
     bills = [bill(1, january(1), 1), bill(1, january(2), 1), bill(1, january(3), 1, meter_reading_reason="01 ")]
     inputs = inputs_of(spark, billing_reads=bills, meters=household(1)["meters"] * 2)
     for table in ("billing_reads", "meters"):
-        replace_snapshot(inputs[table], database, table)
+        replace_snapshot(inputs[table], database, table, keys=["meter_id"])
     assert refresh_last_bills(spark, database) == 1
     assert rows_of(read_table(spark, database, "last_bills")) == [("1", "P1", "1", january(2), 4)]
-    replace_snapshot(inputs["meters"].limit(0), database, "meters")
+    replace_snapshot(inputs["meters"].limit(0), database, "meters", keys=["meter_id"])
     assert refresh_last_bills(spark, database) == 0
     assert read_table(spark, database, "last_bills").count() == 0
 

@@ -1,6 +1,8 @@
 """Loads, reloads, repair and purge of the stored tables, including runs that are stopped."""
 
+import re
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,8 +14,8 @@ from meterworks.plans.facts import FEED_A, FEED_B, FEEDS, FactSource
 from meterworks.sinks.tables import PartitionedTable
 from meterworks.sinks.warehouse import Warehouse
 from meterworks.sources.inputs import Inputs
-from tests.compare import rows_of
-from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, reading_a, reading_b
+from tests.compare import rows_of, stored_plans
+from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, reading_a, reading_b, write_tables
 
 each_feed = pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 
@@ -169,3 +171,50 @@ def test_daily_history_goes_on_after_a_purge_has_removed_its_first_day(spark, wa
         loads.update_daily(source, warehouse, FEED_B, look_back=-2)
         loads.purge_tables(warehouse, january(night))
     assert rows_of(warehouse.reads_daily.read(), "reading_datetime") == [(january(27, 23),), (january(28, 23),)]
+
+
+def test_a_repeated_first_night_drops_a_day_that_a_late_reading_has_emptied(spark, warehouse):
+    assert loads.update_daily(source_with(spark, []), warehouse, FEED_A, -70) == 0
+    assert warehouse.reads_daily.history_start("a") is None
+    for hours in ([70, 94, 118, 142], [70, 94, 118, 142, 143]):
+        loads.update_daily(source_with(spark, hours), warehouse, FEED_A, -62)
+    assert warehouse.reads_daily.feed_days() == {("a", date(2024, 1, 28)), ("a", date(2024, 1, 29))}
+
+
+@pytest.mark.parametrize("load", [loads.reload_hourly, partial(loads.update_daily, look_back=-2)])
+def test_a_feed_a_load_whose_rows_are_all_irregular_still_purges(spark, unpurged, load):
+    assert load(source_with(spark, [130]), unpurged, FEED_A) == 0
+    assert rows_of(unpurged.reads_hourly.read(), "consumption") == [(2,), (3,)]
+
+
+def test_feed_b_reloads_read_no_history_yet_use_old_predecessors_that_arrive_late(spark, warehouse, tmp_path_factory):
+    def night(day, readings):
+        folder = write_tables(tmp_path_factory.mktemp("feed"), **household(1), readings_b=readings)
+        source = FactSource(Inputs.from_folder(spark, folder), january(day))
+        loads.reload_hourly(source, warehouse, FEED_B)
+        loads.update_daily(source, warehouse, FEED_B, look_back=-2)
+
+    def of(meter, day, value, **others):
+        return reading_b(1, january(day, 12), value, meter_id=meter, **others)
+
+    known = [of("steady", 19, 1), of("back", -300, 10), of("late", -300, 10), of("unstamped", -300, 10)]
+    night(20, known)
+    arrived = [of("late", -200, 40, ingest_watermark=january(25)), of("unstamped", -100, 70, ingest_watermark=None)]
+    with stored_plans(spark) as plans:
+        night(31, known + arrived + [of(meter, 30, 100) for meter in ("steady", "back", "late", "unstamped", "new")])
+    for table in (warehouse.reads_hourly, warehouse.reads_daily):
+        latest = rows_of(table.read("b", date(2024, 1, 30)), "headend_meter_id", "consumption")
+        assert latest == [("back", 90), ("late", 60), ("new", 0), ("steady", 99), ("unstamped", 30)]
+    scans = re.findall(r"readings_b.parquet]\nPushedFilters: (.*)", "".join(plans))
+    assert len(scans) == "".join(plans).count("readings_b.parquet") > 0
+    assert all(re.search(r"GreaterThan\w*\(read_date_time", filters) for filters in scans)
+
+
+@pytest.mark.parametrize("unlinked_days", [2, 12])
+def test_a_daily_reload_goes_back_past_closings_at_unknown_places(spark, warehouse, unlinked_days):
+    astray = [reading_b(1, january(2 + day), 20, account_id=0) for day in range(unlinked_days)]
+    readings = [reading_b(1, january(1), 10), *astray, reading_b(1, january(30), 100)]
+    for _ in range(2):
+        source = FactSource(inputs_of(spark, **household(1), readings_b=readings), RUN_TIME)
+        loads.reload_daily(source, warehouse, FEED_B, -2)
+        assert rows_of(warehouse.reads_daily.read(), "consumption", "read_interval") == [(90, 29 * 86400)]

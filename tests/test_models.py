@@ -14,7 +14,7 @@ from meterworks.models.seasonality import seasonal_baselines
 from meterworks.models.usage_forecast import forecast_week
 from meterworks.operators.billing import net_bills
 from meterworks.queries import leaks_sql, models, models_sql
-from tests.compare import rows_of, run_sql
+from tests.compare import rows_of, run_sql, stored_plans
 from tests.tables import RUN_TIME, bill, fact, facts_of, inputs_of, january
 
 
@@ -115,6 +115,26 @@ def test_anomalies_are_the_planted_events_but_not_a_heat_wave(spark):
     ]
 
 
+def test_irregular_days_and_a_lone_meter_are_scored_like_all_others(spark):
+    rows = [
+        fact(number, january(day, 23), 500 if day == 17 else 100, 86400, regionalstructuregrouping=f"D{number > 1}")
+        for number in range(1, 9)
+        for day in range(2, 23)
+    ]
+    rows += [fact(2, january(1, 23), 0, 0), fact(2, january(25, 23), 300, 3 * 86400), fact(2, january(26), 0, 3600)]
+    rows += [fact(3, january(23, 22), -50, 82800), fact(4, january(24, 23), 4000, 2 * 86400)]
+    scored = anomaly_scores(facts_of(spark, rows)).collect()
+    assert len(scored) == len(rows) and all(row.anomaly_score >= 0 for row in scored)
+    unusual = {(row.headend_meter_id, row.finding) for row in scored if row.finding != "normal"}
+    assert unusual == {("3", "reverse_flow"), ("4", "surge")}
+
+
+def test_a_bound_on_the_risk_model_reaches_the_scan(spark, messy_dir):
+    with stored_plans(spark) as plans:
+        models.leak_risk_model(spark, messy_dir, training_weeks=1)
+    assert "GreaterThan(reading_datetime,2024-01-09T22:59:59)" in "".join(plans)
+
+
 def test_leak_risk_ranks_the_accounts_that_went_on_to_leak_first(spark, sample_dir):
     week_ago = RUN_TIME - timedelta(weeks=1)
     ranked = models.leak_risk_model(spark, sample_dir, week_ago).toPandas()

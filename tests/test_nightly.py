@@ -1,6 +1,7 @@
 """The nightly run and its command line."""
 
 import json
+from dataclasses import replace
 from datetime import UTC
 
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from meterworks import cli
 from meterworks.plans.nightly import Job, NightlySettings, run_nightly
 from meterworks.queries.alerts import REHEARSAL
+from meterworks.sinks import database as relational
+from meterworks.sources.database import BILLING_TABLES, Database, read_table
 from meterworks.sources.inputs import Inputs, SchemaError
 from tests.compare import rows_of
-from tests.tables import RUN_TIME, inputs_of
+from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, reading_a, reading_b, scheduled
 
 
 @pytest.mark.parametrize(
@@ -48,6 +51,47 @@ def test_a_failing_job_ends_the_run_and_a_restart_leaves_the_same_tables(spark,
     assert written[Job.HIGH_USAGE] + written[Job.LEAKS] == warehouse.alerts_audit.read().count() > 0
 
 
+def test_an_empty_feed_a_load_deletes_nothing_of_feed_b(spark, warehouse):
+    readings = [reading_b(1, january(27, hour), hour) for hour in (0, 1, 5, 30, 31, 60, 70)]
+    first = NightlySettings(RUN_TIME, [Job.HOURLY_B, Job.DAILY_B])
+    assert run_nightly(inputs_of(spark, **household(1), readings_b=readings[:6]), warehouse, first) == {
+        Job.HOURLY_B: 6,
+        Job.DAILY_B: 3,
+    }
+    second = replace(first, jobs=[Job.HOURLY_B, Job.DAILY_A])
+    run_nightly(inputs_of(spark, **household(1), readings_b=readings), warehouse, second)
+    assert (warehouse.reads_hourly.read().count(), warehouse.reads_daily.read().count()) == (7, 3)
+
+
+@pytest.fixture
+def database(spark):
+    database, billing = Database.embedded(), inputs_of(spark, read_schedule=scheduled("R1 ", RUN_TIME.date()))
+    for table, key in BILLING_TABLES.items():
+        relational.replace_snapshot(billing[table], database, table, [key] if key else [])
+    return database
+
+
+def test_a_database_catches_up_on_a_night_whose_publications_were_lost(spark, warehouse, database, monkeypatch):
+    def night(day):
+        hours = [hour for hour in range((day - 26) * 24 - 3) if hour != 5]
+        feeds = {f"readings_{name}": [read(1, january(26, hour), 9 * hour) for hour in hours] for name, read in readers}
+        jobs = [Job.HOURLY_B, Job.DAILY_A, Job.NEXT_READ, Job.LEAKS]
+        settings = NightlySettings(january(day), jobs, service=REHEARSAL, database=database)
+        run_nightly(inputs_of(spark, **household(1), **feeds), warehouse, settings)
+
+    readers = (("a", reading_a), ("b", reading_b))
+    night(28)
+    with monkeypatch.context() as patch:
+        patch.setattr(relational, "_replace_where", lambda *_: 0)
+        night(30)
+    night(31)
+    assert warehouse.alerts_audit.read().count() == 3
+    assert rows_of(warehouse.next_read.read()) == [("R1 ", RUN_TIME.date())]
+    for name, table in warehouse.output_tables().items():
+        exact = [column for column, kind in table.read().dtypes if kind != "double"]
+        assert rows_of(read_table(spark, database, name), *exact) == rows_of(table.read(), *exact)
+
+
 @pytest.fixture
 def command(spark, capsys):
     def run(*arguments):
@@ -75,6 +119,15 @@ def test_report_command_passes_the_run_time_on(command, messy_dir, tmp_path):
     assert command("report", "next_read_dates", tmp_path / "late", *arguments, "2030-01-01") == {"rows": 1}
 
 
+def test_commands_reach_stored_facts_and_a_database(spark, command, warehouse, database, tmp_path):
+    warehouse.reads_hourly.load(["a"], facts_of(spark, [fact(1, january(3), 1), fact(2, january(3), 1)]))
+    shared = ("--input-folder", "unused", "--run-time", RUN_TIME, "--warehouse", warehouse.database)
+    assert command("report", "load_profiles", tmp_path / "profiles", *shared) == {"rows": 2}
+    assert command("report", "next_read_dates", tmp_path / "dates", *shared, "--jdbc-url", database.url) == {"rows": 1}
+    assert command("nightly", "--next-read", *shared, "--jdbc-url", database.url) == {"next_read": 1}
+    assert read_table(spark, database, "next_read").count() == 1
+
+
 def test_alerts_need_an_authorization_file(command):
     with pytest.raises(ValueError, match="authorization-file"):
         command("nightly", "--input-folder", "unused", "--warehouse", "unused", "--leaks")
@@ -85,7 +138,7 @@ def test_resend_command_has_nothing_to_send_from_an_empty_log(command, warehouse
     # The token is made up for the test.
     token.write_text("Bearer test\n")
     service = ("--leak-address", REHEARSAL.addresses["leak"], "--authorization-file", token)
-    assert command("resend", "--warehouse", warehouse.database, *service) == {"resent": 0}
+    assert command("resend", "--warehouse", warehouse.database, *service) == {}
 
 
 def test_a_negative_look_back_is_read_as_a_value(command, warehouse):

@@ -1,15 +1,16 @@
 """Properties of the core plans that decide their cost on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterworks.operators.relations import summarized
-from meterworks.plans.facts import FEED_A, FactSource
+from meterworks.operators.relations import BROADCAST_BYTES_CONF, summarized
+from meterworks.plans.facts import FEED_A, FEED_B, FactSource
 from meterworks.sources.inputs import Inputs
-from tests.compare import plan_of
-from tests.tables import RUN_TIME, january
+from tests.compare import plan_of, rows_of
+from tests.tables import RUN_TIME, household, inputs_of, january, reading_b
 
 
 @pytest.fixture
@@ -21,19 +22,40 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
-def test_hourly_facts_shuffle_the_needed_rows_and_columns_once(source):
+def test_hourly_facts_scan_and_shuffle_the_needed_rows_and_columns_once(source):
     plan = plan_of(source.hourly([FEED_A], after=january(30)))
-    assert operators(plan).count("Exchange") == 1
+    assert operators(plan).count("Exchange") == plan.count("readings_a") == 1
     assert "GreaterThan(reading_datetime,2024-01-29T22:59:59)" in plan
     assert "battery_voltage" not in plan
 
 
-def test_daily_facts_pick_closing_readings_before_the_first_shuffle(source):
+def test_whole_days_come_from_one_scan_that_is_reduced_before_the_first_shuffle(source):
     plan = plan_of(source.daily([FEED_A]))
-    assert operators(plan).index("WindowGroupLimit") < operators(plan).index("Exchange")
+    assert operators(plan).index("SortAggregate") < operators(plan).index("Exchange")
+    assert operators(plan).count("Window") == plan.count("readings_a") == 1
     assert "battery_voltage" not in plan
 
 
+def test_ordinary_meters_close_their_days_before_the_first_of_two_shuffles(source):
+    steps = operators(plan_of(source.daily([FEED_B])))
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert steps.count("Exchange") == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("method", ["daily", "unpurged_hourly"])
+def test_a_third_of_the_rows_on_one_id_at_one_time_is_spread_over_tasks(spark, method):
+    # With the links broadcast, the facts stay in the tasks that sorted them.
+    spark.conf.unset(BROADCAST_BYTES_CONF)
+    crowd = [reading_b(1, january(30), 7 * number, meter_id="00000000") for number in range(1000)]
+    others = [reading_b(1, january(30), number, meter_id=str(number)) for number in range(2000)]
+    source = FactSource(inputs_of(spark, **household(1), readings_b=crowd + others), RUN_TIME)
+    facts = getattr(source, method)([FEED_B]).withColumn("task", F.spark_partition_id())
+    shares = Counter(task for meter, task in rows_of(facts, "headend_meter_id", "task") if meter == "00000000")
+    assert shares.total() == 1000
+    assert max(shares.values()) < 550
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_links_beyond_the_bound_are_not_broadcast(source):
     assert "BroadcastExchange" not in operators(plan_of(source.hourly()))

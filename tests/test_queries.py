@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meterworks.plans import loads
 from meterworks.queries import (
     alerts,
     alerts_sql,
@@ -24,7 +25,9 @@ from meterworks.queries import (
     usage,
     usage_sql,
 )
-from tests.compare import assert_matches_sql, plan_of
+from meterworks.queries.common import RUN_TIME, Site, fact_source
+from meterworks.sinks.warehouse import Warehouse
+from tests.compare import assert_matches_sql, plan_of, stored_plans
 
 _TWINS = {
     alerts: alerts_sql,
@@ -50,7 +53,7 @@ _CASES = [
 ] + [
     (alerts.deliver_high_usage_alerts, alerts_sql.REHEARSED_HIGH_USAGE_DELIVERIES, _FREE_TEXT),
     (alerts.deliver_leak_alerts, alerts_sql.REHEARSED_LEAK_DELIVERIES, _FREE_TEXT),
-    (alerts.resend_undelivered_alerts, alerts_sql.REHEARSED_RESENDS, _FREE_TEXT),
+    (alerts.resend_undelivered_alerts, alerts_sql.REHEARSED_RESENDS, ()),
     (operations.publish_facts_to_database, facts_sql.DAILY_FACTS, ()),
     (operations.export_query_csv, operations_sql.EXPORTED_AUDIT_RECORDS, ()),
     (models.next_bill_forecast, models_sql.FLAT_BILL_FORECAST, ("predicted",)),
@@ -60,14 +63,37 @@ _CASES = [
 every_query = pytest.mark.parametrize(("query", "sql", "left_open"), _CASES, ids=[case[0].__name__ for case in _CASES])
 
 
+@pytest.fixture(scope="module")
+def sample_site(spark, sample_dir):
+    """The sample tables with their facts loaded once."""
+    source, warehouse = fact_source(spark, sample_dir, RUN_TIME), Warehouse.scratch(spark)
+    loads.load_hourly(source, warehouse)
+    loads.backfill_daily(source, warehouse)
+    return Site(source.inputs, warehouse)
+
+
 @every_query
-def test_on_sample_tables(spark, sample_dir, query, sql, left_open):
-    assert_matches_sql(query(spark, sample_dir).drop(*left_open), sql, sample_dir)
+def test_on_sample_tables_with_reports_reading_stored_facts(spark, sample_dir, sample_site, query, sql, left_open):
+    data = sample_dir if query.__module__ == facts.__name__ else sample_site
+    assert_matches_sql(query(spark, data).drop(*left_open), sql, sample_dir)
 
 
 @every_query
 @pytest.mark.usefixtures("as_if_large")
 def test_on_messy_tables_with_the_plans_for_large_data(spark, messy_dir, query, sql, left_open):
-    result = query(spark, messy_dir)
-    assert not re.search(_DOES_NOT_SCALE, plan_of(result))
+    with stored_plans(spark) as plans:
+        result = query(spark, messy_dir)
+    assert not re.search(_DOES_NOT_SCALE, "".join([*plans, plan_of(result)]))
     assert_matches_sql(result.drop(*left_open), sql, messy_dir)
+
+
+def test_the_plan_guard_sees_what_is_written(spark, warehouse):
+    with stored_plans(spark) as plans:
+        warehouse.store("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert re.search(_DOES_NOT_SCALE, "".join(plans))
+
+
+def test_a_report_on_stored_facts_reads_only_its_days_and_no_feed(spark, sample_site):
+    plan = plan_of(leaks.leak_threshold_sweep(spark, sample_site))
+    assert re.search(r"PartitionFilters: .*reading_date#\d+ >= 2024-01-28", plan)
+    assert "readings_" not in plan

@@ -32,12 +32,12 @@ def as_frame(spark, points):
     return frame(spark, _LAYOUT, [dict(zip(("key", "moment", "value"), point)) for point in points]).repartition(3)
 
 
-@pytest.mark.parametrize("slice_seconds", [MINUTE, DAY])
+@pytest.mark.parametrize("slice_seconds", [[MINUTE], [DAY], [DAY, MINUTE], [DAY, HOUR, 1]], ids=str)
 def test_sliced_predecessors_equal_those_of_the_whole_series(spark, slice_seconds):
     points = [(None if key == "c" else key, moment, value or None) for key, moment, value in random_points(1)]
     rows = as_frame(spark, points + points[::7])
     arguments = (["key"], ["moment", "value"], {"before": "moment", "was": "value"})
-    sliced = series.with_previous_sliced(rows, *arguments, period_number("moment", slice_seconds))
+    sliced = series.with_previous_sliced(rows, *arguments, *(period_number("moment", size) for size in slice_seconds))
     assert rows_of(sliced) == rows_of(series.with_previous(rows, *arguments))
 
 

@@ -1,12 +1,13 @@
 """Each streaming job against its batch result, with rows in random order and a crash after a batch."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from meterworks.operators import consumption
 from meterworks.operators.feed_health import arrival_health
 from meterworks.operators.skew import unchanged
 from meterworks.plans.facts import FEED_A, FEED_B, FactSource, feed_readings
@@ -16,9 +17,9 @@ from meterworks.rules import HighUsageRule, LeakRule
 from meterworks.sinks.tables import PartitionedTable
 from meterworks.sources.inputs import Inputs
 from meterworks.streaming import alerts, facts, readings
-from meterworks.streaming.runtime import DayStore, StreamTarget, read_landing_folder
+from meterworks.streaming.runtime import DayStore, StreamTarget, read_landing_folder, with_state_partitions
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import RUN_TIME, fact, facts_of, inputs_of, january, reading_a
+from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_a, reading_b
 
 
 @dataclass(frozen=True)
@@ -109,17 +110,69 @@ def test_a_late_resting_hour_withdraws_the_only_leak_alerts(spark, warehouse, tm
 
 def test_high_usage_alerts(replay, source, messy_dir):
     def job(stream, target):
-        return alerts.maintain_high_usage_alerts(stream, source.inputs, target, RUN_TIME, HighUsageRule())
+        return alerts.maintain_high_usage_alerts(stream, source.inputs, target, RUN_TIME, HighUsageRule(), 2)
 
     assert_matches_sql(replay(source.daily(), job), billing_sql.HIGH_USAGE_ALERTS_WITH_LATEST_FACT, messy_dir)
 
 
-def test_a_merge_that_is_stopped_before_dropping_old_days_counts_nothing_twice(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("skipped", ["set_properties", "drop_partitions"])
+def test_a_merge_stopped_on_either_side_of_its_commit_counts_nothing_twice(spark, warehouse, monkeypatch, skipped):
     rows = facts_of(spark, [fact(1, january(1), 1)])
     store = DayStore(warehouse, "state", rows.schema, F.to_date("reading_datetime"))
-    store.merge(rows, 0, unchanged)
+    store.merge(rows, 0, ["feed"], unchanged)
     with monkeypatch.context() as patch:
-        patch.setattr(PartitionedTable, "drop_partitions", lambda *_: None)
-        store.merge(rows, 1, unchanged)
-    store.merge(rows, 1, unchanged)
+        for step in {skipped, "drop_partitions"}:
+            patch.setattr(PartitionedTable, step, lambda *_: None)
+        store.merge(rows, 1, ["feed"], unchanged)
+    store.merge(rows, 1, ["feed"], unchanged)
     assert store.read().count() == 2
+
+
+def test_a_log_is_compacted(spark, warehouse):
+    rows = facts_of(spark, [fact(1, january(1), 1)])
+    log = DayStore(warehouse, "log", rows.schema, F.to_date("reading_datetime"), most_parts=2)
+    for batch_id in (0, 1, 2, 2, 3):
+        log.append(rows, batch_id)
+    assert (log.read().count(), len(log.read().inputFiles())) == (4, 2)
+
+
+def test_state_partitions_are_set_without_touching_the_shared_session(spark, tmp_path):
+    before = spark.conf.getAll
+    moved = with_state_partitions(read_landing_folder(spark, str(tmp_path), spark.range(0).schema), 2)
+    assert moved.isStreaming and spark.conf.getAll == before
+    assert moved.sparkSession.conf.getAll == before | {"spark.sql.shuffle.partitions": "2"}
+
+
+@pytest.mark.parametrize(
+    ("job", "operator", "feed", "reading", "step"),
+    [
+        (facts.maintain_hourly_facts, "whole_hour_facts", FEED_A, reading_a, 1),
+        (facts.maintain_daily_facts, "closing_facts", FEED_B, reading_b, 24),
+    ],
+    ids=["hourly", "daily"],
+)
+def test_one_row_recomputes_only_its_meter_and_old_days_expire(
+    spark, warehouse, tmp_path, monkeypatch, job, operator, feed, reading, step
+):
+    source = FactSource(inputs_of(spark, **merged(household(1), household(2))), RUN_TIME)
+    compute, recomputed = getattr(consumption, operator), []
+
+    def watched(rows, links):
+        recomputed.append(rows_of(rows, "meter_id", "reading_value"))
+        return compute(rows, links)
+
+    def land(now, *rows):
+        raw = inputs_of(spark, **{feed.readings_table: list(rows)})[feed.readings_table]
+        raw.write.parquet(str(tmp_path / "landing"), mode="append")
+        target = StreamTarget(warehouse, str(tmp_path / "checkpoint"), clock=lambda: now)
+        return job(read_landing_folder(spark, str(tmp_path / "landing"), raw.schema), feed, source, target).result()
+
+    monkeypatch.setattr(consumption, operator, watched)
+    history = [reading(n, january(day, step * k), 20 + day + k) for n in (1, 2) for day in (-9, 9) for k in (0, 1)]
+    land(RUN_TIME, *history)
+    stored = land(datetime(2025, 2, 1), reading(1, january(9, 2 * step), 37))
+    assert {meter for meter, _ in recomputed[-1]} == {"1"}
+    assert min(value for _, value in recomputed[-1]) >= 29
+    regular = stored.where(F.col("read_interval") == step * 3600)
+    assert rows_of(regular, "headend_meter_id", "consumption") == [("1", 1), ("1", 7), ("2", 1)]
+    assert min(rows_of(stored, F.to_date("reading_datetime"))) == (date(2024, 1, 9),)
