@@ -5,7 +5,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.session import checkpointed
@@ -54,11 +54,12 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     would rather broadcast or shuffle the readings. ``spark.meterworks.broadcastBytes`` sets the bound.
     """
     bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
-    rows = checkpointed(rows)
     unsized = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
     texts = "".join(f" + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in unsized)
-    ((size,),) = rows.selectExpr(f"zeroifnull(sum({_BYTES_PER_FIELD * len(rows.columns)}{texts}))").collect()
-    return F.broadcast(rows) if size <= bound else rows.hint("shuffle_hash")
+    measured = Observation()
+    size = F.expr(f"zeroifnull(sum({_BYTES_PER_FIELD * len(rows.columns)}L{texts})) AS bytes")
+    rows = checkpointed(rows.observe(measured, size))
+    return F.broadcast(rows) if measured.get["bytes"] <= bound else rows.hint("shuffle_hash")
 
 
 def parameter_grid(spark: SparkSession, **choices: Sequence[float]) -> DataFrame:

@@ -12,6 +12,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load's many small daily partitions cost by the file, not by the byte, so they should not share a few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The stored tables have under a thousand partitions. A task apiece takes longer to start than to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     # One night's jobs generate several hundred classes and share many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
