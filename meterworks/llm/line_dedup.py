@@ -11,7 +11,7 @@ two matching lines of ``size`` tokens share one of their first ``width * (1 - th
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.llm.frames import isolated, stored, texts_of
@@ -118,10 +118,10 @@ def _past_prefix_filter(texts: DataFrame, tokens: Column, filters: _Filters) ->
         grams(texts)
         .join(F.broadcast(stored(frequent.limit(_MOST_SALTED_GRAMS), "frequent_grams")), "gram", "left")
         .selectExpr("IF(count IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) AS key", "line_hash")
-        .repartition("key")
     )
-    shared = keyed.groupBy("key").agg(F.expr("min(line_hash) < max(line_hash) OR key & 1 = 1 AS passes"))
-    return keyed.join(shared.where("passes").hint("shuffle_hash"), "key", "left_semi").select("line_hash").distinct()
+    same_key = Window.partitionBy("key")
+    shared = F.min("line_hash").over(same_key) < F.max("line_hash").over(same_key)
+    return keyed.withColumn("shared", shared).where("shared OR key & 1 = 1").select("line_hash").distinct()
 
 
 def _with_earlier_match(sets: DataFrame, filters: _Filters) -> DataFrame:
