@@ -21,6 +21,7 @@ _COUNTERS = 2**16
 _SKEW_SAMPLE = 0.005
 _SKEW_SAMPLE_HITS = 20
 _MOST_SALTED_GRAMS = 100_000
+_SHARD_LINES = 1024
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,22 @@ class _Filters:
         last = f"CAST({self.width * self.slack}L * size(tokens) DIV {self.below} AS INT)"
         gram = ", ".join(f"get(tokens, position + {step})" for step in range(self.width))
         return lines.selectExpr("*", f"explode(sequence(0, {last})) AS position").selectExpr(
-            f"xxhash64({gram}) AS gram", "position", "CAST(size(tokens) AS LONG) AS size", *kept
+            f"xxhash64({gram}) AS gram", "position", *kept
         )
 
     def may_match(self) -> Column:
-        """The length filter, and the positional filter for the first gram that two lines share."""
+        """The length filter, and a bitmap filter: each bit in which two parities differ takes an unshared token."""
+        lengths = f"{self.below} * least(size, other_size) >= {self.above} * greatest(size, other_size)"
+        bits = f"{self.above + self.below} * bit_count(parity ^ other_parity) <= {self.slack} * (size + other_size)"
+        return F.expr(f"other_rank < rank AND {lengths} AND {bits}")
+
+    def may_start_match(self) -> Column:
+        """The positional filter: few enough tokens are unshared before the first gram that two lines share."""
         both = self.above + self.below
         overlap = F.expr(f"({self.above} * (size + other_size) + {both - 1}) DIV {both}")
         spare, other_spare = F.col("size") - overlap, F.col("other_size") - overlap
         return (
-            F.expr(f"{self.below} * least(size, other_size) >= {self.above} * greatest(size, other_size)")
-            & (F.col("position") <= self.width * spare + (self.width - 1) * other_spare)
+            (F.col("position") <= self.width * spare + (self.width - 1) * other_spare)
             & (F.col("other_position") <= self.width * other_spare + (self.width - 1) * spare)
             & (F.col("position") - F.col("other_position")).between(-other_spare, spare)
         )
@@ -124,39 +130,59 @@ def _past_prefix_filter(texts: DataFrame, tokens: Column, filters: _Filters) ->
     return keyed.withColumn("shared", shared).where("shared OR key & 1 = 1").select("line_hash").distinct()
 
 
+def _as_other(sets: DataFrame) -> DataFrame:
+    return sets.withColumnsRenamed({name: f"other_{name}" for name in ("rank", "size", "parity", "tokens")})
+
+
+def _followers(sets: DataFrame, filters: _Filters) -> DataFrame:
+    """Each set under every ``head``, the earliest holder of one of its grams, and whether they are ``likely`` alike.
+
+    Two sets that share a gram follow the same head, unless one of them is that head.
+    """
+    postings, outlines = filters.prefix_grams(sets, "rank"), sets.select("rank", "size", "parity")
+    heads = summarized(
+        postings, ["gram"], head=F.min("rank"), other_position=F.min_by("position", "rank"), holders=F.count("*")
+    )
+    return stored(
+        postings.join(heads.where("holders > 1").hint("shuffle_hash"), "gram")
+        .where("head < rank")
+        .groupBy("rank", "head")
+        .agg(F.min("position").alias("position"), F.min("other_position").alias("other_position"))
+        .join(outlines, "rank")
+        .join(_as_other(outlines), F.col("other_rank") == F.col("head"))
+        .select("head", *outlines.columns, (filters.may_match() & filters.may_start_match()).alias("likely")),
+        "line_followers",
+    )
+
+
 def _with_earlier_match(sets: DataFrame, filters: _Filters) -> DataFrame:
     """The ``rank`` of every token set that matches one of lower rank.
 
-    One match is enough, so each set first tries the earliest holder of each of its grams. That settles a group of
-    near copies in linear time. Only the sets that are left meet all earlier holders.
+    One match is enough, so each set first tries its heads. That settles a group of near copies in linear time.
+    The sets that are left search their heads' other followers, a bounded shard per key, and stop at the first
+    match; no pairs are ever listed.
     """
-    postings = filters.prefix_grams(sets, "rank")
-    tokens = sets.select("rank", "tokens")
+    followers, tokens = _followers(sets, filters), sets.select("rank", "tokens")
+    likely = lookup_side(followers.where("likely").selectExpr("rank", "head AS other_rank"))
+    heads = _as_other(tokens).join(likely, "other_rank", "left_semi")
+    settled = lookup_side(tokens.join(likely, "rank").join(heads, "other_rank").where(filters.matches()).select("rank"))
+
+    sizes = summarized(followers, ["head"], shards=F.ceil(F.count("*") / _SHARD_LINES))
+    sharded, shard = followers.drop("likely").join(sizes, "head"), ["head", "shard"]
+    earlier = _as_other(sharded.withColumn("shard", F.pmod(F.xxhash64("rank"), "shards")))
+    probes = sharded.join(settled, "rank", "left_anti").withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+    hopeful = lookup_side(_searched(probes, earlier, filters.may_match()))
+    needed = lookup_side(earlier.join(hopeful, shard, "left_semi"))
+    found = _searched(
+        tokens.join(hopeful, "rank"), _as_other(tokens).join(needed, "other_rank"), filters.may_match() & filters.matches()
+    )
+    return settled.union(found.select("rank"))
 
-    def verified(probes: DataFrame, holders: DataFrame) -> DataFrame:
-        others = holders.withColumnsRenamed({name: f"other_{name}" for name in ("rank", "size", "position")})
-        pairs = probes.join(others, "gram").where((F.col("other_rank") < F.col("rank")) & filters.may_match())
-        return (
-            pairs.select("rank", "other_rank")
-            .distinct()
-            .join(tokens.toDF("other_rank", "other_tokens"), "other_rank")
-            .join(tokens, "rank")
-            .where(filters.matches())
-            .select("rank")
-            .distinct()
-        )
 
-    earliest = summarized(
-        postings,
-        ["gram"],
-        rank=F.min("rank"),
-        size=F.min_by("size", "rank"),
-        position=F.min_by("position", "rank"),
-        holders=F.count("*"),
-    )
-    settled = stored(verified(postings, earliest.where("holders > 1")), "settled_lines")
-    remaining = filters.prefix_grams(sets.join(lookup_side(settled), "rank", "left_anti"), "rank")
-    return settled.unionByName(verified(remaining, postings))
+def _searched(probes: DataFrame, earlier: DataFrame, condition: Column) -> DataFrame:
+    """The probes for which some earlier set in their shard meets the condition."""
+    others = earlier.withColumnsRenamed({"head": "other_head", "shard": "other_shard"})
+    return probes.join(others, F.expr("head = other_head AND shard = other_shard") & condition, "left_semi")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -177,7 +203,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
         .groupBy(*identity)
         .agg(F.min("place").alias("place"), F.first("line").alias("line"))
         .orderBy("place")
-        .select(*identity, F.monotonically_increasing_id().alias("rank"), tokens.alias("tokens")),
+        .select(*identity, F.monotonically_increasing_id().alias("rank"), tokens.alias("tokens"))
+        .selectExpr(
+            "*",
+            "CAST(size(tokens) AS LONG) AS size",
+            "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT))) AS parity",
+        ),
         "line_sets",
     )
     near = sets.join(_with_earlier_match(sets, filters), "rank", "left_semi").selectExpr(*identity, "true AS near")
