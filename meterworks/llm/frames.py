@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from meterworks.llm.words import slices
 from meterworks.session import scratch_path
 
+_SKEW_SAMPLE = 0.005
+_SKEW_SAMPLE_HITS = 20
+_MOST_FREQUENT_KEYS = 100_000
+
 
 def isolated(rows: DataFrame, *used: str) -> DataFrame:
     """All columns, those not in ``used`` under neutral names. ``toDF(*rows.columns)`` gives the names back."""
@@ -46,6 +50,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_estimates(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """The postings of ``rows``, with an ``estimate`` of their number for the keys that a sample shows to be hot.
+
+    The estimate is null for all other keys, each of which one task can gather. It must only steer the plan.
+    """
+    hits = postings_of(rows.sample(_SKEW_SAMPLE, seed=0)).groupBy(key).count()
+    frequent = hits.where(F.col("count") >= _SKEW_SAMPLE_HITS).orderBy(F.desc("count"), key).limit(_MOST_FREQUENT_KEYS)
+    estimates = frequent.select(key, (F.col("count") / _SKEW_SAMPLE).cast("long").alias("estimate"))
+    return postings_of(rows).join(F.broadcast(stored(estimates, "frequent_keys")), key, "left")
+
+
 def parts_of(batches: Iterable[pa.RecordBatch], size: int = 2**19) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``."""
     for batch in batches:

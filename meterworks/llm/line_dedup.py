@@ -14,13 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterworks.llm.frames import isolated, stored, texts_of
+from meterworks.llm.frames import isolated, stored, texts_of, with_estimates
 from meterworks.operators.relations import join_nulls_equal, lookup_side, summarized
 
 _COUNTERS = 2**16
-_SKEW_SAMPLE = 0.005
-_SKEW_SAMPLE_HITS = 20
-_MOST_SALTED_GRAMS = 100_000
 _SHARD_LINES = 1024
 
 
@@ -118,13 +115,8 @@ def _past_prefix_filter(texts: DataFrame, tokens: Column, filters: _Filters) ->
     def grams(part: DataFrame) -> DataFrame:
         return filters.prefix_grams(_lines(part).withColumn("tokens", tokens), "line_hash", "place")
 
-    sampled = grams(texts.sample(_SKEW_SAMPLE, seed=0)).groupBy("gram").count()
-    frequent = sampled.where(F.col("count") >= _SKEW_SAMPLE_HITS).orderBy(F.desc("count"), "gram")
-    keyed = (
-        grams(texts)
-        .join(F.broadcast(stored(frequent.limit(_MOST_SALTED_GRAMS), "frequent_grams")), "gram", "left")
-        .selectExpr("IF(count IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) AS key", "line_hash")
-    )
+    key = "IF(estimate IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) AS key"
+    keyed = with_estimates(texts, grams, "gram").selectExpr(key, "line_hash")
     same_key = Window.partitionBy("key")
     shared = F.min("line_hash").over(same_key) < F.max("line_hash").over(same_key)
     return keyed.withColumn("shared", shared).where("shared OR key & 1 = 1").select("line_hash").distinct()
@@ -174,7 +166,9 @@ def _with_earlier_match(sets: DataFrame, filters: _Filters) -> DataFrame:
     hopeful = lookup_side(_searched(probes, earlier, filters.may_match()))
     needed = lookup_side(earlier.join(hopeful, shard, "left_semi"))
     found = _searched(
-        tokens.join(hopeful, "rank"), _as_other(tokens).join(needed, "other_rank"), filters.may_match() & filters.matches()
+        tokens.join(hopeful, "rank"),
+        _as_other(tokens).join(needed, "other_rank"),
+        filters.may_match() & filters.matches(),
     )
     return settled.union(found.select("rank"))
 
