@@ -226,12 +226,12 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     removals = repeated_lines(docs, threshold).groupBy("doc_id", "version")
     removals = removals.agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     versioned = docs.withColumn("version", F.expr("xxhash64(coalesce(text, ''))"))
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
-    return (
-        join_nulls_equal(versioned, lookup_side(removals), ["doc_id", "version"], "left")
-        .withColumn("lines", F.when(F.col("removed_lines").isNotNull(), F.split("text", "\n")))
-        .withColumn("text", F.when(F.isnull("lines"), F.col("text")).otherwise(F.concat_ws("\n", F.expr(kept))))
-    )
+    marks = """flatten(transform(removed_lines, (number, at) ->
+        array_append(array_repeat(false, number - coalesce(get(removed_lines, at - 1), -1) - 1), true)))"""
+    kept = F.zip_with(F.split("text", "\n"), F.expr(marks), lambda line, goes: F.when(~goes.eqNullSafe(True), line))
+    shortened = F.when(F.isnull("removed_lines"), F.col("text")).otherwise(F.concat_ws("\n", kept))
+    marked = join_nulls_equal(versioned, lookup_side(removals), ["doc_id", "version"], "left")
+    return marked.withColumn("text", shortened)
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
