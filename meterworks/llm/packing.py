@@ -17,6 +17,7 @@ from meterworks.llm.arrays import bounds_of, list_array, owners, ranges
 from meterworks.llm.cutting_stock import cutting_plan
 from meterworks.llm.frames import parts_of, stored, texts_of
 from meterworks.llm.tokens import Encoder, Vocabulary
+from meterworks.operators.relations import lookup_side
 
 _LENGTH_CLASSES = 512
 _RANK_SHARDS = 1024
@@ -27,7 +28,7 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, with_ids: bo
     workplace = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts_of(batches, 2**22):
+        for part in parts_of(batches, 2**20):
             if "encoder" not in workplace.value:
                 workplace.value["encoder"] = Encoder(vocabulary)
             ids, bounds = workplace.value["encoder"].encode(part["text"])
@@ -44,9 +45,11 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, with_ids: bo
                 "doc_tokens": totals[rows],
             }
             yield pa.record_batch(columns | ({"ids": list_array(ids, cuts)} if with_ids else {}))
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-    return stored(texts_of(docs).mapInArrow(cut, schema), "pieces")
+    pieces = texts_of(docs).mapInArrow(cut, schema)
+    return stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
 
 def _slots(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame:
@@ -62,20 +65,10 @@ def _slots(spark: SparkSession, plan: list[tuple[np.ndarray, int]]) -> DataFrame
     return spark.createDataFrame(pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names))
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
-
-    Columns: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32`` of the ids as little-endian 32-bit
-    numbers, ``doc_tokens``, the ``ids`` themselves if asked for, ``sequence_id`` and ``offset`` in the sequence.
-
-    A null or empty text is its closing id alone. Every row is packed, also if it repeats or has no id. The plan
-    rounds lengths up to a 512th of the capacity, which bounds its size and costs about 0.2% of padding.
-    """
-    if capacity < 1:
-        raise ValueError("a sequence must hold a token")
+def _placements(pieces: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of every ``piece``, worked out without moving its ids."""
     classes = min(capacity, _LENGTH_CLASSES)
-    pieces = _pieces(docs, vocabulary, capacity, with_ids)
-    order = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    order = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "piece"]
     # One length can hold most pieces, so each is ranked in shards, and the shards' counts are added up apart.
     sharded = pieces.selectExpr(
         "*",
@@ -92,10 +85,10 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
     return (
         sharded.join(counts.withColumn("before", before), ["size", "shard"])
         .withColumn("rank", F.col("before") + in_shard)
-        .join(F.broadcast(_slots(docs.sparkSession, cutting_plan(demand))), "size")
+        .join(F.broadcast(_slots(pieces.sparkSession, cutting_plan(demand))), "size")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-        .select(*pieces.columns, "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
+        .select("piece", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
     )
 
 
@@ -112,3 +105,18 @@ def training_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
             "sequence_id", f"concat(flatten(parts.ids), {padding}) AS input_ids", "parts.offset AS offsets", "length"
         )
     )
+
+
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
+    """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
+
+    Columns: ``doc_id``, ``start`` in the document, ``length``, ``ids_crc32`` of the ids as little-endian 32-bit
+    numbers, ``doc_tokens``, the ``ids`` themselves if asked for, ``sequence_id`` and ``offset`` in the sequence.
+
+    A null or empty text is its closing id alone. Every row is packed, also if it repeats or has no id. The plan
+    rounds lengths up to a 512th of the capacity, which bounds its size and costs about 0.2% of padding.
+    """
+    if capacity < 1:
+        raise ValueError("a sequence must hold a token")
+    pieces = _pieces(docs, vocabulary, capacity, with_ids)
+    return pieces.join(lookup_side(_placements(pieces, capacity)), "piece").drop("piece")

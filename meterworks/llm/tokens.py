@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from meterworks.llm.arrays import list_array
 from meterworks.llm.words import buffer_of, range_hashes
 
-_REMEMBERED_WORDS = 3_000_000
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_AT_ONCE = 128
 _BLANK, _ALPHANUMERIC, _OTHER_ASCII, _WIDE = range(4)
 _KINDS = bytes(
