@@ -60,11 +60,12 @@ def _greedy_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(patterns, np.int64).reshape(-1, len(demand)), np.array(uses)
 
 
-def fractional_plan(demand: np.ndarray, gap: float = 2e-4, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def fractional_plan(demand: np.ndarray, gap: float = 2e-4, iterations: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows, and how often to use each: the linear program's optimum to within ``gap``.
 
-    This is the revised simplex method. Each of at most ``rounds`` knapsacks over the dual prices offers one column
-    per size, and those that still lower the cost when their turn comes enter the basis. Every basis meets the demand.
+    This is the revised simplex method. Each of at most ``iterations`` knapsacks over the dual prices offers one
+    column per size, and those that still lower the cost when their turn comes enter the basis. Every basis meets
+    the demand, so stopping early only costs padding.
     """
     capacity, sizes = len(demand) - 1, np.flatnonzero(demand)
     row_of = np.cumsum(demand > 0) - 1
@@ -73,7 +74,7 @@ def fractional_plan(demand: np.ndarray, gap: float = 2e-4, rounds: int = 100) ->
     inverse = np.linalg.inv(patterns[:, sizes].T)
     prices, lower_bound = np.zeros(capacity + 1), demand @ np.arange(capacity + 1) / capacity
     prices[sizes] = inverse.sum(axis=0)
-    for _ in range(rounds if len(sizes) else 0):
+    for _ in range(iterations if len(sizes) else 0):
         worth, chosen = _knapsack(np.where(demand > 0, prices, -np.inf))
         offers = prices[sizes] + worth[capacity - sizes]
         lower_bound = max(lower_bound, uses.sum() / offers.max())

@@ -192,7 +192,7 @@ def _index(passages: DataFrame, idf: np.ndarray, settings: LeakSettings) -> _Ind
 def _leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None, settings: LeakSettings) -> DataFrame:
     """Every confirmed pair of a window and a passage."""
     texts, passages = texts_of(docs), _passages(benchmark, answer, settings)
-    ((words,),) = passages.agg(F.sum(F.size("words"))).collect()
+    ((words,),) = passages.agg(F.sum(F.size("words") + F.size("answer"))).collect()
     if not words:
         return docs.sparkSession.createDataFrame(_LEAKS.empty_table())
     idf = _corpus_idf(texts, settings.window_words)

@@ -2,7 +2,7 @@
 
 Rules find *seeds*: well-formed e-mail addresses, IP addresses, card numbers and phone numbers. Every other token
 that could be an identifier is a *candidate*. The words around seeds and candidates are *patterns*, and patterns
-and values form a bipartite graph (Agichtein and Gravano, "Snowball", 2000). Each round rates a pattern by the
+and values form a bipartite graph (Agichtein and Gravano, "Snowball", 2000). Each iteration rates a pattern by the
 share of its values known to be of one kind, and passes the rating of confident patterns on to their other values.
 """
 
@@ -31,7 +31,7 @@ _CONTEXT_CHARACTERS = 40
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    rounds: int = 3
+    iterations: int = 3
     least_confidence: float = 0.6
     least_support: int = 3
     """Distinct known values of one kind that a pattern must have been seen with."""
@@ -132,7 +132,7 @@ def _bootstrapped(mentions: DataFrame, seeds: DataFrame | None, settings: Bootst
     links = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
     reach = summarized(links, ["pattern"], reach=F.count("*")).where(F.col("reach") >= settings.least_support)
     graph = stored(links.join(reach, "pattern"), "pattern_graph")
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         patterns = (
             graph.join(known, "value")
             .groupBy("pattern", "reach", "kind")

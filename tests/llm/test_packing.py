@@ -46,7 +46,7 @@ def test_column_generation_reaches_a_textbook_optimum():
 
 def test_priced_columns_find_a_perfect_packing_that_the_greedy_start_misses():
     demand = demand_of(100, dict.fromkeys((37, 29, 34, 42, 23, 35), 1000))
-    assert fractional_plan(demand, rounds=0)[1].sum() == pytest.approx(2250)
+    assert fractional_plan(demand, iterations=0)[1].sum() == pytest.approx(2250)
     assert sum(times for _, times in cutting_plan(demand)) == 2000
 
 

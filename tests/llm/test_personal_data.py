@@ -54,9 +54,9 @@ def test_contexts_of_seeds_lead_to_new_values_and_theirs_to_more(spark):
     texts += [f"{verb} 555-02{number:02} now" for number in range(12) for verb in ("Please call", "Or dial")]
     texts += ["Or dial 555-0300 now", "See page 100-120 now", "Please call 4111111111111112 now", "See 555-0200."]
     docs = documents(spark, enumerate(texts))
-    first_round = {f"555-02{number:02}": "phone" for number in range(12)}
-    assert discovered(find_personal_data(docs, settings=Bootstrapping(rounds=1)), texts) == first_round
-    assert discovered(find_personal_data(docs), texts) == first_round | {"555-0300": "phone"}
+    first_iteration = {f"555-02{number:02}": "phone" for number in range(12)}
+    assert discovered(find_personal_data(docs, settings=Bootstrapping(iterations=1)), texts) == first_iteration
+    assert discovered(find_personal_data(docs), texts) == first_iteration | {"555-0300": "phone"}
 
 
 def test_given_seeds_teach_a_new_kind_but_copies_of_one_seed_teach_nothing(spark):
