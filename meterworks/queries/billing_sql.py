@@ -1,7 +1,7 @@
 """Projections, high-usage alerts and billing statistics in DuckDB SQL."""
 
 from meterworks.queries.facts_sql import DAILY_FACTS
-from meterworks.queries.readings_sql import COUNTER_RESETS, METER_ROUTES, SETTLED_READINGS, SETTLED_STEPS, WITH_STATUS
+from meterworks.queries.readings_sql import METER_ROUTES, SETTLED_READINGS, SETTLED_STEPS, WITH_STATUS
 
 
 def _rounded(value: str) -> str:
@@ -133,8 +133,12 @@ UNBILLED_USAGE = f"""
             lag(previous_value) OVER (PARTITION BY feed, meter_id ORDER BY reading_datetime) AS earlier_value
         FROM ({SETTLED_STEPS})
     ), dips AS (
-        SELECT d.* FROM ({COUNTER_RESETS}) d JOIN steps USING (feed, meter_id, reading_datetime)
-        WHERE NOT coalesce(d.reading_value >= earlier_value, false)
+        SELECT d.feed, d.meter_id, d.reading_datetime, d.previous_value, min(later.reading_datetime) AS recovered_at
+        FROM steps d JOIN steps later USING (feed, meter_id)
+        WHERE d.advance < 0 AND NOT coalesce(d.reading_value >= d.earlier_value, false)
+            AND later.reading_datetime BETWEEN d.reading_datetime AND d.reading_datetime + INTERVAL 7 DAYS
+            AND later.reading_value >= d.previous_value
+        GROUP BY ALL
     ), advances AS (
         SELECT *, if(next_value >= previous_value, least(next_value, reading_value), reading_value) - greatest(
             previous_value,
@@ -145,12 +149,13 @@ UNBILLED_USAGE = f"""
     ), usage AS (
         SELECT meter_id, min(greatest(coalesce(previous_time, reading_datetime), last_read_time)) AS metered_from,
             max(reading_datetime) AS metered_until,
-            sum(greatest(rise, 0) * gallons_per_unit * least(1, (epoch_us(reading_datetime) - epoch_us(last_read_time))
-                / (epoch_us(reading_datetime) - epoch_us(previous_time)))) AS unbilled_gallons
+            list(greatest(rise, 0) * gallons_per_unit * least(1, (epoch_us(reading_datetime) - epoch_us(last_read_time))
+                / (epoch_us(reading_datetime) - epoch_us(previous_time)))) AS gallons
         FROM advances JOIN ({_MAIN_FEEDS}) USING (feed, meter_id) JOIN fleet USING (meter_id)
         WHERE last_read_time IS NULL OR reading_datetime > last_read_time GROUP BY 1
     )
-    SELECT meter_id, last_read_time, feed, metered_from, metered_until, unbilled_gallons,
+    SELECT meter_id, last_read_time, feed, metered_from, metered_until,
+        list_sum(gallons) AS unbilled_gallons, list_max(gallons) AS largest_step_gallons,
         CASE WHEN unbilled_gallons IS NULL THEN 'no_readings' WHEN last_read_time IS NULL THEN 'never_billed'
             WHEN metered_from > last_read_time THEN 'partial' ELSE 'metered' END AS status
     FROM fleet LEFT JOIN ({_MAIN_FEEDS}) USING (meter_id) LEFT JOIN usage USING (meter_id)"""
