@@ -68,10 +68,12 @@ class _Filters:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Every line that is not blank, with a ``place`` that sorts in reading order and a 96-bit identity."""
+    # Trimming walks the whole line, so the first character decides wherever it can.
+    has_token = (F.ascii("line") > ord(" ")) | (F.btrim("line", F.lit(" \t\r")) != "")
     return (
         texts.selectExpr("doc_id", "xxhash64(text) AS version", "text")
         .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.btrim("line", F.lit(" \t\r")) != "")
+        .where(has_token)
         .selectExpr(
             "struct(doc_id IS NULL AS unnamed, doc_id, version, number) AS place",
             "xxhash64(line) AS line_hash",
