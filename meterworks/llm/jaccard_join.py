@@ -17,11 +17,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import bounds_of, list_array, mix, owners, ranges, reduce_runs, struct_array
-from meterworks.llm.frames import isolated, over_texts, stored, text_key, texts_of
+from meterworks.llm.frames import isolated, over_texts, stored, text_key, texts_of, with_estimates
 from meterworks.llm.words import shingles, spaced_words
 from meterworks.operators.graph import smallest_connected
 from meterworks.operators.relations import join_nulls_equal, lookup_side, summarized
@@ -97,9 +97,19 @@ def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sets_worth_joining(texts: DataFrame, outlines: DataFrame, similarity: Similarity) -> DataFrame:
     """``set_id`` and all ``tokens`` of the sets whose heads share as much with other heads as a link implies."""
-    postings = outlines.select("set_id", F.explode("head").alias("token"))
-    shared = summarized(postings, ["token"], shared=F.min("set_id") < F.max("set_id")).where("shared")
-    hits = postings.join(shared.hint("shuffle_hash"), "token").groupBy("set_id").agg(F.count("*").alias("hits"))
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "set_id", F.explode("head").alias("token"))
+
+    same_token = Window.partitionBy("token", "salt")
+    hits = (
+        with_estimates(outlines, postings, "token")
+        .selectExpr("token", "IF(estimate IS NULL, NULL, hash(doc_id, set_id)) AS salt", "set_id")
+        .withColumn("shared", F.min("set_id").over(same_token) < F.max("set_id").over(same_token))
+        .where("shared OR salt IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("hits"))
+    )
     examples = (
         outlines.groupBy("set_id", "size")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("example"))
@@ -123,11 +133,17 @@ def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     The family is a MinHash over the shingles that are about as frequent as the set's lower quartile. That skips
     a copy's own edits as well as boilerplate, so near copies agree on it far more often than on a plain MinHash.
     """
-    postings = sets.selectExpr("set_id", "CAST(size(tokens) AS LONG) AS size", "explode(tokens) AS token")
-    frequencies = summarized(postings, ["token"], holders=F.count("*")).where("holders > 1")
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("set_id", "CAST(size(tokens) AS LONG) AS size", "explode(tokens) AS token")
+
+    same_token = Window.partitionBy("token", F.expr("IF(estimate IS NULL, NULL, set_id)"))
     usual = "filter(shared, entry -> entry.holders * 2 > usual AND entry.holders < usual * 2)"
     return stored(
-        postings.join(frequencies.hint("shuffle_hash"), "token")
+        with_estimates(sets, postings, "token")
+        .withColumn("holders", F.coalesce("estimate", F.count("*").over(same_token)))
+        .where("holders > 1")
+        .repartition("set_id")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
         .where(f"size(shared) >= {similarity.least_overlap('size')}")
@@ -300,7 +316,7 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
     classes, key = _classes(docs, similarity), ["doc_id", "text_key"]
     versions = classes.groupBy(*key, "size", "root").agg(F.count("*").alias("copies"))
     first = F.expr("min(struct(doc_id IS NULL, doc_id, text_key, copies > 1 AS repeats)) AS first")
-    keepers = versions.where("size > 0").groupBy("root").agg(first).select("first.doc_id", "first.text_key", "first.repeats")
+    keepers = versions.where("size > 0").groupBy("root").agg(first).select("first.*").select(*key, "repeats")
     keepers = stored(keepers.union(versions.where("size = 0").selectExpr(*key, "false")), "kept_documents")
 
     rows = isolated(docs, "doc_id", "text")
