@@ -1,5 +1,7 @@
 """DataFrame helpers that the text operators share."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -61,11 +63,20 @@ def with_estimates(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame
     return postings_of(rows).join(F.broadcast(stored(estimates, "frequent_keys")), key, "left")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and what they keep counts for the executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def parts_of(batches: Iterable[pa.RecordBatch], size: int = 2**19) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``."""
     for batch in batches:
         for part in slices(batch["text"], size):
             yield batch[part]
+        del batch
+        release_memory()
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import bounds_of, list_array, owners, ranges
 from meterworks.llm.cutting_stock import cutting_plan
-from meterworks.llm.frames import parts_of, stored, texts_of
+from meterworks.llm.frames import parts_of, release_memory, stored, texts_of
 from meterworks.llm.tokens import Encoder, Vocabulary
 from meterworks.operators.relations import lookup_side
 
@@ -31,6 +31,7 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, with_ids: bo
         for part in parts_of(batches, 2**20):
             if "encoder" not in workplace.value:
                 workplace.value["encoder"] = Encoder(vocabulary)
+                release_memory()
             ids, bounds = workplace.value["encoder"].encode(part["text"])
             ids, totals = np.insert(ids, bounds[1:], vocabulary.end_id).astype("<i4"), np.diff(bounds).astype(int) + 1
             counts = -(-totals // capacity)
@@ -45,7 +46,7 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, with_ids: bo
                 "doc_tokens": totals[rows],
             }
             yield pa.record_batch(columns | ({"ids": list_array(ids, cuts)} if with_ids else {}))
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     pieces = texts_of(docs).mapInArrow(cut, schema)
@@ -92,21 +93,6 @@ def _placements(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def training_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, ``input_ids``, the ``offsets`` of its pieces and its real ``length``.
-
-    A sequence is padded to ``capacity`` unless its length is a power of two.
-    """
-    padding = f"array_repeat({pad_id}, IF(bit_count(length) = 1, 0, CAST({capacity} - length AS INT)))"
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"), F.sum("length").alias("length"))
-        .selectExpr(
-            "sequence_id", f"concat(flatten(parts.ids), {padding}) AS input_ids", "parts.offset AS offsets", "length"
-        )
-    )
-
-
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -120,3 +106,18 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
         raise ValueError("a sequence must hold a token")
     pieces = _pieces(docs, vocabulary, capacity, with_ids)
     return pieces.join(lookup_side(_placements(pieces, capacity)), "piece").drop("piece")
+
+
+def training_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Join packed pieces into ``sequence_id``, ``input_ids``, the ``offsets`` of its pieces and its real ``length``.
+
+    A sequence is padded to ``capacity`` unless its length is a power of two.
+    """
+    padding = f"array_repeat({pad_id}, IF(bit_count(length) = 1, 0, CAST({capacity} - length AS INT)))"
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"), F.sum("length").alias("length"))
+        .selectExpr(
+            "sequence_id", f"concat(flatten(parts.ids), {padding}) AS input_ids", "parts.offset AS offsets", "length"
+        )
+    )
