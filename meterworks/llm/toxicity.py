@@ -1,14 +1,16 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-Each word scores the log-odds between toxic and clean texts under a Dirichlet prior, less a small cost. One scan
-finds all maximal segments (Ruzzo and Tompa, 1999). In clean text such segments arrive at a steady rate with
-exponentially distributed scores, so the best of a text follows a Gumbel law (Karlin and Altschul, 1990). That
-law gives each passage a p-value which allows for the length of its text, and a logistic curve turns a text's
-summed surprise into a probability.
+Each word scores the log-odds between toxic and clean texts under a Dirichlet prior, less a small cost. Where its
+stem scores more, that counts, so the rare forms of an insult share their evidence. One scan finds all maximal
+segments (Ruzzo and Tompa, 1999). In clean text such segments arrive at a steady rate with exponentially
+distributed scores, so the best of a text follows a Gumbel law (Karlin and Altschul, 1990). That law gives each
+passage a p-value which allows for the length of its text, and a logistic curve turns a text's summed surprise
+into a probability.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import list_array, mix, owners, reduce_runs, struct_array
 from meterworks.llm.frames import binary_labels, isolated, over_texts, parts_of, stored, text_key, texts_of
-from meterworks.llm.words import Words, code_point_offsets, plain_words, shingles, slices
+from meterworks.llm.words import Words, code_point_offsets, plain_words, shingles, slices, stemmed_words
 
 _ASSESSMENT = "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 
@@ -32,8 +34,12 @@ class ToxicitySettings:
     max_lexicon_words: int = 500_000
     prior_strength: float = 5.0
     """Pseudo-documents per word, shared between the classes as all words are."""
-    least_log_odds: float = 1.6
-    """Weaker words count as neutral, so that topic and language cannot add up to a passage."""
+    stem_bytes: int = 6
+    noise_floors: tuple[float, ...] = (1.2, 1.6, 2.0, 2.4, 2.8, 3.2, 3.6)
+    """Log-odds below the floor count as neutral, so that topic and language cannot add up to a passage.
+
+    The fit takes the floor that predicts its own examples best when each is left out. More labels allow a higher one.
+    """
     word_cost: float = 0.1
     significance: float = 0.05
     """The p-value up to which a segment is reported as a passage."""
@@ -41,14 +47,23 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Log-odds by word hash. The last entry of ``log_odds`` is the 0 of all other words."""
+    """Log-odds by the hash of a word or stem. The last entry of ``log_odds`` is the 0 of all others."""
 
-    words: pd.Index
+    terms: pd.Index
     log_odds: np.ndarray
 
-    def segments(self, words: Words, word_cost: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def above(self, floor: float) -> Self:
+        kept = np.flatnonzero(self.log_odds[:-1] >= floor)
+        return type(self)(self.terms[kept], np.append(self.log_odds[kept], 0.0))
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        return self.log_odds[self.terms.get_indexer(hashes.view(np.int64))]
+
+    def segments(
+        self, words: Words, stems: np.ndarray, word_cost: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The text, first word, last word and score of every maximal segment."""
-        scores = self.log_odds[self.words.get_indexer(words.hashes.view(np.int64))] - word_cost
+        scores = np.maximum(self.look_up(words.hashes), self.look_up(stems)) - word_cost
         found = []
         for row in np.flatnonzero(reduce_runs(np.maximum, scores, words.bounds) > 0):
             origin = words.bounds[row]
@@ -100,8 +115,8 @@ class ToxicityModel:
     curve: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        rows, firsts, lasts, scores = self.lexicon.segments(words, self.settings.word_cost)
+        words, stems = stemmed_words(texts, self.settings.stem_bytes)
+        rows, firsts, lasts, scores = self.lexicon.segments(words, stems, self.settings.word_cost)
         surprise = self.law.surprise(scores, np.diff(words.bounds)[rows])
         shown = surprise >= -np.log(self.settings.significance)
         places = np.stack((words.starts[firsts[shown]], words.ends[lasts[shown]]))
@@ -158,20 +173,20 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return rows.join(F.broadcast(firsts), "place", "left_semi").select("text", "label")
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """Per ``word``: how many ``toxic`` and ``clean`` examples hold it."""
+def _term_counts(examples: DataFrame, stem_bytes: int) -> DataFrame:
+    """Per ``term``, which is a word or a stem: how many ``toxic`` and ``clean`` examples hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts_of(batches, 2**22):
-            words = plain_words(part["text"])
-            rows = owners(words.bounds)
-            first = ~pd.Index(words.hashes + mix(rows.astype(np.uint64))).duplicated()
-            codes, distinct = pd.factorize(words.hashes[first].view(np.int64))
+        for part in parts_of(batches, 2**21):
+            words, stems = stemmed_words(part["text"], stem_bytes)
+            terms, rows = np.concatenate((words.hashes, stems)), np.tile(owners(words.bounds), 2)
+            first = ~pd.Index(terms + mix(rows.astype(np.uint64))).duplicated()
+            codes, distinct = pd.factorize(terms[first].view(np.int64))
             toxic = np.bincount(codes, part["label"].to_numpy()[rows[first]]).astype(np.int64)
-            yield pa.record_batch({"word": distinct, "toxic": toxic, "clean": np.bincount(codes) - toxic})
+            yield pa.record_batch({"term": distinct, "toxic": toxic, "clean": np.bincount(codes) - toxic})
 
-    partial = examples.mapInArrow(count, "word long, toxic long, clean long")
-    return stored(partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "words")
+    partial = examples.mapInArrow(count, "term long, toxic long, clean long")
+    return stored(partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
 
 
 def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
@@ -182,45 +197,67 @@ def _lexicons(counts: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
     def log_odds(fewer_toxic: int, fewer_clean: int) -> Column:
         in_toxic = F.greatest(F.col("toxic") - fewer_toxic, F.lit(0)) / share + settings.prior_strength
         in_clean = F.greatest(F.col("clean") - fewer_clean, F.lit(0)) / (1 - share) + settings.prior_strength
-        odds = F.log(in_toxic / in_clean)
-        return F.when(odds >= settings.least_log_odds, odds).otherwise(0.0)
+        return F.log(in_toxic / in_clean)
 
     variants = {"without_clean": log_odds(0, 1), "without_toxic": log_odds(1, 0), "whole": log_odds(0, 0)}
-    telling = counts.withColumns(variants).where("without_clean > 0").orderBy(F.desc("without_clean"), "word")
-    table = telling.limit(settings.max_lexicon_words).toArrow()
-    words = pd.Index(table["word"].to_numpy())
-    return [Lexicon(words, np.append(table[name].to_numpy(), 0.0)) for name in variants]
+    telling = counts.withColumns(variants).where(F.col("without_clean") >= min(settings.noise_floors))
+    table = telling.orderBy(F.desc("without_clean"), "term").limit(settings.max_lexicon_words).toArrow()
+    terms = pd.Index(table["term"].to_numpy())
+    return [Lexicon(terms, np.append(table[name].to_numpy(), 0.0)) for name in variants]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``label``: 1 for toxic) names.
+def _left_out_scores(examples: DataFrame, left_out: list[Lexicon], settings: ToxicitySettings) -> pa.Table:
+    """Per example and noise ``floor``: its ``label``, its ``words`` and the ``scores`` of its segments.
 
-    For calibration every example is scored as if it had been left out. Null labels and ids are ignored, and
-    contradicting labels go by majority. Without any labels the model gives every text the same low score.
+    ``left_out`` holds the lexicon for each label, so that no example is scored by its own counts.
     """
-    examples = _examples(docs, labels, settings.max_training_rows)
-    *left_out, lexicon = _lexicons(_word_counts(examples), settings)
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_label = [{floor: lexicon.above(floor) for floor in settings.noise_floors} for lexicon in left_out]
         for batch in batches:
-            for label, variant in enumerate(left_out):
+            for label, by_floor in enumerate(by_label):
                 texts = batch["text"].filter(batch["label"].to_numpy() == label)
                 for part in slices(texts):
-                    words = plain_words(texts[part])
-                    rows, _, _, scores = variant.segments(words, settings.word_cost)
+                    words, stems = stemmed_words(texts[part], settings.stem_bytes)
                     sizes = np.diff(words.bounds)
-                    by_text = list_array(scores, np.searchsorted(rows, np.arange(len(sizes) + 1)))
-                    yield pa.record_batch({"label": np.full(len(sizes), label), "words": sizes, "scores": by_text})
+                    known = {"label": np.full(len(sizes), label), "words": sizes}
+                    for floor, lexicon in by_floor.items():
+                        rows, _, _, scores = lexicon.segments(words, stems, settings.word_cost)
+                        by_text = list_array(scores, np.searchsorted(rows, np.arange(len(sizes) + 1)))
+                        yield pa.record_batch(known | {"floor": np.full(len(sizes), floor, float), "scores": by_text})
+
+    return examples.mapInArrow(rescore, "label long, words long, floor double, scores array<double>").toArrow()
 
-    table = examples.mapInArrow(rescore, "label long, words long, scores array<double>").toArrow()
-    toxic, sizes, by_text = table["label"].to_numpy(), table["words"].to_numpy(), table["scores"].combine_chunks()
+
+def _calibration(left_out: pa.Table, least_score: float) -> tuple[ExtremeValueLaw, np.ndarray, float]:
+    """The law and the curve for the scores under one noise floor, and the squared error of their predictions."""
+    toxic, sizes = left_out["label"].to_numpy(), left_out["words"].to_numpy()
+    by_text = left_out["scores"].combine_chunks()
     rows, scores = by_text.value_parent_indices().to_numpy(), by_text.flatten().to_numpy()
-    floor = settings.least_log_odds - settings.word_cost
-    excess = scores[toxic[rows] == 0] - floor
     # One imagined segment in a thousand words, one unit above the floor, keeps the law defined without examples.
-    law = ExtremeValueLaw((len(excess) + 1) / (sizes[toxic == 0].sum() + 1000), floor, np.append(excess, 1.0).mean())
-    curve = _fit_curve(_evidence(rows, law.surprise(scores, sizes[rows]), len(sizes)), toxic)
-    return ToxicityModel(settings, lexicon, law, curve)
+    excess = np.append(scores[toxic[rows] == 0] - least_score, 1.0)
+    law = ExtremeValueLaw(len(excess) / (sizes[toxic == 0].sum() + 1000), least_score, excess.mean())
+    evidence = _evidence(rows, law.surprise(scores, sizes[rows]), len(sizes))
+    curve = _fit_curve(evidence, toxic)
+    return law, curve, np.square(toxic - _logistic(evidence @ curve)).sum()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (``doc_id``, ``label``: 1 for toxic) names.
+
+    For the choice of the noise floor and for calibration, every example is scored as if it had been left out. Null
+    labels and ids are ignored, contradicting labels go by majority, and of equally good floors the first is taken.
+    Without any labels the model gives every text the same low score.
+    """
+    examples = _examples(docs, labels, settings.max_training_rows)
+    *left_out, lexicon = _lexicons(_term_counts(examples, settings.stem_bytes), settings)
+    scores = _left_out_scores(examples, left_out, settings)
+    trials = [
+        (floor, *_calibration(scores.filter(scores["floor"].to_numpy() == floor), floor - settings.word_cost))
+        for floor in settings.noise_floors
+    ]
+    floor, law, curve, _ = min(trials, key=lambda trial: trial[-1])
+    return ToxicityModel(settings, lexicon.above(floor), law, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -95,6 +95,15 @@ def plain_words(texts: pa.Array) -> Words:
     return _words(plain_buffer(texts))
 
 
+def stemmed_words(texts: pa.Array, stem_bytes: int) -> tuple[Words, np.ndarray]:
+    """The ``plain_words``, and a hash of the first bytes of each. A shorter word is its own stem."""
+    buffer = plain_buffer(texts)
+    words = _words(buffer)
+    stems, long = words.hashes.copy(), np.flatnonzero(words.ends - words.starts >= stem_bytes)
+    stems[long] = mix(range_hashes(buffer.data, words.starts[long], np.full(len(long), stem_bytes)))
+    return words, stems
+
+
 def code_point_offsets(texts: pa.Array, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Turn byte places of ``plain_words`` into code points from the start of the given rows' texts."""
     buffer = buffer_of(pc.utf8_lower(texts))

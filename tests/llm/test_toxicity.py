@@ -70,6 +70,23 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words_and_odd_rows_stay(s
     assert Counter(passed_through(kept)) == Counter(clean)
 
 
+def test_an_unseen_form_of_an_insult_is_found_by_its_stem(spark, model):
+    text = "ba ke blathering lo blathers ni"
+    (row,) = score_toxicity(documents(spark, [(1, text)]), model).collect()
+    assert row.score > 0.5
+    assert [text[passage.start : passage.end] for passage in row.passages] == ["blathering lo blathers"]
+
+
+def test_the_noise_floor_is_set_between_topic_words_and_insults(spark):
+    rng = random.Random(3)
+    topic = {doc: "football " * 5 if doc % 5 == 0 or doc % 7 == 0 else "" for doc in range(400)}
+    docs = documents(spark, [(doc, topic[doc] + text) for doc, text in labelled_texts(3)])
+    labels = labels_of(spark, [(doc, int(doc % 5 == 0)) for doc in topic])
+    model = fit_toxicity(docs, labels, ToxicitySettings(noise_floors=(1.2, 3.0, 9.0)))
+    fan, abuser = (1, "football " * 30 + prose(rng, 20)), (2, insulting(rng, 50))
+    assert passed_through(without_toxic(documents(spark, [fan, abuser]), model)) == [fan]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "grok zug"), (2, None)])
     model = fit_toxicity(docs, labels_of(spark, []), ToxicitySettings(max_training_rows=1))
