@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterworks.llm.arrays import bounds_of, list_array, mix, owners, ranges, reduce_runs, struct_array
@@ -242,8 +242,8 @@ def _spanning_forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
         left_roots = lowered
 
 
-def _opened(visitors: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect each visitor of a group with all members that it is linked to."""
+def _blocks(visitors: DataFrame, members: DataFrame, similarity: Similarity, *carried: str) -> GroupedData:
+    """Blocks of bounded size, in exactly one of which each visitor of a group meets each of its members."""
     weight = f"greatest(size(tokens) / {similarity.block_shingles}, {1 / _BLOCK_SETS})"
     blocks = F.expr(f"CAST(ceil(sum({weight})) AS INT)")
     heights = summarized(visitors, ["group_id"], n_rows=blocks)
@@ -258,16 +258,28 @@ def _opened(visitors: DataFrame, members: DataFrame, similarity: Similarity) ->
             "set_id",
             "size",
             "tokens",
+            *carried,
         )
 
-    def compare(block: pa.Table) -> pa.Table:
-        left, right = block.filter(block["visits"]), block.filter(pc.invert(block["visits"]))
-        overlaps = _overlaps(left["tokens"], right["tokens"])
-        linked = similarity.links(overlaps, left["size"].to_numpy()[:, None], right["size"].to_numpy())
+    both = dealt(visitors, True, "row", "column").unionByName(dealt(members, False, "column", "row"))
+    return both.groupBy("group_id", "block_row", "block_column")
+
+
+def _compared(block: pa.Table, similarity: Similarity) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A block's visitors, its members, and which of them link."""
+    left, right = block.filter(block["visits"]), block.filter(pc.invert(block["visits"]))
+    overlaps = _overlaps(left["tokens"], right["tokens"])
+    return left, right, similarity.links(overlaps, left["size"].to_numpy()[:, None], right["size"].to_numpy())
+
+
+def _opened(visitors: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect each visitor of a group with all members that it is linked to."""
+
+    def connect(block: pa.Table) -> pa.Table:
+        left, right, linked = _compared(block, similarity)
         return _spanning_forest(linked, left["set_id"].to_numpy(), right["set_id"].to_numpy())
 
-    both = dealt(visitors, True, "row", "column").unionByName(dealt(members, False, "column", "row"))
-    return both.groupBy("group_id", "block_row", "block_column").applyInArrow(compare, "set_id long, partner long")
+    return _blocks(visitors, members, similarity).applyInArrow(connect, "set_id long, partner long")
 
 
 def _edges(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -284,27 +296,56 @@ def _edges(members: DataFrame, similarity: Similarity) -> DataFrame:
     return led.union(_opened(visits.where("NOT settled"), members, similarity))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``doc_id``, ``text_key``, ``size`` and the ``root`` set of its component."""
+def _link_counts(outlines: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``set_id`` with shingles, as ``n_links``: how many other rows a row with that set is linked to."""
+    copies = outlines.where("size > 0").groupBy("set_id").agg(F.count("*").alias("copies"))
+    residents = members.join(copies, "set_id").withColumn("own_group", F.col("group_id"))
+    residents = stored(residents.drop("leader"), "counted_sets")
+    guests = _qualifying(members, similarity).drop("leader").join(residents.drop("group_id"), "set_id")
+    visitors = residents.unionByName(stored(guests.where("group_id != own_group"), "group_guests"))
+
+    def count(block: pa.Table) -> pa.Table:
+        left, right, linked = _compared(block, similarity)
+        left_ids, right_ids = left["set_id"].to_numpy(), right["set_id"].to_numpy()
+        linked &= left_ids[:, None] != right_ids
+        # Two members of one group visit each other, but a guest's visit is not returned and so counts for both.
+        unreturned = left["copies"].to_numpy() * (left["own_group"].to_numpy() != left["group_id"].to_numpy())
+        links = np.concatenate((linked @ right["copies"].to_numpy(), unreturned @ linked))
+        return pa.table({"set_id": np.concatenate((left_ids, right_ids)), "links": links})
+
+    blocks = _blocks(visitors, residents, similarity, "copies", "own_group")
+    links = blocks.applyInArrow(count, "set_id long, links long").union(copies.selectExpr("set_id", "copies - 1"))
+    return summarized(links, ["set_id"], n_links=F.sum("links"))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
+    """Per row: ``doc_id``, ``text_key``, ``size``, the ``root`` set of its component and, if asked, ``n_links``."""
     texts = texts_of(docs)
     outlines = _outlines(texts, similarity)
     members = _grouped(_families(_sets_worth_joining(texts, outlines, similarity), similarity), similarity)
     roots = smallest_connected(_edges(members, similarity)).withColumnRenamed("node", "set_id")
     rooted = outlines.join(roots, "set_id", "left")
-    return stored(rooted.selectExpr("doc_id", "text_key", "size", "coalesce(root, set_id) AS root"), "shingle_classes")
+    columns = ["doc_id", "text_key", "size", "coalesce(root, set_id) AS root"]
+    if count_links:
+        rooted = rooted.join(_link_counts(outlines, members, similarity), "set_id", "left")
+        columns.append("zeroifnull(n_links) AS n_links")
+    return stored(rooted.selectExpr(*columns), "shingle_classes")
 
 
-def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``, the rows in its component.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and null only if all of those are null. A text
     that is null or has no words has no shingles and links with nothing. Repeated rows link with each other.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row is linked to. Equal sets are only
+    counted, but a family's different sets must then all be compared: in bounded blocks, yet in quadratic time.
     """
-    classes = _classes(docs, similarity)
-    worded = classes.where("size > 0")
+    classes, links = _classes(docs, similarity, count_links), ["n_links"] if count_links else []
+    worded, wordless = classes.where("size > 0"), classes.where("size = 0")
     components = summarized(worded, ["root"], component_id=F.min("doc_id"), component_size=F.count("*"))
-    linked = worded.join(components, "root").select("doc_id", "size", "component_id", "component_size")
-    alone = classes.where("size = 0").selectExpr("doc_id", "size", "doc_id AS component_id", "1L AS component_size")
+    linked = worded.join(components, "root").select("doc_id", "size", "component_id", "component_size", *links)
+    alone = wordless.selectExpr("doc_id", "size", "doc_id AS component_id", "1L AS component_size", *links)
     return linked.unionByName(alone).withColumnRenamed("size", "n_shingles")
 
 

@@ -13,14 +13,22 @@ from tests.compare import rows_of
 from tests.llm.corpus import VOCABULARY, documents, edited, odd_rows, passed_through, prose
 
 
+def shingle_sets(texts, width):
+    words = [(text or "").split() for text in texts]
+    return [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in words]
+
+
+def all_links(sets, threshold):
+    pairs = combinations(enumerate(sets), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if one and len(one & other) >= threshold * len(one | other)]
+
+
 def brute_force(texts, width, threshold):
-    words = [text.split() for text in texts]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = shingle_sets(texts, width)
     component = list(range(len(sets)))
-    for a, b in combinations(range(len(sets)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
-            low, high = sorted((component[a], component[b]))
-            component = [low if label == high else label for label in component]
+    for a, b in all_links(sets, threshold):
+        low, high = sorted((component[a], component[b]))
+        component = [low if label == high else label for label in component]
     return [(doc, len(sets[doc]), label, component.count(label)) for doc, label in enumerate(component)]
 
 
@@ -46,6 +54,15 @@ def test_components_equal_those_of_all_links(spark, monkeypatch, width, threshol
     assert rows_of(found) == brute_force(texts, width, Fraction(threshold))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    rows = [*enumerate(families(random.Random(4))), *odd_rows()]
+    links = all_links(shingle_sets([text for _, text in rows], 3), Fraction("0.85"))
+    counts = Counter(end for link in links for end in link)
+    found = similar_components(documents(spark, rows), Similarity(3, 0.85, block_shingles=2000), count_links=True)
+    expected = Counter((doc_id, counts[place]) for place, (doc_id, _) in enumerate(rows))
+    assert Counter(rows_of(found, "doc_id", "n_links")) == expected
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_their_own_components(spark):
     texts = [" ".join(VOCABULARY[first:end]) for first, end in ((0, 102), (0, 92), (200, 302), (200, 291))]
     rows = [*enumerate(texts), (4, "É b"), (5, "é B"), (6, "é\tb"), *odd_rows()]
