@@ -121,10 +121,7 @@ def reporting_meter_counts(readings: DataFrame, spans: tuple[int, ...] = (1, 7,
 
 def dominant_meter_ids(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """The meter ids that hold more than a share of their feed's rows, counted exactly."""
-    sizes = readings.groupBy("feed").agg(F.count("*").alias("feed_rows"))
-    return (
-        readings.groupBy(*METER)
-        .agg(F.count("*").alias("estimated_rows"))
-        .join(F.broadcast(sizes), "feed")
-        .where(F.col("estimated_rows") > F.col("feed_rows") * share)
-    )
+    counts = readings.groupBy(*METER).agg(F.count("*").alias("estimated_rows"))
+    # Summing the meters' counts lets both sides of the join share one scan and its shuffle.
+    sizes = counts.groupBy("feed").agg(F.sum("estimated_rows").alias("feed_rows"))
+    return counts.join(F.broadcast(sizes), "feed").where(F.col("estimated_rows") > F.col("feed_rows") * share)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators.relations import BROADCAST_BYTES_CONF, summarized
 from meterworks.plans.facts import FEED_A, FEED_B, FactSource
+from meterworks.queries.readings import dominant_meter_ids
 from meterworks.sources.inputs import Inputs
 from tests.compare import plan_of, rows_of
 from tests.tables import RUN_TIME, household, inputs_of, january, reading_b
@@ -61,6 +62,13 @@ def test_links_beyond_the_bound_are_not_broadcast(source):
     assert "BroadcastExchange" not in operators(plan_of(source.hourly()))
 
 
+def test_dominant_ids_and_feed_sizes_come_from_one_scan_of_each_feed(spark, messy_dir):
+    dominant = dominant_meter_ids(spark, messy_dir)
+    assert dominant.collect()
+    executed = plan_of(dominant).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 2
+
+
 def test_a_stored_table_is_pruned_by_feed_and_day(warehouse):
     plan = plan_of(warehouse.reads_hourly.read("a", first_day=RUN_TIME.date()))
     assert re.search(r"PartitionFilters: .*feed#\d+ = a.*reading_date#\d+ >= 2024-01-31", plan)
