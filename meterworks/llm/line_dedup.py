@@ -181,7 +181,7 @@ def _searched(probes: DataFrame, earlier: DataFrame, condition: Column) -> DataF
     return probes.join(others, F.expr("head = other_head AND shard = other_shard") & condition, "left_semi")
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``version`` (the text's ``xxhash64``) and ``number`` (from 0) of each line with an earlier match.
 
     Two lines match if the Jaccard similarity of their token sets is at least ``threshold``. The earlier line
@@ -236,7 +236,7 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     return marked.withColumn("text", shortened)
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id``, ``text`` without its ``repeated_lines``, and their numbers as ``removed_lines``.
 
     A null or empty text stays as it is, and a text of repeats alone becomes empty.
@@ -245,7 +245,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     return rewritten.selectExpr("doc_id", "text", "coalesce(removed_lines, array()) AS removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with all their columns, shortened as by ``remove_repeated_lines``.
 
     A document that lost all its words goes; one that had none stays. ``n_chars``, if there, follows the text.

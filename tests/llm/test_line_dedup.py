@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterworks.llm import frames
-from meterworks.llm.line_dedup import remove_repeated_lines, without_repeated_lines
+from meterworks.llm.line_dedup import remove_repeated_lines, repeated_lines, without_repeated_lines
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, edited, odd_rows, passed_through, prose
 
@@ -41,6 +41,14 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, threshol
     assert rows_of(result) == brute_force(texts, Fraction(threshold))
 
 
+def test_by_default_one_replaced_word_in_nine_is_a_repeat_and_one_in_eight_is_not(spark):
+    rows = list(enumerate(["a b c d e f g h i", "a b c d e f g h j", "k l m n o p q r", "k l m n o p q s"]))
+    docs = documents(spark, rows)
+    assert rows_of(repeated_lines(docs), "doc_id", "number") == [(1, 0)]
+    assert rows_of(remove_repeated_lines(docs), "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, []), (3, [])]
+    assert sorted(passed_through(without_repeated_lines(docs))) == [rows[0], *rows[2:]]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_stay_and_an_emptied_document_goes(spark):
     rows = [(2, "a b\n\nb a"), (None, "c\nA B"), (1, "a b\nd"), *odd_rows()]
