@@ -4,6 +4,9 @@ Benchmark items are cut into passages and weighted by TF-IDF, with frequencies f
 SVD of those passages spans the latent space. Every overlapping window of every document is folded into it and
 compared with the passages by cosine. A candidate is confirmed by its longest common subsequence (LCS) of words
 with the passage: a long one suffices, and a shorter one, as paraphrases leave, if the item's answer stands nearby.
+
+A long verbatim run of an item's words is a leak too. It may be too small a part of its window and passage to show
+in their cosine, so every run of every document is looked up by its hash instead.
 """
 
 import math
@@ -24,6 +27,7 @@ from meterworks.operators.relations import lookup_side, summarized, union_all
 
 _TERM_BITS = 20
 _PASSAGES_AT_ONCE = 1024
+_RUN_BASE = 0x9E3779B97F4A7C15
 _LEAKS = pa.schema(
     {
         "text_key": pa.binary(),
@@ -39,7 +43,7 @@ _LEAKS = pa.schema(
 @dataclass(frozen=True)
 class LeakSettings:
     window_words: int = 32
-    """Windows overlap by half. Items are cut evenly into passages of at most two windows."""
+    """Windows overlap by half. So do the even passages, of at most two windows, into which items are cut."""
     least_item_words: int = 5
     """Shorter items occur in any text by chance and are not searched for."""
     rank: int = 128
@@ -52,6 +56,8 @@ class LeakSettings:
     answer_share: float = 0.75
     shard_words: int = 50_000
     """A larger benchmark is searched in shards of about this size, which bounds what is fetched and broadcast."""
+    run_words: int = 13
+    """So many consecutive words of an item prove a leak. Passages are lengthened if need be to hold every such run."""
 
 
 def lcs_length(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -80,6 +86,15 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, SparseRo
     return rows, starts, _term_counts(words.hashes, starts, np.minimum(width, words.bounds[rows + 1] - starts))
 
 
+def _runs(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every run of ``width`` words within one text."""
+    rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    for step in range(width):
+        rolled = rolled * _RUN_BASE + hashes[step : step + len(rolled)]
+    firsts = ranges(bounds[:-1], (np.diff(bounds) - width + 1).clip(min=0))
+    return firsts, rolled[firsts]
+
+
 def _corpus_idf(texts: DataFrame, width: int) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         rows, _, counts = _windows(plain_words(batch["text"]), width)
@@ -97,9 +112,11 @@ def _passages(benchmark: DataFrame, answer: str | None, settings: LeakSettings)
         for part in parts_of(batches):
             words, answers = plain_words(part["text"]), plain_words(part["answer"])
             sizes = np.diff(words.bounds)
-            counts = -(-sizes // (2 * settings.window_words)) * (sizes >= settings.least_item_words)
+            halves = 2 * -(-sizes // (2 * settings.window_words))
+            counts = (halves - 1).clip(min=0) * (sizes >= settings.least_item_words)
             rows, numbers = owners(bounds_of(counts)), ranges(0, counts)
-            starts, ends = (sizes[rows] * (numbers + step) // counts[rows] for step in (0, 1))
+            starts, middles, ends = (sizes[rows] * (numbers + step) // halves[rows] for step in (0, 1, 2))
+            ends = (middles + settings.run_words - 1).clip(ends, sizes[rows])
             hashes = words.hashes[ranges(words.bounds[rows] + starts, ends - starts)]
             yield pa.record_batch(
                 {
@@ -122,6 +139,14 @@ def _passage_counts(words: pa.ListArray) -> SparseRows:
     return _term_counts(words.flatten().to_numpy(), bounds_of(sizes)[:-1], sizes)
 
 
+def _passage_runs(words: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all passages' runs in ascending order, and the passage of each."""
+    bounds = bounds_of(words.value_lengths().to_numpy())
+    firsts, runs = _runs(words.flatten().to_numpy().view(np.uint64), bounds, width)
+    order = np.argsort(runs)
+    return runs[order], owners(bounds)[firsts[order]]
+
+
 @dataclass(frozen=True)
 class _Index:
     """One shard of the benchmark in its latent space."""
@@ -133,38 +158,54 @@ class _Index:
     targets: np.ndarray
     least_cosines: np.ndarray
     passages: list[dict]
-
-    def candidates(self, counts: SparseRows) -> Iterator[tuple[int, int, float]]:
-        """Window, passage and cosine of every pair that is close enough."""
+    runs: np.ndarray
+    run_passages: np.ndarray
+
+    def verbatim(self, words: Words, starts: np.ndarray) -> set[tuple[int, int]]:
+        """Window and passage wherever a run of the passage begins. ``starts`` has the windows' first words."""
+        firsts, runs = _runs(words.hashes, words.bounds, self.settings.run_words)
+        lows = self.runs.searchsorted(runs)
+        hits = np.flatnonzero(lows < len(self.runs))
+        hits = hits[self.runs[lows[hits]] == runs[hits]]
+        holders = self.runs.searchsorted(runs[hits], "right") - lows[hits]
+        windows = np.repeat(starts.searchsorted(firsts[hits], "right") - 1, holders)
+        return set(zip(windows.tolist(), self.run_passages[ranges(lows[hits], holders)].tolist()))
+
+    def candidates(self, counts: SparseRows, verbatim: set[tuple[int, int]]) -> Iterator[tuple[int, int, float]]:
+        """Window, passage and cosine of every pair that is close enough or ``verbatim``."""
         latent = counts.tf_idf(self.idf).renumbered(self.term_columns).times(self.basis)
         for first in range(0, len(self.targets), _PASSAGES_AT_ONCE):
             block = slice(first, first + _PASSAGES_AT_ONCE)
             cosines = latent @ self.targets[block].T
             windows, passages = np.divmod(np.flatnonzero(cosines >= self.least_cosines[block]), cosines.shape[1])
-            yield from zip(windows.tolist(), (first + passages).tolist(), cosines[windows, passages].tolist())
+            close = zip(windows.tolist(), (first + passages).tolist(), cosines[windows, passages].tolist())
+            yield from (pair for pair in close if pair[:2] not in verbatim)
+        for window, number in verbatim:
+            yield window, number, float(latent[window] @ self.targets[number])
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_of(batches, 2**18):
             words = plain_words(part["text"])
             rows, starts, counts = _windows(words, self.settings.window_words)
-            found = []
-            for window, number, cosine in self.candidates(counts):
+            verbatim, found = self.verbatim(words, starts), []
+            for window, number, cosine in self.candidates(counts, verbatim):
                 row = rows[window]
                 text = words.hashes[words.bounds[row] : words.bounds[row + 1]].view(np.int64)
-                if leak := self._confirmed(text, int(starts[window] - words.bounds[row]), self.passages[number]):
+                start = int(starts[window] - words.bounds[row])
+                if leak := self._confirmed(text, start, self.passages[number], (window, number) in verbatim):
                     found.append(leak | {"text_key": part["text_key"][row].as_py(), "cosine": min(cosine, 1.0)})
             if found:
                 yield pa.RecordBatch.from_pylist(found, _LEAKS)
 
-    def _confirmed(self, text: np.ndarray, start: int, passage: dict) -> dict | None:
+    def _confirmed(self, text: np.ndarray, start: int, passage: dict, verbatim: bool) -> dict | None:
         settings, words, answer = self.settings, passage["words"], passage["answer"]
         begin, end = max(0, start - len(words)), start + settings.window_words + len(words)
         share = lcs_length(words, text[begin:end].tolist()) / len(words)
-        if share < min(settings.paraphrased_share, settings.quoted_share):
+        if share < min(settings.paraphrased_share, settings.quoted_share) and not verbatim:
             return None
         nearby = text[begin : end + settings.window_words + len(answer)].tolist()
         answered = lcs_length(answer, nearby) >= settings.answer_share * len(answer)
-        if share < settings.quoted_share and not answered:
+        if share < settings.quoted_share and not (answered or verbatim):
             return None
         return {"item_id": passage["item_id"], "first_word": start, "lcs_share": share, "answer_found": answered}
 
@@ -186,7 +227,8 @@ def _index(passages: DataFrame, idf: np.ndarray, settings: LeakSettings) -> _Ind
     targets = latent / (latent * latent).sum(axis=1, keepdims=True).clip(min=1e-12)
     fill = words.value_lengths().to_numpy() / settings.window_words
     least = (settings.candidate_cosine * np.sqrt(np.minimum(fill, 1 / fill))).astype(np.float32)
-    return _Index(settings, idf, term_columns, basis, targets, least, table.to_pylist())
+    runs, run_passages = _passage_runs(words, settings.run_words)
+    return _Index(settings, idf, term_columns, basis, targets, least, table.to_pylist(), runs, run_passages)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, answer: str | None, settings: LeakSettings) -> DataFrame:

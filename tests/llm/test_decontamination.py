@@ -84,6 +84,34 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert leaks_in(find_contamination(docs, benchmark, "answer")) == {(1, 0)}
 
 
+@pytest.mark.parametrize("window_words", [32, 20])
+def test_thirteen_consecutive_words_from_anywhere_in_an_item_are_a_leak_and_twelve_are_not(spark, window_words):
+    rng = random.Random(3)
+    items = [VOCABULARY[500:540], VOCABULARY[600:665], VOCABULARY[700:841]]
+    quotes = [
+        (number, item[first : first + length])
+        for number, item in enumerate(items)
+        for length in (12, 13)
+        for first in range(len(item) - length + 1)
+    ]
+
+    def filler():
+        return [f"w{rng.getrandbits(40)}" for _ in range(rng.choice([0, 7, 40]))]
+
+    docs = documents(spark, enumerate(" ".join(filler() + quote + filler()) for _, quote in quotes))
+    benchmark = benchmark_of(spark, list(map(" ".join, items)))
+    found = leaks_in(find_contamination(docs, benchmark, settings=LeakSettings(window_words=window_words)))
+    assert found == {(doc, number) for doc, (number, quote) in enumerate(quotes) if len(quote) == 13}
+
+
+def test_an_edited_quote_from_the_middle_of_a_long_item_is_found(spark):
+    item = VOCABULARY[500:628]
+    quote = " ".join(word if place % 8 else "ba" for place, word in enumerate(item[32:96]))
+    background = [(doc, prose(random.Random(doc), 100)) for doc in range(2, 200)]
+    found = find_contamination(documents(spark, [(1, quote), *background]), benchmark_of(spark, [" ".join(item)]))
+    assert leaks_in(found) == {(1, 0)}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_part_of_a_long_item_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark):
     rng = random.Random(2)
