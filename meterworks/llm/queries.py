@@ -67,8 +67,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component, where texts link if their three-word shingles are at least 90% alike."""
-    return similar_components(read_table(spark, data_dir, "documents"), Similarity(words=3, threshold=0.9))
+    """Every document's component and number of links. Texts link if their three-word shingles are 90% alike or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return similar_components(docs, Similarity(words=3, threshold=0.9), count_links=True)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

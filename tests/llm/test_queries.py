@@ -12,7 +12,7 @@ import corpus_pipeline
 from meterworks.llm import queries, queries_sql
 from meterworks.llm.frames import stored
 from tests.compare import rows_of
-from tests.llm.corpus import edited, odd_rows, prose
+from tests.llm.corpus import VOCABULARY, edited, odd_rows, prose
 
 TABLES = ("documents", "labels", "benchmark")
 
@@ -60,6 +60,14 @@ def test_the_documents_that_quote_an_item_are_contaminated(spark, sample_dir):
     assert rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
 
 
+def test_similar_documents_count_their_direct_links(spark, sample_dir, tmp_path):
+    # A shift by one word keeps 29 of 31 shingles and links; a shift by two keeps 28 of 32 and does not.
+    chain = [" ".join(VOCABULARY[first : first + 32]) for first in (0, 0, 1, 2)]
+    folder = write_corpus(tmp_path, sample_dir, documents=list(enumerate([*chain, "a b c", None])))
+    found = rows_of(queries.similar_documents(spark, folder), "doc_id", "component_id", "n_links")
+    assert found == [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)]
+
+
 def test_personal_data_is_listed_by_kind_and_then_by_place(spark, sample_dir, tmp_path):
     # The addresses are made up for the test.
     folder = write_corpus(tmp_path, sample_dir, documents=[(1, "💧 10.0.0.1 a@b.example c@d.example"), (2, None)])
