@@ -19,6 +19,14 @@ from meterworks.operators.relations import join_nulls_equal, lookup_side, summar
 
 _COUNTERS = 2**16
 _SHARD_LINES = 1024
+_MOST_COPIED_LINES = 100_000
+# Grams that collide under a shorter key only give the filters more to reject.
+_GRAM_KEYS = 2**40
+_IDENTITY = ["line_hash", "line_check"]
+_OUTLINE = (
+    "CAST(size(tokens) AS LONG) AS size",
+    "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT))) AS parity",
+)
 
 
 @dataclass(frozen=True)
@@ -44,21 +52,26 @@ class _Filters:
             f"xxhash64({gram}) AS gram", "position", *kept
         )
 
-    def may_match(self) -> Column:
-        """The length filter, and a bitmap filter: each bit in which two parities differ takes an unshared token."""
-        lengths = f"{self.below} * least(size, other_size) >= {self.above} * greatest(size, other_size)"
-        bits = f"{self.above + self.below} * bit_count(parity ^ other_parity) <= {self.slack} * (size + other_size)"
-        return F.expr(f"other_rank < rank AND {lengths} AND {bits}")
+    def may_match(self, own: str = "", other: str = "other_") -> Column:
+        """The length filter, and a bitmap filter: each bit in which two parities differ takes an unshared token.
 
-    def may_start_match(self) -> Column:
+        ``own`` and ``other`` begin the column names of the two lines.
+        """
+        sizes, differing = f"{own}size, {other}size", f"bit_count({own}parity ^ {other}parity)"
+        lengths = f"{self.below} * least({sizes}) >= {self.above} * greatest({sizes})"
+        bits = f"{self.above + self.below} * {differing} <= {self.slack} * ({own}size + {other}size)"
+        return F.expr(f"{lengths} AND {bits}")
+
+    def may_start_match(self, own: str = "", other: str = "other_") -> Column:
         """The positional filter: few enough tokens are unshared before the first gram that two lines share."""
         both = self.above + self.below
-        overlap = F.expr(f"({self.above} * (size + other_size) + {both - 1}) DIV {both}")
-        spare, other_spare = F.col("size") - overlap, F.col("other_size") - overlap
+        overlap = F.expr(f"({self.above} * ({own}size + {other}size) + {both - 1}) DIV {both}")
+        spare, other_spare = F.col(f"{own}size") - overlap, F.col(f"{other}size") - overlap
+        position, other_position = F.col(f"{own}position"), F.col(f"{other}position")
         return (
-            (F.col("position") <= self.width * spare + (self.width - 1) * other_spare)
-            & (F.col("other_position") <= self.width * other_spare + (self.width - 1) * spare)
-            & (F.col("position") - F.col("other_position")).between(-other_spare, spare)
+            (position <= self.width * spare + (self.width - 1) * other_spare)
+            & (other_position <= self.width * other_spare + (self.width - 1) * spare)
+            & (position - other_position).between(-other_spare, spare)
         )
 
     def matches(self) -> Column:
@@ -107,21 +120,33 @@ def _tokens_by_rarity(lines: DataFrame) -> Column:
     return F.sort_array(F.array_distinct(F.transform(hashes, token)))
 
 
-def _past_prefix_filter(texts: DataFrame, tokens: Column, filters: _Filters) -> DataFrame:
-    """The ``line_hash`` of every line that shares a prefix gram with a different line.
+def _without_copies(lines: DataFrame, copied: DataFrame) -> DataFrame:
+    """All lines but the later copies of those few that are listed in ``copied``."""
+    is_copy = F.expr("line_hash = other_line_hash AND line_check = other_line_check AND place > earliest")
+    listed = copied.withColumnsRenamed({name: f"other_{name}" for name in _IDENTITY})
+    return lines.join(F.broadcast(listed), is_copy, "left_anti")
+
+
+def _past_prefix_filter(texts: DataFrame, copied: DataFrame, tokens: Column, filters: _Filters) -> DataFrame:
+    """The ``line_hash`` of every line that shares a prefix gram with a different line which it may match.
 
-    This is the one large shuffle, of two numbers a row. Grams that a sample shows to be very frequent are
-    scattered under odd keys instead of being gathered, and their lines pass.
+    This is the one large shuffle, of a few numbers a row, and both sides of the join read it. In a large corpus
+    most lines share some gram by chance, so all filters apply here, before any text or token set moves. Grams that
+    a sample shows to be very frequent are scattered under odd keys instead of being gathered, and their lines pass.
     """
 
     def grams(part: DataFrame) -> DataFrame:
-        return filters.prefix_grams(_lines(part).withColumn("tokens", tokens), "line_hash", "place")
+        outlined = _without_copies(_lines(part), copied).withColumn("tokens", tokens).selectExpr("*", *_OUTLINE)
+        return filters.prefix_grams(outlined, "line_hash", "place", "size", "parity")
 
-    key = "IF(estimate IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) AS key"
-    keyed = with_estimates(texts, grams, "gram").selectExpr(key, "line_hash")
-    same_key = Window.partitionBy("key")
-    shared = F.min("line_hash").over(same_key) < F.max("line_hash").over(same_key)
-    return keyed.withColumn("shared", shared).where("shared OR key & 1 = 1").select("line_hash").distinct()
+    key = f"IF(estimate IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) & {_GRAM_KEYS - 1} AS key"
+    postings = with_estimates(texts, grams, "gram").selectExpr("size", "position", "line_hash", "parity", key)
+    alike = filters.may_match("own.", "other.") & filters.may_start_match("own.", "other.")
+    passes = F.expr("own.key & 1 = 1") | (F.expr("own.line_hash != other.line_hash") & alike)
+    # Renamed columns would make two plans of the sides, and so two shuffles.
+    others = postings.alias("other").hint("merge")
+    passed = postings.alias("own").join(others, F.expr("own.key = other.key") & passes, "left_semi")
+    return stored(passed.select("line_hash").distinct(), "line_candidates")
 
 
 def _as_other(sets: DataFrame) -> DataFrame:
@@ -178,7 +203,8 @@ def _with_earlier_match(sets: DataFrame, filters: _Filters) -> DataFrame:
 def _searched(probes: DataFrame, earlier: DataFrame, condition: Column) -> DataFrame:
     """The probes for which some earlier set in their shard meets the condition."""
     others = earlier.withColumnsRenamed({"head": "other_head", "shard": "other_shard"})
-    return probes.join(others, F.expr("head = other_head AND shard = other_shard") & condition, "left_semi")
+    is_earlier = F.expr("head = other_head AND shard = other_shard AND other_rank < rank")
+    return probes.join(others, is_earlier & condition, "left_semi")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -192,32 +218,33 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     filters = _Filters(*Fraction(threshold).limit_denominator(1000).as_integer_ratio())
     texts = texts_of(docs)
-    lines, identity = _lines(texts), ["line_hash", "line_check"]
+    lines = _lines(texts)
     tokens = _tokens_by_rarity(lines)
+    places = stored(lines.drop("line"), "line_places")
+    mentions = places.groupBy(*_IDENTITY).agg(F.min("place").alias("earliest"), F.count("*").alias("mentions"))
+    copied = stored(mentions.where("mentions > 1"), "copied_lines")
+    # These are tokenised once. Copies of any other line take part in the filter and are merged after it.
+    most_copied = stored(copied.orderBy(F.desc("mentions")).limit(_MOST_COPIED_LINES), "most_copied_lines")
+    candidates = lookup_side(_past_prefix_filter(texts, most_copied, tokens, filters))
     sets = stored(
-        lines.join(lookup_side(_past_prefix_filter(texts, tokens, filters)), "line_hash", "left_semi")
-        .groupBy(*identity)
+        _without_copies(lines, most_copied)
+        .join(candidates, "line_hash", "left_semi")
+        .groupBy(*_IDENTITY)
         .agg(F.min("place").alias("place"), F.first("line").alias("line"))
         .orderBy("place")
-        .select(*identity, F.monotonically_increasing_id().alias("rank"), tokens.alias("tokens"))
-        .selectExpr(
-            "*",
-            "CAST(size(tokens) AS LONG) AS size",
-            "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT))) AS parity",
-        ),
+        .select(*_IDENTITY, F.monotonically_increasing_id().alias("rank"), tokens.alias("tokens"))
+        .selectExpr("*", *_OUTLINE),
         "line_sets",
     )
-    near = sets.join(_with_earlier_match(sets, filters), "rank", "left_semi").selectExpr(*identity, "true AS near")
-    places = stored(lines.drop("line"), "line_places")
+    near = sets.join(_with_earlier_match(sets, filters), "rank", "left_semi").selectExpr(*_IDENTITY, "true AS near")
     verdicts = summarized(
-        places.unionByName(near, allowMissingColumns=True),
-        identity,
-        earliest=F.min("place"),
+        copied.unionByName(stored(near, "near_lines"), allowMissingColumns=True),
+        _IDENTITY,
+        earliest=F.min("earliest"),
         near=F.count("near") > 0,
-        mentions=F.count("*"),
     )
     return (
-        places.join(verdicts.where("mentions > 1"), identity)
+        places.join(verdicts, _IDENTITY)
         .where("near OR place > earliest")
         .select("place.doc_id", "place.version", "place.number")
     )

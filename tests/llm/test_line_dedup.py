@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from meterworks.llm import frames
+from meterworks.llm import frames, line_dedup
 from meterworks.llm.line_dedup import remove_repeated_lines, repeated_lines, without_repeated_lines
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, edited, odd_rows, passed_through, prose
@@ -49,6 +49,24 @@ def test_by_default_one_replaced_word_in_nine_is_a_repeat_and_one_in_eight_is_no
     assert sorted(passed_through(without_repeated_lines(docs))) == [rows[0], *rows[2:]]
 
 
+def test_lines_that_only_share_their_rarest_words_are_not_stored_as_sets(spark, monkeypatch):
+    # Made-up lines in pairs. The two words that a pair shares are rarer than those that each line repeats.
+    texts = [
+        " ".join([f"x{line // 2}", f"y{line // 2}", *[f"w{line}_{word}" for word in range(20)] * 8])
+        for line in range(40)
+    ]
+    tables = {}
+
+    def recorded(rows, label):
+        tables[label] = frames.stored(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(line_dedup, "stored", recorded)
+    repeats = repeated_lines(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert rows_of(repeats, "doc_id", "number") == [(40, 0)]
+    assert tables["line_sets"].count() == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_stay_and_an_emptied_document_goes(spark):
     rows = [(2, "a b\n\nb a"), (None, "c\nA B"), (1, "a b\nd"), *odd_rows()]
