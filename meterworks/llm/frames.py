@@ -15,6 +15,7 @@ from meterworks.session import scratch_path
 _SKEW_SAMPLE = 0.005
 _SKEW_SAMPLE_HITS = 20
 _MOST_FREQUENT_KEYS = 100_000
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def isolated(rows: DataFrame, *used: str) -> DataFrame:
@@ -46,10 +47,21 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    Nothing reads the write's shuffles again, so Spark releases them at its end, not at a later garbage collection.
+    """
+    spark = rows.sparkSession
+    path, before = scratch_path(spark, label), spark.conf.get(_RELEASE_SHUFFLES, None)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+        else:
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def with_estimates(rows: DataFrame, postings_of: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
