@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meterworks.functions.times import midnight
 from meterworks.operators.readings import read_after
-from meterworks.operators.relations import join_nulls_equal
+from meterworks.operators.relations import join_nulls_equal, lookup_side
 from meterworks.operators.retention import is_irregular
 from meterworks.schemas import DATE, FACTS
 from meterworks.sinks.tables import PartitionedTable, Table, Written, insert
@@ -40,6 +40,11 @@ def _in_days(feed_days: Collection[FeedDay]) -> Column:
     return F.concat_ws("/", *_FEED_DAY).isin([f"{feed}/{day}" for feed, day in feed_days])
 
 
+def _bit(number: Column) -> Column:
+    """A long with only one bit set, the one of that number modulo 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
+
+
 class FactTable:
     """Consumption facts of one interval length, partitioned by feed and day. One writer at a time."""
 
@@ -121,13 +126,20 @@ class FactTable:
     def upsert(self, feed_days: Collection[FeedDay], meter_days: DataFrame, facts: DataFrame) -> None:
         """Make some meter-days hold exactly their rows among ``facts``. The other rows of their days are copied.
 
-        ``meter_days`` has ``feed``, ``headend_meter_id`` and ``reading_date``, all within ``feed_days``.
+        ``meter_days`` has ``feed``, ``headend_meter_id`` and ``reading_date``, all within ``feed_days``. A meter's
+        days are looked up as the bits of a number, which keeps that side small enough to spare the facts a shuffle.
         """
         self.recover()
-        key = ("headend_meter_id", *_FEED_DAY)
-        kept = join_nulls_equal(self._table.read().where(_in_days(feed_days)), meter_days, key, "left_anti")
-        changed = join_nulls_equal(_dated(facts), meter_days, key, "left_semi")
-        staged = insert(kept.unionByName(changed), self._staging.name, True, _FEED_DAY)
+        age = F.datediff(F.lit(max((day for _, day in feed_days), default=date.max)), "reading_date")
+        key, span, bit = ("headend_meter_id", "feed", "span"), F.shiftright(age, 6), _bit(age)
+        listed = lookup_side(meter_days.withColumn("span", span).groupBy(*key).agg(F.bit_or(bit).alias("days")))
+
+        def where_listed(rows: DataFrame, wanted: bool) -> DataFrame:
+            marked = join_nulls_equal(rows.withColumn("span", span), listed, key, "left")
+            return marked.where((F.zeroifnull(bit.bitwiseAND(F.col("days"))) != 0) == wanted).select(rows.columns)
+
+        kept = where_listed(self._table.read().where(_in_days(feed_days)), False)
+        staged = insert(kept.unionByName(where_listed(_dated(facts), True)), self._staging.name, True, _FEED_DAY)
         self._table.drop_partitions(set(feed_days) - staged.partitions)
         self._swap_in_staged()
 

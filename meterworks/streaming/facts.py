@@ -35,7 +35,8 @@ def maintain_hourly_facts(raw: DataFrame, feed: Feed, source: FactSource, target
         affected = batch.select(*METER, F.explode(affected_days).alias("reading_date"))
         meter_days = lookup_side(affected.where(F.col("reading_date") >= first_day).distinct())
         if days := {day for (day,) in meter_days.select("reading_date").distinct().collect()}:
-            known = join_nulls_equal(log.read(shifted(days, (-1, 0))), meter_days, METER, "left_semi")
+            meters = lookup_side(meter_days.select(*METER).distinct())
+            known = join_nulls_equal(log.read(shifted(days, (-1, 0))), meters, METER, "left_semi")
             facts = consumption.whole_hour_facts(known, links)
             table.upsert({(feed.name, day) for day in days}, _of_facts(meter_days), facts)
         table.expire(first_day)
