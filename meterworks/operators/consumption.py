@@ -13,7 +13,7 @@ from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, PREVIOUS, SERIES
 from meterworks.operators.relations import summarized
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import split_crowded
+from meterworks.operators.skew import KeySample, split_crowded
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -108,7 +108,8 @@ def _distinct_steps_sliced(readings: DataFrame) -> DataFrame:
 
 def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     """A fact for every reading and link of its place, whatever the time since the reading before."""
-    steps = split_crowded(readings, METER, ordinary=_distinct_steps, crowded=_distinct_steps_sliced)
+    meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
+    steps = meters.split(ordinary=lambda rows: _distinct_steps(meters.by_key(rows)), crowded=_distinct_steps_sliced)
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
 

@@ -4,6 +4,7 @@ A real meter has some ten thousand readings a year, which one task sorts in pass
 unconfigured radios share can hold a third of a feed and needs a plan that spreads it over many tasks.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 CROWDED_ROWS_CONF = "spark.meterworks.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 5_000
 _SAMPLED_ROWS_AT_THRESHOLD = 25
+TASK_ROWS_CONF = "spark.meterworks.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -21,8 +24,8 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _crowded_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The keys that, judging by a sample, are large and would fill over a tenth of an average shuffle partition."""
+def _sampled(rows: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
+    """By a sample: the number of rows, and the large keys that would fill over a tenth of a shuffle partition."""
     conf = rows.sparkSession.conf
     fewest_rows = int(conf.get(CROWDED_ROWS_CONF, str(_DEFAULT_CROWDED_ROWS)))
     tenths = 10 * int(conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +40,29 @@ def _crowded_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
         .take(tenths + 1)
     )
     total = sizes.pop(None, 0)
-    return [key for key, size in sizes.items() if size * tenths > total]
+    return total / fraction, [key for key, size in sizes.items() if size * tenths > total]
+
+
+class KeySample:
+    """What a sample of the key columns, taken at once, says about some rows. It steers plans and never results."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys, self._key_hash = rows, keys, F.xxhash64(*keys)
+        self._row_count, self._crowded_hashes = _sampled(rows, self._key_hash)
+
+    def split(self, ordinary: Plan, crowded: Plan) -> DataFrame:
+        """Apply ``crowded`` to the rows of the largest keys and ``ordinary`` to the rest, and unite the results."""
+        if not self._crowded_hashes:
+            return ordinary(self._rows)
+        is_crowded = self._key_hash.isin(self._crowded_hashes)
+        return ordinary(self._rows.where(~is_crowded)).unionByName(crowded(self._rows.where(is_crowded)))
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that stem from the sampled ones by key. More rows give more tasks, not larger ones."""
+        spark = rows.sparkSession
+        tasks = math.ceil(self._row_count / int(spark.conf.get(TASK_ROWS_CONF, str(_DEFAULT_TASK_ROWS))))
+        anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(max(tasks, anyway), *self._keys) if tasks > 1 else rows.repartition(*self._keys)
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
@@ -45,9 +70,4 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded:
 
     The key columns are sampled when this is called. Both plans must be exact, so the sample only affects speed.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = _crowded_hashes(rows, key_hash)
-    if not hashes:
-        return ordinary(rows)
-    is_crowded = key_hash.isin(hashes)
-    return ordinary(rows.where(~is_crowded)).unionByName(crowded(rows.where(is_crowded)))
+    return KeySample(rows, keys).split(ordinary, crowded)

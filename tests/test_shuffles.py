@@ -1,10 +1,14 @@
 """How often, and in how many tasks, readings and facts are shuffled."""
 
+import re
+
 import pytest
 
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
-from tests.compare import rows_of, stored_plans
-from tests.tables import fact, facts_of, january
+from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
+from meterworks.plans.facts import FEED_B, FactSource
+from tests.compare import plan_of, rows_of, stored_plans
+from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_b
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -20,3 +24,31 @@ def test_an_upsert_of_many_days_does_not_shuffle_the_facts_to_find_them(spark, w
     assert "BroadcastHashJoin" in "".join(plans) and "SortMergeJoin" not in "".join(plans)
     stored = rows_of(table.read(), "headend_meter_id", "reading_datetime", "consumption")
     assert [used for *_, used in stored] == [2, 2, 1, 1, 1, 1]
+
+
+@pytest.fixture
+def source(spark):
+    """Three meters with 1,000 hourly readings each."""
+    rows = [reading_b(n, january(-20, hour), hour) for n in (1, 2, 3) for hour in range(1000)]
+    return FactSource(inputs_of(spark, **merged(*map(household, (1, 2, 3))), readings_b=rows), RUN_TIME)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set(TASK_ROWS_CONF, "100")
+    spark.conf.set(CROWDED_ROWS_CONF, "2000")
+    yield
+    spark.conf.unset(TASK_ROWS_CONF)
+    spark.conf.unset(CROWDED_ROWS_CONF)
+
+
+def shuffles(result):
+    """The number of tasks of each shuffle in a plan."""
+    return [int(tasks) for tasks in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), ", plan_of(result))]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_unpurged_facts_get_more_tasks_for_more_readings(source):
+    facts = source.unpurged_hourly([FEED_B])
+    assert max(shuffles(facts)) >= 15
+    assert facts.count() == 3000
