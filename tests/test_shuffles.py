@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from meterworks.operators import leaks
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
 from meterworks.plans.facts import FEED_B, FactSource
+from meterworks.rules import LeakRule
+from meterworks.session import checkpointed
 from tests.compare import plan_of, rows_of, stored_plans
 from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_b
 
@@ -52,3 +55,15 @@ def test_unpurged_facts_get_more_tasks_for_more_readings(source):
     facts = source.unpurged_hourly([FEED_B])
     assert max(shuffles(facts)) >= 15
     assert facts.count() == 3000
+
+
+@pytest.fixture
+def hourly(spark):
+    """A day of constant flow through one meter, stored under two registers."""
+    return facts_of(spark, [fact(1, january(1, hour), 9, register=name) for hour in range(1, 25) for name in "12"])
+
+
+def test_sliding_alerts_shuffle_the_hours_once(hourly):
+    alerts = leaks.sliding_leak_alerts(checkpointed(leaks.account_hours(hourly)), LeakRule())
+    assert len(shuffles(alerts)) == 1
+    assert alerts.count() == 47
