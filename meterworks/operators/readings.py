@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.identifiers import names_a_meter
 from meterworks.functions.times import MINUTE, midnight, period_number, timestamp
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import Plan, split_crowded, unchanged
+from meterworks.operators.skew import KeySample, Plan, unchanged
 
 FEED_NAMES = ("a", "b")
 METER = ("feed", "meter_id")
@@ -126,10 +126,9 @@ def _settled_then(readings: DataFrame, run_time: datetime, ordinary: Plan, crowd
     Ordinary meters have few copies to merge, so they are shuffled as they are, by meter, which also serves
     any later grouping within a meter. Crowded ids are merged before the shuffle and spread by time.
     """
-    return split_crowded(
-        readings.where(_requirements(run_time)["bad_meter"]),
-        METER,
-        ordinary=lambda rows: ordinary(settle(valid_readings(rows, run_time).repartition(*METER))),
+    meters = KeySample(readings.where(_requirements(run_time)["bad_meter"]), METER)
+    return meters.split(
+        ordinary=lambda rows: ordinary(settle(meters.by_key(valid_readings(rows, run_time)))),
         crowded=lambda rows: crowded(settle(valid_readings(rows, run_time))),
     )
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from meterworks.operators import leaks
+from meterworks.operators import counters, leaks
+from meterworks.operators.readings import settled_steps
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
-from meterworks.plans.facts import FEED_B, FactSource
+from meterworks.plans.facts import FEED_B, FactSource, feed_readings
 from meterworks.rules import LeakRule
 from meterworks.session import checkpointed
 from tests.compare import plan_of, rows_of, stored_plans
@@ -67,3 +68,10 @@ def test_sliding_alerts_shuffle_the_hours_once(hourly):
     alerts = leaks.sliding_leak_alerts(checkpointed(leaks.account_hours(hourly)), LeakRule())
     assert len(shuffles(alerts)) == 1
     assert alerts.count() == 47
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_interpolation_gets_more_tasks_for_more_readings(source):
+    hours = counters.interpolate_hours(settled_steps(feed_readings(source.inputs), RUN_TIME))
+    assert min(shuffles(hours)) >= 15
+    assert hours.count() == 2997
