@@ -75,3 +75,10 @@ def test_interpolation_gets_more_tasks_for_more_readings(source):
     hours = counters.interpolate_hours(settled_steps(feed_readings(source.inputs), RUN_TIME))
     assert min(shuffles(hours)) >= 15
     assert hours.count() == 2997
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_usual_intervals_get_more_tasks_for_more_readings(source):
+    usual = counters.usual_intervals(settled_steps(feed_readings(source.inputs), RUN_TIME))
+    assert max(shuffles(usual)) >= 15
+    assert rows_of(usual, "usual_seconds") == [(3600,)] * 3
