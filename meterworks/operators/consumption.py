@@ -13,7 +13,7 @@ from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, PREVIOUS, SERIES
 from meterworks.operators.relations import summarized
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import KeySample, split_crowded
+from meterworks.operators.skew import KeySample, split_crowded, unchanged
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -113,23 +113,25 @@ def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
 
+def _hour_ends(readings: DataFrame) -> DataFrame:
+    """Each meter's first and last reading of every clock hour. Both are extremes, so few rows are shuffled."""
+    reading = F.struct(*READING_ORDER)
+    return (
+        readings.groupBy(period_number("reading_datetime", HOUR), *METER)
+        .agg(F.array(F.min(reading), F.max(reading)).alias("ends"))
+        .select(*METER, F.inline("ends"))
+    )
+
+
 def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of :func:`interval_facts` that span exactly one hour, from one scan and one shuffle.
+    """The rows of :func:`interval_facts` that span exactly one hour, from one shuffle of the readings by meter.
 
-    Such a row is the first of its clock hour and follows the last of the hour before. Each reading stands for
-    both roles, and since those are a minimum and a maximum, a crowded id is thinned out before the shuffle.
+    Such a row is the first of its clock hour and follows the last of the hour before, so a crowded id is thinned
+    out to those two beforehand. A meter's facts come out side by side, which lets later shuffles compress well.
     """
-    reading, counter = f"struct({', '.join(READING_ORDER)})", "struct(reading_datetime, reading_value)"
-    steps = (
-        readings.withColumn("hour", period_number("reading_datetime", HOUR))
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .groupBy(*SERIES, F.expr("hour + ahead"))
-        .agg(
-            F.expr(f"min(IF(ahead = 0, {reading}, NULL)) AS first"),
-            F.expr(f"max(IF(ahead = 1, {counter}, NULL)) AS before"),
-        )
-        .selectExpr(*METER, "first.*", *(f"before.{source} AS {name}" for name, source in PREVIOUS.items()))
-    )
+    meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
+    thinned = meters.split(ordinary=unchanged, crowded=_hour_ends)
+    steps = with_previous(meters.by_key(thinned), SERIES, READING_ORDER, PREVIOUS)
     return _attributed(_with_deltas(steps).where(F.col("read_interval") == HOUR), links)
 
 

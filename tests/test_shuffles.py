@@ -82,3 +82,18 @@ def test_usual_intervals_get_more_tasks_for_more_readings(source):
     usual = counters.usual_intervals(settled_steps(feed_readings(source.inputs), RUN_TIME))
     assert max(shuffles(usual)) >= 15
     assert rows_of(usual, "usual_seconds") == [(3600,)] * 3
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_whole_hours_are_not_doubled_and_get_more_tasks_for_more_readings(source):
+    facts = source.hourly([FEED_B])
+    assert "Generate" not in plan_of(facts)
+    assert min(shuffles(facts)) >= 15
+    assert facts.count() == 2997
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowded_id_keeps_its_whole_hours(spark):
+    rows = [reading_b(1, january(1, hour), 1000 * hour + value) for hour in range(3) for value in range(200)]
+    source = FactSource(inputs_of(spark, **household(1), readings_b=rows), RUN_TIME)
+    assert rows_of(source.hourly([FEED_B]), "reading_value", "consumption") == [(1000, 801), (2000, 801)]
