@@ -9,6 +9,7 @@ from meterworks.functions.times import HOUR, hours, period_number
 from meterworks.operators.feed_health import arrival_health
 from meterworks.operators.readings import METER, as_single_copies, merge_settled, valid_readings
 from meterworks.operators.relations import lookup_side
+from meterworks.operators.skew import KeySample
 from meterworks.session import checkpointed
 from meterworks.sinks.tables import Table
 from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget, with_state_partitions
@@ -17,13 +18,19 @@ from meterworks.streaming.runtime import DayStore, RunningStream, StreamTarget,
 _HEALTH_STATE_PARTITIONS = 4
 
 
+def _merged_by_meter(parts: DataFrame) -> DataFrame:
+    """Ordinary meters have few copies, so they are merged only after their shuffle. Crowded ids are merged before."""
+    meters = KeySample(parts, METER)
+    return meters.split(ordinary=lambda rows: merge_settled(meters.by_key(rows)), crowded=merge_settled)
+
+
 def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_time: datetime) -> RunningStream:
     """Keep one trusted reading per meter and time in ``settled_readings``; later times count as invalid."""
     copies = as_single_copies(valid_readings(readings, latest_time))
     settled = DayStore(target.warehouse, "settled_readings", copies.schema, F.to_date("reading_datetime"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        settled.merge(batch, batch_id, METER, merge_settled)
+        settled.merge(batch, batch_id, METER, _merged_by_meter)
 
     return target.start(copies, merge, settled.read)
 

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from meterworks.operators import counters, leaks
-from meterworks.operators.readings import settled_steps
+from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
 from meterworks.plans.facts import FEED_B, FactSource, feed_readings
 from meterworks.rules import LeakRule
 from meterworks.session import checkpointed
+from meterworks.streaming.readings import _merged_by_meter
 from tests.compare import plan_of, rows_of, stored_plans
 from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_b
 
@@ -97,3 +98,11 @@ def test_a_crowded_id_keeps_its_whole_hours(spark):
     rows = [reading_b(1, january(1, hour), 1000 * hour + value) for hour in range(3) for value in range(200)]
     source = FactSource(inputs_of(spark, **household(1), readings_b=rows), RUN_TIME)
     assert rows_of(source.hourly([FEED_B]), "reading_value", "consumption") == [(1000, 801), (2000, 801)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_streamed_readings_are_sorted_only_after_their_shuffle(source):
+    parts = as_single_copies(valid_readings(feed_readings(source.inputs), RUN_TIME))
+    settled = _merged_by_meter(parts)
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(settled))[0] == "Exchange"
+    assert rows_of(settled) == rows_of(merge_settled(parts))
