@@ -18,14 +18,19 @@ ROUNDING_TOLERANCE = 0.125
 
 
 def fact_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per meter and day, the rows to remove from and add to ``stored`` to make it equal ``wanted``."""
+    """Per meter and day, the rows to remove from and add to ``stored`` to make it equal ``wanted``.
+
+    A meter's rows of one place and day are shuffled together. They agree in most columns and so compress well.
+    """
     surplus = F.col("surplus")
     signed = stored.withColumn("surplus", F.lit(-1)).unionByName(wanted.withColumn("surplus", F.lit(1)))
     return (
-        signed.groupBy(FACTS.names)
+        signed.withColumn("reading_date", F.to_date("reading_datetime"))
+        .repartition("headend_meter_id", "functionallocation", "reading_date")
+        .groupBy(*FACTS.names, "reading_date")
         .agg(F.sum(surplus).alias("surplus"))
         .where(surplus != 0)
-        .groupBy("headend_meter_id", F.to_date("reading_datetime").alias("reading_date"))
+        .groupBy("headend_meter_id", "reading_date")
         .agg(
             F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
             F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meterworks.operators import counters, leaks
+from meterworks.operators import counters, leaks, reconciliation
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
@@ -106,3 +106,9 @@ def test_streamed_readings_are_sorted_only_after_their_shuffle(source):
     settled = _merged_by_meter(parts)
     assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(settled))[0] == "Exchange"
     assert rows_of(settled) == rows_of(merge_settled(parts))
+
+
+def test_facts_are_compared_by_meter_place_and_day(hourly):
+    changes = reconciliation.fact_changes(hourly.where("register = '1'"), hourly)
+    assert re.search(r"hashpartitioning\(headend_meter_id#\d+, functionallocation#\d+, reading_date#", plan_of(changes))
+    assert rows_of(changes, "rows_removed", "rows_added") == [(0, 1), (0, 23)]
