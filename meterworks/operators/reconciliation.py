@@ -94,8 +94,8 @@ def hourly_daily_differences(hourly: DataFrame, daily: DataFrame) -> DataFrame:
         F.col("consumption").alias("daily_consumption"),
         F.explode(F.array(closing_day - 1, closing_day)).alias("day"),
     )
-    hour_rows = metered_intervals(hourly).select(
-        *FACT_METER, closing_day.alias("day"), epoch_seconds("reading_datetime").alias("second"), "consumption"
+    hour_rows = metered_intervals(hourly, day=closing_day).select(
+        *FACT_METER, "day", epoch_seconds("reading_datetime").alias("second"), "consumption"
     )
     return (
         hour_rows.join(days, [*FACT_METER, "day"])

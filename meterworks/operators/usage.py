@@ -43,10 +43,14 @@ def _forward_flow(hourly: DataFrame) -> DataFrame:
     return with_calendar(hourly.where("consumption >= 0"))
 
 
-def metered_intervals(facts: DataFrame) -> DataFrame:
-    """What each known meter measured, once, however many registers and accounts it is stored under."""
-    known = facts.where("headend_meter_id IS NOT NULL")
-    return known.select(*FACT_METER, "reading_datetime", "consumption").distinct()
+def metered_intervals(facts: DataFrame, **periods: Column) -> DataFrame:
+    """What each known meter measured, once, however many registers and accounts it is stored under.
+
+    The facts must be purged, which leaves no id crowded. They are shuffled by meter and any ``periods``, which
+    become columns, so that the same shuffle serves whatever groups or joins them by those next.
+    """
+    known = facts.where("headend_meter_id IS NOT NULL").select(*FACT_METER, "reading_datetime", "consumption")
+    return known.withColumns(periods).repartition(*FACT_METER, *periods).distinct()
 
 
 def monthly_usage(daily: DataFrame) -> DataFrame:

@@ -112,3 +112,11 @@ def test_facts_are_compared_by_meter_place_and_day(hourly):
     changes = reconciliation.fact_changes(hourly.where("register = '1'"), hourly)
     assert re.search(r"hashpartitioning\(headend_meter_id#\d+, functionallocation#\d+, reading_date#", plan_of(changes))
     assert rows_of(changes, "rows_removed", "rows_added") == [(0, 1), (0, 23)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hours_are_shuffled_once_to_be_compared_with_days(spark, hourly):
+    daily = facts_of(spark, [fact(1, january(2), 200, seconds=86400)])
+    differences = reconciliation.hourly_daily_differences(hourly, daily)
+    assert len(shuffles(differences)) == 4
+    assert rows_of(differences, "hourly_readings", "difference") == [(24, -16)]
