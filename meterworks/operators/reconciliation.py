@@ -63,11 +63,14 @@ def double_counted_usage(hourly: DataFrame) -> DataFrame:
     """Per meter, the consumption stored more than once because its place has several links.
 
     A clock hour holds one reading of a meter, so a window here is never larger than the links of one place.
+    One shuffle by meter serves both the windows and the totals.
     """
     reading = Window.partitionBy(*FACT_SERIES, "reading_datetime", "consumption")
     first = F.col("position") == 1
     return (
-        hourly.withColumn("position", F.row_number().over(reading.orderBy("consumption")))
+        hourly.select(*FACT_METER, *ACCOUNT, "reading_datetime", "consumption")
+        .repartition(*FACT_METER)
+        .withColumn("position", F.row_number().over(reading.orderBy("consumption")))
         .withColumn("carriers", F.count("*").over(reading))
         .where("carriers > 1")
         .groupBy(*FACT_METER)

@@ -120,3 +120,9 @@ def test_hours_are_shuffled_once_to_be_compared_with_days(spark, hourly):
     differences = reconciliation.hourly_daily_differences(hourly, daily)
     assert len(shuffles(differences)) == 4
     assert rows_of(differences, "hourly_readings", "difference") == [(24, -16)]
+
+
+def test_double_counting_shuffles_the_facts_once(hourly):
+    doubled = reconciliation.double_counted_usage(hourly)
+    assert len(shuffles(doubled)) == 1
+    assert rows_of(doubled, "readings", "fact_rows") == [(24, 48)]
