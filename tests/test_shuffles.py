@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meterworks.models.load_shapes import day_shapes
 from meterworks.operators import counters, leaks, reconciliation
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
@@ -126,3 +127,9 @@ def test_double_counting_shuffles_the_facts_once(hourly):
     doubled = reconciliation.double_counted_usage(hourly)
     assert len(shuffles(doubled)) == 1
     assert rows_of(doubled, "readings", "fact_rows") == [(24, 48)]
+
+
+def test_day_shapes_shuffle_the_facts_once(hourly):
+    shapes = day_shapes(hourly)
+    assert len(shuffles(shapes)) == 1
+    assert shapes.first().shape == pytest.approx([1 / 24] * 24)
