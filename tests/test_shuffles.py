@@ -133,3 +133,9 @@ def test_day_shapes_shuffle_the_facts_once(hourly):
     shapes = day_shapes(hourly)
     assert len(shuffles(shapes)) == 1
     assert shapes.first().shape == pytest.approx([1 / 24] * 24)
+
+
+def test_leak_episodes_shuffle_the_facts_once(hourly):
+    episodes = leaks.leak_episodes(hourly, LeakRule())
+    assert len(shuffles(episodes)) == 1
+    assert rows_of(episodes, "hours", "base_flow") == [(24, 9)]
