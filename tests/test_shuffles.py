@@ -139,3 +139,10 @@ def test_leak_episodes_shuffle_the_facts_once(hourly):
     episodes = leaks.leak_episodes(hourly, LeakRule())
     assert len(shuffles(episodes)) == 1
     assert rows_of(episodes, "hours", "base_flow") == [(24, 9)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_stalls_get_more_tasks_for_more_readings(source):
+    stalls = counters.stalls(settled_steps(feed_readings(source.inputs), RUN_TIME))
+    assert min(shuffles(stalls)) >= 15
+    assert stalls.isEmpty()
