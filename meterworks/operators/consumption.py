@@ -109,7 +109,7 @@ def _distinct_steps_sliced(readings: DataFrame) -> DataFrame:
 def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     """A fact for every reading and link of its place, whatever the time since the reading before."""
     meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
-    steps = meters.split(ordinary=lambda rows: _distinct_steps(meters.by_key(rows)), crowded=_distinct_steps_sliced)
+    steps = meters.split(ordinary=lambda rows: _distinct_steps(meters.by_meter(rows)), crowded=_distinct_steps_sliced)
     return _attributed(_with_echoes(_with_deltas(steps)), links)
 
 
@@ -131,7 +131,7 @@ def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     """
     meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
     thinned = meters.split(ordinary=unchanged, crowded=_hour_ends)
-    steps = with_previous(meters.by_key(thinned), SERIES, READING_ORDER, PREVIOUS)
+    steps = with_previous(meters.by_meter(thinned), SERIES, READING_ORDER, PREVIOUS)
     return _attributed(_with_deltas(steps).where(F.col("read_interval") == HOUR), links)
 
 

@@ -128,7 +128,7 @@ def _settled_then(readings: DataFrame, run_time: datetime, ordinary: Plan, crowd
     """
     meters = KeySample(readings.where(_requirements(run_time)["bad_meter"]), METER)
     return meters.split(
-        ordinary=lambda rows: ordinary(settle(meters.by_key(valid_readings(rows, run_time)))),
+        ordinary=lambda rows: ordinary(settle(meters.by_meter(valid_readings(rows, run_time)))),
         crowded=lambda rows: crowded(settle(valid_readings(rows, run_time))),
     )
 

@@ -57,12 +57,15 @@ class KeySample:
         is_crowded = self._key_hash.isin(self._crowded_hashes)
         return ordinary(self._rows.where(~is_crowded)).unionByName(crowded(self._rows.where(is_crowded)))
 
-    def by_key(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that stem from the sampled ones by key. More rows give more tasks, not larger ones."""
+    def by_meter(self, rows: DataFrame) -> DataFrame:
+        """Shuffle readings that stem from the sampled ones by ``meter_id``. More rows give more tasks, not larger ones.
+
+        The feed is left out: where it is constant Spark drops it from later windows, and would then shuffle again.
+        """
         spark = rows.sparkSession
         tasks = math.ceil(self._row_count / int(spark.conf.get(TASK_ROWS_CONF, str(_DEFAULT_TASK_ROWS))))
         anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartition(max(tasks, anyway), *self._keys) if tasks > 1 else rows.repartition(*self._keys)
+        return rows.repartition(max(tasks, anyway), "meter_id") if tasks > 1 else rows.repartition("meter_id")
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:

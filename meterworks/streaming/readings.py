@@ -21,7 +21,7 @@ _HEALTH_STATE_PARTITIONS = 4
 def _merged_by_meter(parts: DataFrame) -> DataFrame:
     """Ordinary meters have few copies, so they are merged only after their shuffle. Crowded ids are merged before."""
     meters = KeySample(parts, METER)
-    return meters.split(ordinary=lambda rows: merge_settled(meters.by_key(rows)), crowded=merge_settled)
+    return meters.split(ordinary=lambda rows: merge_settled(meters.by_meter(rows)), crowded=merge_settled)
 
 
 def maintain_settled_readings(readings: DataFrame, target: StreamTarget, latest_time: datetime) -> RunningStream:
