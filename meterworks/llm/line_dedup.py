@@ -23,10 +23,27 @@ _MOST_COPIED_LINES = 100_000
 # Grams that collide under a shorter key only give the filters more to reject.
 _GRAM_KEYS = 2**40
 _IDENTITY = ["line_hash", "line_check"]
-_OUTLINE = (
-    "CAST(size(tokens) AS LONG) AS size",
-    "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, CAST(token & 63 AS INT))) AS parity",
-)
+# 64 parity bits tell lines of up to about this many tokens apart. Longer lines get 128 bits, or 256 at twice as many.
+_PARITY_TOKENS = 96
+
+
+def _parity(part: int) -> str:
+    """SQL for 64 parity bits of the tokens that have all bits of ``part`` above their lowest six.
+
+    Part 0 covers a whole line, and the others split it into halves and quarters. A line too short for a part has 0.
+    """
+    counts = f"IF(token & {part << 6} = {part << 6}, 1L, 0L)" if part else "1L"
+    bits = f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({counts}, CAST(token & 63 AS INT)))"
+    return f"IF(size(tokens) >= {_PARITY_TOKENS * part.bit_length()}, {bits}, 0L)"
+
+
+_OUTLINE = {"size": "CAST(size(tokens) AS LONG)", **{f"parity_{part}": _parity(part) for part in range(4)}}
+# What is mostly zero stands together, and so does what is random, which compresses best.
+_POSTING = ("parity_3", "parity_2", "size", "position", "parity_1", "parity_0", "line_hash")
+
+
+def _with_outline(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("*", *(f"{value} AS {name}" for name, value in _OUTLINE.items()))
 
 
 @dataclass(frozen=True)
@@ -55,9 +72,19 @@ class _Filters:
     def may_match(self, own: str = "", other: str = "other_") -> Column:
         """The length filter, and a bitmap filter: each bit in which two parities differ takes an unshared token.
 
-        ``own`` and ``other`` begin the column names of the two lines.
+        ``own`` and ``other`` begin the column names of the two lines, which are compared in as many bits as both have.
         """
-        sizes, differing = f"{own}size, {other}size", f"bit_count({own}parity ^ {other}parity)"
+        sizes = f"{own}size, {other}size"
+
+        def count(*pieces: tuple[int, ...]) -> str:
+            words = (" ^ ".join(f"{own}parity_{part} ^ {other}parity_{part}" for part in parts) for parts in pieces)
+            return " + ".join(f"bit_count({word})" for word in words)
+
+        differing = (
+            f"CASE WHEN least({sizes}) < {_PARITY_TOKENS} THEN {count((0,))}"
+            f" WHEN least({sizes}) < {2 * _PARITY_TOKENS} THEN {count((0, 1), (1,))}"
+            f" ELSE {count((0, 1, 2, 3), (1, 3), (2, 3), (3,))} END"
+        )
         lengths = f"{self.below} * least({sizes}) >= {self.above} * greatest({sizes})"
         bits = f"{self.above + self.below} * {differing} <= {self.slack} * ({own}size + {other}size)"
         return F.expr(f"{lengths} AND {bits}")
@@ -136,11 +163,11 @@ def _past_prefix_filter(texts: DataFrame, copied: DataFrame, tokens: Column, fil
     """
 
     def grams(part: DataFrame) -> DataFrame:
-        outlined = _without_copies(_lines(part), copied).withColumn("tokens", tokens).selectExpr("*", *_OUTLINE)
-        return filters.prefix_grams(outlined, "line_hash", "place", "size", "parity")
+        outlined = _with_outline(_without_copies(_lines(part), copied).withColumn("tokens", tokens))
+        return filters.prefix_grams(outlined, "line_hash", "place", *_OUTLINE)
 
     key = f"IF(estimate IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) & {_GRAM_KEYS - 1} AS key"
-    postings = with_estimates(texts, grams, "gram").selectExpr("size", "position", "line_hash", "parity", key)
+    postings = with_estimates(texts, grams, "gram").selectExpr(*_POSTING, key)
     alike = filters.may_match("own.", "other.") & filters.may_start_match("own.", "other.")
     passes = F.expr("own.key & 1 = 1") | (F.expr("own.line_hash != other.line_hash") & alike)
     # Renamed columns would make two plans of the sides, and so two shuffles.
@@ -150,7 +177,7 @@ def _past_prefix_filter(texts: DataFrame, copied: DataFrame, tokens: Column, fil
 
 
 def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.withColumnsRenamed({name: f"other_{name}" for name in ("rank", "size", "parity", "tokens")})
+    return sets.withColumnsRenamed({name: f"other_{name}" for name in ("rank", *_OUTLINE, "tokens")})
 
 
 def _followers(sets: DataFrame, filters: _Filters) -> DataFrame:
@@ -158,7 +185,7 @@ def _followers(sets: DataFrame, filters: _Filters) -> DataFrame:
 
     Two sets that share a gram follow the same head, unless one of them is that head.
     """
-    postings, outlines = filters.prefix_grams(sets, "rank"), sets.select("rank", "size", "parity")
+    postings, outlines = filters.prefix_grams(sets, "rank"), sets.select("rank", *_OUTLINE)
     heads = summarized(
         postings, ["gram"], head=F.min("rank"), other_position=F.min_by("position", "rank"), holders=F.count("*")
     )
@@ -233,7 +260,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.min("place").alias("place"), F.first("line").alias("line"))
         .orderBy("place")
         .select(*_IDENTITY, F.monotonically_increasing_id().alias("rank"), tokens.alias("tokens"))
-        .selectExpr("*", *_OUTLINE),
+        .transform(_with_outline),
         "line_sets",
     )
     near = sets.join(_with_earlier_match(sets, filters), "rank", "left_semi").selectExpr(*_IDENTITY, "true AS near")

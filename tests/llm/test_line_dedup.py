@@ -85,3 +85,17 @@ def test_the_length_follows_the_text_and_very_many_lines_take_linear_time(spark)
 def test_a_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_repeated_lines(documents(spark, []), 0)
+
+
+@pytest.mark.parametrize("size", [160, 330])
+def test_long_lines_that_only_share_their_rarest_words_are_not_stored_as_sets(spark, monkeypatch, size):
+    # Made-up lines in pairs, too long for 64 parity bits to tell apart.
+    texts = [
+        " ".join([f"x{line // 2}", f"y{line // 2}", *[f"w{line}_{word}" for word in range(size)] * 8])
+        for line in range(20)
+    ]
+    tables = {}
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, label: tables.setdefault(label, frames.stored(rows, label)))
+    repeats = repeated_lines(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert rows_of(repeats, "doc_id", "number") == [(20, 0)]
+    assert tables["line_sets"].count() == 2
