@@ -38,8 +38,20 @@ def _parity(part: int) -> str:
 
 
 _OUTLINE = {"size": "CAST(size(tokens) AS LONG)", **{f"parity_{part}": _parity(part) for part in range(4)}}
-# What is mostly zero stands together, and so does what is random, which compresses best.
-_POSTING = ("parity_3", "parity_2", "size", "position", "parity_1", "parity_0", "line_hash")
+# Every column of a posting takes eight bytes, so small and rare values share one. What is random stands together.
+_POSTING = (
+    f"IF(size >= {2 * _PARITY_TOKENS}, struct(parity_2, parity_3), NULL) AS quarters",
+    "shiftleft(size, 32) | position AS slot",
+    "parity_1",
+    "parity_0",
+    "line_hash",
+)
+
+
+def _unpacked(side: str) -> str:
+    """SQL to put before ``position`` or a column of the outline, to read it from the posting called ``side``."""
+    slot = f"shiftright({side}.slot, 32) AS size, {side}.slot & {2**32 - 1} AS position"
+    return f"struct({slot}, {side}.parity_0, {side}.parity_1, {side}.quarters.parity_2, {side}.quarters.parity_3)."
 
 
 def _with_outline(sets: DataFrame) -> DataFrame:
@@ -93,8 +105,8 @@ class _Filters:
         """The positional filter: few enough tokens are unshared before the first gram that two lines share."""
         both = self.above + self.below
         overlap = F.expr(f"({self.above} * ({own}size + {other}size) + {both - 1}) DIV {both}")
-        spare, other_spare = F.col(f"{own}size") - overlap, F.col(f"{other}size") - overlap
-        position, other_position = F.col(f"{own}position"), F.col(f"{other}position")
+        spare, other_spare = F.expr(f"{own}size") - overlap, F.expr(f"{other}size") - overlap
+        position, other_position = F.expr(f"{own}position"), F.expr(f"{other}position")
         return (
             (position <= self.width * spare + (self.width - 1) * other_spare)
             & (other_position <= self.width * other_spare + (self.width - 1) * spare)
@@ -168,7 +180,8 @@ def _past_prefix_filter(texts: DataFrame, copied: DataFrame, tokens: Column, fil
 
     key = f"IF(estimate IS NULL, gram & -2, xxhash64(gram, place.doc_id) | 1) & {_GRAM_KEYS - 1} AS key"
     postings = with_estimates(texts, grams, "gram").selectExpr(*_POSTING, key)
-    alike = filters.may_match("own.", "other.") & filters.may_start_match("own.", "other.")
+    sides = _unpacked("own"), _unpacked("other")
+    alike = filters.may_match(*sides) & filters.may_start_match(*sides)
     passes = F.expr("own.key & 1 = 1") | (F.expr("own.line_hash != other.line_hash") & alike)
     # Renamed columns would make two plans of the sides, and so two shuffles.
     others = postings.alias("other").hint("merge")

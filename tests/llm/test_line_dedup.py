@@ -99,3 +99,13 @@ def test_long_lines_that_only_share_their_rarest_words_are_not_stored_as_sets(sp
     repeats = repeated_lines(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
     assert rows_of(repeats, "doc_id", "number") == [(20, 0)]
     assert tables["line_sets"].count() == 2
+
+
+def test_long_lines_match_exactly_down_to_the_threshold_whatever_their_lengths(spark):
+    # Made-up lines, each followed by its first four fifths and by its end, which is one word shorter than that.
+    texts = []
+    for size in (100, 120, 195, 240, 600):
+        words = [f"w{size}_{word}" for word in range(size)]
+        texts += map(" ".join, (words, words[: 4 * size // 5], words[size // 5 + 1 :]))
+    kept = passed_through(without_repeated_lines(documents(spark, enumerate(texts))))
+    assert sorted(kept) == [(doc_id, text) for doc_id, text in enumerate(texts) if doc_id % 3 != 1]
