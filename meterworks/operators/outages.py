@@ -4,38 +4,68 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.times import HOUR, period_number, period_start
-from meterworks.operators.counters import usual_intervals
+from meterworks.operators.counters import most_frequent_intervals, step_seconds
 from meterworks.operators.readings import METER
-from meterworks.operators.relations import lookup_side
+from meterworks.operators.relations import lookup_side, union_all
+from meterworks.session import checkpointed
 
 _ROUTE = ["feed", "meter_reading_unit"]
 
 
+def _step_tallies(steps: DataFrame) -> DataFrame:
+    """Per meter and ``gap_seconds``, the ``count`` of steps and the ``first`` and ``last`` hour in which one ends.
+
+    A step that skips clock hours keeps a row of its own, and is silent from ``silent_from`` until before ``last``.
+    """
+    heard, before = period_number("reading_datetime", HOUR), period_number("previous_time", HOUR)
+    silent_from = F.when(heard - before > 1, before + 1)
+    return (
+        steps.withColumns({"gap_seconds": step_seconds(), "silent_from": silent_from, "heard": heard})
+        .groupBy(*METER, "gap_seconds", "silent_from")
+        .agg(F.count("*").alias("count"), F.min("heard").alias("first"), F.max("heard").alias("last"))
+    )
+
+
+def _changes(spans: DataFrame, start: str, end: str, change: int) -> DataFrame:
+    """The two hours at which each span changes the number of meters that its route expects, and changes it back."""
+    ends = f"stack(2, {start}, {change}, {end}, {-change}) AS (hour, change)"
+    return spans.selectExpr(*_ROUTE, ends, "0 AS missing")
+
+
 def route_outages(
     steps: DataFrame, routes: DataFrame, shortest_hours: int = 3, longest_gap_hours: int = 168
 ) -> DataFrame:
     """Runs of hours in which at least two of a route's hourly meters are missing, and more are missing than heard.
 
     A meter is missing between two hours in which it was heard, unless they lie further apart than the longest gap.
+    The steps are reduced in one pass. Only missing hours are listed; the meters expected in them are a running sum.
     """
-    hourly_meters = usual_intervals(steps).where(F.col("usual_seconds") == HOUR).join(routes, "meter_id")
-    heard, before = period_number("reading_datetime", HOUR), period_number("previous_time", HOUR)
-    meter_hours = (
-        steps.join(lookup_side(hourly_meters.select(*METER, "meter_reading_unit")), list(METER))
-        .where(~heard.eqNullSafe(before))
-        .withColumn("first", F.when(heard - before <= longest_gap_hours, before + 1).otherwise(heard))
-        .withColumn("hour", F.explode(F.sequence("first", heard)))
-        .select(*_ROUTE, "meter_id", "hour", (F.col("hour") < heard).alias("is_missing"))
+    tallies = checkpointed(_step_tallies(steps))
+    counts = tallies.where("gap_seconds > 0").groupBy(*METER, "gap_seconds").agg(F.sum("count").alias("count"))
+    hourly_meters = most_frequent_intervals(counts).where(F.col("usual_seconds") == HOUR).join(routes, "meter_id")
+    members = lookup_side(hourly_meters.select(*METER, "meter_reading_unit"))
+    on_routes = tallies.join(members, list(METER))
+    lifetimes = tallies.groupBy(*METER).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    is_short = F.col("last") - F.col("silent_from") < longest_gap_hours
+    missed_hours = on_routes.where(is_short).selectExpr(
+        *_ROUTE, "meter_id", "explode(sequence(silent_from, last - 1)) AS hour"
     )
+    events = [
+        _changes(lifetimes.join(members, list(METER)), "first", "last + 1", 1),
+        _changes(on_routes.where(~is_short), "silent_from", "last", -1),
+        missed_hours.selectExpr(*_ROUTE, "hour", "0 AS change", "1 AS missing"),
+    ]
+    in_route = Window.partitionBy(*_ROUTE).orderBy("hour")
     down_hours = lookup_side(
-        meter_hours.groupBy(*_ROUTE, "hour")
-        .agg(F.count_if("is_missing").alias("missing"), F.count("*").alias("expected"))
+        union_all(events)
+        .groupBy(*_ROUTE, "hour")
+        .agg(F.sum("missing").alias("missing"), F.sum("change").alias("change"))
+        .withColumn("expected", F.sum("change").over(in_route))
         .where("missing >= 2 AND 2 * missing > expected")
-        .withColumn("outage", F.col("hour") - F.row_number().over(Window.partitionBy(*_ROUTE).orderBy("hour")))
+        .withColumn("outage", F.col("hour") - F.row_number().over(in_route))
     )
     return (
-        meter_hours.where("is_missing")
-        .join(down_hours, [*_ROUTE, "hour"])
+        missed_hours.join(down_hours, [*_ROUTE, "hour"])
         .groupBy(*_ROUTE, "outage")
         .agg(
             period_start(F.min("hour"), HOUR).alias("first_hour"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterworks.models.load_shapes import day_shapes
-from meterworks.operators import counters, leaks, reconciliation
+from meterworks.operators import counters, leaks, outages, reconciliation
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
@@ -146,3 +146,13 @@ def test_stalls_get_more_tasks_for_more_readings(source):
     stalls = counters.stalls(settled_steps(feed_readings(source.inputs), RUN_TIME))
     assert min(shuffles(stalls)) >= 15
     assert stalls.isEmpty()
+
+
+def test_outages_sort_the_readings_once_and_expect_no_meter_outside_its_service(spark):
+    heard = {1: [0, 1, 2, 6], 2: [0, 1, 2, 6], 3: range(7), 4: [0, 1, 2], 5: [6, 7], 6: [1, 2, 171]}
+    rows = [reading_b(number, january(1, hour), hour) for number, hours in heard.items() for hour in hours]
+    routes = spark.range(1, 7).selectExpr("string(id) AS meter_id", "'R1' AS meter_reading_unit")
+    with stored_plans(spark) as plans:
+        found = outages.route_outages(settled_steps(feed_readings(inputs_of(spark, readings_b=rows)), RUN_TIME), routes)
+    assert sum("reading_datetime" in plan for plan in [*plans, plan_of(found)]) == 1
+    assert rows_of(found) == [("b", "R1", january(1, 3), january(1, 5), 2, 6, 2)]
