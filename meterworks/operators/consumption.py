@@ -13,7 +13,7 @@ from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, PREVIOUS, SERIES
 from meterworks.operators.relations import summarized
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import KeySample, split_crowded, unchanged
+from meterworks.operators.skew import KeySample, Plan, split_crowded, unchanged
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -85,6 +85,18 @@ def _attributed(deltas: DataFrame, links: DataFrame) -> DataFrame:
     return _as_facts(deltas.join(_with_numeric_keys(links), list(PLACE)))
 
 
+def _attributed_by_meter(meters: KeySample, readings: DataFrame, deltas_of: Plan, links: DataFrame) -> DataFrame:
+    """The same for links too many to broadcast. They go to the task that sorts their meter, so no delta has to move.
+
+    Every delta meets all links of its meter's places, so no id among the ``readings`` may stand for many meters.
+    """
+    own_links = readings.select("meter_id", *PLACE).distinct().join(_with_numeric_keys(links), list(PLACE))
+    beside = meters.by_meter(own_links).withColumnsRenamed({name: f"linked_{name}" for name in PLACE})
+    # An equality would become a key of the join, and Spark would shuffle both sides again by all its keys.
+    same_place = " AND ".join(f"{name} >= linked_{name} AND {name} <= linked_{name}" for name in PLACE)
+    return _as_facts(deltas_of(readings).join(beside.hint("shuffle_hash"), "meter_id").where(same_place))
+
+
 def _distinct_steps(readings: DataFrame) -> DataFrame:
     """Each distinct reading with its predecessor and whether it is ``repeated``, from one sort per meter."""
     series = Window.partitionBy(*SERIES).orderBy(*READING_ORDER)
@@ -106,11 +118,25 @@ def _distinct_steps_sliced(readings: DataFrame) -> DataFrame:
     return with_previous_sliced(distinct, SERIES, READING_ORDER, PREVIOUS, *slices)
 
 
-def interval_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
-    """A fact for every reading and link of its place, whatever the time since the reading before."""
+def interval_facts(readings: DataFrame, links: DataFrame, links_are_broadcast: bool = True) -> DataFrame:
+    """A fact for every reading and link of its place, whatever the time since the reading before.
+
+    ``links_are_broadcast`` only chooses the plan.
+    """
     meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
-    steps = meters.split(ordinary=lambda rows: _distinct_steps(meters.by_meter(rows)), crowded=_distinct_steps_sliced)
-    return _attributed(_with_echoes(_with_deltas(steps)), links)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _with_echoes(_with_deltas(_distinct_steps(meters.by_meter(rows))))
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return _with_echoes(_with_deltas(_distinct_steps_sliced(rows)))
+
+    if links_are_broadcast:
+        return _attributed(meters.split(ordinary, crowded), links)
+    return meters.split_shared(
+        single=lambda rows: _attributed_by_meter(meters, rows, ordinary, links),
+        shared=lambda rows: _attributed(crowded(rows), links),
+    )
 
 
 def _hour_ends(readings: DataFrame) -> DataFrame:
@@ -123,16 +149,27 @@ def _hour_ends(readings: DataFrame) -> DataFrame:
     )
 
 
-def whole_hour_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
+def whole_hour_facts(readings: DataFrame, links: DataFrame, links_are_broadcast: bool = True) -> DataFrame:
     """The rows of :func:`interval_facts` that span exactly one hour, from one shuffle of the readings by meter.
 
     Such a row is the first of its clock hour and follows the last of the hour before, so a crowded id is thinned
     out to those two beforehand. A meter's facts come out side by side, which lets later shuffles compress well.
     """
     meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
-    thinned = meters.split(ordinary=unchanged, crowded=_hour_ends)
-    steps = with_previous(meters.by_meter(thinned), SERIES, READING_ORDER, PREVIOUS)
-    return _attributed(_with_deltas(steps).where(F.col("read_interval") == HOUR), links)
+
+    def whole_hours(rows: DataFrame) -> DataFrame:
+        steps = with_previous(rows, SERIES, READING_ORDER, PREVIOUS)
+        return _with_deltas(steps).where(F.col("read_interval") == HOUR)
+
+    def by_meter(rows: DataFrame) -> DataFrame:
+        return whole_hours(meters.by_meter(rows))
+
+    if links_are_broadcast:
+        return _attributed(by_meter(meters.split(ordinary=unchanged, crowded=_hour_ends)), links)
+    return meters.split_shared(
+        single=lambda rows: _attributed_by_meter(meters, rows, by_meter, links),
+        shared=lambda rows: _attributed(whole_hours(_hour_ends(rows)), links),
+    )
 
 
 def _dated(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,26 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     This is for sides that are joins or aggregates themselves, whose size Spark overestimates so far that it
     would rather broadcast or shuffle the readings. ``spark.meterworks.broadcastBytes`` sets the bound.
     """
+    return measured_side(rows).rows
+
+
+class MeasuredSide(NamedTuple):
+    """The rows of :func:`lookup_side`, and whether they are broadcast."""
+
+    rows: DataFrame
+    is_broadcast: bool
+
+
+def measured_side(rows: DataFrame) -> MeasuredSide:
+    """:func:`lookup_side` for callers that have a cheaper plan than to shuffle the larger side."""
     bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
     unsized = (name for name, kind in rows.dtypes if kind.startswith(("string", "binary", "array", "map", "struct")))
     texts = "".join(f" + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in unsized)
     measured = Observation()
     size = F.expr(f"zeroifnull(sum({_BYTES_PER_FIELD * len(rows.columns)}L{texts})) AS bytes")
     rows = checkpointed(rows.observe(measured, size))
-    return F.broadcast(rows) if measured.get["bytes"] <= bound else rows.hint("shuffle_hash")
+    is_small = measured.get["bytes"] <= bound
+    return MeasuredSide(F.broadcast(rows) if is_small else rows.hint("shuffle_hash"), is_small)
 
 
 def parameter_grid(spark: SparkSession, **choices: Sequence[float]) -> DataFrame:

@@ -24,8 +24,8 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _sampled(rows: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
-    """By a sample: the number of rows, and the large keys that would fill over a tenth of a shuffle partition."""
+def _sampled(rows: DataFrame, key_hash: Column) -> tuple[float, list[int], list[int]]:
+    """By a sample: the number of rows, the largest keys, and those that would fill over a tenth of a partition."""
     conf = rows.sparkSession.conf
     fewest_rows = int(conf.get(CROWDED_ROWS_CONF, str(_DEFAULT_CROWDED_ROWS)))
     tenths = 10 * int(conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +40,7 @@ def _sampled(rows: DataFrame, key_hash: Column) -> tuple[float, list[int]]:
         .take(tenths + 1)
     )
     total = sizes.pop(None, 0)
-    return total / fraction, [key for key, size in sizes.items() if size * tenths > total]
+    return total / fraction, list(sizes), [key for key, size in sizes.items() if size * tenths > total]
 
 
 class KeySample:
@@ -48,7 +48,7 @@ class KeySample:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows, self._keys, self._key_hash = rows, keys, F.xxhash64(*keys)
-        self._row_count, self._crowded_hashes = _sampled(rows, self._key_hash)
+        self._row_count, self._large_hashes, self._crowded_hashes = _sampled(rows, self._key_hash)
 
     def split(self, ordinary: Plan, crowded: Plan) -> DataFrame:
         """Apply ``crowded`` to the rows of the largest keys and ``ordinary`` to the rest, and unite the results."""
@@ -57,6 +57,11 @@ class KeySample:
         is_crowded = self._key_hash.isin(self._crowded_hashes)
         return ordinary(self._rows.where(~is_crowded)).unionByName(crowded(self._rows.where(is_crowded)))
 
+    def split_shared(self, single: Plan, shared: Plan) -> DataFrame:
+        """Like :meth:`split`, with ``shared`` for any id that may stand for many meters: a large or a missing one."""
+        is_shared = F.isnull("meter_id") | self._key_hash.isin(self._large_hashes)
+        return single(self._rows.where(~is_shared)).unionByName(shared(self._rows.where(is_shared)))
+
     def by_meter(self, rows: DataFrame) -> DataFrame:
         """Shuffle readings that stem from the sampled ones by ``meter_id``. More rows give more tasks, not larger ones.
 

@@ -20,7 +20,7 @@ from meterworks.operators.readings import (
     read_after,
     read_in_days,
 )
-from meterworks.operators.relations import lookup_side, union_all
+from meterworks.operators.relations import MeasuredSide, lookup_side, measured_side, union_all
 from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day, is_expired, is_irregular
 from meterworks.operators.seeds import last_readings, outdated_meters
 from meterworks.sinks.warehouse import Warehouse
@@ -93,7 +93,7 @@ class FactSource:
         self.inputs = inputs
         self.run_time = run_time
         self.first_retained_day = first_retained_day(run_time, retention_months)
-        self._links: dict[tuple[Feed, ...], DataFrame] = {}
+        self._links: dict[tuple[Feed, ...], MeasuredSide] = {}
 
     def with_readings(self, feed: Feed, raw: DataFrame) -> Self:
         """This source with other raw rows for one feed. The two share their resolved master data."""
@@ -103,9 +103,12 @@ class FactSource:
 
     def links(self, feeds: Sequence[Feed]) -> DataFrame:
         """The feeds' links, resolved once for all the loads of a run."""
+        return self._measured_links(feeds).rows
+
+    def _measured_links(self, feeds: Sequence[Feed]) -> MeasuredSide:
         key = tuple(feeds)
         if key not in self._links:
-            self._links[key] = lookup_side(feed_links(self.inputs, self.run_time.date(), feeds))
+            self._links[key] = measured_side(feed_links(self.inputs, self.run_time.date(), feeds))
         return self._links[key]
 
     def hourly(self, feeds: Sequence[Feed] = FEEDS, after: datetime | None = None) -> DataFrame:
@@ -115,7 +118,7 @@ class FactSource:
         """
         start = max(after or datetime.min, midnight(self.first_retained_day))
         readings = self.hourly_readings(feeds).where(read_after(start - timedelta(seconds=HOUR + 1)))
-        facts = consumption.whole_hour_facts(readings, self.links(feeds))
+        facts = consumption.whole_hour_facts(readings, *self._measured_links(feeds))
         return facts.where(read_after(after) & ~is_expired(self.first_retained_day))
 
     def unpurged_hourly(
@@ -129,7 +132,7 @@ class FactSource:
         if after is not None:
             seeds = last_readings(readings.where(~read_after(after))) if seeds is None else seeds
             readings = readings.where(read_after(after)).unionByName(seeds, allowMissingColumns=True)
-        return consumption.interval_facts(readings, self.links(feeds)).where(read_after(after))
+        return consumption.interval_facts(readings, *self._measured_links(feeds)).where(read_after(after))
 
     def has_hourly(self, feeds: Sequence[Feed], after: datetime | None) -> bool:
         """Whether :meth:`unpurged_hourly` has a row."""

@@ -156,3 +156,18 @@ def test_outages_sort_the_readings_once_and_expect_no_meter_outside_its_service(
         found = outages.route_outages(settled_steps(feed_readings(inputs_of(spark, readings_b=rows)), RUN_TIME), routes)
     assert sum("reading_datetime" in plan for plan in [*plans, plan_of(found)]) == 1
     assert rows_of(found) == [("b", "R1", january(1, 3), january(1, 5), 2, 6, 2)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("method", ["hourly", "unpurged_hourly"])
+def test_many_links_go_to_their_meters_and_give_the_same_facts(spark, method):
+    rows = [
+        reading_b(1 + hour // 2 % 3, january(1, hour), hour, meter_id=meter)
+        for meter, hours in (("1", 9), ("2", 3), (None, 9), ("0", 400))
+        for hour in [*range(hours), 1]
+    ]
+    inputs = inputs_of(spark, **merged(household(1), household(1, "002"), household(2)), readings_b=rows)
+    facts = getattr(FactSource(inputs, RUN_TIME), method)()
+    assert re.search(r"Left keys \[1]: \[meter_id#", plan_of(facts))
+    spark.conf.unset(BROADCAST_BYTES_CONF)
+    assert rows_of(facts) == rows_of(getattr(FactSource(inputs, RUN_TIME), method)()) != []
