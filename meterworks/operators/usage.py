@@ -147,14 +147,18 @@ def hourly_percentiles(hourly: DataFrame) -> DataFrame:
 def load_profiles(hourly: DataFrame) -> DataFrame:
     """Each account's mean and median consumption by hour of day, for weekdays and weekends.
 
-    The median is exact; it is taken over one sum per calendar day.
+    The median is exact; it is taken over one sum per calendar day. One shuffle by the result's key serves the sums
+    and the median, and spreads even the largest account over 48 groups.
     """
-    amount = F.col("consumption").cast("double")
+    amount, profile_hour = F.col("consumption").cast("double"), (*ACCOUNT, "is_weekend", "hour_of_day")
     return (
         _forward_flow(hourly)
-        .groupBy(*ACCOUNT, "reading_date", "hour_of_day")
+        .select(*ACCOUNT, "hour_of_day", "reading_date", "consumption")
+        .withColumn("is_weekend", F.weekday("reading_date") >= 5)
+        .repartition(*profile_hour)
+        .groupBy(*profile_hour, "reading_date")
         .agg(_total())
-        .groupBy(*ACCOUNT, (F.weekday("reading_date") >= 5).alias("is_weekend"), "hour_of_day")
+        .groupBy(*profile_hour)
         .agg(
             F.count("*").alias("hours"),
             (F.sum("consumption").cast("double") / F.count("*")).alias("mean_consumption"),

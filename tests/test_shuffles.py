@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterworks.models.load_shapes import day_shapes
-from meterworks.operators import counters, leaks, outages, reconciliation
+from meterworks.operators import counters, leaks, outages, reconciliation, usage
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
@@ -171,3 +171,9 @@ def test_many_links_go_to_their_meters_and_give_the_same_facts(spark, method):
     assert re.search(r"Left keys \[1]: \[meter_id#", plan_of(facts))
     spark.conf.unset(BROADCAST_BYTES_CONF)
     assert rows_of(facts) == rows_of(getattr(FactSource(inputs, RUN_TIME), method)()) != []
+
+
+def test_load_profiles_shuffle_the_facts_once(hourly):
+    profiles = usage.load_profiles(hourly)
+    assert len(shuffles(profiles)) == 1
+    assert rows_of(profiles, "hours", "median_consumption") == [(1, 18.0)] * 24
