@@ -177,3 +177,28 @@ def test_load_profiles_shuffle_the_facts_once(hourly):
     profiles = usage.load_profiles(hourly)
     assert len(shuffles(profiles)) == 1
     assert rows_of(profiles, "hours", "median_consumption") == [(1, 18.0)] * 24
+
+
+def shuffles_deltas_by_place(plan):
+    """How many shuffles by place carry readings or deltas. Those of large and missing ids need one."""
+    carried = r"Exchange\nInput .*reading_datetime#.*\nArguments: hashpartitioning\((feed#\d+, )?place_id#"
+    return len(re.findall(carried, plan))
+
+
+def assert_links_go_to_meters(plan):
+    assert re.search(r"Left keys \[1]: \[meter_id#", plan)
+    assert shuffles_deltas_by_place(plan) <= 1
+
+
+@pytest.fixture
+def many_links(spark, small_tasks):
+    spark.conf.set(BROADCAST_BYTES_CONF, "0")
+    yield
+    spark.conf.unset(BROADCAST_BYTES_CONF)
+
+
+@pytest.mark.usefixtures("many_links")
+def test_day_shapes_bring_many_links_to_the_meters(source):
+    shapes = day_shapes(source.hourly([FEED_B]))
+    assert_links_go_to_meters(plan_of(shapes))
+    assert [row.shape for row in shapes.collect()] == [pytest.approx([1 / 24] * 24)] * 3
