@@ -202,3 +202,10 @@ def test_day_shapes_bring_many_links_to_the_meters(source):
     shapes = day_shapes(source.hourly([FEED_B]))
     assert_links_go_to_meters(plan_of(shapes))
     assert [row.shape for row in shapes.collect()] == [pytest.approx([1 / 24] * 24)] * 3
+
+
+@pytest.mark.usefixtures("many_links")
+def test_leak_episodes_bring_many_links_to_the_meters(source):
+    episodes = leaks.leak_episodes(source.hourly([FEED_B]), LeakRule(minimum=0))
+    assert_links_go_to_meters(plan_of(episodes))
+    assert rows_of(episodes, "hours", "base_flow") == [(999, 1)] * 3
