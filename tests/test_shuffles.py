@@ -9,12 +9,13 @@ from meterworks.operators import counters, leaks, outages, reconciliation, usage
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
-from meterworks.plans.facts import FEED_B, FactSource, feed_readings
+from meterworks.plans.facts import FEED_A, FEED_B, FactSource, feed_readings
+from meterworks.plans.loads import reload_hourly
 from meterworks.rules import LeakRule
 from meterworks.session import checkpointed
 from meterworks.streaming.readings import _merged_by_meter
 from tests.compare import plan_of, rows_of, stored_plans
-from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_b
+from tests.tables import RUN_TIME, fact, facts_of, household, inputs_of, january, merged, reading_a, reading_b
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -209,3 +210,13 @@ def test_leak_episodes_bring_many_links_to_the_meters(source):
     episodes = leaks.leak_episodes(source.hourly([FEED_B]), LeakRule(minimum=0))
     assert_links_go_to_meters(plan_of(episodes))
     assert rows_of(episodes, "hours", "base_flow") == [(999, 1)] * 3
+
+
+@pytest.mark.usefixtures("many_links")
+def test_a_load_and_its_reload_bring_many_links_to_the_meters(spark, warehouse):
+    for hours in (30, 40):
+        rows = [reading_a(1, january(1, hour), hour) for hour in range(hours)]
+        with stored_plans(spark) as plans:
+            reload_hourly(FactSource(inputs_of(spark, **household(1), readings_a=rows), RUN_TIME), warehouse, FEED_A)
+        assert_links_go_to_meters("".join(plans))
+        assert rows_of(warehouse.reads_hourly.read(), "consumption") == [(1,)] * (hours - 1)
