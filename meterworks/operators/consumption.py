@@ -13,7 +13,7 @@ from meterworks.operators.attribution import PLACE
 from meterworks.operators.readings import METER, PREVIOUS, SERIES
 from meterworks.operators.relations import summarized
 from meterworks.operators.series import with_previous, with_previous_sliced
-from meterworks.operators.skew import KeySample, Plan, split_crowded, unchanged
+from meterworks.operators.skew import KeySample, Plan, unchanged
 from meterworks.schemas import AMOUNT, COUNTER, FACTS
 
 # Time orders a series. The other columns break ties, so that every run gives the same rows.
@@ -178,10 +178,10 @@ def _dated(readings: DataFrame) -> DataFrame:
     return known.withColumn("reading_date", F.to_date("reading_datetime"))
 
 
-def _closing_by_rank(readings: DataFrame) -> DataFrame:
-    """Spark applies the rank limit before the shuffle too, so only about one row per meter and day moves."""
-    latest_first = Window.partitionBy(*_METER_DAY).orderBy(F.desc("reading_datetime"))
-    return _dated(readings).withColumn("lateness", F.rank().over(latest_first)).where("lateness = 1").drop("lateness")
+def _closing_by_rank(meters: KeySample, readings: DataFrame) -> DataFrame:
+    """The rank limit sorts the rows where they lie, so many readings are first dealt into tasks of bounded size."""
+    lateness = F.rank().over(Window.partitionBy(*_METER_DAY).orderBy(F.desc("reading_datetime")))
+    return _dated(meters.sortable(readings)).withColumn("lateness", lateness).where("lateness = 1").drop("lateness")
 
 
 def _closing_by_join(readings: DataFrame) -> DataFrame:
@@ -193,7 +193,8 @@ def _closing_by_join(readings: DataFrame) -> DataFrame:
 
 def closing_readings(readings: DataFrame) -> DataFrame:
     """All readings at their meter's latest time of each ``reading_date``. Those without a meter close no day."""
-    return split_crowded(readings, METER, ordinary=_closing_by_rank, crowded=_closing_by_join)
+    meters = KeySample(readings, METER)
+    return meters.split(ordinary=lambda rows: _closing_by_rank(meters, rows), crowded=_closing_by_join)
 
 
 def _closing_pairs(closings: DataFrame, links: DataFrame) -> DataFrame:
@@ -211,16 +212,17 @@ def _closing_pairs(closings: DataFrame, links: DataFrame) -> DataFrame:
 
 def closing_facts(readings: DataFrame, links: DataFrame) -> DataFrame:
     """A fact for every closing reading and link of its place."""
+    fingerprint = F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION)).alias("transmission")
+    meters = KeySample(readings.select(*METER, *READING_ORDER, fingerprint), METER)
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return with_previous(_closing_pairs(_closing_by_rank(rows), links), SERIES, _CLOSING_ORDER, PREVIOUS)
+        return with_previous(_closing_pairs(_closing_by_rank(meters, rows), links), SERIES, _CLOSING_ORDER, PREVIOUS)
 
     def crowded(rows: DataFrame) -> DataFrame:
         pairs = _closing_pairs(_closing_by_join(rows), links)
         return with_previous_sliced(pairs, SERIES, _CLOSING_ORDER, PREVIOUS, F.struct("reading_date", _value_band()))
 
-    fingerprint = F.xxhash64(*_TRANSMISSION, *map(F.isnull, _TRANSMISSION)).alias("transmission")
-    steps = split_crowded(readings.select(*METER, *READING_ORDER, fingerprint), METER, ordinary, crowded)
+    steps = meters.split(ordinary, crowded)
     return _as_facts(_with_numeric_keys(_with_echoes(_with_deltas(steps)).select("*", "ties.*")))
 
 

@@ -68,10 +68,18 @@ class KeySample:
         The feed is left out: where it is constant Spark drops it from later windows, and would then shuffle again.
         """
         spark = rows.sparkSession
-        tasks = math.ceil(self._row_count / int(spark.conf.get(TASK_ROWS_CONF, str(_DEFAULT_TASK_ROWS))))
+        tasks = self._tasks()
         anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         return rows.repartition(max(tasks, anyway), "meter_id") if tasks > 1 else rows.repartition("meter_id")
 
+    def sortable(self, rows: DataFrame) -> DataFrame:
+        """:meth:`by_meter`, unless the readings are so few that one task could sort them all."""
+        return self.by_meter(rows) if self._tasks() > 1 else rows
+
+    def _tasks(self) -> int:
+        task_rows = int(self._rows.sparkSession.conf.get(TASK_ROWS_CONF, str(_DEFAULT_TASK_ROWS)))
+        return math.ceil(self._row_count / task_rows)
+
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], ordinary: Plan, crowded: Plan) -> DataFrame:
     """Apply ``crowded`` to the rows of the largest keys and ``ordinary`` to the rest, and unite the results.

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meterworks.models.load_shapes import day_shapes
-from meterworks.operators import counters, leaks, outages, reconciliation, usage
+from meterworks.operators import consumption, counters, leaks, outages, reconciliation, usage
 from meterworks.operators.readings import as_single_copies, merge_settled, settled_steps, valid_readings
 from meterworks.operators.relations import BROADCAST_BYTES_CONF
 from meterworks.operators.skew import CROWDED_ROWS_CONF, TASK_ROWS_CONF
@@ -220,3 +220,11 @@ def test_a_load_and_its_reload_bring_many_links_to_the_meters(spark, warehouse):
             reload_hourly(FactSource(inputs_of(spark, **household(1), readings_a=rows), RUN_TIME), warehouse, FEED_A)
         assert_links_go_to_meters("".join(plans))
         assert rows_of(warehouse.reads_hourly.read(), "consumption") == [(1,)] * (hours - 1)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_many_readings_close_their_days_in_tasks_of_bounded_size(source):
+    for closed in (consumption.closing_readings(feed_readings(source.inputs)), source.daily([FEED_B])):
+        assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(closed))[0] == "Exchange"
+        assert min(shuffles(closed)) >= 15
+        assert rows_of(closed, "reading_value") == [(value,) for value in [*range(23, 1000, 24), 999]]
