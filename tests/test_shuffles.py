@@ -228,3 +228,10 @@ def test_many_readings_close_their_days_in_tasks_of_bounded_size(source):
         assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(closed))[0] == "Exchange"
         assert min(shuffles(closed)) >= 15
         assert rows_of(closed, "reading_value") == [(value,) for value in [*range(23, 1000, 24), 999]]
+
+
+@pytest.mark.usefixtures("many_links")
+def test_percentiles_bring_many_links_to_the_meters(source):
+    percentiles = usage.hourly_percentiles(source.hourly([FEED_B]))
+    assert_links_go_to_meters(plan_of(percentiles))
+    assert rows_of(percentiles, "fact_rows", "p50") == [(41, 1)] * 9 + [(42, 1)] * 15
