@@ -227,7 +227,7 @@ def test_many_readings_close_their_days_in_tasks_of_bounded_size(source):
     for closed in (consumption.closing_readings(feed_readings(source.inputs)), source.daily([FEED_B])):
         assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan_of(closed))[0] == "Exchange"
         assert min(shuffles(closed)) >= 15
-        assert rows_of(closed, "reading_value") == [(value,) for value in [*range(23, 1000, 24), 999]]
+        assert rows_of(closed, "reading_value") == [(value,) for value in [*range(23, 1000, 24), 999] for _ in "123"]
 
 
 @pytest.mark.usefixtures("many_links")
