@@ -234,4 +234,4 @@ def test_many_readings_close_their_days_in_tasks_of_bounded_size(source):
 def test_percentiles_bring_many_links_to_the_meters(source):
     percentiles = usage.hourly_percentiles(source.hourly([FEED_B]))
     assert_links_go_to_meters(plan_of(percentiles))
-    assert rows_of(percentiles, "fact_rows", "p50") == [(41, 1)] * 9 + [(42, 1)] * 15
+    assert rows_of(percentiles, "fact_rows", "p50") == [(3 * 41, 1)] * 9 + [(3 * 42, 1)] * 15
