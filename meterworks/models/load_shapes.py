@@ -47,8 +47,11 @@ def _nearest_centre(shapes: DataFrame, segments: int, seed: int) -> Column:
 
 
 def cluster_shapes(hourly: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each meter's k-means ``segment``, and its distance from the mean shape of that segment."""
-    shapes = checkpointed(day_shapes(hourly))
+    """Each meter's k-means ``segment``, and its distance from the mean shape of that segment.
+
+    The shapes are dealt anew, so that the many passes of k-means need not start as many tasks as the readings did.
+    """
+    shapes = checkpointed(day_shapes(hourly).repartition(*FACT_METER))
     assigned = shapes.withColumn("segment", _nearest_centre(shapes, segments, seed))
     centres = assigned.groupBy("segment").agg(
         F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(_HOURS))).alias("centre")

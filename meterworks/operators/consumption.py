@@ -153,7 +153,8 @@ def whole_hour_facts(readings: DataFrame, links: DataFrame, links_are_broadcast:
     """The rows of :func:`interval_facts` that span exactly one hour, from one shuffle of the readings by meter.
 
     Such a row is the first of its clock hour and follows the last of the hour before, so a crowded id is thinned
-    out to those two beforehand. A meter's facts come out side by side, which lets later shuffles compress well.
+    out to those two beforehand. The facts come out by meter in tasks of bounded size, so later steps within a meter
+    need no shuffle, and other shuffles compress well.
     """
     meters = KeySample(readings.select(*METER, *READING_ORDER), METER)
 
@@ -166,9 +167,10 @@ def whole_hour_facts(readings: DataFrame, links: DataFrame, links_are_broadcast:
 
     if links_are_broadcast:
         return _attributed(by_meter(meters.split(ordinary=unchanged, crowded=_hour_ends)), links)
+    # A union stays partitioned only if both its parts are dealt alike.
     return meters.split_shared(
         single=lambda rows: _attributed_by_meter(meters, rows, by_meter, links),
-        shared=lambda rows: _attributed(whole_hours(_hour_ends(rows)), links),
+        shared=lambda rows: meters.by_meter(_attributed(whole_hours(_hour_ends(rows)), links), "headend_meter_id"),
     )
 
 

@@ -62,15 +62,15 @@ class KeySample:
         is_shared = F.isnull("meter_id") | self._key_hash.isin(self._large_hashes)
         return single(self._rows.where(~is_shared)).unionByName(shared(self._rows.where(is_shared)))
 
-    def by_meter(self, rows: DataFrame) -> DataFrame:
-        """Shuffle readings that stem from the sampled ones by ``meter_id``. More rows give more tasks, not larger ones.
+    def by_meter(self, rows: DataFrame, meter_id: str = "meter_id") -> DataFrame:
+        """Shuffle rows that stem from the sampled ones by their meter. More rows give more tasks, not larger ones.
 
         The feed is left out: where it is constant Spark drops it from later windows, and would then shuffle again.
         """
         spark = rows.sparkSession
         tasks = self._tasks()
         anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartition(max(tasks, anyway), "meter_id") if tasks > 1 else rows.repartition("meter_id")
+        return rows.repartition(max(tasks, anyway), meter_id) if tasks > 1 else rows.repartition(meter_id)
 
     def sortable(self, rows: DataFrame) -> DataFrame:
         """:meth:`by_meter`, unless the readings are so few that one task could sort them all."""

@@ -46,11 +46,20 @@ def _forward_flow(hourly: DataFrame) -> DataFrame:
 def metered_intervals(facts: DataFrame, **periods: Column) -> DataFrame:
     """What each known meter measured, once, however many registers and accounts it is stored under.
 
-    The facts must be purged, which leaves no id crowded. They are shuffled by meter and any ``periods``, which
-    become columns, so that the same shuffle serves whatever groups or joins them by those next.
+    The facts must be purged, which leaves no id crowded. Those that already lie by meter stay in their tasks.
+    Others are shuffled by meter and any ``periods``, which become columns, so that the same shuffle serves whatever
+    groups or joins them by those next.
     """
-    known = facts.where("headend_meter_id IS NOT NULL").select(*FACT_METER, "reading_datetime", "consumption")
-    return known.withColumns(periods).repartition(*FACT_METER, *periods).distinct()
+    measured = ("reading_datetime", "consumption")
+    series = Window.partitionBy(*FACT_SERIES, *periods).orderBy(*measured)
+    return (
+        facts.where("headend_meter_id IS NOT NULL")
+        .select(*FACT_METER, *measured)
+        .withColumns(periods)
+        .withColumn("is_first", F.row_number().over(series) == F.rank().over(series))
+        .where("is_first")
+        .drop("is_first")
+    )
 
 
 def monthly_usage(daily: DataFrame) -> DataFrame:

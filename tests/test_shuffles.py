@@ -235,3 +235,31 @@ def test_percentiles_bring_many_links_to_the_meters(source):
     percentiles = usage.hourly_percentiles(source.hourly([FEED_B]))
     assert_links_go_to_meters(plan_of(percentiles))
     assert rows_of(percentiles, "fact_rows", "p50") == [(3 * 41, 1)] * 9 + [(3 * 42, 1)] * 15
+
+
+@pytest.fixture(params=["0", "1000000"], ids=["shuffled links", "broadcast links"])
+def fresh_hourly(request, spark, small_tasks):
+    """Facts straight from the readings of a meter with two registers, a plain one, a crowded id and a missing one."""
+    spark.conf.set(BROADCAST_BYTES_CONF, request.param)
+    rows = [
+        reading_b(place, january(1, hour), 9 * hour, meter_id=meter)
+        for meter, place, copies in (("1", 1, 1), ("2", 2, 1), ("0", 1, 100), (None, 2, 1))
+        for hour in [*range(49)] * copies
+    ]
+    inputs = inputs_of(spark, **merged(household(1), household(1, "002"), household(2)), readings_b=rows)
+    yield FactSource(inputs, RUN_TIME).hourly()
+    spark.conf.unset(BROADCAST_BYTES_CONF)
+
+
+def test_day_shapes_stay_in_the_tasks_that_made_the_facts(fresh_hourly):
+    shapes = day_shapes(fresh_hourly)
+    assert shuffles(shapes) == shuffles(fresh_hourly)
+    found = sorted((row.headend_meter_id, row.shape) for row in shapes.collect())
+    assert found == [(meter, pytest.approx([1 / 24] * 24)) for meter in "012"]
+
+
+def test_metered_intervals_merge_equal_measurements_only(spark):
+    measured = [(None, None), (None, 1), (january(1), None), (january(1), 1), (january(1), 2), (january(2), 2)]
+    rows = [fact(1, time, used, feed=feed) for time, used in measured for feed in "aab"]
+    intervals = usage.metered_intervals(facts_of(spark, rows))
+    assert rows_of(intervals) == [(feed, "1", time, used) for feed in "ab" for time, used in measured]
