@@ -263,3 +263,9 @@ def test_metered_intervals_merge_equal_measurements_only(spark):
     rows = [fact(1, time, used, feed=feed) for time, used in measured for feed in "aab"]
     intervals = usage.metered_intervals(facts_of(spark, rows))
     assert rows_of(intervals) == [(feed, "1", time, used) for feed in "ab" for time, used in measured]
+
+
+def test_leak_episodes_stay_in_the_tasks_that_made_the_facts(fresh_hourly):
+    episodes = leaks.leak_episodes(fresh_hourly, LeakRule())
+    assert shuffles(episodes) == shuffles(fresh_hourly)
+    assert rows_of(episodes, "headend_meter_id", "hours", "consumption") == [(meter, 48, 432) for meter in "012"]
