@@ -90,7 +90,8 @@ def _attributed_by_meter(meters: KeySample, readings: DataFrame, deltas_of: Plan
 
     Every delta meets all links of its meter's places, so no id among the ``readings`` may stand for many meters.
     """
-    own_links = readings.select("meter_id", *PLACE).distinct().join(_with_numeric_keys(links), list(PLACE))
+    own_places = meters.gathered(readings.select("meter_id", *PLACE)).distinct()
+    own_links = own_places.join(_with_numeric_keys(links), list(PLACE))
     beside = meters.by_meter(own_links).withColumnsRenamed({name: f"linked_{name}" for name in PLACE})
     # An equality would become a key of the join, and Spark would shuffle both sides again by all its keys.
     same_place = " AND ".join(f"{name} >= linked_{name} AND {name} <= linked_{name}" for name in PLACE)

@@ -15,6 +15,7 @@ _DEFAULT_CROWDED_ROWS = 5_000
 _SAMPLED_ROWS_AT_THRESHOLD = 25
 TASK_ROWS_CONF = "spark.meterworks.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
+_TASKS_GATHERED = 25
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -76,6 +77,11 @@ class KeySample:
         """:meth:`by_meter`, unless the readings are so few that one task could sort them all."""
         return self.by_meter(rows) if self._tasks() > 1 else rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows in fewer tasks, unshuffled, for a step whose every task hands on about one row per meter."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.coalesce(max(self._tasks() // _TASKS_GATHERED, cores))
+
     def _tasks(self) -> int:
         task_rows = int(self._rows.sparkSession.conf.get(TASK_ROWS_CONF, str(_DEFAULT_TASK_ROWS)))
         return math.ceil(self._row_count / task_rows)

@@ -29,6 +29,14 @@ def session_builder(app_name: str = "meterworks") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONF)
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which they can be changed without affecting the caller's queries."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,5 +1,6 @@
 """The input tables, checked against their declared layouts wherever they are stored."""
 
+import re
 from collections.abc import Callable
 from typing import Self
 
@@ -7,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterworks.schemas import INPUTS
+from meterworks.session import sibling_session
+
+SPLIT_BYTES_CONF = "spark.meterworks.readingSplitBytes"
+_DEFAULT_SPLIT_BYTES = 16 * 2**20
+_SPARK_SPLIT_BYTES_CONF = "spark.sql.files.maxPartitionBytes"
+_READING_TABLES = ("readings_a", "readings_b")
 
 
 class SchemaError(ValueError):
@@ -31,6 +38,29 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def _byte_count(size: str) -> int:
+    """The bytes of a setting such as ``128m``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
+def _scanned(spark: SparkSession, table: str, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """Read a table, the readings in splits so small that a task can shuffle its rows without spilling them.
+
+    A reading takes about ten bytes in a file and over a hundred in a shuffle's buffer, where a split of Spark's usual
+    size would fill more than a gigabyte. A scan is split by the settings of the session that opened it.
+    """
+    if table not in _READING_TABLES:
+        return read(spark)
+    bound = _byte_count(spark.conf.get(SPLIT_BYTES_CONF, str(_DEFAULT_SPLIT_BYTES)))
+    own = sibling_session(spark)
+    own.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    own.conf.set(_SPARK_SPLIT_BYTES_CONF, min(bound, _byte_count(spark.conf.get(_SPARK_SPLIT_BYTES_CONF))))
+    rows = read(own)
+    # A union belongs to the session of its first part, and Spark drops an empty part from the plan.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 class Inputs:
     """The input tables by name. Each is opened and checked when it is first used."""
 
@@ -41,12 +71,12 @@ class Inputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
-        return cls(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
+        return cls(lambda table: _scanned(spark, table, lambda own: own.read.parquet(f"{folder}/{table}.parquet")))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
         """Tables of one database in the session's catalog."""
-        return cls(lambda table: spark.table(f"{database}.{table}"))
+        return cls(lambda table: _scanned(spark, table, lambda own: own.table(f"{database}.{table}")))
 
     def replacing(self, **tables: DataFrame) -> Self:
         """The same inputs with some tables taken from elsewhere, such as a relational database."""

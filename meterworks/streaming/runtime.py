@@ -14,7 +14,7 @@ from meterworks.operators.relations import join_nulls_equal, lookup_side
 from meterworks.operators.retention import RETENTION_MONTHS, first_retained_day
 from meterworks.operators.skew import Plan
 from meterworks.schemas import BIGINT, DATE
-from meterworks.session import unique_name
+from meterworks.session import sibling_session, unique_name
 from meterworks.sinks.tables import PartitionedTable
 from meterworks.sinks.warehouse import Warehouse
 
@@ -78,9 +78,7 @@ def with_state_partitions(stream: DataFrame, partitions: int) -> DataFrame:
 
     Spark keeps one per shuffle partition, a number that other queries of the session need sized for the readings.
     """
-    spark, own, view = stream.sparkSession, stream.sparkSession.newSession(), unique_name("stream")
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+    spark, own, view = stream.sparkSession, sibling_session(stream.sparkSession), unique_name("stream")
     own.conf.set("spark.sql.shuffle.partitions", partitions)
     stream.createGlobalTempView(view)
     moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

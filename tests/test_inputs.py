@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterworks.schemas import INPUTS
-from meterworks.sources.inputs import Inputs, SchemaError
-from tests.tables import inputs_of, january, reading_b
+from meterworks.sources.inputs import SPLIT_BYTES_CONF, Inputs, SchemaError
+from tests.compare import plan_of, rows_of
+from tests.tables import arrow_table, inputs_of, january, reading_b
 
 
 @pytest.fixture
@@ -34,3 +36,38 @@ def test_catalog_tables_may_have_more_columns_in_any_order(spark, feed, warehous
 def test_only_input_tables_can_be_replaced(spark, feed):
     with pytest.raises(ValueError, match="readings_c"):
         inputs_of(spark).replacing(readings_c=feed)
+
+
+def stored_readings(folder, count):
+    """A folder with so many readings of feed B, a hundred to a row group."""
+    rows = [reading_b(number, january(1), number) for number in range(count)]
+    folder.mkdir()
+    pq.write_table(arrow_table(INPUTS["readings_b"], rows), folder / "readings_b.parquet", row_group_size=100)
+    return str(folder)
+
+
+def rows_of_largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("own_bound, spark_bound", [("8k", "128m"), ("16m", "8192b")])
+def test_more_readings_are_scanned_in_more_tasks_not_larger_ones(spark, tmp_path, own_bound, spark_bound):
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES_CONF, own_bound)
+    session.conf.set("spark.sql.files.maxPartitionBytes", spark_bound)
+    for count in (1000, 10_000):
+        readings = Inputs.from_folder(session, stored_readings(tmp_path / str(count), count))["readings_b"]
+        assert rows_of_largest_task(readings) <= 400
+        assert rows_of(readings, "reading") == [(number,) for number in range(count)]
+        assert readings.sparkSession is session and "Union" not in plan_of(readings)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == spark_bound
+
+
+def test_readings_in_the_catalog_are_scanned_in_small_tasks_too(spark, warehouse, tmp_path):
+    path = f"{stored_readings(tmp_path / 'stored', 1000)}/readings_b.parquet"
+    spark.catalog.createTable(f"{warehouse.database}.readings_b", path)
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES_CONF, "8k")
+    readings = Inputs.from_catalog(session, warehouse.database)["readings_b"]
+    assert rows_of_largest_task(readings) <= 400
+    assert readings.count() == 1000

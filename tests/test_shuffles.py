@@ -269,3 +269,11 @@ def test_leak_episodes_stay_in_the_tasks_that_made_the_facts(fresh_hourly):
     episodes = leaks.leak_episodes(fresh_hourly, LeakRule())
     assert shuffles(episodes) == shuffles(fresh_hourly)
     assert rows_of(episodes, "headend_meter_id", "hours", "consumption") == [(meter, 48, 432) for meter in "012"]
+
+
+@pytest.mark.usefixtures("many_links")
+def test_small_splits_are_gathered_to_find_the_places_of_their_meters(source):
+    facts = source.hourly([FEED_B])
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(facts), flags=re.MULTILINE)
+    assert "Coalesce HashAggregate Exchange" in " ".join(steps)
+    assert facts.count() == 2997
